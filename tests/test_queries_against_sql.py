@@ -1,0 +1,15 @@
+"""Every query that SQL can state gives the rows of that SQL."""
+
+import pytest
+
+from changeflow.queries.catalog import all_queries, equivalent_sql
+from tests.comparison import assert_same_table, run_sql
+
+QUERIES = all_queries()
+SQL = equivalent_sql()
+
+
+@pytest.mark.parametrize("name", sorted(SQL))
+def test_on_sample_tables(spark, data_root, name):
+    folder = data_root / "sf0.01"
+    assert_same_table(QUERIES[name](spark, str(folder)), run_sql(SQL[name], folder))
