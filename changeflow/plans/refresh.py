@@ -1,5 +1,6 @@
 """The scheduled run. Each stage starts only after the one before it has succeeded."""
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 from typing import Self
 
@@ -8,12 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 from changeflow.analytics.dashboard import all_reports
 from changeflow.operators.frames import CAPTURE_SECONDS
 from changeflow.operators.windows import Windows
+from changeflow.plans.dimension import EntityDimension
 from changeflow.plans.gold import build_gold
 from changeflow.schemas import GOLD, SILVER
 from changeflow.sources.batch_tables import EvolvingTable
 from changeflow.sources.entity_service import EntityService
 from changeflow.sources.messages import MessageLog
-from changeflow.sources.tables import CatalogTable, FolderTable
+from changeflow.sources.tables import CatalogTable, FolderTable, WriteMode
 from changeflow.streaming.ingest import SilverIngest
 from changeflow.streaming.relay import FeedRelay
 
@@ -22,38 +24,42 @@ from changeflow.streaming.relay import FeedRelay
 class Warehouse:
     """Silver, gold, the progress of the streams that feed them, and how they are built."""
 
+    spark: SparkSession
     silver: EvolvingTable | CatalogTable
     gold: FolderTable | CatalogTable
     progress_folder: str
-    service: EntityService
+    entities: EntityService | EntityDimension
     windows: Windows = Windows()
+    gold_mode: WriteMode = "overwrite"
+    capture_seconds: int = CAPTURE_SECONDS
 
     @classmethod
     def in_folder(
-        cls, spark: SparkSession, folder: str, service: EntityService, windows: Windows = Windows()
+        cls, spark: SparkSession, folder: str, entities: EntityService | EntityDimension
     ) -> Self:
         """A warehouse of Parquet tables that lives entirely under one folder."""
         silver = EvolvingTable(spark, f"{folder}/silver", SILVER)
         gold = FolderTable(spark, f"{folder}/gold", GOLD)
-        return cls(silver, gold, f"{folder}/progress", service, windows)
+        return cls(spark, silver, gold, f"{folder}/progress", entities)
 
-    def ingest(self, messages: DataFrame) -> None:
-        """Append the messages of a stream that earlier runs have not seen to silver."""
-        SilverIngest(f"{self.progress_folder}/ingest", self.silver, self.service).drain(messages)
+    def relay_job(self, log: MessageLog) -> FeedRelay:
+        """The job that publishes a stream of feed lines to a log."""
+        return FeedRelay(self.spark, f"{self.progress_folder}/relay", log, self.capture_seconds)
+
+    def ingest_job(self) -> SilverIngest:
+        """The job that appends the messages that earlier runs have not seen to silver."""
+        return SilverIngest(f"{self.progress_folder}/ingest", self.silver, self.entities)
 
     def rebuild_gold(self) -> DataFrame:
         """Count all of stored silver into gold, and return gold."""
-        return build_gold(self.silver.read(), self.gold, self.windows)
+        return build_gold(self.silver.read(), self.gold, self.windows, self.gold_mode)
 
     def refresh(self, messages: DataFrame) -> DataFrame:
         """Ingest, then rebuild and return gold. A failed ingest raises and leaves gold alone."""
-        self.ingest(messages)
+        self.ingest_job().drain(messages)
         return self.rebuild_gold()
 
-    def refresh_from_feed(
-        self, lines: DataFrame, log: MessageLog, capture_seconds: int = CAPTURE_SECONDS
-    ) -> DataFrame:
-        """Relay a stream of feed lines to the log, refresh from the log and return the reports."""
-        folder = f"{self.progress_folder}/relay"
-        FeedRelay(lines.sparkSession, folder, log, capture_seconds).drain(lines)
+    def refresh_from_feed(self, feed: Iterable[DataFrame], log: MessageLog) -> DataFrame:
+        """Relay a replay of feed lines to the log, refresh from the log and return the reports."""
+        self.relay_job(log).replay(feed)
         return all_reports(self.refresh(log.stream()))

@@ -59,7 +59,7 @@ def feed_relay_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the feed through the filtering relay, and return the messages in the log."""
     folder = work_folder(spark)
     log = FileLog(spark, f"{folder}/log", TOPIC)
-    FeedRelay(spark, f"{folder}/relay", log).drain(Dataset(spark, data_dir).feed_line_stream())
+    FeedRelay(spark, f"{folder}/relay", log).replay(Dataset(spark, data_dir).feed_replay())
     return _published(log)
 
 

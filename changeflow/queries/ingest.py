@@ -51,7 +51,7 @@ def feed_to_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     data, folder = Dataset(spark, data_dir), work_folder(spark)
     warehouse = Warehouse.in_folder(spark, folder, data.entity_service())
     log = FileLog(spark, f"{folder}/log", TOPIC)
-    return warehouse.refresh_from_feed(data.feed_line_stream(), log)
+    return warehouse.refresh_from_feed(data.feed_replay(), log)
 
 
 def silver_append_evolve(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -25,7 +25,7 @@ def message_stream_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_watermark_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The window counts that are final, allowing events to be ten minutes late."""
     job = FinalWindowCounts(spark, work_folder(spark))
-    job.drain(Dataset(spark, data_dir).message_stream())
+    job.replay(Dataset(spark, data_dir).message_replay())
     return job.gold.read()
 
 
@@ -39,7 +39,7 @@ def stream_gold_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_dedup_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The messages that remain when events seen within the last hour are dropped."""
     job = RedeliveryFilter(spark, work_folder(spark))
-    job.drain(Dataset(spark, data_dir).message_stream())
+    job.replay(Dataset(spark, data_dir).message_replay())
     passed = parse_fields(job.passed.read(), ["meta.id", "wiki", "timestamp"], keep=POSITION)
     return passed.select(*POSITION, F.col("meta.id").alias("meta_id"), "wiki", "timestamp")
 
@@ -68,5 +68,5 @@ def stream_bot_share_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_page_burst_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """When three people edited a page within five minutes, at most once an hour for each page."""
     job = PageBurstAlerts(spark, work_folder(spark))
-    job.drain(Dataset(spark, data_dir).message_stream())
+    job.replay(Dataset(spark, data_dir).message_replay())
     return job.alerts.read()

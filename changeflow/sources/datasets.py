@@ -1,5 +1,6 @@
 """The input tables of one data folder, each stored as ``<name>.parquet``."""
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,7 +8,7 @@ from pyspark.sql.types import StructType
 
 from changeflow import schemas
 from changeflow.sources.entity_service import SnapshotService
-from changeflow.sources.file_stream import stream_parquet
+from changeflow.sources.file_stream import BATCH_BYTES, replay_in_order, stream_parquet
 
 
 @dataclass(frozen=True)
@@ -16,6 +17,7 @@ class Dataset:
 
     spark: SparkSession
     folder: str
+    batch_bytes: int = BATCH_BYTES
 
     def history(self) -> DataFrame:
         """Parsed events that an earlier ingest stored, without entity text."""
@@ -26,16 +28,23 @@ class Dataset:
         return self._read("change_messages", schemas.MESSAGE)
 
     def message_stream(self) -> DataFrame:
-        """The archived message log as a stream, from its earliest offset."""
-        return stream_parquet(self.spark, self._location("change_messages"), schemas.MESSAGE)
+        """The archived message log as a stream, in whichever order its files come."""
+        options = {"maxBytesPerTrigger": str(self.batch_bytes)}
+        location = self._location("change_messages")
+        return stream_parquet(self.spark, location, schemas.MESSAGE, options)
+
+    def message_replay(self) -> Iterator[DataFrame]:
+        """The archived message log as a growing stream, in order of arrival."""
+        order = ["broker_time", "partition_no", "offset_no"]
+        return self._replay("change_messages", schemas.MESSAGE, order)
 
     def feed_lines(self) -> DataFrame:
         """The captured event feed, one row per line."""
         return self._read("feed_lines", schemas.FEED_LINE)
 
-    def feed_line_stream(self) -> DataFrame:
-        """The captured event feed as a stream."""
-        return stream_parquet(self.spark, self._location("feed_lines"), schemas.FEED_LINE)
+    def feed_replay(self) -> Iterator[DataFrame]:
+        """The captured event feed as a growing stream, each capture in the order of its lines."""
+        return self._replay("feed_lines", schemas.FEED_LINE, ["capture_id", "line_no"])
 
     def entity_records(self) -> DataFrame:
         """A snapshot of the entity service: one raw record per id."""
@@ -56,5 +65,8 @@ class Dataset:
     def _location(self, name: str) -> str:
         return f"{self.folder}/{name}.parquet"
 
+    def _replay(self, name: str, schema: StructType, order: list[str]) -> Iterator[DataFrame]:
+        return replay_in_order(self.spark, self._location(name), schema, order, self.batch_bytes)
+
     def _read(self, name: str, schema: StructType) -> DataFrame:
         return self.spark.read.schema(schema).parquet(self._location(name))

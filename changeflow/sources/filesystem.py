@@ -16,6 +16,19 @@ def is_file(spark: SparkSession, location: str) -> bool:
     return system.isFile(path)
 
 
+def size(spark: SparkSession, location: str) -> int:
+    """The bytes in a file, or in all files under a folder."""
+    system, path = _open(spark, location)
+    return system.getContentSummary(path).getLength()
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Move a folder to a location where nothing is yet."""
+    system, path = _open(spark, source)
+    if exists(spark, target) or not system.rename(path, _open(spark, target)[1]):
+        raise OSError(f"could not move {source} to {target}")
+
+
 def make_folder(spark: SparkSession, location: str) -> None:
     """Create a folder and its parents, unless they exist."""
     system, path = _open(spark, location)

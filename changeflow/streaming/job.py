@@ -1,6 +1,7 @@
 """What all streaming jobs have in common: starting, draining and resuming."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Iterable
 from concurrent.futures import Future
 
 from pyspark.sql import DataFrame
@@ -31,6 +32,11 @@ class StreamJob(ABC):
             query.stop()
         return query
 
+    def replay(self, stages: Iterable[DataFrame]) -> None:
+        """Drain each stage of a growing stream, such as ``replay_in_order`` gives."""
+        for stream in stages:
+            self.drain(stream)
+
     def _writer(self, rows: DataFrame, every: str | None) -> DataStreamWriter:
         writer = rows.writeStream.option("checkpointLocation", f"{self.folder}/checkpoint")
         return writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)

@@ -8,6 +8,8 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from changeflow.queries.catalog import equivalent_sql, expand_sql
+
 TABLES = (
     "change_history",
     "change_messages",
@@ -18,13 +20,17 @@ TABLES = (
 )
 
 
-def run_sql(sql: str, data_dir: Path) -> pa.Table:
+def run_sql(sql: str, data_dir: str | Path) -> pa.Table:
     """Run a statement in DuckDB over the tables of a data folder."""
     with duckdb.connect() as database:
         for table in TABLES:
-            if (file := data_dir / f"{table}.parquet").exists():
-                database.read_parquet(str(file)).create_view(table)
-        return database.sql(sql).to_arrow_table()
+            database.read_parquet(f"{data_dir}/{table}.parquet").create_view(table)
+        return database.sql(expand_sql(sql)).to_arrow_table()
+
+
+def expected_rows(query_name: str, data_dir: str | Path) -> pa.Table:
+    """What the equivalent SQL of a ready-made query gives."""
+    return run_sql(equivalent_sql()[query_name], data_dir)
 
 
 def tuples(rows: DataFrame | pa.Table) -> list[tuple]:

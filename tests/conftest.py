@@ -1,13 +1,16 @@
 """Fixtures shared by all tests."""
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
 from changeflow.session import build_session
+from changeflow.sources.datasets import Dataset
+from tests.messy_tables import messy_tables, write_tables
+from tests.streams import Topic
 
 
 @pytest.fixture(scope="session")
@@ -31,7 +34,48 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     session.stop()
 
 
+@pytest.fixture
+def configure(spark: SparkSession) -> Iterator[Callable[[dict], None]]:
+    """Changes session settings until the end of the test."""
+    originals: dict[str, str | None] = {}
+
+    def change(settings: dict) -> None:
+        for key, value in settings.items():
+            originals.setdefault(key, spark.conf.get(key, None))
+            spark.conf.set(key, value)
+
+    yield change
+    for key, value in originals.items():
+        if value is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, value)
+
+
+@pytest.fixture(scope="session")
+def sample(spark: SparkSession) -> Dataset:
+    """The realistic sample tables."""
+    return Dataset(spark, str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01"))
+
+
 @pytest.fixture(scope="session")
-def data_root() -> Path:
-    """The folder that holds the sample tables at each scale."""
-    return Path(os.environ["TEST_DATA_DIR"])
+def messy(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> Dataset:
+    """Tables full of ties, repeats, nulls and broken values."""
+    return Dataset(spark, str(write_tables(messy_tables(1), tmp_path_factory.mktemp("messy"))))
+
+
+@pytest.fixture(scope="session")
+def empty(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> Dataset:
+    """Tables without any row."""
+    return Dataset(spark, str(write_tables({}, tmp_path_factory.mktemp("empty"))))
+
+
+@pytest.fixture(params=["sample", "messy"])
+def data(request: pytest.FixtureRequest) -> Dataset:
+    """Runs a test on both the sample and the messy tables."""
+    return request.getfixturevalue(request.param)
+
+
+@pytest.fixture
+def topic(spark: SparkSession, tmp_path: Path) -> Topic:
+    return Topic(spark, tmp_path / "topic")
