@@ -11,12 +11,20 @@ EVENT_TYPES = ("edit", "new", "log", "categorize")
 # How far a sender's clock may run ahead of the broker's before its time is disbelieved.
 CLOCK_TOLERANCE_SECONDS = 10 * MINUTE
 
+# Someone without an account is named by their IPv4 or IPv6 address.
+_ADDRESS_PATTERN = r"\A([0-9]+(\.[0-9]+){3}|[0-9A-Fa-f]*:[0-9A-Fa-f:]+)\z"
+
 
 def is_bot() -> Column:
     """The bot flag, with an unknown flag counted as human."""
     return F.coalesce(F.col("bot"), F.lit(False))
 
 
+def is_guest() -> Column:
+    """Whether the event is by someone who was not logged in."""
+    return F.col("user").rlike(_ADDRESS_PATTERN)
+
+
 def is_content_change() -> Column:
     """Whether the event edits or creates a page, as opposed to logging or categorising."""
     return F.col("type").isin("edit", "new")

@@ -1,23 +1,28 @@
 """Telling bot events from human ones, for events whose flag is missing or doubtful."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from changeflow.models.classifier import TraitClassifier, event_traits, trait
+from changeflow.models.classifier import EventClassifier, event_traits
 
+# An account is rarely a bot only at times, so even one earlier event says a lot about it.
+_PRIOR_EVENTS = 1.0
 
-def train_bot_classifier(events: DataFrame) -> TraitClassifier:
-    """Learn from the events that carry a bot flag."""
-    return TraitClassifier.fit(events.where(F.col("bot").isNotNull()), _traits(), F.col("bot"))
 
+def train_bot_classifier(events: DataFrame, path: str) -> None:
+    """Learn from the events that carry a bot flag, and save the model in a new folder."""
+    _classifier(path).train(events, F.col("bot"))
 
-def score_bots(events: DataFrame, classifier: TraitClassifier) -> DataFrame:
-    """Add ``bot_score``. It depends on the event alone, never on its flag, so streams work too."""
-    return classifier.score(events, _traits(), "bot_score")
 
+def score_bots(events: DataFrame, path: str) -> DataFrame:
+    """Add ``bot_score`` by a saved model. It depends on the event alone, and never on its flag."""
+    return _classifier(path).score(events, "bot_score")
 
-def _traits() -> Column:
-    name_ending = trait("name_ending", F.lower(F.right("user", F.lit(3))))
-    comment = F.lower(F.coalesce("comment", F.lit("")))
-    comment_words = F.regexp_extract_all(comment, F.lit(r"\p{L}+"), 0)
-    return F.concat(F.array(*event_traits(), name_ending), comment_words)
+
+def _classifier(path: str) -> EventClassifier:
+    traits = {
+        **event_traits(),
+        "named_like_a_bot": F.lower("user").contains("bot"),
+        "comment_has_tag": F.col("comment").contains("#"),
+    }
+    return EventClassifier(path, traits, _PRIOR_EVENTS)

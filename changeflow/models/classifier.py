@@ -1,84 +1,117 @@
-"""A logistic regression over the traits of an event, shared by the bot and revert models."""
+"""The probability of a Boolean label, from an event's traits and its account's past.
 
+A logistic regression judges the traits. They are categories with few values, so it is fitted to
+one weighted row per combination that occurs, and its iterations cost the same for any number of
+events. Accounts are too many for that. Their tallies are kept in a table, and pull the judgement
+towards the account's own rate as its events add up.
+"""
+
+from collections.abc import Mapping
 from dataclasses import dataclass
-from typing import Self
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.feature import HashingTF
+from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from changeflow.sources.scratch import materialize_measured
+from changeflow.functions.events import is_guest
+from changeflow.operators.columns import pad_columns
+from changeflow.operators.joins import join_on_keys
+from changeflow.schemas import LONG, TEXT, struct_of
+from changeflow.sources.scratch import materialize, materialize_measured
 
-# Traits are hashed into this many weights, so the model's size does not grow with the data.
-_WEIGHTS = 2**16
+_WEIGHTS = 2**13
 _REGULARIZATION = 1e-3
 _ITERATIONS = 15
 
-
-def trait(name: str, value: Column | str) -> Column:
-    """A categorical feature as text like ``minor=true``; null is a value of its own."""
-    column = F.col(value) if isinstance(value, str) else value
-    return F.concat_ws("=", F.lit(name), column.cast("string"))
-
-
-def magnitude(number: Column) -> Column:
-    """A number's sign and binary order of magnitude, which turns a quantity into a category."""
-    return F.signum(number) * F.ceil(F.log2(F.abs(number) + 1))
+_ACCOUNT = struct_of({"user": TEXT, "past_events": LONG, "past_positives": LONG})
 
 
-def event_traits() -> list[Column]:
+def event_traits() -> dict[str, Column]:
     """What one event shows by itself about how it was made, leaving out the bot flag."""
-    is_guest = F.col("user").rlike(r"^([0-9]+(\.[0-9]+){3}|[0-9A-Fa-f]*:[0-9A-Fa-f:]+)$")
-    return [
-        *[trait(name, name) for name in ("user", "wiki", "type", "namespace", "minor", "patrolled")],
-        trait("guest", is_guest),
-        trait("growth", magnitude(F.col("length.new").cast("double") - F.col("length.old"))),
-        trait("comment_length", magnitude(F.length("comment"))),
-    ]
+    return {
+        **{name: F.col(name) for name in ("wiki", "type", "namespace", "minor", "patrolled")},
+        "guest": is_guest(),
+        "growth": _magnitude(F.col("length.new").cast("double") - F.col("length.old")),
+        "comment_length": _magnitude(F.octet_length("comment")),
+        "comment_names_section": F.col("comment").startswith("/*"),
+        "comment_has_link": F.col("comment").contains("[["),
+    }
 
 
 @dataclass(frozen=True)
-class TraitClassifier:
-    """Predicts the probability of a Boolean label from an array of traits."""
+class EventClassifier:
+    """A model that lives in the folder ``path``: trained once, and then used by any later job.
+
+    ``prior_events`` is how many events of an account weigh as much as the regression's verdict.
+    """
 
-    model: LogisticRegressionModel
+    path: str
+    traits: Mapping[str, Column]
+    prior_events: float
 
-    @classmethod
-    def fit(cls, rows: DataFrame, traits: Column, label: Column) -> Self:
-        """Learn from labelled rows. Unless both labels occur, every score is one half."""
-        examples, label_count = materialize_measured(
-            _with_features(rows, traits).select("_features", label.cast("double").alias("label")),
+    def train(self, events: DataFrame, label: Column) -> None:
+        """Learn from labelled events and save the model. Without both labels all scores are 0.5."""
+        examples = events.where(label.isNotNull()).withColumn("label", label.cast("int"))
+        tallies, label_count = materialize_measured(
+            examples.groupBy("user", "label", *self._trait_columns()).count(),
             F.array_size(F.collect_set("label")),
         )
         if label_count < 2:
-            one_of_each = rows.sparkSession.range(2).withColumnRenamed("id", "label")
-            examples = _with_features(one_of_each, F.array().cast("array<string>"))
+            one_of_each = events.sparkSession.range(2).toDF("label").withColumn("count", F.lit(1))
+            tallies = pad_columns(one_of_each, tallies.schema)
+        self._fit_regression(tallies).save(f"{self.path}/regression")
+        _account_tallies(tallies).write.parquet(f"{self.path}/accounts")
+
+    def score(self, events: DataFrame, name: str) -> DataFrame:
+        """Add the saved model's probability of the label, from 0 to 1 and never null."""
+        regression = LogisticRegressionModel.load(f"{self.path}/regression")
+        judged = regression.transform(self._hashed(events.select("*", *self._trait_columns())))
+        judged = judged.select(*events.columns, vector_to_array("probability")[1].alias(name))
+
+        accounts = events.sparkSession.read.schema(_ACCOUNT).parquet(f"{self.path}/accounts")
+        positives = F.zeroifnull("past_positives") + self.prior_events * F.col(name)
+        probability = positives / (F.zeroifnull("past_events") + self.prior_events)
+        known = join_on_keys(judged, accounts, ["user"], "left")
+        return known.select(*events.columns, probability.alias(name))
+
+    def _fit_regression(self, tallies: DataFrame) -> LogisticRegressionModel:
+        cells = tallies.groupBy("label", *self._trait_names()).agg(F.sum("count").alias("weight"))
         # Without standardization a rare trait is held back as strongly as a common one.
         learner = LogisticRegression(
-            featuresCol="_features",
+            weightCol="weight",
             regParam=_REGULARIZATION,
             maxIter=_ITERATIONS,
             standardization=False,
         )
-        return cls(learner.fit(examples))
+        return learner.fit(self._hashed(materialize(cells)))
 
-    @classmethod
-    def load(cls, path: str) -> Self:
-        """Read a saved classifier."""
-        return cls(LogisticRegressionModel.load(path))
+    def _hashed(self, rows: DataFrame) -> DataFrame:
+        names = self._trait_names()
+        hasher = FeatureHasher(
+            numFeatures=_WEIGHTS, inputCols=names, categoricalCols=names, outputCol="features"
+        )
+        return hasher.transform(rows)
+
+    def _trait_names(self) -> list[str]:
+        return [f"trait_{name}" for name in self.traits]
 
-    def save(self, path: str) -> None:
-        """Write the classifier to a new folder."""
-        self.model.save(path)
+    def _trait_columns(self) -> list[Column]:
+        return [trait.alias(f"trait_{name}") for name, trait in self.traits.items()]
 
-    def score(self, rows: DataFrame, traits: Column, name: str) -> DataFrame:
-        """Add the probability of the label, from 0 to 1 and never null."""
-        scored = self.model.transform(_with_features(rows, traits))
-        return scored.select(*rows.columns, vector_to_array("probability")[1].alias(name))
 
+def _account_tallies(tallies: DataFrame) -> DataFrame:
+    return (
+        tallies.where(F.col("user").isNotNull())
+        .groupBy("user")
+        .agg(
+            F.sum("count").alias("past_events"),
+            F.sum(F.col("count") * F.col("label")).alias("past_positives"),
+        )
+    )
 
-def _with_features(rows: DataFrame, traits: Column) -> DataFrame:
-    hasher = HashingTF(inputCol="_traits", outputCol="_features", numFeatures=_WEIGHTS, binary=True)
-    return hasher.transform(rows.withColumn("_traits", traits))
+
+def _magnitude(number: Column) -> Column:
+    """A number's sign and binary order of magnitude, which turns a quantity into a category."""
+    return (F.signum(number) * F.ceil(F.log2(F.abs(number) + 1))).cast("int")

@@ -57,7 +57,8 @@ def _best_fit(points: DataFrame, clusters: int, restarts: int) -> KMeansModel:
     @inheritable_thread_target(points.sparkSession)
     def fit(seed: int) -> KMeansModel:
         columns = {"featuresCol": "point", "weightCol": "count", "predictionCol": "cluster"}
-        return KMeans(k=clusters, seed=seed, tol=0.01, **columns).fit(points)
+        # The other solver fails when there are fewer distinct points than clusters.
+        return KMeans(k=clusters, seed=seed, tol=0.01, solver="row", **columns).fit(points)
 
     with ThreadPoolExecutor(restarts) as pool:
         return min(pool.map(fit, range(restarts)), key=lambda model: model.summary.trainingCost)

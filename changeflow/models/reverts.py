@@ -1,27 +1,30 @@
 """The risk that an edit will be taken back, so that patrollers can see the worst first."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from changeflow.analytics.moderation import edits_with_outcome
 from changeflow.functions.events import all_present
-from changeflow.models.classifier import TraitClassifier, event_traits, trait
+from changeflow.models.classifier import EventClassifier, event_traits
 
+# Anyone is reverted now and then, so it takes a good many edits to learn an account's own rate.
+_PRIOR_EVENTS = 20.0
 
-def train_revert_model(events: DataFrame) -> TraitClassifier:
-    """Learn from the edits among the events, and from the reverts of them among the same events."""
-    return TraitClassifier.fit(edits_with_outcome(events), _traits(), F.col("reverted"))
 
+def train_revert_model(events: DataFrame, path: str) -> None:
+    """Learn from the edits and reverts among the events, and save the model in a new folder."""
+    _classifier(path).train(edits_with_outcome(events), F.col("reverted"))
 
-def score_edits(edits: DataFrame, model: TraitClassifier) -> DataFrame:
-    """Add ``risk``. It depends on the edit alone, so nothing that happens later can leak in."""
-    return model.score(edits, _traits(), "risk")
 
+def score_edits(edits: DataFrame, path: str) -> DataFrame:
+    """Add ``risk`` by a saved model. It depends on the edit alone, so nothing later can leak in."""
+    return _classifier(path).score(edits, "risk")
 
-def revision_risks(edits: DataFrame, model: TraitClassifier) -> DataFrame:
+
+def revision_risks(edits: DataFrame, path: str) -> DataFrame:
     """For edits with a known outcome, each revision's risk, by its first event, and its outcome."""
     return (
-        score_edits(edits.where(all_present("wiki", "revision.new")), model)
+        score_edits(edits.where(all_present("wiki", "revision.new")), path)
         .groupBy("wiki", F.col("revision.new").alias("revision_id"))
         .agg(
             F.bool_or("reverted").alias("reverted"),
@@ -30,5 +33,5 @@ def revision_risks(edits: DataFrame, model: TraitClassifier) -> DataFrame:
     )
 
 
-def _traits() -> Column:
-    return F.array(*event_traits(), trait("bot", "bot"))
+def _classifier(path: str) -> EventClassifier:
+    return EventClassifier(path, {**event_traits(), "bot": F.col("bot")}, _PRIOR_EVENTS)

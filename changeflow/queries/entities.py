@@ -16,9 +16,9 @@ from changeflow.sources.datasets import Dataset
 def entity_left_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every event with the cached text of its entity, without asking the service."""
     data = Dataset(spark, data_dir)
-    joined = join_entities(with_entity_id(data.history()), current_entries(data.entity_cache()))
     meta_id = F.col("meta.id").alias("meta_id")
-    return joined.select("message_key", meta_id, "wiki", "qid", "label", "desc")
+    events = with_entity_id(data.history()).select("message_key", meta_id, "wiki", "qid")
+    return join_entities(events, current_entries(data.entity_cache()).drop("fetched_at"))
 
 
 def label_as_of_event(spark: SparkSession, data_dir: str) -> DataFrame:

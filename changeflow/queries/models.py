@@ -9,7 +9,6 @@ from changeflow.analytics.moderation import edits_with_outcome
 from changeflow.functions.clock import midnight
 from changeflow.functions.events import has_event_time
 from changeflow.models import bots, clusters, forecast, reverts
-from changeflow.models.classifier import TraitClassifier
 from changeflow.sources.datasets import Dataset
 from changeflow.sources.scratch import work_folder
 
@@ -20,12 +19,12 @@ FORECAST_DAY = date(2024, 11, 3)
 def bot_classifier(
     spark: SparkSession, data_dir: str, scored_from: date = FIRST_SCORED_DAY
 ) -> DataFrame:
-    """Train and save a bot classifier on earlier events; score the later ones with the saved one."""
+    """Train and save a bot classifier on earlier events, and score the later ones with it."""
     events = Dataset(spark, data_dir).history().where(has_event_time())
     is_scored = F.col("timestamp") >= midnight(scored_from)
-    path = f"{work_folder(spark)}/model"
-    bots.train_bot_classifier(events.where(~is_scored)).save(path)
-    scored = bots.score_bots(events.where(is_scored), TraitClassifier.load(path))
+    path = work_folder(spark)
+    bots.train_bot_classifier(events.where(~is_scored), path)
+    scored = bots.score_bots(events.where(is_scored), path)
     return scored.select(F.col("meta.id").alias("meta_id"), "user", "bot", "bot_score")
 
 
@@ -35,10 +34,9 @@ def revert_risk_model(
     """Train and save a revert model on earlier events; give later revisions risk and outcome."""
     events = Dataset(spark, data_dir).history()
     is_scored = F.col("timestamp") >= midnight(scored_from)
-    path = f"{work_folder(spark)}/model"
-    reverts.train_revert_model(events.where(~is_scored)).save(path)
-    edits = edits_with_outcome(events).where(is_scored)
-    return reverts.revision_risks(edits, TraitClassifier.load(path))
+    path = work_folder(spark)
+    reverts.train_revert_model(events.where(~is_scored), path)
+    return reverts.revision_risks(edits_with_outcome(events).where(is_scored), path)
 
 
 def activity_forecast(spark: SparkSession, data_dir: str, day: date = FORECAST_DAY) -> DataFrame:

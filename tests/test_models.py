@@ -39,17 +39,18 @@ def test_bots_are_recognised_on_held_out_days(spark, sample):
     assert area_under_curve(flagged.bot, flagged.bot_score) > 0.9
 
 
-def test_a_bot_score_ignores_the_flag(messy):
-    events = messy.history()
-    classifier = bots.train_bot_classifier(events)
+def test_a_bot_score_ignores_the_flag(messy, tmp_path):
+    events, model = messy.history(), str(tmp_path)
+    bots.train_bot_classifier(events, model)
     flipped = events.withColumn("bot", ~F.col("bot"))
-    first, second = (bots.score_bots(rows, classifier).drop("bot") for rows in (events, flipped))
+    first, second = (bots.score_bots(rows, model).drop("bot") for rows in (events, flipped))
     assert bag(first) == bag(second)
 
 
-def test_one_class_alone_gives_equal_scores(spark):
+def test_one_class_alone_gives_equal_scores(spark, tmp_path):
     events = history(spark, {"user": "Robot", "bot": True}, {"user": "Ann"}, {})
-    scored = bots.score_bots(events, bots.train_bot_classifier(events))
+    bots.train_bot_classifier(events, str(tmp_path))
+    scored = bots.score_bots(events, str(tmp_path))
     assert tuples(scored.select("bot_score")) == [(0.5,)] * 3
 
 
@@ -73,9 +74,9 @@ def test_each_held_out_revision_is_scored_with_its_outcome(spark, messy):
     assert bag(models.revert_risk_model(spark, messy.folder).drop("risk")) == bag(expected)
 
 
-def test_later_events_do_not_change_the_risk_of_an_edit(messy):
-    events = messy.history()
-    model = reverts.train_revert_model(events)
+def test_later_events_do_not_change_the_risk_of_an_edit(messy, tmp_path):
+    events, model = messy.history(), str(tmp_path)
+    reverts.train_revert_model(events, model)
     earlier = events.where(F.col("timestamp") < midnight(models.FIRST_SCORED_DAY))
     then, now = (
         bag(reverts.revision_risks(edits_with_outcome(rows), model).drop("reverted"))

@@ -1,5 +1,6 @@
 """Intermediate results go to the shared folder, and only the library's own are ever removed."""
 
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -8,15 +9,16 @@ from changeflow.sources import scratch
 from changeflow.sources.filesystem import OwnedFolder
 
 
-def test_a_scope_uses_the_shared_folder_and_removes_only_its_own(spark, tmp_path, configure):
-    configure({scratch.SHARED_FOLDER_SETTING: str(tmp_path)})
-    (tmp_path / "precious").write_text("someone else's file")
+def test_a_scope_uses_the_shared_folder_and_removes_only_its_own(spark):
+    shared = Path(spark.conf.get(scratch.SHARED_FOLDER_SETTING))
+    (shared / "precious").write_text("someone else's file")
+    before = set(shared.iterdir())
 
     with scratch.scratch_scope(spark):
         rows, count = scratch.materialize_counted(spark.range(5))
         assert count == rows.count() == 5
-        assert all(str(tmp_path) in file for file in rows.inputFiles())
-    assert [entry.name for entry in tmp_path.iterdir()] == ["precious"]
+        assert all(str(shared) in file for file in rows.inputFiles())
+    assert set(shared.iterdir()) == before
 
 
 def test_an_existing_folder_cannot_be_taken_over(spark, tmp_path):
