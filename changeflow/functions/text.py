@@ -22,7 +22,9 @@ def strip_white_space(text: Column) -> Column:
 
 def scrub_newlines(json_text: Column) -> Column:
     r"""Remove the ``\n`` escapes from raw JSON, sparing an escaped backslash before an ``n``."""
-    return F.regexp_replace(json_text, r"(\\\\)|\\n", "$1")
+    scrubbed = F.regexp_replace(json_text, r"(\\\\)|\\n", "$1")
+    # Few payloads have such an escape, and a plain search is far cheaper than the pattern.
+    return F.when(json_text.contains(r"\n"), scrubbed).otherwise(json_text)
 
 
 def pieces(text: Column, separator: str) -> Column:

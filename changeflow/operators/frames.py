@@ -1,12 +1,16 @@
-"""From captured Server-Sent Events lines to frames, and from frames to keyed messages."""
+"""From captured Server-Sent Events lines to frames, and from frames to keyed messages.
 
-from pyspark.sql import Column, DataFrame
+Payloads are shuffled once. A short capture goes to one task whole. A long one is cut into blocks
+of lines, and the lines that a block leaves unclosed go along with the block that closes them.
+"""
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from changeflow.functions.clock import MICROS_PER_SECOND, MINUTE, iso_text
 from changeflow.functions.text import has_text, scrub_newlines, strip_white_space
 from changeflow.operators.joins import join_on_keys
-from changeflow.operators.ordered import BlockedOrder
+from changeflow.sources.scratch import materialize
 
 CAPTURE_SECONDS = 10 * MINUTE
 
@@ -16,76 +20,92 @@ MESSAGE_EVENT = "message"
 _LINE_BLOCK_BITS = 14
 
 
-def with_closing_line(lines: DataFrame, capture: str = "capture_id") -> DataFrame:
-    """Add ``closed_by``, the number of the capture's next empty line, or null if none follows."""
-    backwards = BlockedOrder([capture], -_line_block(), [F.desc("line_no")])
-    empty_line_no = F.when(F.col("line_text") == "", F.col("line_no"))
-    return backwards.running_min(lines, empty_line_no, "closed_by")
+def line_block() -> Column:
+    """The block of a line: a run of a capture's lines that is short enough for one task."""
+    return F.shiftright("line_no", _LINE_BLOCK_BITS)
 
 
-def decode_frames(lines: DataFrame, capture: str = "capture_id") -> DataFrame:
+def decode_frames(lines: DataFrame, block: Column | None = None) -> DataFrame:
     """One row per frame, a run of lines that an empty line closes, with its type, id and data.
 
-    A frame keeps all other columns, ``line_no`` among them, of its closing line. Its data is null
-    if it has no ``data:`` line. Lines that nothing closes make no frame.
+    ``line_no`` and ``received_at`` are the closing line's. ``started_at`` is when the capture's
+    first line arrived, and ``latest_at`` the greatest arrival time so far. ``data`` is null unless
+    ``has_data``. Lines that nothing closes make no frame. If a ``block`` is given, it orders the
+    lines, and ``line_no`` only has to rise within each block.
     """
-    is_empty = F.col("line_text") == ""
-    kept = [name for name in lines.columns if name not in (capture, "line_text")]
-    numbered_lines = F.collect_list(F.when(~is_empty, F.struct("line_no", "line_text")))
-    frames = (
-        with_closing_line(lines, capture)
-        .where(F.col("closed_by").isNotNull())
-        .groupBy(capture, "closed_by")
-        .agg(
-            F.sort_array(numbered_lines)["line_text"].alias("lines"),
-            F.bool_and(is_empty).alias("is_blank"),
-            *[F.max(F.when(is_empty, F.col(name))).alias(name) for name in kept],
-        )
-        .where(~F.col("is_blank"))
+    fields = _with_closing_block(lines, line_block() if block is None else block).withColumns(
+        {
+            "is_empty": F.col("line_text") == "",
+            "is_data": F.col("line_text").startswith("data:"),
+            **{name: _field_value(name) for name in ("event", "id", "data")},
+        }
     )
-    named_event = F.nullif(_last(_field_values("event")), F.lit(""))
-    has_data = F.exists("lines", lambda line: line.startswith("data:"))
-    return frames.select(
-        capture,
-        *kept,
-        F.coalesce(named_event, F.lit(MESSAGE_EVENT)).alias("event"),
-        _last(_field_values("id")).alias("frame_id"),
-        F.when(has_data, F.array_join(_field_values("data"), "\n")).alias("data"),
+    in_order = Window.orderBy("own_block", "line_no")
+    so_far = in_order.partitionBy("capture_id", "block").rowsBetween(Window.unboundedPreceding, 0)
+    runs = fields.withColumns(
+        {
+            "run": F.count_if("is_empty").over(so_far) - F.col("is_empty").cast("long"),
+            "started_at": F.coalesce("started_at", F.first("received_at").over(so_far)),
+            "latest_at": F.greatest("latest_at", F.max("received_at").over(so_far)),
+        }
+    )
+
+    run = in_order.partitionBy("capture_id", "block", "run").rowsBetween(
+        Window.unboundedPreceding, Window.unboundedFollowing
+    )
+    closed = runs.withColumns(
+        {
+            "line_count": F.count("*").over(run),
+            "event": F.last("event", ignorenulls=True).over(run),
+            "frame_id": F.last("id", ignorenulls=True).over(run),
+            "has_data": F.bool_or("is_data").over(run),
+            "data_lines": F.collect_list("data").over(run),
+        }
+    ).where(F.col("is_empty") & (F.col("line_count") > 1))
+    return closed.select(
+        *("capture_id", "block", "line_no", "received_at", "started_at", "latest_at"),
+        F.when(has_text(F.col("event")), F.col("event")).otherwise(MESSAGE_EVENT).alias("event"),
+        "frame_id",
+        "has_data",
+        F.when(F.col("has_data"), F.array_join("data_lines", "\n")).alias("data"),
     )
 
 
 def number_frames(frames: DataFrame) -> DataFrame:
-    """Add ``frame_no``, which counts each capture's frames from 1."""
-    order = BlockedOrder(["capture_id"], _line_block(), ["line_no"])
-    return order.running_sum(frames, F.lit(1), "frame_no")
+    """Add ``frame_no``, which counts each capture's frames from 1, without moving any frame."""
+    place = ["capture_id", "block"]
+    earlier = Window.partitionBy("capture_id").orderBy("block")
+    before = F.sum("count").over(earlier) - F.col("count")
+    counts = frames.where(F.col("block").isNotNull()).groupBy(*place).count()
+    in_block = F.row_number().over(Window.partitionBy(*place).orderBy("line_no"))
+    return (
+        frames.join(counts.select(*place, before.alias("before")), place, "left")
+        .withColumn("frame_no", in_block + F.zeroifnull("before"))
+        .drop("before")
+    )
 
 
 def message_frames(frames: DataFrame) -> DataFrame:
     """The frames that carry an event: those of type ``message`` with some data."""
-    return frames.where((F.col("event") == MESSAGE_EVENT) & has_text(F.col("data")))
+    return frames.where((F.col("event") == MESSAGE_EVENT) & (F.col("data") != ""))
 
 
-def with_capture_start(rows: DataFrame, lines: DataFrame) -> DataFrame:
-    """Add ``started_at``, the time at which the first line of the row's capture arrived."""
-    starts = lines.groupBy("capture_id").agg(F.min_by("received_at", "line_no").alias("started_at"))
-    return join_on_keys(rows, starts, ["capture_id"], "inner")
-
-
-def is_in_time(seconds: int = CAPTURE_SECONDS) -> Column:
-    """Whether ``received_at`` is at most so many seconds after ``started_at``."""
-    return F.unix_micros("received_at") - F.unix_micros("started_at") <= seconds * MICROS_PER_SECOND
+def is_in_time(arrival: str, seconds: int = CAPTURE_SECONDS) -> Column:
+    """Whether the column ``arrival`` is at most so many seconds after ``started_at``."""
+    return F.unix_micros(arrival) - F.unix_micros("started_at") <= seconds * MICROS_PER_SECOND
 
 
 def until_time_is_up(lines: DataFrame, seconds: int = CAPTURE_SECONDS) -> DataFrame:
     """Each capture's lines before the first that came too late, where a reader would hang up."""
+    starts = lines.groupBy("capture_id").agg(F.min_by("received_at", "line_no").alias("started_at"))
     stops = (
-        with_capture_start(lines, lines)
-        .where(~is_in_time(seconds))
+        join_on_keys(lines, starts, ["capture_id"], "inner")
+        .where(~is_in_time("received_at", seconds))
         .groupBy("capture_id")
         .agg(F.min("line_no").alias("stop"))
     )
     return (
-        join_on_keys(lines, stops, ["capture_id"], "left")
+        lines.join(materialize(stops), "capture_id", "left")
         .where(F.col("stop").isNull() | (F.col("line_no") < F.col("stop")))
         .drop("stop")
     )
@@ -107,27 +127,58 @@ def event_messages(
     lines: DataFrame, seconds: int = CAPTURE_SECONDS, scrub: bool = True
 ) -> DataFrame:
     """What the filtering relay publishes: the message frames that were closed in time."""
-    frames = with_capture_start(message_frames(decode_frames(lines)), lines)
-    return as_messages(frames.where(is_in_time(seconds)), scrub)
+    frames = message_frames(decode_frames(lines))
+    return as_messages(frames.where(is_in_time("received_at", seconds)), scrub)
 
 
 def verbatim_messages(lines: DataFrame, seconds: int = CAPTURE_SECONDS) -> DataFrame:
     """What the verbatim relay publishes: every frame with a data line, until time is up."""
-    frames = decode_frames(until_time_is_up(lines, seconds))
-    return as_messages(frames.where(F.col("data").isNotNull()), scrub=False)
+    frames = decode_frames(lines).where(F.col("has_data") & is_in_time("latest_at", seconds))
+    return as_messages(frames, scrub=False)
 
 
-def _line_block() -> Column:
-    return F.shiftright("line_no", _LINE_BLOCK_BITS)
+def _with_closing_block(lines: DataFrame, own_block: Column) -> DataFrame:
+    """Add ``block``, in which the line's frame is closed; null in a capture of just one block."""
+    lines = lines.withColumn("own_block", own_block)
+    blocks = materialize(_blocks_of_long_captures(lines))
+    is_short_capture = F.col("started_at").isNull()
+    is_closed_here = F.col("line_no") <= F.col("last_empty")
+    closing_block = F.when(is_closed_here, F.col("own_block")).otherwise(F.col("next_closing"))
+    return (
+        lines.join(blocks, ["capture_id", "own_block"], "left")
+        .withColumn("block", closing_block)
+        .where(is_short_capture | F.col("block").isNotNull())
+    )
 
 
-def _field_values(field: str) -> Column:
-    prefix = f"{field}:"
-    return F.transform(
-        F.filter("lines", lambda line: line.startswith(prefix)),
-        lambda line: strip_white_space(F.substr(line, F.lit(len(prefix) + 1))),
+def _blocks_of_long_captures(lines: DataFrame) -> DataFrame:
+    """What each block must know of the others; few rows, since most captures are one block."""
+    capture = Window.partitionBy("capture_id")
+    forwards = capture.orderBy("own_block")
+    earlier = forwards.rowsBetween(Window.unboundedPreceding, -1)
+    later = capture.orderBy(F.desc("own_block")).rowsBetween(Window.unboundedPreceding, -1)
+    closing = F.when(F.col("last_empty").isNotNull(), F.col("own_block"))
+    return (
+        lines.groupBy("capture_id", "own_block")
+        .agg(
+            F.min_by("received_at", "line_no").alias("first_at"),
+            F.max("received_at").alias("last_at"),
+            F.max(F.when(F.col("line_text") == "", F.col("line_no"))).alias("last_empty"),
+        )
+        .withColumn("blocks", F.count("*").over(capture))
+        .where(F.col("blocks") > 1)
+        .select(
+            "capture_id",
+            "own_block",
+            "last_empty",
+            F.min(closing).over(later).alias("next_closing"),
+            F.first("first_at").over(forwards).alias("started_at"),
+            F.max("last_at").over(earlier).alias("latest_at"),
+        )
     )
 
 
-def _last(values: Column) -> Column:
-    return F.try_element_at(values, F.lit(-1))
+def _field_value(field: str) -> Column:
+    """The stripped rest of a line that gives the field; null for any other line."""
+    line, prefix = F.col("line_text"), f"{field}:"
+    return F.when(line.startswith(prefix), strip_white_space(F.substr(line, F.lit(len(prefix) + 1))))

@@ -5,39 +5,38 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from changeflow.operators.frames import decode_frames, line_block
+from changeflow.sources.file_stream import with_batch_limit
+
 # A capture's id is the number after the word "capture" in the name of its file or folder.
 CAPTURE_ID_PATTERN = r".*capture[^/0-9]*?(?:[=_]|-)(-?[0-9]+)"
 
 
 def stream_capture_text(
-    spark: SparkSession,
-    folder: str,
-    options: Mapping[str, str] | None = None,
-    capture_id_pattern: str = CAPTURE_ID_PATTERN,
+    spark: SparkSession, folder: str, options: Mapping[str, str] | None = None
 ) -> DataFrame:
     """Stream the lines, ended by LF or CRLF, of all finished capture files under a folder.
 
     Reading lines instead of whole files lets Spark split a long capture over many tasks.
     """
-    lines = spark.readStream.options(**(options or {})).text(
+    lines = spark.readStream.options(**with_batch_limit(options)).text(
         folder, lineSep="\n", recursiveFileLookup=True
     )
-    file = F.col("_metadata.file_path")
+    line = F.col("value")
+    text = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
     return lines.select(
-        file.alias("file"),
-        F.regexp_extract(file, capture_id_pattern, 1).try_cast("long").alias("capture_id"),
+        F.col("_metadata.file_path").alias("file"),
         F.col("_metadata.file_block_start").alias("split_start"),
-        F.regexp_replace("value", r"\r\z", "").alias("line_text"),
+        F.col("_metadata.file_modification_time").alias("received_at"),
+        text.alias("line_text"),
     )
 
 
-def with_line_numbers(text: DataFrame) -> DataFrame:
-    """Add ``line_no`` to one micro-batch of capture text: rising within a file, but with holes."""
-    # A task reads a split from start to end, so a retried task hands out the same row ids.
-    rows = text.withColumn("row_id", F.monotonically_increasing_id())
-    splits = rows.groupBy("file", "split_start").agg(F.min("row_id").alias("first_row_id"))
-    # A split has at most one line more than it has bytes, so doubled offsets leave room for all.
-    line_no = 2 * F.col("split_start") + (F.col("row_id") - F.col("first_row_id"))
-    return rows.join(splits, ["file", "split_start"]).select(
-        "file", "capture_id", line_no.alias("line_no"), "line_text"
-    )
+def capture_frames(text: DataFrame, capture_id_pattern: str = CAPTURE_ID_PATTERN) -> DataFrame:
+    """The frames in one micro-batch of capture text, under the ids in their files' names."""
+    # A task reads a split from start to end, so every pass over it hands out the same row ids.
+    lines = text.withColumn("line_no", F.monotonically_increasing_id())
+    block = F.struct("split_start", line_block().alias("lines"))
+    frames = decode_frames(lines.withColumnRenamed("file", "capture_id"), block)
+    number_in_name = F.regexp_extract("capture_id", capture_id_pattern, 1).try_cast("long")
+    return frames.withColumn("capture_id", number_in_name)

@@ -27,10 +27,15 @@ def stream_parquet(
         # Spark streams folders and patterns only, so a file is named by a pattern of one choice.
         folder, slash, name = location.rpartition("/")
         location = f"{folder}{slash}{{{name}}}"
+    return spark.readStream.schema(schema).options(**with_batch_limit(options)).parquet(location)
+
+
+def with_batch_limit(options: Mapping[str, str] | None) -> dict[str, str]:
+    """Options of Spark's file source, with a limit on a batch's size unless they set their own."""
     options = dict(options or {})
     if "maxFilesPerTrigger" not in options:
         options.setdefault("maxBytesPerTrigger", str(BATCH_BYTES))
-    return spark.readStream.schema(schema).options(**options).parquet(location)
+    return options
 
 
 def replay_in_order(

@@ -43,19 +43,10 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once, store them on shared storage and read them back.
 
     This cuts the lineage, keeps side effects from being repeated after the loss of an executor,
-    and gives Spark a measured size on which to choose between broadcasting and shuffling.
+    and gives Spark a measured size on which to choose between broadcasting and shuffling. If
+    there are no rows the optimizer is told so, and drops the joins that they take part in.
     """
-    spark = rows.sparkSession
-    location = f"{_scope.get() or work_folder(spark)}/{uuid.uuid4().hex}"
-    rows.write.parquet(location)
-    return spark.read.schema(rows.schema).parquet(location)
-
-
-def materialize_measured(rows: DataFrame, aggregate: Column) -> tuple[DataFrame, Any]:
-    """``materialize``, and the value of an aggregate that is taken in the same pass."""
-    observation = Observation()
-    stored = materialize(rows.observe(observation, aggregate.alias("value")))
-    return stored, observation.get["value"]
+    return materialize_counted(rows)[0]
 
 
 def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
@@ -63,6 +54,16 @@ def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
     return materialize_measured(rows, F.count("*"))
 
 
+def materialize_measured(rows: DataFrame, aggregate: Column) -> tuple[DataFrame, Any]:
+    """``materialize``, and the value of an aggregate that is taken in the same pass."""
+    spark, observation = rows.sparkSession, Observation()
+    location = f"{_scope.get() or work_folder(spark)}/{uuid.uuid4().hex}"
+    observed = rows.observe(observation, F.count("*").alias("rows"), aggregate.alias("value"))
+    observed.write.parquet(location)
+    stored, measures = spark.read.schema(rows.schema).parquet(location), observation.get
+    return stored if measures["rows"] else stored.limit(0), measures["value"]
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows on the executors for the length of a block; lost partitions are recomputed."""

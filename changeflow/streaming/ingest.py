@@ -9,13 +9,13 @@ from changeflow.functions.documents import json_object
 from changeflow.functions.text import has_text
 from changeflow.operators.columns import flatten, pad_columns
 from changeflow.operators.entities import distinct_ids, join_entities, with_entity_id
-from changeflow.operators.frames import decode_frames, message_frames
+from changeflow.operators.frames import message_frames
 from changeflow.operators.lookup import enrich
 from changeflow.operators.parse import parse_events
 from changeflow.plans.dimension import FROM_CACHE, EntityDimension
 from changeflow.schemas import LONG, MESSAGE, PAYLOAD, SILVER, TEXT, fields_of, narrowed, struct_of
 from changeflow.sources.batch_tables import EvolvingTable
-from changeflow.sources.captures import with_line_numbers
+from changeflow.sources.captures import capture_frames
 from changeflow.sources.entity_service import EntityService
 from changeflow.sources.scratch import cached
 from changeflow.sources.tables import CatalogTable
@@ -82,7 +82,6 @@ class CaptureIngest(MicroBatchJob):
         self._events = events
 
     def process(self, rows: DataFrame, batch: str) -> None:
-        with cached(rows) as text:
-            frames = message_frames(decode_frames(with_line_numbers(text), capture="file"))
-            events = flatten(frames, json_object(F.col("data"), PAYLOAD), "capture_id")
-            self._events.append(events, batch)
+        frames = message_frames(capture_frames(rows))
+        events = flatten(frames, json_object(F.col("data"), PAYLOAD), "capture_id")
+        self._events.append(events, batch)

@@ -4,11 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from changeflow.operators.frames import CAPTURE_SECONDS, event_messages
-from changeflow.operators.joins import join_on_keys
 from changeflow.schemas import FEED_LINE
 from changeflow.sources.batch_tables import BatchTable
 from changeflow.sources.messages import MessageLog
-from changeflow.sources.scratch import cached
+from changeflow.sources.scratch import materialize
 from changeflow.streaming.job import MicroBatchJob
 
 
@@ -35,9 +34,9 @@ class FeedRelay(MicroBatchJob):
         self._carried = BatchTable(spark, f"{folder}/carried", FEED_LINE)
 
     def process(self, rows: DataFrame, batch: str) -> None:
-        with cached(rows.unionByName(self._carried.read_previous(batch))) as lines:
-            self._log.publish(event_messages(lines, self._capture_seconds, self._scrub), batch)
-            self._carried.append(_still_needed(lines), batch)
+        lines = rows.unionByName(self._carried.read_previous(batch))
+        self._log.publish(event_messages(lines, self._capture_seconds, self._scrub), batch)
+        self._carried.append(_still_needed(lines), batch)
 
 
 def _still_needed(lines: DataFrame) -> DataFrame:
@@ -49,7 +48,7 @@ def _still_needed(lines: DataFrame) -> DataFrame:
     )
     is_open = F.col("last_empty").isNull() | (line_no > F.col("last_empty"))
     return (
-        join_on_keys(lines, bounds, ["capture_id"], "inner")
+        lines.join(materialize(bounds), "capture_id")
         .where(is_open | (line_no == F.col("first")))
         .withColumn("line_text", F.when(is_open, F.col("line_text")).otherwise(""))
     )

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from changeflow.operators.entities import join_entities
-from changeflow.operators.frames import with_closing_line
+from changeflow.operators.frames import decode_frames
 from changeflow.operators.joins import with_group_size
 from changeflow.queries.catalog import all_queries
 
@@ -91,6 +91,9 @@ def test_a_hot_group_learns_its_size_in_many_tasks(hot_events, configure):
 def test_one_long_capture_is_framed_by_many_tasks(spark, configure):
     configure(AS_IF_LARGE)
     lines = spark.range(30_000).selectExpr(
-        "id * 0 AS capture_id", "id * 100 AS line_no", "if(id % 3 = 0, '', 'data') AS line_text"
+        "id * 0 AS capture_id",
+        "id * 100 AS line_no",
+        "timestamp_seconds(id) AS received_at",
+        "if(id % 3 = 0, '', 'data') AS line_text",
     )
-    assert largest_task_share(with_closing_line(lines)) < 0.25
+    assert largest_task_share(decode_frames(lines)) < 0.25
