@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from changeflow.functions.clock import DAY, HOUR, MINUTE, period_of, period_start, utc_hour_of_day
 from changeflow.functions.events import event_counts, event_date, event_period, sums
+from changeflow.operators.columns import computed_once
 from changeflow.operators.ordered import BlockedOrder, trailing
 from changeflow.operators.ranking import top_per_group
 from changeflow.operators.windows import (
@@ -26,21 +27,20 @@ _TYPE_COLUMNS = {
 
 def activity_by_wiki(events: DataFrame, windows: Windows = Windows()) -> DataFrame:
     """Each wiki's dashboard total beside its true number of events and its share of all."""
-    memberships = timed_events(events).select(
-        "wiki", "timestamp", windows.containing("event_timestamp")
-    )
-    # Exactly one of an event's windows began less than one slide before it.
-    is_newest_window = F.col("timestamp") - F.unix_seconds("window.start") < windows.slide_seconds
-    counts = memberships.groupBy("wiki").agg(
-        F.count("*").alias("total_edits"), F.count_if(is_newest_window).alias("event_count")
+    memberships = windows.number_containing(F.col("timestamp"))
+    counts = computed_once(
+        timed_events(events)
+        .groupBy("wiki")
+        .agg(F.sum(memberships).alias("total_edits"), F.count("*").alias("event_count"))
     )
-    all_events = timed_events(events).agg(F.count("*")).scalar()
+    all_events = counts.agg(F.sum("event_count")).scalar()
     return counts.withColumn("share", F.col("event_count") / all_events)
 
 
 def events_per_minute(events: DataFrame) -> DataFrame:
     """Events in each minute that has any, in the hour up to it, and since the beginning."""
-    minutes = timed_events(events).groupBy(event_period(MINUTE).alias("minute")).agg(*event_counts())
+    minute = event_period(MINUTE).alias("minute")
+    minutes = computed_once(timed_events(events).groupBy(minute).agg(*event_counts()))
     by_day = BlockedOrder([], period_of(F.col("minute"), DAY // MINUTE), ["minute"])
     totals = by_day.running_sum(minutes, F.col("event_count"), "running_total")
     hours = trailing(totals, [], "minute", HOUR // MINUTE, {"trailing_hour": F.sum("event_count")})

@@ -5,13 +5,14 @@ event two or three times, and despite its name ``total_edits`` covers every type
 ``activity.activity_by_wiki`` sets the true numbers beside them.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from changeflow.functions.clock import DAY, period_of
 from changeflow.operators.ordered import BlockedOrder
 from changeflow.operators.ranking import top
 from changeflow.operators.windows import WINDOW_START
+from changeflow.sources.scratch import materialize
 
 
 def totals_by_window(gold: DataFrame) -> DataFrame:
@@ -33,7 +34,8 @@ def activity_over_time(gold: DataFrame) -> DataFrame:
     """The line chart: events per window, newest first and numbered in ``position``."""
     day = period_of(F.unix_seconds(WINDOW_START), DAY)
     backwards = BlockedOrder([], -day, [F.desc(WINDOW_START)])
-    return newest_first(backwards.running_sum(totals_by_window(gold), F.lit(1), "position"))
+    totals = materialize(totals_by_window(gold))
+    return newest_first(backwards.running_sum(totals, F.lit(1), "position"))
 
 
 def top_wikis(gold: DataFrame, k: int = 10) -> DataFrame:
@@ -48,12 +50,13 @@ def bot_vs_human(gold: DataFrame) -> DataFrame:
 
 def all_reports(gold: DataFrame) -> DataFrame:
     """The three reports in one table of ``report``, ``item`` and ``total``."""
-    reports = [
-        ("over_time", totals_by_window(gold), F.unix_seconds(WINDOW_START), "total_edits"),
-        ("top_wikis", top_wikis(gold), F.col("wiki"), "total_edits"),
-        ("bot_vs_human", bot_vs_human(gold), F.when(F.col("is_bot"), "bot").otherwise("human"), "total"),
-    ]
-    over_time, wikis, bots = (
-        rows.select(F.lit(name), item.cast("string"), total) for name, rows, item, total in reports
+    who = F.when(F.col("is_bot"), "bot").otherwise("human")
+    return (
+        _as_report("over_time", totals_by_window(gold), F.unix_seconds(WINDOW_START), "total_edits")
+        .unionByName(_as_report("top_wikis", top_wikis(gold), F.col("wiki"), "total_edits"))
+        .unionByName(_as_report("bot_vs_human", bot_vs_human(gold), who, "total"))
     )
-    return over_time.union(wikis).union(bots).toDF("report", "item", "total")
+
+
+def _as_report(name: str, rows: DataFrame, item: Column, total: str) -> DataFrame:
+    return rows.select(F.lit(name), item.cast("string"), total).toDF("report", "item", "total")

@@ -81,7 +81,8 @@ def unflagged_bot_suspects(
     )
     # On a reversed clock, the span that trails a second is the one that starts with it.
     backwards = per_second.withColumn("reversed", -F.col("second"))
-    spans = trailing(backwards, ["user"], "reversed", span_seconds, {"events": F.sum("event_count")})
+    in_span = {"events": F.sum("event_count")}
+    spans = trailing(backwards, ["user"], "reversed", span_seconds, in_span)
     return (
         spans.groupBy("user")
         .agg(
@@ -145,10 +146,11 @@ def wiki_editor_overlap(events: DataFrame) -> DataFrame:
     )
     sizes = tails.groupBy("wiki_a").agg(*sums("editors"))
     either = F.col("editors_a") + F.col("editors_b") - F.col("shared_editors")
+    jaccard = (F.col("shared_editors") / either).alias("jaccard")
     return (
         shared.join(sizes.toDF("wiki_a", "editors_a"), "wiki_a")
         .join(sizes.toDF("wiki_b", "editors_b"), "wiki_b")
-        .select("wiki_a", "wiki_b", "shared_editors", (F.col("shared_editors") / either).alias("jaccard"))
+        .select("wiki_a", "wiki_b", "shared_editors", jaccard)
     )
 
 

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from changeflow.functions.clock import DAY, HOUR, period_start
 from changeflow.functions.entities import DEFAULT_LANGUAGE, is_entity_page, label_languages
-from changeflow.functions.events import event_counts, event_period, sums
+from changeflow.functions.events import event_counts, event_period, sum_where, sums
+from changeflow.functions.text import has_text
 from changeflow.operators.entities import entity_events, join_entities, with_entity_id
 from changeflow.operators.ordered import as_of_join
 from changeflow.operators.ranking import top, top_per_group
@@ -24,7 +25,8 @@ def top_entities(events: DataFrame, entities: DataFrame, k: int = 100) -> DataFr
         .agg(*event_counts(), F.count_distinct("user").alias("editors"))
     )
     busiest = join_entities(top(counts, [F.desc("event_count"), "qid"], k), entities)
-    return busiest.select("qid", "position", "label", "desc", "event_count", "bot_events", "editors")
+    measures = ["event_count", "bot_events", "editors"]
+    return busiest.select("qid", "position", "label", "desc", *measures)
 
 
 def trending_entities(events: DataFrame, entities: DataFrame, k: int = 5) -> DataFrame:
@@ -50,8 +52,7 @@ def trending_entities(events: DataFrame, entities: DataFrame, k: int = 5) -> Dat
 
 def enrichment_coverage(events: DataFrame, entities: DataFrame) -> DataFrame:
     """Per wiki, how many events get a label and why the others do not."""
-    label, count = F.col("label"), F.col("count")
-    has_id = F.coalesce(F.col("qid") != "", F.lit(False))
+    label, has_id = F.col("label"), has_text(F.col("qid"))
     outcomes = {
         "no_id": ~has_id,
         "unresolved": has_id & label.isNull(),
@@ -62,15 +63,15 @@ def enrichment_coverage(events: DataFrame, entities: DataFrame) -> DataFrame:
         join_entities(with_entity_id(events).groupBy("wiki", "qid").count(), entities)
         .groupBy("wiki")
         .agg(
-            F.sum(count).alias("event_count"),
-            *[F.sum(F.when(case, count).otherwise(0)).alias(name) for name, case in outcomes.items()],
+            F.sum("count").alias("event_count"),
+            *[sum_where("count", case).alias(name) for name, case in outcomes.items()],
         )
         .withColumn("coverage", F.try_divide("labelled", F.col("event_count") - F.col("no_id")))
     )
 
 
 def false_id_matches(events: DataFrame, entities: DataFrame) -> DataFrame:
-    """Pages like ``/FAQ2024`` whose URL only contains an id, with the wrong label they would get."""
+    """Pages like ``/FAQ2024`` whose URL only contains an id, with the wrong label that they get."""
     pages = (
         entity_events(events)
         .where(~is_entity_page(F.col("title_url")))

@@ -7,11 +7,10 @@ from changeflow.functions.clock import HOUR, floor_time, period_of
 from changeflow.functions.entities import HTTP_OK, ID_SEPARATOR, requested_ids
 from changeflow.functions.events import sums
 from changeflow.functions.text import pieces
-from changeflow.operators.entities import usable_ids
 from changeflow.operators.joins import join_on_keys
 from changeflow.operators.lookup import answered_entities, with_answers
 from changeflow.operators.ordered import BlockedOrder
-from changeflow.operators.parse import parse_entity_ids
+from changeflow.operators.parse import parse_usable_ids
 from changeflow.sources.scratch import materialize
 from changeflow.sources.service_client import MAX_IDS_PER_REQUEST
 
@@ -82,8 +81,9 @@ def retry_queue(responses: DataFrame) -> DataFrame:
         .select("qid", "request", F.array_contains("answered", F.col("qid")).alias("is_success"))
     )
     successes = attempts.where("is_success").groupBy("qid").agg(F.max("request").alias("success"))
+    failures = attempts.where(~F.col("is_success").eqNullSafe(True))
     return (
-        join_on_keys(attempts.where(~F.col("is_success").eqNullSafe(True)), successes, ["qid"], "left")
+        join_on_keys(failures, successes, ["qid"], "left")
         .where(F.col("success").isNull() | (F.col("request") > F.col("success")))
         .groupBy("qid")
         .agg(
@@ -98,12 +98,15 @@ def cache_savings(messages: DataFrame, ids_per_request: int = MAX_IDS_PER_REQUES
     """For hourly ingest batches, the requests needed with and without a lasting lookup cache."""
     hour = floor_time(F.col("broker_time"), HOUR).alias("hour_start")
     return (
-        usable_ids(parse_entity_ids(messages, keep=[hour]))
+        parse_usable_ids(messages, keep=[hour])
         .groupBy("qid")
         .agg(F.sort_array(F.collect_set("hour_start")).alias("hours"))
         .select(F.posexplode("hours").alias("earlier_hours", "hour_start"))
         .groupBy("hour_start")
-        .agg(F.count("*").alias("id_count"), F.count_if(F.col("earlier_hours") == 0).alias("new_ids"))
+        .agg(
+            F.count("*").alias("id_count"),
+            F.count_if(F.col("earlier_hours") == 0).alias("new_ids"),
+        )
         .withColumns(
             {
                 "requests_uncached": F.ceil(F.col("id_count") / ids_per_request),

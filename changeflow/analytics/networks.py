@@ -92,7 +92,7 @@ def entity_mention_rank(events: DataFrame, entities: DataFrame) -> DataFrame:
 
 
 def _named_groups(editors: DataFrame, leaders: DataFrame, name: str) -> DataFrame:
-    """Each user with the least user and the size of their group, which is just them if leaderless."""
+    """Each user with the least user and the size of their group; the leaderless stand alone."""
     loner = F.when(F.col("leader").isNull(), F.col("user")).alias("loner")
     users = editors.select("user").distinct().join(leaders, "user", "left")
     users = materialize(users.select("user", "leader", loner))
@@ -111,10 +111,10 @@ def _revisions_with_parents(events: DataFrame) -> DataFrame:
         F.least(named, number).alias("named"),
         F.xxhash64("title").alias("page"),
     )
-    known = claims.select("wiki", F.col("revision_id").alias("named"), F.lit(True).alias("is_known"))
+    known = claims.select("wiki", F.col("revision_id").alias("named")).distinct()
     is_parent = F.col("is_known") & (F.col("named") < F.col("revision_id"))
     return (
-        join_on_keys(claims, known.distinct(), ["wiki", "named"], "left")
+        join_on_keys(claims, known.withColumn("is_known", F.lit(True)), ["wiki", "named"], "left")
         .groupBy("wiki", "revision_id")
         .agg(F.max(F.when(is_parent, F.col("named"))).alias("parent"), F.min("page").alias("page"))
     )

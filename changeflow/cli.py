@@ -7,11 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from changeflow.analytics import dashboard
-from changeflow.deployment import Deployment, SettingsError
+from changeflow.deployment import MONITORS, Deployment, SettingsError
 from changeflow.queries.catalog import all_queries
-from changeflow.schemas import FEED_LINE
 from changeflow.session import build_session
-from changeflow.sources.file_stream import stream_parquet
 
 _REPORTS = {
     "activity_over_time": dashboard.activity_over_time,
@@ -34,11 +32,15 @@ def main(argv: Sequence[str] | None = None) -> None:
 def _relay(arguments: Namespace) -> None:
     """Publish newly captured feed lines to the message log."""
     deployment, spark = _open(arguments)
-    if deployment.feed.path is None:
-        raise SettingsError("the relay needs a path in section [feed]")
-    job = deployment.warehouse(spark).relay_job(deployment.message_log(spark))
-    lines = stream_parquet(spark, deployment.feed.path, FEED_LINE)
-    job.start(lines, arguments.every).awaitTermination()
+    job = deployment.relay_job(spark)
+    job.start(deployment.feed_lines(spark), arguments.every).awaitTermination()
+
+
+def _captures(arguments: Namespace) -> None:
+    """Parse new raw capture files into a table of events."""
+    deployment, spark = _open(arguments)
+    job = deployment.capture_job(spark)
+    job.start(deployment.capture_text(spark), arguments.every).awaitTermination()
 
 
 def _ingest(arguments: Namespace) -> None:
@@ -49,21 +51,32 @@ def _ingest(arguments: Namespace) -> None:
 
 
 def _gold(arguments: Namespace) -> None:
-    """Rebuild gold from silver."""
+    """Bring gold up to date with silver."""
     deployment, spark = _open(arguments)
-    deployment.warehouse(spark).rebuild_gold()
+    deployment.warehouse(spark).update_gold()
 
 
 def _refresh(arguments: Namespace) -> None:
-    """Ingest and, once that has succeeded, rebuild gold."""
+    """Ingest and, once that has succeeded, bring gold up to date."""
     deployment, spark = _open(arguments)
     deployment.warehouse(spark).refresh(deployment.message_log(spark).stream())
 
 
+def _monitor(arguments: Namespace) -> None:
+    """Have a monitor process the messages that it has not seen."""
+    deployment, spark = _open(arguments)
+    job = deployment.monitor(spark, arguments.monitor)
+    job.start(deployment.message_log(spark).stream(), arguments.every).awaitTermination()
+
+
 def _report(arguments: Namespace) -> None:
-    """Answer one of the dashboard's reports from stored gold."""
+    """Answer a dashboard report from stored gold, or give what a monitor has stored."""
     deployment, spark = _open(arguments)
-    _deliver(_REPORTS[arguments.report](deployment.warehouse(spark).gold.read()), arguments)
+    if arguments.report in MONITORS:
+        rows = deployment.monitor(spark, arguments.report).read()
+    else:
+        rows = _REPORTS[arguments.report](deployment.warehouse(spark).gold.read())
+    _deliver(rows, arguments)
 
 
 def _query(arguments: Namespace) -> None:
@@ -90,25 +103,31 @@ def _deliver(rows: DataFrame, arguments: Namespace) -> None:
 
 
 def _parser() -> ArgumentParser:
-    settings, streaming, report, naming, output = (ArgumentParser(add_help=False) for _ in range(5))
-    settings.add_argument("settings", help="the deployment's TOML file")
-    streaming.add_argument("--every", help='keep running at an interval such as "30 seconds"')
-    report.add_argument("report", choices=_REPORTS)
-    naming.add_argument("name", choices=all_queries(), metavar="name", help="as shown by list")
-    naming.add_argument("data_dir", help="the folder of input tables")
-    output.add_argument("--output", help="write the whole result as Parquet to this new folder")
-    output.add_argument("--rows", type=int, default=20, help="how many rows to show otherwise")
-
+    known_arguments = {
+        "settings": {"help": "the deployment's TOML file"},
+        "monitor": {"choices": MONITORS},
+        "report": {"choices": [*_REPORTS, *MONITORS]},
+        "name": {"choices": all_queries(), "metavar": "name", "help": "as shown by list"},
+        "data_dir": {"help": "the folder of input tables"},
+        "--every": {"help": 'keep running at an interval such as "30 seconds"'},
+        "--output": {"help": "write the whole result as Parquet to this new folder"},
+        "--rows": {"type": int, "default": 20, "help": "how many rows to show otherwise"},
+    }
     parser = ArgumentParser(prog="changeflow", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
-    for name, run, parents in [
-        ("relay", _relay, [settings, streaming]),
-        ("ingest", _ingest, [settings, streaming]),
-        ("gold", _gold, [settings]),
-        ("refresh", _refresh, [settings]),
-        ("report", _report, [settings, report, output]),
-        ("query", _query, [naming, output]),
+    for name, run, arguments in [
+        ("relay", _relay, ["settings", "--every"]),
+        ("captures", _captures, ["settings", "--every"]),
+        ("ingest", _ingest, ["settings", "--every"]),
+        ("gold", _gold, ["settings"]),
+        ("refresh", _refresh, ["settings"]),
+        ("monitor", _monitor, ["settings", "monitor", "--every"]),
+        ("report", _report, ["settings", "report", "--output", "--rows"]),
+        ("query", _query, ["name", "data_dir", "--output", "--rows"]),
         ("list", _list, []),
     ]:
-        commands.add_parser(name, parents=parents, help=run.__doc__).set_defaults(run=run)
+        command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
+        command.set_defaults(run=run)
+        for argument in arguments:
+            command.add_argument(argument, **known_arguments[argument])
     return parser

@@ -1,22 +1,58 @@
 """A deployment's settings file, and the objects that it describes."""
 
+import inspect
 import os
 import tomllib
 from dataclasses import dataclass, field, replace
 from pathlib import Path
-from typing import Self
+from typing import Protocol, Self, get_args
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from changeflow.operators.frames import CAPTURE_SECONDS
 from changeflow.operators.windows import Windows
 from changeflow.plans.dimension import EntityDimension
-from changeflow.plans.refresh import Warehouse
-from changeflow.schemas import ENTITY_RECORD, GOLD, SILVER
+from changeflow.plans.refresh import GoldMode, Warehouse
+from changeflow.schemas import ENTITY_RECORD, FEED_LINE, GOLD, SILVER
+from changeflow.sources.batch_tables import EvolvingTable
+from changeflow.sources.captures import stream_capture_text
 from changeflow.sources.entity_service import EntityService, RemoteService, SnapshotService
+from changeflow.sources.file_stream import stream_parquet
 from changeflow.sources.messages import FileLog, KafkaLog, MessageLog
 from changeflow.sources.service_client import LookupSettings
-from changeflow.sources.tables import CatalogTable, WriteMode
+from changeflow.sources.tables import CatalogTable
+from changeflow.streaming.bot_floods import BotFloodAlerts
+from changeflow.streaming.bursts import PageBurstAlerts
+from changeflow.streaming.dedup import RedeliveryFilter
+from changeflow.streaming.deletions import ShortLivedPages
+from changeflow.streaming.gold import FinalWindowCounts, GoldUpsert
+from changeflow.streaming.ingest import CAPTURED_EVENT, CaptureIngest
+from changeflow.streaming.log_scan import LogScan
+from changeflow.streaming.relay import FeedRelay
+from changeflow.streaming.sessions import EditorSessions
+
+# The jobs that follow the message log beside ingest, by their names in the settings file.
+MONITORS = {
+    "offsets": LogScan,
+    "first_deliveries": RedeliveryFilter,
+    "final_counts": FinalWindowCounts,
+    "live_counts": GoldUpsert,
+    "sessions": EditorSessions,
+    "short_lived_pages": ShortLivedPages,
+    "bot_floods": BotFloodAlerts,
+    "page_bursts": PageBurstAlerts,
+}
+
+
+class Monitor(Protocol):
+    """A streaming job that keeps a result of its own."""
+
+    def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
+        """Start following a stream of messages."""
+
+    def read(self) -> DataFrame:
+        """The result so far."""
 
 
 class SettingsError(ValueError):
@@ -25,10 +61,12 @@ class SettingsError(ValueError):
 
 @dataclass(frozen=True)
 class FeedSection:
-    """The folder of captured feed lines that the relay watches."""
+    """Where the feed is captured: as rows of lines for the relay, or as raw text files."""
 
     path: str | None = None
     capture_seconds: int = CAPTURE_SECONDS
+    verbatim: bool = False
+    raw_captures: str | None = None
 
 
 @dataclass(frozen=True)
@@ -61,11 +99,25 @@ class TablesSection:
     silver: str | None = None
     gold: str | None = None
     format: str = "parquet"
-    gold_mode: WriteMode = "overwrite"
+    gold_mode: GoldMode = "overwrite"
 
     def __post_init__(self) -> None:
-        if self.gold_mode not in ("overwrite", "append"):
-            raise ValueError("gold_mode must be overwrite or append")
+        if self.gold_mode not in get_args(GoldMode):
+            raise ValueError(f"gold_mode must be one of {get_args(GoldMode)}")
+        if self.gold_mode == "incremental" and (self.silver or self.gold):
+            raise ValueError("incremental gold needs silver and gold to be folders")
+
+
+def _monitors_section(**monitors: dict) -> dict[str, dict]:
+    """Each monitor's limits, which are the arguments of its job that default to a number."""
+    for name, limits in monitors.items():
+        if name not in MONITORS:
+            raise ValueError(f"unknown monitor {name}")
+        parameters = inspect.signature(MONITORS[name]).parameters.values()
+        known = {each.name for each in parameters if isinstance(each.default, int | float)}
+        if unknown := sorted(set(limits) - known):
+            raise ValueError(f"{name} has no settings {unknown}")
+    return monitors
 
 
 _SECTIONS = {
@@ -76,6 +128,7 @@ _SECTIONS = {
     "lookup": LookupSettings,
     "tables": TablesSection,
     "windows": Windows,
+    "monitors": _monitors_section,
 }
 
 
@@ -90,11 +143,15 @@ class Deployment:
     lookup: LookupSettings
     tables: TablesSection
     windows: Windows
+    monitors: dict[str, dict]
 
     @classmethod
     def from_file(cls, path: str | Path) -> Self:
         """Read and check a TOML file, so that a mistake shows before any cluster time is spent."""
-        document = tomllib.loads(Path(path).read_text(encoding="utf-8"))
+        try:
+            document = tomllib.loads(Path(path).read_text(encoding="utf-8"))
+        except (OSError, tomllib.TOMLDecodeError) as error:
+            raise SettingsError(f"{path}: {error}") from error
         if unknown := sorted(document.keys() - _SECTIONS.keys()):
             raise SettingsError(f"{path}: unknown sections {unknown}")
         sections = {}
@@ -105,6 +162,18 @@ class Deployment:
                 raise SettingsError(f"{path}, section [{name}]: {error}") from error
         return cls(**sections)
 
+    def feed_lines(self, spark: SparkSession) -> DataFrame:
+        """The stream of captured lines that the relay reads."""
+        if self.feed.path is None:
+            raise SettingsError("section [feed] has no path")
+        return stream_parquet(spark, self.feed.path, FEED_LINE)
+
+    def capture_text(self, spark: SparkSession) -> DataFrame:
+        """The stream of raw capture files."""
+        if self.feed.raw_captures is None:
+            raise SettingsError("section [feed] has no raw_captures")
+        return stream_capture_text(spark, self.feed.raw_captures)
+
     def message_log(self, spark: SparkSession) -> MessageLog:
         """The log. Options may name environment variables, which keeps secrets out of the file."""
         options = {key: os.path.expandvars(str(value)) for key, value in self.log.options.items()}
@@ -125,15 +194,26 @@ class Deployment:
         entities = self.entity_service(spark)
         if self.entities.remember:
             entities = EntityDimension(spark, f"{tables.folder}/entities", entities)
-        named = {
-            role: CatalogTable(spark, name, schema, tables.format)
-            for role, name, schema in [("silver", tables.silver, SILVER), ("gold", tables.gold, GOLD)]
-            if name is not None
-        }
-        return replace(
-            Warehouse.in_folder(spark, tables.folder, entities),
-            windows=self.windows,
-            gold_mode=tables.gold_mode,
-            capture_seconds=self.feed.capture_seconds,
-            **named,
-        )
+        house = Warehouse.in_folder(spark, tables.folder, entities, self.windows, tables.gold_mode)
+        if tables.silver is not None:
+            house = replace(house, silver=CatalogTable(spark, tables.silver, SILVER, tables.format))
+        if tables.gold is not None:
+            house = replace(house, gold=CatalogTable(spark, tables.gold, GOLD, tables.format))
+        return house
+
+    def relay_job(self, spark: SparkSession) -> FeedRelay:
+        """The job that publishes ``feed_lines`` to the log."""
+        folder, log = f"{self.tables.folder}/progress/relay", self.message_log(spark)
+        return FeedRelay(spark, folder, log, self.feed.capture_seconds, self.feed.verbatim)
+
+    def capture_job(self, spark: SparkSession) -> CaptureIngest:
+        """The job that parses ``capture_text`` into the table ``captured_events``."""
+        events = EvolvingTable(spark, f"{self.tables.folder}/captured_events", CAPTURED_EVENT)
+        return CaptureIngest(f"{self.tables.folder}/progress/captures", events)
+
+    def monitor(self, spark: SparkSession, name: str) -> Monitor:
+        """One of the ``MONITORS``, with its limits and, if it counts in any, the windows."""
+        job_type, settings = MONITORS[name], dict(self.monitors.get(name, {}))
+        if "windows" in inspect.signature(job_type).parameters:
+            settings["windows"] = self.windows
+        return job_type(spark, f"{self.tables.folder}/monitors/{name}", **settings)

@@ -33,6 +33,15 @@ def json_object_like(text: Column, example: str) -> Column:
     return _parse_enclosed(text, F.schema_of_json(_BEFORE + example + _AFTER))
 
 
+def may_hold_letter(text: Column, letter: str) -> Column:
+    """False only if no string in the JSON has an ASCII letter, either plain or as an escape.
+
+    Searching raw text costs a fraction of parsing it, so this is worth a filter of its own.
+    """
+    # The escape's last digit is left off, as it can be written in either case.
+    return text.contains(letter) | text.contains(rf"\u{ord(letter) // 16:03x}")
+
+
 def json_field_types(text: Column) -> Column:
     """The distinct ``(field, json_type)`` pairs at the top level of a JSON object."""
     # Members are read as text, where "7" and 7 look alike, so strings get a leading mark first.

@@ -8,6 +8,7 @@ from changeflow.functions.text import has_text, pieces
 from changeflow.schemas import TEXT, struct_of
 
 # The entity service's conventions: the form of an id, and how a request lists several.
+ENTITY_ID_LETTER = "Q"
 ENTITY_ID_PATTERN = "Q[0-9]+"
 ID_SEPARATOR = "|"
 
@@ -19,7 +20,11 @@ _TERM = struct_of({"value": TEXT})
 
 def entity_id(url: Column, pattern: str = ENTITY_ID_PATTERN) -> Column:
     """The first entity id anywhere in a URL: ``''`` if there is none, null for null."""
-    return F.regexp_extract(url, pattern, 0)
+    found = F.regexp_extract(url, pattern, 0)
+    if pattern != ENTITY_ID_PATTERN:
+        return found
+    # Most URLs lack the letter, and a plain search is far cheaper than the pattern.
+    return F.when(~url.contains(ENTITY_ID_LETTER), "").otherwise(found)
 
 
 def is_entity_page(url: Column) -> Column:

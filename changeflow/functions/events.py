@@ -70,6 +70,11 @@ def sums(*columns: str) -> list[Column]:
     return [F.sum(column).alias(column) for column in columns]
 
 
+def sum_where(count: str, condition: Column) -> Column:
+    """The sum of a column over the rows that meet a condition; 0 if there are none."""
+    return F.zeroifnull(F.sum(F.when(condition, F.col(count))))
+
+
 def all_present(*columns: str) -> Column:
     """Whether none of the columns is null; unlike ``dropna``, this is pushed down to the scan."""
     condition = F.col(columns[0]).isNotNull()

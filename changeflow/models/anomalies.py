@@ -1,13 +1,14 @@
 """Scoring gold windows by how unusual they are for their wiki."""
 
 import operator
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from changeflow.functions.clock import utc_hour_of_day
-from changeflow.functions.events import EVENT_TYPES
+from changeflow.functions.events import EVENT_TYPES, sum_where
 from changeflow.operators.joins import join_on_keys
 from changeflow.operators.windows import WINDOW_START
 from changeflow.sources.scratch import materialize
@@ -33,7 +34,10 @@ def window_anomalies(gold: DataFrame) -> DataFrame:
         *[F.greatest(F.avg(aspect), F.lit(1.0)).alias(f"usual_{aspect}") for aspect in _ASPECTS]
     )
     scores = {aspect: F.col(aspect) / F.col(f"usual_{aspect}") for aspect in _ASPECTS}
-    causes = [F.struct(score.alias("score"), F.lit(aspect).alias("aspect")) for aspect, score in scores.items()]
+    causes = [
+        F.struct(score.alias("score"), F.lit(aspect).alias("aspect"))
+        for aspect, score in scores.items()
+    ]
     return join_on_keys(deviances, dispersions, ["wiki"], "inner").select(
         WINDOW_START,
         "wiki",
@@ -55,10 +59,9 @@ def _window_profiles(gold: DataFrame) -> DataFrame:
         "human_events": ~F.col("is_bot"),
         **{f"{name}_events": kind == name for name in (*EVENT_TYPES, "other")},
     }
-    counts = [F.sum(F.when(part, F.col("event_count")).otherwise(0)) for part in parts.values()]
     return (
         gold.groupBy(WINDOW_START, "wiki")
-        .agg(*[count.alias(name) for count, name in zip(counts, parts)])
+        .agg(*[sum_where("event_count", part).alias(name) for name, part in parts.items()])
         .withColumn("hour_of_day", utc_hour_of_day(F.unix_seconds(WINDOW_START)))
     )
 
@@ -80,12 +83,6 @@ def _with_deviances(windows: DataFrame) -> DataFrame:
     usual_count = (F.col("hour_events") + _VOLUME_PRIOR_WINDOWS * F.col("mean_count")) / (
         F.col("hour_windows") + _VOLUME_PRIOR_WINDOWS
     )
-    split_deviances = [
-        reduce(
-            operator.add, [_deviance(F.col(part), count * F.col(f"share_of_{part}")) for part in parts]
-        ).alias(aspect)
-        for aspect, parts in splits.items()
-    ]
     known = join_on_keys(windows, hours, ["wiki", "hour_of_day"], "inner")
     return join_on_keys(known, wikis, ["wiki"], "inner").select(
         WINDOW_START,
@@ -95,11 +92,18 @@ def _with_deviances(windows: DataFrame) -> DataFrame:
         usual_count.alias("usual_count"),
         F.col("share_of_bot_events").alias("usual_bot_share"),
         _deviance(count, usual_count).alias("volume"),
-        *split_deviances,
+        *[_split_deviance(parts).alias(aspect) for aspect, parts in splits.items()],
     )
 
 
+def _split_deviance(parts: Sequence[str]) -> Column:
+    """The multinomial deviance of the way in which a window's events are split into parts."""
+    total = F.col("event_count")
+    deviances = [_deviance(F.col(part), total * F.col(f"share_of_{part}")) for part in parts]
+    return reduce(operator.add, deviances)
+
+
 def _deviance(observed: Column, expected: Column) -> Column:
-    """The Poisson deviance of one count. Summed over classes, it is the multinomial deviance."""
+    """The Poisson deviance of one count."""
     surprise = F.when(observed > 0, observed * F.log(observed / expected)).otherwise(0.0)
     return F.greatest(2 * (surprise - observed + expected), F.lit(0.0))

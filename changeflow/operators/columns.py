@@ -29,3 +29,12 @@ def flatten(rows: DataFrame, struct: Column, *keep: Column | str) -> DataFrame:
 def with_computed(rows: DataFrame, name: str, value: Column) -> DataFrame:
     """``withColumn`` for a costly value, which is computed once per row as in ``flatten``."""
     return rows.withColumn(name, F.explode(F.array(value)))
+
+
+def computed_once(aggregated: DataFrame) -> DataFrame:
+    """Aggregated rows that one plan can use several times for the price of one scan.
+
+    Spark shares a shuffle only between identical branches, and they stop being identical once it
+    prunes different columns from them. It prunes none that a generator takes in.
+    """
+    return flatten(aggregated, F.struct(*aggregated.columns))

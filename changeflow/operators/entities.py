@@ -10,6 +10,7 @@ from changeflow.functions.entities import (
     parse_record,
     record_text,
 )
+from changeflow.functions.events import sum_where
 from changeflow.functions.text import has_text
 from changeflow.operators.columns import with_computed
 
@@ -36,14 +37,14 @@ def distinct_ids(rows: DataFrame) -> DataFrame:
 
 def count_ids(rows: DataFrame) -> DataFrame:
     """One row: how many rows have a null, an empty and a usable id, and how many ids there are."""
-    qid, count = F.col("qid"), F.col("count")
+    qid = F.col("qid")
     kinds = {
         "messages": F.lit(True),
         "null_ids": qid.isNull(),
         "empty_ids": qid == "",
         "usable_ids": qid != "",
     }
-    totals = [F.zeroifnull(F.sum(F.when(kind, count))).alias(name) for name, kind in kinds.items()]
+    totals = [sum_where("count", kind).alias(name) for name, kind in kinds.items()]
     return rows.groupBy("qid").count().agg(*totals, F.count_if(qid != "").alias("id_count"))
 
 

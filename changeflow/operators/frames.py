@@ -123,12 +123,10 @@ def as_messages(frames: DataFrame, scrub: bool) -> DataFrame:
     )
 
 
-def event_messages(
-    lines: DataFrame, seconds: int = CAPTURE_SECONDS, scrub: bool = True
-) -> DataFrame:
+def event_messages(lines: DataFrame, seconds: int = CAPTURE_SECONDS) -> DataFrame:
     """What the filtering relay publishes: the message frames that were closed in time."""
     frames = message_frames(decode_frames(lines))
-    return as_messages(frames.where(is_in_time("received_at", seconds)), scrub)
+    return as_messages(frames.where(is_in_time("received_at", seconds)), scrub=True)
 
 
 def verbatim_messages(lines: DataFrame, seconds: int = CAPTURE_SECONDS) -> DataFrame:
@@ -181,4 +179,5 @@ def _blocks_of_long_captures(lines: DataFrame) -> DataFrame:
 def _field_value(field: str) -> Column:
     """The stripped rest of a line that gives the field; null for any other line."""
     line, prefix = F.col("line_text"), f"{field}:"
-    return F.when(line.startswith(prefix), strip_white_space(F.substr(line, F.lit(len(prefix) + 1))))
+    rest = F.substr(line, F.lit(len(prefix) + 1))
+    return F.when(line.startswith(prefix), strip_white_space(rest))

@@ -137,7 +137,8 @@ def _partners_leaders(partners: DataFrame) -> DataFrame:
     second, third = partners.toDF("partner", "second"), partners.toDF("second", "third")
     is_pair = F.col("third") == F.col("partner")
     leader = F.when(is_pair, F.least("partner", "second")).otherwise(F.col("second"))
-    return partners.join(second, "partner").join(third, "second").select("node", leader.alias("leader"))
+    followed = partners.join(second, "partner").join(third, "second")
+    return followed.select("node", leader.alias("leader"))
 
 
 def _final_leaders(mergers: Sequence[DataFrame], edges: DataFrame) -> DataFrame:

@@ -58,7 +58,9 @@ def answered_entities(responses: DataFrame, language: str = DEFAULT_LANGUAGE) ->
     answers = F.col("answers")
     entries = F.transform(
         F.array_distinct(F.map_keys(answers)),
-        lambda qid: F.struct(qid.alias("qid"), parse_record(answers[qid], language).alias("record")),
+        lambda qid: F.struct(
+            qid.alias("qid"), parse_record(answers[qid], language).alias("record")
+        ),
     )
     return (
         with_answers(responses.where(F.col("status_code") == HTTP_OK))

@@ -15,8 +15,12 @@ from pyspark.sql import functions as F
 from changeflow.functions.clock import period_of
 from changeflow.operators.joins import join_on_keys
 
-# Each level of the gap search covers 2**22 blocks of the level below; three cover every BIGINT.
-_GAP_LEVEL_SHIFTS = (22, 44)
+# The gap search has blocks of 2**16 positions, blocks of 2**24 such blocks, and then all BIGINTs.
+_GAP_LEVEL_SHIFTS = (16, 40)
+
+# A BIGINT serves as a set of 2**6 consecutive positions.
+_WORD_SHIFT = 6
+_WORD_BITS = 2**_WORD_SHIFT
 
 
 @dataclass(frozen=True)
@@ -106,10 +110,11 @@ def gaps(rows: DataFrame, keys: Sequence[str], position: str, longer_than: int)
     """Neighbouring integer positions of a key, ``before`` and ``after``, that lie far apart.
 
     Positions are compared within blocks, then the ends of those blocks within larger blocks, and
-    so on. No task sorts more than 2**22 rows of a key, however its positions are spread.
+    so on, which bounds what a task sorts however the positions are spread.
     """
-    spans = rows.select(*keys, F.col(position).alias("first")).distinct()
-    spans = spans.withColumn("last", F.col("first"))
+    if longer_than < 1:
+        raise ValueError("consecutive positions have no gap between them")
+    spans = _unbroken_spans(rows, keys, position)
     neighbours = []
     for shift in _GAP_LEVEL_SHIFTS:
         blocked = spans.withColumn("_block", F.shiftright("first", shift))
@@ -123,6 +128,23 @@ def gaps(rows: DataFrame, keys: Sequence[str], position: str, longer_than: int)
     return reduce(DataFrame.unionByName, neighbours).where(distance > longer_than)
 
 
+def _unbroken_spans(rows: DataFrame, keys: Sequence[str], position: str) -> DataFrame:
+    """Runs of consecutive positions, ``first`` to ``last``; only sets of bits are shuffled."""
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(position, _WORD_BITS))
+    word = F.shiftright(position, _WORD_SHIFT).alias("_word")
+    words = rows.groupBy(*keys, word).agg(F.bit_or(bit).alias("_bits"))
+
+    def positions_without(neighbour: Column) -> Column:
+        ends = F.col("_bits").bitwiseAND(F.bitwise_not(neighbour))
+        places = F.sequence(F.lit(0), F.lit(_WORD_BITS - 1))
+        found = F.filter(places, lambda place: F.getbit(ends, place) == 1)
+        return F.transform(found, lambda place: F.col("_word") * _WORD_BITS + place)
+
+    firsts = positions_without(F.shiftleft("_bits", 1)).alias("first")
+    lasts = positions_without(F.shiftrightunsigned("_bits", 1)).alias("last")
+    return words.select(*keys, F.inline(F.arrays_zip(firsts, lasts)))
+
+
 def _neighbours(spans: DataFrame, keys: Sequence[str], within: Sequence[str]) -> DataFrame:
     before = F.lag("last").over(Window.partitionBy(*within).orderBy("first"))
     return spans.select(*keys, before.alias("before"), F.col("first").alias("after"))

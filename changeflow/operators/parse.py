@@ -7,11 +7,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from changeflow.functions.documents import json_object, json_object_like
+from changeflow.functions.documents import json_object, json_object_like, may_hold_letter
+from changeflow.functions.entities import ENTITY_ID_LETTER
 from changeflow.functions.events import has_event_time, is_from_the_future
 from changeflow.functions.text import has_text
 from changeflow.operators.columns import flatten, with_computed
-from changeflow.operators.entities import with_entity_id
+from changeflow.operators.entities import usable_ids, with_entity_id
 from changeflow.schemas import PAYLOAD, narrowed
 
 # The two columns that identify a message within its topic.
@@ -52,6 +53,12 @@ def parse_entity_ids(messages: DataFrame, keep: Sequence[Column | str] = ()) ->
     return with_entity_id(parse_fields(messages, ["title_url"], keep)).drop("title_url")
 
 
+def parse_usable_ids(messages: DataFrame, keep: Sequence[Column | str] = ()) -> DataFrame:
+    """``parse_entity_ids`` for the messages that have an id; few of the others are even parsed."""
+    candidates = messages.where(may_hold_letter(payload_text(), ENTITY_ID_LETTER))
+    return usable_ids(parse_entity_ids(candidates, keep))
+
+
 def parse_like(messages: DataFrame, example: str, keep: Sequence[Column | str] = ()) -> DataFrame:
     """The ``keep`` columns and the payload fields that an example document has, in its types."""
     return flatten(messages, json_object_like(payload_text(), example), *keep)

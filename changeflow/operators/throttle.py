@@ -32,8 +32,8 @@ def throttle(rows: DataFrame, keys: Sequence[str], at: str, pause: int) -> DataF
         kept = join_on_keys(kept, hops, place, "left").select(*keys, reached)
 
         onward = hops.select(*keys, F.col(at).alias("_next"), F.col("_next").alias("_beyond"))
-        doubled = join_on_keys(hops, onward, [*keys, "_next"], "inner")
-        hops, hop_count = materialize_counted(doubled.select(*place, F.col("_beyond").alias("_next")))
+        doubled = join_on_keys(hops, onward, [*keys, "_next"], "inner").drop("_next")
+        hops, hop_count = materialize_counted(doubled.withColumnRenamed("_beyond", "_next"))
     return join_on_keys(rows, kept, place, "left_semi")
 
 

@@ -7,8 +7,8 @@ from math import gcd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from changeflow.functions.clock import MINUTE, event_time, utc_date
-from changeflow.functions.events import has_event_time, is_bot
+from changeflow.functions.clock import MINUTE, event_time, period_of, period_start, utc_date
+from changeflow.functions.events import event_period, has_event_time, is_bot, sums
 
 WINDOW_START = "window_start_timestamp"
 WINDOW_END = "window_end_timestamp"
@@ -33,10 +33,15 @@ class Windows:
         if not 0 < self.slide_seconds <= self.size_seconds:
             raise ValueError("the slide must be positive and no longer than the window")
 
-    @property
-    def pane_seconds(self) -> int:
-        """The length of the periods within which all events fall in the same windows."""
-        return gcd(self.size_seconds, self.slide_seconds)
+    def pane(self) -> Column:
+        """The start of an event's pane: the period whose events all fall in the same windows."""
+        seconds = gcd(self.size_seconds, self.slide_seconds)
+        return period_start(event_period(seconds), seconds).alias("pane")
+
+    def number_containing(self, seconds: Column) -> Column:
+        """In how many windows a time in epoch seconds lies."""
+        ended = period_of(seconds - self.size_seconds, self.slide_seconds)
+        return period_of(seconds, self.slide_seconds) - ended
 
     def containing(self, time: Column | str) -> Column:
         """The struct ``window``; selecting it repeats a row once for each of its windows."""
@@ -51,11 +56,22 @@ def timed_events(events: DataFrame) -> DataFrame:
 
 
 def window_counts(
-    timed: DataFrame, keys: Sequence[str] = GOLD_GROUPS, windows: Windows = Windows()
+    timed: DataFrame,
+    keys: Sequence[str] = GOLD_GROUPS,
+    windows: Windows = Windows(),
+    counts: Sequence[Column] = (),
 ) -> DataFrame:
-    """``event_count`` per ``window`` and keys, for a batch or a stream. Nulls form groups."""
-    grouped = timed.groupBy(windows.containing("event_timestamp"), *keys)
-    return grouped.agg(F.count("*").alias("event_count"))
+    """``event_count``, or other named counts, per ``window`` and keys. Nulls form groups.
+
+    A batch is counted per pane first, and only those counts are copied into the windows that
+    overlap (Li et al., 2005). A stream is counted directly, so that it keeps a single state.
+    """
+    counts = counts or [F.count("*").alias("event_count")]
+    if timed.isStreaming:
+        return timed.groupBy(windows.containing("event_timestamp"), *keys).agg(*counts)
+    panes = timed.groupBy(windows.pane(), *keys).agg(*counts)
+    measures = panes.drop("pane", *keys).columns
+    return panes.groupBy(windows.containing("pane"), *keys).agg(*sums(*measures))
 
 
 def with_window_bounds(rows: DataFrame) -> DataFrame:

@@ -4,7 +4,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from changeflow.functions.clock import HOUR, MICROS_PER_SECOND
-from changeflow.operators.entities import current_entries
+from changeflow.functions.text import has_text
+from changeflow.operators.entities import current_entries, join_entities
 from changeflow.operators.lookup import lookup
 from changeflow.schemas import ENTITY, TEXT, TIME, fields_of, struct_of
 from changeflow.sources.batch_tables import KeyedTable
@@ -20,6 +21,17 @@ FETCHED = "fetched"
 _DIMENSION = struct_of({**fields_of(ENTITY), "origin": TEXT, "fetched_at": TIME})
 
 
+def join_entries(events: DataFrame, entries: DataFrame) -> DataFrame:
+    """Add the text of a dimension's entries to events, and in ``origin`` where it came from."""
+    origin = (
+        F.when(~has_text(F.col("qid")), "no_id")
+        .when(F.col("origin").isNull(), "unresolved")
+        .when(F.col("origin") == FROM_CACHE, "cache")
+        .otherwise("service")
+    )
+    return join_entities(events, entries.drop("fetched_at")).withColumn("origin", origin)
+
+
 class EntityDimension:
     """One row of text per resolved id. Failures are never stored, so those ids are tried again."""
 

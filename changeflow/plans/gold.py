@@ -13,7 +13,7 @@ from changeflow.operators.windows import (
     window_date,
 )
 from changeflow.schemas import DATE, GOLD, TEXT, fields_of, struct_of
-from changeflow.sources.batch_tables import KeyedTable
+from changeflow.sources.batch_tables import EvolvingTable, KeyedTable
 from changeflow.sources.tables import CatalogTable, FolderTable, WriteMode
 
 _INCREMENTAL_GOLD = struct_of(
@@ -54,10 +54,23 @@ class IncrementalGold:
 
     def add(self, counts: DataFrame, batch: str) -> None:
         """Add gold rows to the stored counts, unless a batch of that name was added already."""
-        merged = accumulated(self._table, counts, ["event_count"], batch).withColumns(
-            {"created_in": F.coalesce("stored.created_in", F.lit(batch)), "changed_in": F.lit(batch)}
-        )
-        self._table.upsert(merged, batch)
+        name = F.lit(batch)
+        stamps = {"created_in": F.coalesce("stored.created_in", name), "changed_in": name}
+        merged = accumulated(self._table, counts, ["event_count"], batch)
+        self._table.upsert(merged.withColumns(stamps), batch)
+
+    def catch_up(self, silver: EvolvingTable, windows: Windows = Windows()) -> None:
+        """Add the counts of the batches that silver has gained since the last call.
+
+        They are stored under the name of the newest one, so the counts and the record of how far
+        they go are a single write. Gold that follows silver this way must take no other batches.
+        """
+        stored, counted = silver.batches(), self._table.batches()
+        if counted and counted[-1] not in stored:
+            raise ValueError(f"gold has counted a batch that silver does not have: {counted[-1]}")
+        new = stored[stored.index(counted[-1]) + 1 :] if counted else stored
+        if new:
+            self.add(gold_counts(silver.read(new), windows), new[-1])
 
     def read(self) -> DataFrame:
         """The current counts, as a full rebuild would give them."""

@@ -2,15 +2,14 @@
 
 from collections.abc import Iterable
 from dataclasses import dataclass
-from typing import Self
+from typing import Literal, Self
 
 from pyspark.sql import DataFrame, SparkSession
 
 from changeflow.analytics.dashboard import all_reports
-from changeflow.operators.frames import CAPTURE_SECONDS
 from changeflow.operators.windows import Windows
 from changeflow.plans.dimension import EntityDimension
-from changeflow.plans.gold import build_gold
+from changeflow.plans.gold import IncrementalGold, build_gold
 from changeflow.schemas import GOLD, SILVER
 from changeflow.sources.batch_tables import EvolvingTable
 from changeflow.sources.entity_service import EntityService
@@ -19,47 +18,61 @@ from changeflow.sources.tables import CatalogTable, FolderTable, WriteMode
 from changeflow.streaming.ingest import SilverIngest
 from changeflow.streaming.relay import FeedRelay
 
+GoldMode = Literal[WriteMode, "incremental"]
+
 
 @dataclass(frozen=True)
 class Warehouse:
-    """Silver, gold, the progress of the streams that feed them, and how they are built."""
+    """Silver, gold, the progress of the streams that feed them, and how they are built.
+
+    With ``gold_mode`` at ``overwrite`` or ``append`` every run recounts all of silver. With
+    ``incremental`` it reads only what is new, so its cost does not grow with the history.
+    """
 
     spark: SparkSession
     silver: EvolvingTable | CatalogTable
-    gold: FolderTable | CatalogTable
+    gold: FolderTable | CatalogTable | IncrementalGold
     progress_folder: str
     entities: EntityService | EntityDimension
     windows: Windows = Windows()
-    gold_mode: WriteMode = "overwrite"
-    capture_seconds: int = CAPTURE_SECONDS
+    gold_mode: GoldMode = "overwrite"
 
     @classmethod
     def in_folder(
-        cls, spark: SparkSession, folder: str, entities: EntityService | EntityDimension
+        cls,
+        spark: SparkSession,
+        folder: str,
+        entities: EntityService | EntityDimension,
+        windows: Windows = Windows(),
+        gold_mode: GoldMode = "overwrite",
     ) -> Self:
         """A warehouse of Parquet tables that lives entirely under one folder."""
         silver = EvolvingTable(spark, f"{folder}/silver", SILVER)
-        gold = FolderTable(spark, f"{folder}/gold", GOLD)
-        return cls(spark, silver, gold, f"{folder}/progress", entities)
-
-    def relay_job(self, log: MessageLog) -> FeedRelay:
-        """The job that publishes a stream of feed lines to a log."""
-        return FeedRelay(self.spark, f"{self.progress_folder}/relay", log, self.capture_seconds)
+        if gold_mode == "incremental":
+            # Counts of other windows cannot be added to, so each choice has a table of its own.
+            name = f"gold_{windows.size_seconds}s_every_{windows.slide_seconds}s"
+            gold = IncrementalGold(spark, f"{folder}/{name}")
+        else:
+            gold = FolderTable(spark, f"{folder}/gold", GOLD)
+        return cls(spark, silver, gold, f"{folder}/progress", entities, windows, gold_mode)
 
     def ingest_job(self) -> SilverIngest:
         """The job that appends the messages that earlier runs have not seen to silver."""
         return SilverIngest(f"{self.progress_folder}/ingest", self.silver, self.entities)
 
-    def rebuild_gold(self) -> DataFrame:
-        """Count all of stored silver into gold, and return gold."""
+    def update_gold(self) -> DataFrame:
+        """Bring gold up to date with stored silver, and return it."""
+        if isinstance(self.gold, IncrementalGold):
+            self.gold.catch_up(self.silver, self.windows)
+            return self.gold.read()
         return build_gold(self.silver.read(), self.gold, self.windows, self.gold_mode)
 
     def refresh(self, messages: DataFrame) -> DataFrame:
-        """Ingest, then rebuild and return gold. A failed ingest raises and leaves gold alone."""
+        """Ingest, then update and return gold. A failed ingest raises and leaves gold alone."""
         self.ingest_job().drain(messages)
-        return self.rebuild_gold()
+        return self.update_gold()
 
     def refresh_from_feed(self, feed: Iterable[DataFrame], log: MessageLog) -> DataFrame:
         """Relay a replay of feed lines to the log, refresh from the log and return the reports."""
-        self.relay_job(log).replay(feed)
+        FeedRelay(self.spark, f"{self.progress_folder}/relay", log).replay(feed)
         return all_reports(self.refresh(log.stream()))

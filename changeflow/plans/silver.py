@@ -1,5 +1,7 @@
 """Batch jobs that fill, repair and tidy silver, the table of parsed events."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,26 +12,39 @@ from changeflow.operators.lookup import enrich, lookup
 from changeflow.operators.parse import (
     POSITION,
     message_key,
-    parse_entity_ids,
     parse_events,
+    parse_usable_ids,
     validate,
 )
 from changeflow.operators.ranking import top_per_group
+from changeflow.plans.dimension import EntityDimension, join_entries
 from changeflow.schemas import MESSAGE, PAYLOAD, narrowed
 from changeflow.sources.batch_tables import EvolvingTable
 from changeflow.sources.entity_service import EntityService
-from changeflow.sources.tables import FolderTable, store
+from changeflow.sources.tables import CatalogTable, FolderTable, store
 
 # Among copies of one event, the first in this order is kept: the earliest delivery.
 _COPY_ORDER = ("message_key", "timestamp", "wiki", "type", "user")
 
 
 def append_messages(
-    messages: DataFrame, service: EntityService, silver: EvolvingTable, batch: str
+    messages: DataFrame,
+    entities: EntityService | EntityDimension,
+    silver: EvolvingTable | CatalogTable,
+    batch: str,
+    keep: Sequence[str] = (),
 ) -> None:
-    """Parse and enrich archived messages and append them; silver gains any columns it lacks."""
-    entities = lookup(distinct_ids(parse_entity_ids(messages)), service)
-    silver.append(join_entities(with_entity_id(parse_events(messages)), entities), batch)
+    """Parse and enrich messages and append them as a batch; silver gains any columns it lacks.
+
+    The messages are read twice, once for their ids and once in full. The first pass skips most of
+    the parsing, so this is faster than caching parsed events, and it needs no executor storage.
+    """
+    ids = parse_usable_ids(messages).distinct()
+    events = with_entity_id(parse_events(messages, keep))
+    if isinstance(entities, EntityDimension):
+        silver.append(join_entries(events, entities.resolve(ids, batch)), batch)
+    else:
+        silver.append(join_entities(events, lookup(ids, entities)), batch)
 
 
 def backfill_entities(events: DataFrame, service: EntityService, path: str) -> DataFrame:

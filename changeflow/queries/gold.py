@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from changeflow.analytics import dashboard
+from changeflow.analytics import dashboard, quality
 from changeflow.models.anomalies import window_anomalies
 from changeflow.operators.parse import parse_fields
 from changeflow.operators.windows import GOLD_FIELDS, gold_counts, timed_events, window_counts
@@ -33,10 +33,14 @@ def gold_append_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gold after two appending runs, the second over a silver that has grown by the messages."""
     data = Dataset(spark, data_dir)
     gold = FolderTable(spark, f"{work_folder(spark)}/gold")
-    silver = data.history().select(*GOLD_FIELDS)
-    build_gold(silver, gold, mode="append")
-    grown = silver.unionByName(parse_fields(data.messages(), GOLD_FIELDS))
-    return build_gold(grown, gold, mode="append")
+    build_gold(data.history(), gold, mode="append")
+    return build_gold(_history_and_messages(data), gold, mode="append")
+
+
+def gold_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day, how far gold that is kept by appending has strayed from a recount of silver."""
+    silver = _history_and_messages(Dataset(spark, data_dir))
+    return quality.gold_audit(gold_append_runs(spark, data_dir), silver)
 
 
 def gold_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,3 +75,8 @@ def bot_vs_human(spark: SparkSession, data_dir: str) -> DataFrame:
 def window_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each wiki's windows, scored by how far volume, bot share and types are from its usual."""
     return window_anomalies(gold_projection(spark, data_dir))
+
+
+def _history_and_messages(data: Dataset) -> DataFrame:
+    new_events = parse_fields(data.messages(), GOLD_FIELDS)
+    return data.history().select(*GOLD_FIELDS).unionByName(new_events)

@@ -1,5 +1,7 @@
 """Jobs that fill and maintain silver, and the runs that go on from there to gold and reports."""
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -46,6 +48,17 @@ def refresh_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.refresh(data.message_stream())
 
 
+def refresh_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refresh from the archived log and then from the feed, each time counting only what is new."""
+    data, folder = Dataset(spark, data_dir), work_folder(spark)
+    warehouse = Warehouse.in_folder(spark, folder, data.entity_service(), gold_mode="incremental")
+    warehouse.refresh(data.message_stream())
+    # Saved progress belongs to one source, while silver and gold are shared.
+    from_feed = replace(warehouse, progress_folder=f"{folder}/feed_progress")
+    from_feed.refresh_from_feed(data.feed_replay(), FileLog(spark, f"{folder}/log", TOPIC))
+    return warehouse.gold.read()
+
+
 def feed_to_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take the captured feed through the log, silver and gold, and return the three reports."""
     data, folder = Dataset(spark, data_dir), work_folder(spark)
@@ -77,8 +90,8 @@ def silver_dedup_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def silver_enrich_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the history with the entity ids and text that it was written without."""
-    data = Dataset(spark, data_dir)
-    stored = silver_jobs.backfill_entities(data.history(), data.entity_service(), work_folder(spark))
+    data, folder = Dataset(spark, data_dir), work_folder(spark)
+    stored = silver_jobs.backfill_entities(data.history(), data.entity_service(), folder)
     return stored.select("message_key", _meta_id(), "wiki", "title_url", "qid", "label", "desc")
 
 

@@ -7,12 +7,12 @@ from changeflow.analytics import lookups
 from changeflow.functions.entities import requested_ids
 from changeflow.operators import entities, lookup
 from changeflow.operators.columns import pad_columns
-from changeflow.operators.parse import POSITION, parse_entity_ids, parse_fields
+from changeflow.operators.parse import POSITION, parse_entity_ids, parse_fields, parse_usable_ids
 from changeflow.plans.dimension import EntityDimension
 from changeflow.schemas import ENTITY
 from changeflow.sources.datasets import Dataset
 from changeflow.sources.entity_service import SnapshotService
-from changeflow.sources.scratch import materialize_counted, work_folder
+from changeflow.sources.scratch import materialize, materialize_counted, work_folder
 from changeflow.sources.service_client import LookupSettings
 from changeflow.sources.tables import store
 
@@ -28,12 +28,12 @@ def entity_id_extract(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def usable_entity_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """The messages that have an entity id to look up."""
-    return entities.usable_ids(parse_entity_ids(Dataset(spark, data_dir).messages(), POSITION))
+    return parse_usable_ids(Dataset(spark, data_dir).messages(), POSITION)
 
 
 def distinct_entity_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every entity id in the messages, once."""
-    return entities.distinct_ids(parse_entity_ids(Dataset(spark, data_dir).messages()))
+    return parse_usable_ids(Dataset(spark, data_dir).messages()).distinct()
 
 
 def entity_id_count(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,7 +66,7 @@ def lookup_batched_fetch(spark: SparkSession, data_dir: str) -> DataFrame:
     """The text of every id in the history or the messages, fetched by the rate-limited client."""
     data = Dataset(spark, data_dir)
     in_history = entities.with_entity_id(data.history()).select("qid")
-    wanted = entities.distinct_ids(in_history.unionByName(parse_entity_ids(data.messages())))
+    wanted = entities.distinct_ids(in_history.unionByName(parse_usable_ids(data.messages())))
     cores = spark.sparkContext.defaultParallelism
     settings = LookupSettings(
         requests_per_second=cores * SNAPSHOT_REQUESTS_PER_CORE_SECOND, connections=cores
@@ -90,7 +90,7 @@ def lookup_cache_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extend the cached entity dimension by the messages' unknown ids, and return it."""
     data = Dataset(spark, data_dir)
     dimension = _dimension_from_cache(data)
-    dimension.resolve(entities.distinct_ids(parse_entity_ids(data.messages())), "messages")
+    dimension.resolve(parse_usable_ids(data.messages()).distinct(), "messages")
     return dimension.read().select("qid", "label", "desc", "origin")
 
 
@@ -118,6 +118,13 @@ def lookup_retry_queue(spark: SparkSession, data_dir: str) -> DataFrame:
     return lookups.retry_queue(Dataset(spark, data_dir).lookup_responses())
 
 
+def lookup_retry_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ask again for the ids whose latest lookup failed; the text is null where it fails again."""
+    data = Dataset(spark, data_dir)
+    queue = materialize(lookups.retry_queue(data.lookup_responses()).select("qid", "failures"))
+    return lookup.enrich(queue, data.entity_service())
+
+
 def lookup_cache_savings(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many requests a lasting cache would save an ingest that runs every hour."""
     return lookups.cache_savings(Dataset(spark, data_dir).messages())

@@ -1,17 +1,8 @@
-WITH documents AS (
-    SELECT CASE WHEN json_valid(json_payload) THEN json_payload::JSON END AS doc FROM {{ published }}
-),
-events AS (
-    SELECT doc ->> '$.wiki' AS wiki,
-           (doc -> '$.bot')::VARCHAR = 'true' AS bot,
-           TRY_CAST(regexp_extract(doc -> '$.timestamp', '^-?[0-9]+$') AS BIGINT) AS "timestamp"
-    FROM documents
-    WHERE "timestamp" BETWEEN 0 AND 4102444799
-),
+WITH events AS {{ timed_feed_events }},
 counted AS {{ in_windows }}
 SELECT 'over_time' AS report, window_start::VARCHAR AS item, count(*) AS total
 FROM counted GROUP BY ALL
 UNION ALL
 (SELECT 'top_wikis', wiki, count(*) FROM counted GROUP BY ALL ORDER BY 3 DESC, 2 NULLS LAST LIMIT 10)
 UNION ALL
-SELECT 'bot_vs_human', CASE WHEN bot THEN 'bot' ELSE 'human' END, count(*) FROM counted GROUP BY ALL
+SELECT 'bot_vs_human', CASE WHEN is_bot THEN 'bot' ELSE 'human' END, count(*) FROM counted GROUP BY ALL

@@ -1,9 +1,8 @@
 """Stateful streaming jobs, each drained over the whole message log."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from changeflow.operators.parse import POSITION, parse_fields
+from changeflow.operators.parse import POSITION
 from changeflow.sources.datasets import Dataset
 from changeflow.sources.scratch import work_folder
 from changeflow.streaming.bot_floods import BotFloodAlerts
@@ -19,29 +18,28 @@ def message_stream_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The offsets and volume read from each partition."""
     job = LogScan(spark, work_folder(spark))
     job.drain(Dataset(spark, data_dir).message_stream())
-    return job.totals.read()
+    return job.read()
 
 
 def stream_watermark_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The window counts that are final, allowing events to be ten minutes late."""
     job = FinalWindowCounts(spark, work_folder(spark))
     job.replay(Dataset(spark, data_dir).message_replay())
-    return job.gold.read()
+    return job.read()
 
 
 def stream_gold_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current window counts, with late events folded in and redelivered ones counted once."""
     job = GoldUpsert(spark, work_folder(spark))
     job.drain(Dataset(spark, data_dir).message_stream())
-    return job.gold.read()
+    return job.read()
 
 
 def stream_dedup_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The messages that remain when events seen within the last hour are dropped."""
-    job = RedeliveryFilter(spark, work_folder(spark))
+    job = RedeliveryFilter(spark, work_folder(spark), fields=["wiki", "timestamp"])
     job.replay(Dataset(spark, data_dir).message_replay())
-    passed = parse_fields(job.passed.read(), ["meta.id", "wiki", "timestamp"], keep=POSITION)
-    return passed.select(*POSITION, F.col("meta.id").alias("meta_id"), "wiki", "timestamp")
+    return job.read().select(*POSITION, "meta_id", "wiki", "timestamp")
 
 
 def stream_editor_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,7 +53,7 @@ def stream_new_page_deletions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pages that were deleted within an hour of their creation."""
     job = ShortLivedPages(spark, work_folder(spark))
     job.drain(Dataset(spark, data_dir).message_stream())
-    return job.matches.read()
+    return job.read()
 
 
 def stream_bot_share_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,4 +67,4 @@ def stream_page_burst_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """When three people edited a page within five minutes, at most once an hour for each page."""
     job = PageBurstAlerts(spark, work_folder(spark))
     job.replay(Dataset(spark, data_dir).message_replay())
-    return job.alerts.read()
+    return job.read()

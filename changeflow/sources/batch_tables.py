@@ -1,12 +1,13 @@
 """Parquet tables that grow by named batches, so that writing a batch twice changes nothing.
 
-Each batch is one folder, ``batch=<sequence>-<name>``, and counts only once Spark has marked it
-with ``_SUCCESS``. Readers therefore never see half a batch, stored files are never rewritten,
-and a job that repeats a batch after a crash can read the table as it was before that batch.
-A table has one writer at a time.
+Each attempt at a batch gets a new folder, ``batch=<sequence>.<attempt>-<name>``, which counts only
+once Spark has marked it with ``_SUCCESS``. Readers therefore never see half a batch, no file is
+ever rewritten or removed, and a job that repeats a batch after a crash can read the table as it
+was before that batch. A table has one writer at a time.
 """
 
 import re
+import secrets
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -29,28 +30,34 @@ _DELETED = "is_deleted"
 class _BatchFolders:
     """The folder layout that the table classes share."""
 
-    def __init__(self, spark: SparkSession, path: str, date_column: str | None):
+    def __init__(
+        self, spark: SparkSession, path: str, date_column: str | None, staged: bool = False
+    ):
         self._spark = spark
         self._path = path
         self._date_column = date_column
+        self._staged = staged
 
     def complete(self, before: str | None = None) -> list[str]:
         """The completely written folders, oldest first, up to the batch named ``before``."""
-        markers = filesystem.matching(self._spark, f"{self._location('*')}/_SUCCESS")
+        markers = filesystem.matching(self._spark, f"{self.location('*')}/_SUCCESS")
         folders = [marker.split("/")[-2].partition("=")[2] for marker in markers]
         names = [_batch_name(folder) for folder in folders]
         return folders[: names.index(before)] if before in names else folders
 
+    def names(self) -> list[str]:
+        """The names of the stored batches, oldest first."""
+        return [name for name in map(_batch_name, self.complete()) if name != _COMPACTED]
+
     def add(self, rows: DataFrame, batch: str) -> list[str]:
         """Write a batch unless it is there already, and return all complete folders."""
         if batch != _COMPACTED and not _BATCH_NAME.fullmatch(batch):
             raise ValueError(f"a batch name must match {_BATCH_NAME.pattern}: {batch!r}")
         folders = self.complete()
         if batch == _COMPACTED or batch not in map(_batch_name, folders):
-            sequence = int(folders[-1].partition("-")[0]) + 1 if folders else 0
-            folders.append(f"{sequence:09d}-{batch}")
-            # The folder can only exist as the remains of a failed attempt at this same batch.
-            rows.write.parquet(self._location(folders[-1]), "overwrite", self._date_column)
+            sequence = int(folders[-1].partition(".")[0]) + 1 if folders else 0
+            folders.append(f"{sequence:09d}.{secrets.token_hex(4)}-{batch}")
+            self._write(rows, folders[-1])
         return folders
 
     def scan(self, folders: Sequence[str], schema: StructType) -> DataFrame:
@@ -59,7 +66,7 @@ class _BatchFolders:
         if not folders:
             return no_rows(self._spark, schema)
         reader = self._spark.read.schema(schema).option("basePath", self._path)
-        return reader.parquet(*map(self._location, folders))
+        return reader.parquet(*map(self.location, folders))
 
     def on_dates_of(self, stored: DataFrame, rows: DataFrame) -> DataFrame:
         """Prune a scan to the dates that occur in ``rows``; the calendar bounds their number."""
@@ -68,22 +75,43 @@ class _BatchFolders:
         dates = [date for (date,) in rows.select(self._date_column).distinct().collect()]
         return stored.where(F.col(self._date_column).isin(dates))
 
-    def _location(self, folder: str) -> str:
+    def location(self, folder: str) -> str:
+        """The full path of a folder."""
         return f"{self._path}/{BATCH_COLUMN}={folder}"
 
+    def _write(self, rows: DataFrame, folder: str) -> None:
+        if self._date_column is not None:
+            # Otherwise every task would leave a small file under every date.
+            rows = rows.hint("rebalance", self._date_column)
+        # Spark's file sources skip a folder whose name starts with a dot.
+        target = f"{self._path}/.{folder}" if self._staged else self.location(folder)
+        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+        writer.parquet(target, partitionBy=self._date_column)
+        if self._staged:
+            filesystem.move(self._spark, target, self.location(folder))
+
 
 def _batch_name(folder: str) -> str:
     return folder.partition("-")[2]
 
 
 class BatchTable:
-    """An append-only table with a fixed schema, optionally split by a non-null date column."""
+    """An append-only table with a fixed schema, optionally split by a non-null date column.
+
+    A file stream pays no heed to ``_SUCCESS``. For a table that one follows, ``staged`` has each
+    batch written out of sight and then moved into place whole.
+    """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: StructType, date_column: str | None = None
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType,
+        date_column: str | None = None,
+        staged: bool = False,
     ):
         self._schema = schema
-        self._folders = _BatchFolders(spark, path, date_column)
+        self._folders = _BatchFolders(spark, path, date_column, staged)
 
     def append(self, rows: DataFrame, batch: str) -> None:
         """Add rows as a batch, unless a batch of that name is stored already."""
@@ -133,15 +161,22 @@ class EvolvingTable:
         schema = widened(self._schema_of(folders[-1]) if folders else StructType(), rows.schema)
         self._newest = self._folders.add(conformed(rows, schema), batch)[-1], schema
 
-    def read(self) -> DataFrame:
-        """The rows of all batches; older ones are null in columns that were added later."""
+    def batches(self) -> list[str]:
+        """The names of the stored batches, oldest first."""
+        return self._folders.names()
+
+    def read(self, batches: Sequence[str] | None = None) -> DataFrame:
+        """The rows of some or all batches; older ones are null in columns that were added later."""
         folders = self._folders.complete()
         schema = self._schema_of(folders[-1]) if folders else self._schema_when_empty
+        if batches is not None:
+            by_name = {_batch_name(folder): folder for folder in folders}
+            folders = [by_name[batch] for batch in batches]
         return self._folders.scan(folders, schema).drop(BATCH_COLUMN)
 
     def _schema_of(self, folder: str) -> StructType:
         if self._newest is None or self._newest[0] != folder:
-            stored = self._spark.read.parquet(f"{self._path}/{BATCH_COLUMN}={folder}")
+            stored = self._spark.read.parquet(self._folders.location(folder))
             self._newest = folder, stored.schema
         return self._newest[1]
 
@@ -180,6 +215,10 @@ class KeyedTable:
         if len(_since_compaction(folders)) > self._compact_after:
             self.compact()
 
+    def batches(self) -> list[str]:
+        """The names of the applied batches, oldest first."""
+        return self._folders.names()
+
     def compact(self) -> None:
         """Write out the current rows, so that later reads can skip all earlier batches."""
         self._folders.add(self.read().withColumn(_DELETED, F.lit(False)), _COMPACTED)

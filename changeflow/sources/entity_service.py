@@ -52,13 +52,18 @@ class SnapshotService:
     def answer(self, requests: DataFrame) -> DataFrame:
         asked = requests.select("request_no", F.explode(requested_ids(F.col("ids"))).alias("qid"))
         record = parse_record(F.col("record_json"), self.settings.language)
-        found = with_computed(asked.join(self.records, "qid", "left"), "record", record)
+        # Only an inner join lets Spark broadcast a few ids instead of shuffling the snapshot.
+        found = with_computed(asked.join(self.records, "qid"), "record", record)
 
         entries = F.collect_list(F.when(F.col("record").isNotNull(), F.struct("qid", "record")))
-        responses = found.groupBy("request_no").agg(
-            F.array_join(F.collect_list("qid"), ID_SEPARATOR).alias("ids"),
-            F.lit(HTTP_OK).alias("status_code"),
-            F.to_json(F.struct(F.map_from_entries(entries).alias("entities"))).alias("body"),
+        responses = (
+            requests.unionByName(found, allowMissingColumns=True)
+            .groupBy("request_no")
+            .agg(
+                F.max("ids").alias("ids"),
+                F.lit(HTTP_OK).alias("status_code"),
+                F.to_json(F.struct(F.map_from_entries(entries).alias("entities"))).alias("body"),
+            )
         )
         if not self.paced:
             return responses.drop("request_no")

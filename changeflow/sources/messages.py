@@ -63,7 +63,7 @@ class FileLog:
         return f"{self.path}/{self.topic}"
 
     def _table(self) -> BatchTable:
-        return BatchTable(self.spark, self._folder(), MESSAGE)
+        return BatchTable(self.spark, self._folder(), MESSAGE, staged=True)
 
 
 @dataclass(frozen=True)

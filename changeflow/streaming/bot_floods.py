@@ -5,7 +5,13 @@ from pyspark.sql import functions as F
 
 from changeflow.functions.events import event_counts
 from changeflow.operators.parse import parse_fields
-from changeflow.operators.windows import WINDOW_START, Windows, timed_events, with_window_bounds
+from changeflow.operators.windows import (
+    WINDOW_START,
+    Windows,
+    timed_events,
+    window_counts,
+    with_window_bounds,
+)
 from changeflow.plans.gold import accumulated
 from changeflow.schemas import DATE, LONG, TEXT, TIME, struct_of
 from changeflow.sources.batch_tables import KeyedTable
@@ -44,13 +50,12 @@ class BotFloodAlerts(MicroBatchJob):
         return self._alerts.read().withColumn("bot_share", share)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        events = timed_events(parse_fields(stream, ["timestamp", "wiki", "bot"]))
-        return events.select("event_timestamp", "wiki", "bot")
+        return timed_events(parse_fields(stream, ["timestamp", "wiki", "bot"]))
 
     def process(self, rows: DataFrame, batch: str) -> None:
-        grouped = rows.groupBy(self._windows.containing("event_timestamp"), "wiki")
-        counts = with_window_bounds(grouped.agg(*event_counts()))
-        totals = materialize(accumulated(self._counts, counts, ["event_count", "bot_events"], batch))
+        counts = with_window_bounds(window_counts(rows, ["wiki"], self._windows, event_counts()))
+        measures = ["event_count", "bot_events"]
+        totals = materialize(accumulated(self._counts, counts, measures, batch))
         self._counts.upsert(totals, batch)
 
         is_flood = self._is_flood(F.col("event_count"), F.col("bot_events"))

@@ -44,6 +44,10 @@ class PageBurstAlerts(MicroBatchJob):
         self._span = span_seconds * MICROS_PER_SECOND
         self._quiet = quiet_seconds * MICROS_PER_SECOND
 
+    def read(self) -> DataFrame:
+        """The alerts raised so far."""
+        return self.alerts.read()
+
     def prepare(self, stream: DataFrame) -> DataFrame:
         arrival = F.unix_micros("broker_time").alias("arrival")
         return (
@@ -97,13 +101,14 @@ class PageBurstAlerts(MicroBatchJob):
 
         is_coming = F.col("step") == 1
         is_moot = F.when(is_coming, F.col("was_there")).otherwise(F.col("stays_on"))
+        moment = F.when(is_coming, F.col("first.arrival")).otherwise(F.col("expiry"))
         return (
             marked.withColumn("step", F.explode(F.lit([1, -1])))
             .where(~is_moot.eqNullSafe(True))
             .select(
                 *_PAGE,
                 "step",
-                F.when(is_coming, F.col("first.arrival")).otherwise(F.col("expiry")).alias("arrival"),
+                moment.alias("arrival"),
                 *[F.when(is_coming, F.col("first")[name]).alias(name) for name in POSITION],
             )
         )

@@ -1,13 +1,15 @@
 """Dropping redelivered events from the message stream."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from changeflow.functions.clock import HOUR, MICROS_PER_SECOND, period_of
 from changeflow.operators.parse import POSITION, parse_fields
-from changeflow.schemas import LONG, MESSAGE, TEXT, struct_of
+from changeflow.schemas import LONG, MESSAGE, PAYLOAD, TEXT, fields_of, narrowed, struct_of
 from changeflow.sources.batch_tables import BatchTable
-from changeflow.sources.scratch import cached, materialize_measured
+from changeflow.sources.scratch import cached, materialize, materialize_measured
 from changeflow.streaming.job import MicroBatchJob
 
 _LAST_SEEN = struct_of({"meta_id": TEXT, "arrival": LONG})
@@ -18,25 +20,40 @@ class RedeliveryFilter(MicroBatchJob):
 
     Every delivery, dropped or not, renews the memory of its event, which Spark's own
     deduplication does not do. Messages without an event id all pass. Batches must follow
-    arrival order.
+    arrival order. ``fields`` names top-level payload fields to store beside each envelope.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, memory_seconds: int = HOUR):
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        memory_seconds: int = HOUR,
+        fields: Sequence[str] = (),
+    ):
         super().__init__(folder)
-        self.passed = BatchTable(spark, f"{folder}/passed", MESSAGE)
-        self.remembered = BatchTable(spark, f"{folder}/remembered", _LAST_SEEN)
+        self._fields = fields
+        self._schema = struct_of(
+            {**fields_of(MESSAGE), "meta_id": TEXT, **fields_of(narrowed(PAYLOAD, fields))}
+        )
         self._memory = memory_seconds * MICROS_PER_SECOND
+        self.passed = BatchTable(spark, f"{folder}/passed", self._schema)
+        self.remembered = BatchTable(spark, f"{folder}/remembered", _LAST_SEEN)
+
+    def read(self) -> DataFrame:
+        """The messages that have passed so far, each with its event's ``meta_id``."""
+        return self.passed.read()
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        parsed = parse_fields(stream, ["meta.id"], keep=MESSAGE.names)
-        return parsed.select(*MESSAGE.names, F.col("meta.id").alias("meta_id"))
+        return (
+            parse_fields(stream, ["meta.id", *self._fields], keep=MESSAGE.names)
+            .withColumn("meta_id", F.col("meta.id"))
+            .select(*self._schema.names, F.unix_micros("broker_time").alias("arrival"))
+        )
 
     def process(self, rows: DataFrame, batch: str) -> None:
         with cached(rows) as messages:
             spells, now = materialize_measured(self._spells(messages, batch), F.max("last"))
-            news = spells.where("is_news").select("first.*", "is_news").select(*POSITION, "is_news")
-            marked = messages.join(news, list(POSITION), "left")
-            self.passed.append(marked.where(F.col("is_news") | F.col("meta_id").isNull()), batch)
+            self.passed.append(self._without_repeats(messages, spells), batch)
 
         recent = spells.where(F.lit(now) - F.col("last") <= self._memory)
         self.remembered.append(recent.groupBy("meta_id").agg(F.max("last").alias("arrival")), batch)
@@ -49,16 +66,32 @@ class RedeliveryFilter(MicroBatchJob):
         """
         deliveries = (
             messages.where(F.col("meta_id").isNotNull())
-            .select("meta_id", F.unix_micros("broker_time").alias("arrival"), *POSITION)
+            .select("meta_id", "arrival", *POSITION)
             .unionByName(self.remembered.read_previous(batch), allowMissingColumns=True)
         )
         previous = F.lag("last").over(Window.partitionBy("meta_id").orderBy("period"))
         is_forgotten = previous.isNull() | (F.col("first.arrival") - previous > self._memory)
         return (
-            deliveries.groupBy("meta_id", period_of(F.col("arrival"), self._memory).alias("period"))
+            deliveries.groupBy("meta_id", self._period())
             .agg(
-                F.min(F.struct("arrival", *POSITION)).alias("first"),
+                F.min(_delivery()).alias("first"),
                 F.max("arrival").alias("last"),
+                F.count("*").alias("copies"),
             )
-            .withColumn("is_news", is_forgotten & F.col("first.offset_no").isNotNull())
+            .withColumn("is_news", is_forgotten)
         )
+
+    def _without_repeats(self, messages: DataFrame, spells: DataFrame) -> DataFrame:
+        """Meets only the spells with a repeat; while those are few, no payload is shuffled."""
+        repeated = materialize(spells.where((F.col("copies") > 1) | ~F.col("is_news")))
+        opens_news = F.col("is_news") & (F.col("first") == _delivery())
+        marked = messages.select("*", self._period()).join(repeated, ["meta_id", "period"], "left")
+        return marked.where(F.col("copies").isNull() | opens_news)
+
+    def _period(self) -> Column:
+        return period_of(F.col("arrival"), self._memory).alias("period")
+
+
+def _delivery() -> Column:
+    """A struct that sorts deliveries in order of arrival."""
+    return F.struct("arrival", *POSITION)

@@ -34,6 +34,10 @@ class ShortLivedPages(MicroBatchJob):
         self._seen = BatchTable(spark, f"{folder}/seen", _PAGE_EVENT, "event_date")
         self._lifetime = lifetime_seconds
 
+    def read(self) -> DataFrame:
+        """The matches found so far."""
+        return self.matches.read()
+
     def prepare(self, stream: DataFrame) -> DataFrame:
         is_creation = F.col("type") == "new"
         is_deletion = (

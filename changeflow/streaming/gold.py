@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from changeflow.functions.clock import MINUTE, dates_within, floor_time
+from changeflow.functions.clock import MINUTE, dates_within
 from changeflow.functions.events import event_date, has_credible_time, is_bot, sums
 from changeflow.operators.joins import join_on_keys
 from changeflow.operators.parse import parse_fields
@@ -51,6 +51,10 @@ class FinalWindowCounts(StreamJob):
         self._lateness_seconds = lateness_seconds
         self._windows = windows
 
+    def read(self) -> DataFrame:
+        """The windows that have been closed so far."""
+        return self.gold.read()
+
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         events = (
             parse_fields(stream, GOLD_FIELDS, keep=["broker_time"])
@@ -75,10 +79,14 @@ class GoldUpsert(MicroBatchJob):
         self._counted = BatchTable(spark, f"{folder}/counted", _SIGHTING, "event_date")
         self._windows = windows
 
+    def read(self) -> DataFrame:
+        """The current counts of all windows."""
+        return self.gold.read()
+
     def prepare(self, stream: DataFrame) -> DataFrame:
         return timed_events(parse_fields(stream, [*GOLD_FIELDS, "meta.id"])).select(
             F.col("meta.id").alias("meta_id"),
-            floor_time(F.col("event_timestamp"), self._windows.pane_seconds).alias("pane"),
+            self._windows.pane(),
             *GOLD_GROUPS,
             event_date().alias("event_date"),
         )

@@ -6,18 +6,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from changeflow.functions.documents import json_object
-from changeflow.functions.text import has_text
 from changeflow.operators.columns import flatten, pad_columns
-from changeflow.operators.entities import distinct_ids, join_entities, with_entity_id
 from changeflow.operators.frames import message_frames
-from changeflow.operators.lookup import enrich
-from changeflow.operators.parse import parse_events
-from changeflow.plans.dimension import FROM_CACHE, EntityDimension
+from changeflow.plans.dimension import EntityDimension
+from changeflow.plans.silver import append_messages
 from changeflow.schemas import LONG, MESSAGE, PAYLOAD, SILVER, TEXT, fields_of, narrowed, struct_of
 from changeflow.sources.batch_tables import EvolvingTable
 from changeflow.sources.captures import capture_frames
 from changeflow.sources.entity_service import EntityService
-from changeflow.sources.scratch import cached
 from changeflow.sources.tables import CatalogTable
 from changeflow.streaming.job import MicroBatchJob
 
@@ -53,25 +49,11 @@ class SilverIngest(MicroBatchJob):
         return pad_columns(self._silver.read(), struct_of(written))
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return with_entity_id(parse_events(stream, self._keep))
+        return stream.select(*dict.fromkeys(["key", "value", *self._keep]))
 
     def process(self, rows: DataFrame, batch: str) -> None:
-        with cached(rows) as events:
-            if not events.isEmpty():
-                self._silver.append(self._enrich(events, batch), batch)
-
-    def _enrich(self, events: DataFrame, batch: str) -> DataFrame:
-        if not isinstance(self._entities, EntityDimension):
-            return enrich(events, self._entities)
-
-        entries = self._entities.resolve(distinct_ids(events), batch)
-        origin = (
-            F.when(~has_text(F.col("qid")), "no_id")
-            .when(F.col("origin").isNull(), "unresolved")
-            .when(F.col("origin") == FROM_CACHE, "cache")
-            .otherwise("service")
-        )
-        return join_entities(events, entries.drop("fetched_at")).withColumn("origin", origin)
+        if not rows.isEmpty():
+            append_messages(rows, self._entities, self._silver, batch, self._keep)
 
 
 class CaptureIngest(MicroBatchJob):
@@ -81,6 +63,10 @@ class CaptureIngest(MicroBatchJob):
         super().__init__(folder)
         self._events = events
 
+    def read(self) -> DataFrame:
+        """The events of all files so far."""
+        return self._events.read()
+
     def process(self, rows: DataFrame, batch: str) -> None:
         frames = message_frames(capture_frames(rows))
         events = flatten(frames, json_object(F.col("data"), PAYLOAD), "capture_id")

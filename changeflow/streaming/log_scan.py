@@ -29,6 +29,10 @@ class LogScan(StreamJob):
         super().__init__(folder)
         self.totals = FolderTable(spark, f"{folder}/totals", _PARTITION_TOTALS)
 
+    def read(self) -> DataFrame:
+        """The totals as of the latest batch."""
+        return self.totals.read()
+
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         first, last, messages = F.min("offset_no"), F.max("offset_no"), F.count("*")
         totals = stream.groupBy("partition_no").agg(

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from changeflow.operators.frames import CAPTURE_SECONDS, event_messages
+from changeflow.operators.frames import CAPTURE_SECONDS, event_messages, verbatim_messages
 from changeflow.schemas import FEED_LINE
 from changeflow.sources.batch_tables import BatchTable
 from changeflow.sources.messages import MessageLog
@@ -12,11 +12,12 @@ from changeflow.streaming.job import MicroBatchJob
 
 
 class FeedRelay(MicroBatchJob):
-    """Publishes the message frames of a stream of feed lines, each once.
+    """Publishes the frames of a stream of feed lines, each once.
 
-    A frame may be cut by a batch boundary; its lines are then carried over until it is closed.
-    Within a batch lines may come in any order, but no batch may precede one with earlier lines of
-    the same capture.
+    By default these are the message frames, with newline escapes removed; with ``verbatim`` they
+    are all frames that have data, unchanged. A frame may be cut by a batch boundary; its lines are
+    then carried over until it is closed. Within a batch lines may come in any order, but no batch
+    may precede one with earlier lines of the same capture.
     """
 
     def __init__(
@@ -25,30 +26,34 @@ class FeedRelay(MicroBatchJob):
         folder: str,
         log: MessageLog,
         capture_seconds: int = CAPTURE_SECONDS,
-        scrub: bool = True,
+        verbatim: bool = False,
     ):
         super().__init__(folder)
         self._log = log
         self._capture_seconds = capture_seconds
-        self._scrub = scrub
+        self._messages_in = verbatim_messages if verbatim else event_messages
         self._carried = BatchTable(spark, f"{folder}/carried", FEED_LINE)
 
     def process(self, rows: DataFrame, batch: str) -> None:
         lines = rows.unionByName(self._carried.read_previous(batch))
-        self._log.publish(event_messages(lines, self._capture_seconds, self._scrub), batch)
+        self._log.publish(self._messages_in(lines, self._capture_seconds), batch)
         self._carried.append(_still_needed(lines), batch)
 
 
 def _still_needed(lines: DataFrame) -> DataFrame:
-    """The lines of unclosed frames, and each capture's first line, which tells when it began."""
+    """The lines of unclosed frames and, emptied, two lines that tell each capture's times.
+
+    Its first line says when it began, and the one that came last whether its time is up.
+    """
     line_no = F.col("line_no")
     bounds = lines.groupBy("capture_id").agg(
         F.min(line_no).alias("first"),
+        F.max_by(line_no, "received_at").alias("latest"),
         F.max(F.when(F.col("line_text") == "", line_no)).alias("last_empty"),
     )
     is_open = F.col("last_empty").isNull() | (line_no > F.col("last_empty"))
     return (
         lines.join(materialize(bounds), "capture_id")
-        .where(is_open | (line_no == F.col("first")))
+        .where(is_open | line_no.isin(F.col("first"), F.col("latest")))
         .withColumn("line_text", F.when(is_open, F.col("line_text")).otherwise(""))
     )

@@ -12,6 +12,13 @@ from changeflow.sources.datasets import Dataset
 from tests.messy_tables import messy_tables, write_tables
 from tests.streams import Topic
 
+SMALL_JVM = [
+    "-XX:+UseSerialGC",
+    "-Xmn200m",
+    "-XX:TieredStopAtLevel=1",
+    "-XX:ReservedCodeCacheSize=400m",
+]
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
@@ -19,7 +26,11 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     session = build_session(
         {
             "spark.master": "local[*]",
-            "spark.driver.memory": "4g",
+            "spark.driver.memory": "2g",
+            # The tests run thousands of tiny jobs, for which these cut the fixed costs.
+            "spark.driver.extraJavaOptions": " ".join(SMALL_JVM),
+            "spark.buffer.pageSize": "1m",
+            "spark.sql.artifact.isolation.enabled": "false",
             "spark.sql.shuffle.partitions": "8",
             "spark.checkpoint.dir": str(folder / "shared"),
             "spark.sql.warehouse.dir": str(folder / "warehouse"),

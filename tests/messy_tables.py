@@ -71,6 +71,10 @@ def _near_a_limit(rng: random.Random) -> int:
     return MIDNIGHT + step * rng.randint(-3, 3) + rng.choice([-1, 0, 0, 1])
 
 
+def _mentions(rng: random.Random) -> str:
+    return " ".join(f"[[{qid}]]" for qid in rng.sample(_IDS, 2))
+
+
 def _event(rng: random.Random, ids: int) -> dict:
     title, user = rng.choice(_TITLES), rng.choice(_USERS)
     revision = rng.randint(1, 12) + rng.choice([0, 0, 2**22 - 6])
@@ -86,7 +90,7 @@ def _event(rng: random.Random, ids: int) -> dict:
         "title": title,
         "title_url": f"https://wiki.example/{title}",
         "namespace": rng.randint(0, 1),
-        "comment": rng.choice(["", "a\nb", "C:\\new", "[[{}]] [[{}]]".format(*rng.sample(_IDS, 2))]),
+        "comment": rng.choice(["", "a\nb", "C:\\new", _mentions(rng)]),
         "length": {"old": rng.randint(1, 3), "new": rng.randint(1, 3)},
         "revision": {"old": revision - rng.choice([1, 1, 1, 2, 0, -1]), "new": revision},
         "log_type": rng.choice(["delete", "delete", "block"]),
@@ -114,7 +118,8 @@ def _payload(rng: random.Random) -> str:
         return rng.choice(_BROKEN_JSON)
     event = _event(rng, 500)
     if rng.random() < 0.1:
-        event.update(wiki="flooded", bot=rng.random() < 0.82, timestamp=MIDNIGHT + rng.randrange(400))
+        event.update(wiki="flooded", bot=rng.random() < 0.82)
+        event.update(timestamp=MIDNIGHT + rng.randrange(400))
     if rng.random() < 0.2:
         name = rng.choice([*event, "tags", "Wiki", "$schema"])
         event[name] = rng.choice(["7", 7, 7.5, True, None, [], ["a", 1], {"k": "v"}])
@@ -140,7 +145,8 @@ def _feed_lines(rng: random.Random) -> list[dict]:
         line_no, second = rng.choice([-20, 0, 2**14 - 9]), 0
         for _ in range(length):
             text = rng.choice(["", f"data: {_payload(rng)}", rng.choice(fixed)])
-            rows.append(feed_line(text, line_no, second + rng.choice([0, 0, 1e-6, -20]), capture_id))
+            received = second + rng.choice([0, 0, 1e-6, -20])
+            rows.append(feed_line(text, line_no, received, capture_id))
             line_no += rng.choices([1, 3, 2**14, 2**16], [80, 10, 7, 3])[0]
             second += rng.choice([0, 0, 10])
     return rows

@@ -6,12 +6,12 @@ from unittest.mock import MagicMock
 import pytest
 
 from changeflow.cli import main
-from changeflow.deployment import Deployment, SettingsError
+from changeflow.deployment import MONITORS, Deployment, SettingsError
 from changeflow.schemas import MESSAGE
 from changeflow.sources.entity_service import RemoteService
 from changeflow.sources.messages import KafkaLog
-from tests.builders import table
-from tests.comparison import assert_same_table, expected_rows
+from tests.builders import NOON, table
+from tests.comparison import assert_same_table, expected_rows, tuples
 
 EXAMPLE = Path(__file__).parents[1] / "examples" / "deployment.toml"
 
@@ -38,6 +38,55 @@ def test_a_deployment_runs_from_feed_to_reports(spark, sample, tmp_path):
     assert spark.catalog.tableExists("deployed.gold")
 
 
+@pytest.fixture
+def settings(sample, tmp_path):
+    """A deployment that follows the ``topic`` fixture, with all optional monitor limits given."""
+    limits = EXAMPLE.read_text().partition("[monitors]")[2].replace("# ", "")
+    path = tmp_path / "deployment.toml"
+    path.write_text(f"""
+        feed.raw_captures = "{tmp_path}/captures"
+        log = {{ topic = "topic", path = "{tmp_path}" }}
+        entities.snapshot = "{sample.folder}/entity_records.parquet"
+        tables = {{ folder = "{tmp_path}/tables", gold_mode = "incremental" }}
+        windows = {{ size_seconds = 60, slide_seconds = 60 }}
+        [monitors]
+        {limits.replace("min_events = 10", "min_events = 2")}
+    """)
+    return str(path)
+
+
+def test_monitors_and_incremental_gold_follow_the_settings(spark, tmp_path, topic, settings):
+    for _ in range(2):
+        topic.send({"timestamp": NOON, "wiki": "a", "bot": True})
+        main(["refresh", settings])
+        main(["monitor", settings, "bot_floods"])
+
+    for report, rows in {"bot_floods": [(NOON, "a", 2, 2, 1)], "top_wikis": [("a", 2, 1)]}.items():
+        main(["report", settings, report, "--output", f"{tmp_path}/{report}"])
+        assert tuples(spark.read.parquet(f"{tmp_path}/{report}")) == rows
+
+
+@pytest.mark.parametrize("name", MONITORS)
+def test_a_monitor_that_has_not_run_has_an_empty_result(spark, settings, name):
+    assert Deployment.from_file(settings).monitor(spark, name).read().isEmpty()
+
+
+def test_raw_captures_are_ingested_once(spark, tmp_path, settings):
+    (tmp_path / "captures").mkdir()
+    (tmp_path / "captures/capture-7.txt").write_text('data: {"wiki": "a"}\n\n')
+    for _ in range(2):
+        main(["captures", settings])
+    events = Deployment.from_file(settings).capture_job(spark).read()
+    assert tuples(events.select("capture_id", "wiki")) == [(7, "a")]
+
+
+@pytest.mark.parametrize(("suffix", "complaint"), [("", "has no path"), (".absent", "No such")])
+def test_a_command_that_lacks_settings_says_so(settings, capsys, suffix, complaint):
+    with pytest.raises(SystemExit):
+        main(["relay", settings + suffix])
+    assert complaint in capsys.readouterr().err
+
+
 def test_queries_can_be_listed_and_shown(sample, capsys):
     main(["list"])
     main(["query", "bot_vs_human", sample.folder])
@@ -64,6 +113,9 @@ def test_the_example_describes_kafka_and_the_live_service(spark, tmp_path, monke
         ("# language", "langauge", "langauge"),
         ("# snapshot", "snapshot", "either endpoint or snapshot"),
         ("topic =", "# topic =", "topic"),
+        ("# sessions", "session", "unknown monitor"),
+        ("# sessions = { gap_seconds", "sessions = { gap", "no settings"),
+        ("# silver", 'gold_mode = "incremental"\nsilver', "to be folders"),
     ],
 )
 def test_mistakes_in_the_settings_are_reported(tmp_path, old, new, complaint):

@@ -24,7 +24,8 @@ AS_IF_LARGE = {
 
 @pytest.fixture
 def plan_of(spark, sample, capsys, configure):
-    configure({"spark.sql.maxMetadataStringLength": 10_000, "spark.sql.debug.maxToStringFields": 99})
+    configure({"spark.sql.maxMetadataStringLength": 10_000})
+    configure({"spark.sql.debug.maxToStringFields": 99})
 
     def explain(name):
         QUERIES[name](spark, sample.folder).explain()
@@ -77,6 +78,16 @@ def test_no_python_and_no_join_without_keys(plan_of, name):
     assert not re.search("Python|Pandas|Cartesian|NestedLoop", plan_of(name))
 
 
+@pytest.mark.parametrize(
+    "name", ["activity_by_wiki", "events_per_minute", "feed_silences", "upstream_offset_gaps"]
+)
+def test_an_aggregate_that_is_used_twice_is_scanned_for_once(spark, sample, capsys, name):
+    rows = QUERIES[name](spark, sample.folder)
+    rows.collect()
+    rows.explain()
+    assert "ReusedExchange" in capsys.readouterr().out
+
+
 def test_a_hot_entity_is_joined_by_many_tasks(hot_events, configure):
     configure(AS_IF_LARGE)
     entities = hot_events.groupBy("qid").agg(F.max("text").alias("label"))

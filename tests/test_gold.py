@@ -1,11 +1,19 @@
 """Window counts, the ways of storing them, and the dashboard reports."""
 
+from collections import Counter
+from datetime import date
+from functools import reduce
+
 import pytest
+from pyspark.sql import DataFrame
 
 from changeflow.analytics import dashboard
+from changeflow.analytics.activity import activity_by_wiki
+from changeflow.analytics.quality import gold_audit
 from changeflow.operators.windows import Windows, gold_counts
 from changeflow.plans.gold import IncrementalGold, build_gold
-from changeflow.schemas import GOLD
+from changeflow.schemas import GOLD, HISTORY
+from changeflow.sources.batch_tables import EvolvingTable
 from changeflow.sources.tables import FolderTable
 from tests.builders import NOON, history
 from tests.comparison import bag, tuples
@@ -35,6 +43,21 @@ def test_windows_that_do_not_overlap_count_each_event_once(spark):
     ]
 
 
+@pytest.mark.parametrize(("size", "slide"), [(300, 120), (7, 3), (90, 30)])
+def test_counting_by_panes_equals_counting_every_event_in_every_window(spark, size, slide):
+    seconds = [*range(0, 700, 11), 0, 1, 299, 300]
+    starts = Counter(
+        start
+        for second in seconds
+        for start in range(second - size + 1, second + 1)
+        if start % slide == 0
+    )
+    events = history(spark, *[{"timestamp": second} for second in seconds])
+    windows = Windows(size, slide)
+    assert {row[0]: row[-1] for row in tuples(gold_counts(events, windows))} == starts
+    assert tuples(activity_by_wiki(events, windows)) == [(None, starts.total(), len(seconds), 1)]
+
+
 def test_a_slide_longer_than_the_window_is_refused():
     with pytest.raises(ValueError):
         Windows(60, 120)
@@ -57,6 +80,45 @@ def test_merging_a_batch_twice_equals_one_rebuild(spark, tmp_path):
     assert bag(gold.read()) == bag(gold_counts(old.union(new)))
 
 
+def test_gold_catches_up_with_silver_without_reading_old_batches(spark, tmp_path):
+    batches = {name: history(spark, {"timestamp": NOON + ord(name)}, {}) for name in "abz"}
+    silver = EvolvingTable(spark, f"{tmp_path}/silver", HISTORY)
+    gold = IncrementalGold(spark, f"{tmp_path}/gold")
+    gold.catch_up(silver)
+    silver.append(batches["a"], "a")
+    gold.catch_up(silver)
+    for file in tmp_path.glob("silver/*/*.parquet"):
+        # Deliberately corrupted, so that opening the file would fail.
+        file.write_bytes(b"not Parquet")
+
+    for name in "zb":
+        silver.append(batches[name], name)
+    gold.catch_up(silver)
+    gold.catch_up(silver)
+    assert bag(gold.read()) == bag(gold_counts(reduce(DataFrame.union, batches.values())))
+    with pytest.raises(ValueError, match="silver does not have"):
+        gold.catch_up(EvolvingTable(spark, f"{tmp_path}/other", HISTORY))
+
+
+def test_the_audit_tells_each_way_in_which_gold_can_be_wrong(spark):
+    def counts(wikis):
+        return history(spark, *[{"timestamp": NOON, "wiki": wiki} for wiki in wikis])
+
+    hourly = Windows(3600, 3600)
+    silver = counts([None, "missing", "repeated", "grown", "grown"])
+    gold = gold_counts(counts([None, "repeated", "grown", "unfounded"]), hourly)
+    gold = gold.union(gold_counts(counts(["repeated"]), hourly))
+    assert gold_audit(gold, silver, hourly).first().asDict() == {
+        "window_date": date(2024, 1, 1),
+        "sound": 1,
+        "missing": 1,
+        "repeated": 1,
+        "miscounted": 2,
+        "stored_total": 5,
+        "true_total": 5,
+    }
+
+
 def test_the_timeline_is_delivered_newest_first(sample):
     starts, _, positions = zip(*tuples(dashboard.activity_over_time(gold_counts(sample.history()))))
     assert list(starts) == sorted(starts, reverse=True)
@@ -66,5 +128,6 @@ def test_the_timeline_is_delivered_newest_first(sample):
 def test_top_wikis_are_delivered_busiest_first_with_null_last_among_equals(spark):
     wikis = ["z", "z", None, "b", "B"]
     gold = gold_counts(history(spark, *[{"timestamp": NOON, "wiki": wiki} for wiki in wikis]))
-    assert tuples(dashboard.top_wikis(gold)) == [("z", 6, 1), ("B", 3, 2), ("b", 3, 3), (None, 3, 4)]
+    busiest = tuples(dashboard.top_wikis(gold))
+    assert busiest == [("z", 6, 1), ("B", 3, 2), ("b", 3, 3), (None, 3, 4)]
     assert dashboard.top_wikis(gold, k=2).count() == 2

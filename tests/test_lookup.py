@@ -11,12 +11,13 @@ import requests
 from pyspark.sql import functions as F
 
 from changeflow.operators.lookup import enrich, lookup, request_batches
+from changeflow.operators.parse import parse_usable_ids
 from changeflow.plans.dimension import EntityDimension
 from changeflow.queries.lookups import lookup_request_batches
 from changeflow.schemas import ENTITY_CACHE, ENTITY_RECORD
 from changeflow.sources.entity_service import RemoteService, SnapshotService
 from changeflow.sources.service_client import LookupSettings, http_get
-from tests.builders import NOON, instant, record, table
+from tests.builders import NOON, instant, messages, record, table
 from tests.comparison import bag, run_sql, tuples
 from tests.services import WatchedService
 
@@ -42,6 +43,17 @@ def test_stored_requests_cover_the_ids_of_the_history(spark, data):
     assert all(size == sizes[number] <= 50 for _, number, size in rows)
 
 
+def test_ids_are_found_however_the_payload_spells_them(spark):
+    payloads = [
+        r'{"title_url":"/\u00517"}',
+        r'{"title\u005Furl":"/Q\u0038"}',
+        {"title_url": "/Plain", "comment": "Q9"},
+        {"title_url": "/Plain"},
+        None,
+    ]
+    assert sorted(tuples(parse_usable_ids(messages(spark, *payloads)))) == [("Q7",), ("Q8",)]
+
+
 def test_a_failed_request_leaves_only_its_own_ids_null(spark):
     good = {qid: json.dumps({"entities": {qid: record("One", "thing")}}) for qid in ("Q1", "Q3")}
     answers = {

@@ -10,7 +10,7 @@ from changeflow.functions.clock import period_of
 from changeflow.operators.ordered import BlockedOrder, as_of_join, gaps, trailing
 from changeflow.operators.throttle import throttle
 from tests.builders import instant, table
-from tests.comparison import bag
+from tests.comparison import bag, tuples
 
 few_examples = settings(max_examples=6, deadline=None, derandomize=True, database=None)
 
@@ -79,6 +79,14 @@ def test_gaps_over_the_whole_integer_range(spark, points, longer_than):
     assert bag(found) == bag(expected)
 
 
+@few_examples
+@given(holes=st.sets(st.integers(-200, 200)), centre=st.sampled_from([0, 2**16, 2**40]))
+def test_gaps_in_dense_positions_around_block_edges(spark, holes, centre):
+    present = [centre + offset for offset in range(-200, 201) if offset not in holes]
+    found = gaps(table(spark, [(at,) for at in [*present, None]], "at bigint"), [], "at", 1)
+    assert sorted(tuples(found)) == [pair for pair in pairwise(present) if pair[1] - pair[0] > 1]
+
+
 @few_examples
 @given(
     events=st.lists(st.tuples(keys, positions), min_size=20),

@@ -1,12 +1,14 @@
 """Stored tables: repeated batches, failed writes, changing schemas and upserts."""
 
 from datetime import date
+from unittest.mock import Mock
 
 import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from changeflow.schemas import DATE, LONG, TEXT, struct_of
+from changeflow.sources import filesystem
 from changeflow.sources.batch_tables import BatchTable, EvolvingTable, KeyedTable
 from changeflow.sources.tables import CatalogTable, FolderTable, SchemaConflict
 from tests.builders import table
@@ -87,8 +89,22 @@ def test_a_half_written_batch_is_invisible_and_can_be_repeated(spark, tmp_path):
     next(tmp_path.glob("*-2/_SUCCESS")).unlink()
     assert tuples(log.read()) == [("a", 1)]
 
+    earlier_files = set(tmp_path.rglob("*.parquet"))
     log.append(table(spark, [("b", 2)], PAIR), "2")
     assert bag(log.read()) == bag([("a", 1), ("b", 2)])
+    assert earlier_files < set(tmp_path.rglob("*.parquet"))
+
+
+def test_a_staged_batch_is_hidden_from_plain_readers_until_it_is_whole(
+    spark, tmp_path, monkeypatch
+):
+    log = BatchTable(spark, str(tmp_path), PAIR, staged=True)
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="made to fail"):
+        patch.setattr(filesystem, "move", Mock(side_effect=OSError("made to fail")))
+        log.append(table(spark, [("a", 1)], PAIR), "1")
+
+    log.append(table(spark, [("a", 1)], PAIR), "1")
+    assert tuples(spark.read.parquet(str(tmp_path), recursiveFileLookup=True)) == [("a", 1)]
 
 
 def test_a_failed_upsert_leaves_the_table_as_it_was(spark, tmp_path):
