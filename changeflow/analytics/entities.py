@@ -15,6 +15,7 @@ from changeflow.operators.entities import entity_events, join_entities, with_ent
 from changeflow.operators.ordered import as_of_join
 from changeflow.operators.ranking import top, top_per_group
 from changeflow.operators.windows import timed_events
+from changeflow.sources.scratch import materialize
 
 
 def top_entities(events: DataFrame, entities: DataFrame, k: int = 100) -> DataFrame:
@@ -24,7 +25,7 @@ def top_entities(events: DataFrame, entities: DataFrame, k: int = 100) -> DataFr
         .groupBy("qid")
         .agg(*event_counts(), F.count_distinct("user").alias("editors"))
     )
-    busiest = join_entities(top(counts, [F.desc("event_count"), "qid"], k), entities)
+    busiest = _with_text(top(counts, [F.desc("event_count"), "qid"], k), entities)
     measures = ["event_count", "bot_events", "editors"]
     return busiest.select("qid", "position", "label", "desc", *measures)
 
@@ -40,7 +41,7 @@ def trending_entities(events: DataFrame, entities: DataFrame, k: int = 5) -> Dat
         .withColumn("previous_count", F.coalesce(F.max("event_count").over(hour_before), F.lit(0)))
         .where(rise > 0)
     )
-    return join_entities(top_per_group(rising, ["hour"], [rise.desc(), "qid"], k), entities).select(
+    return _with_text(top_per_group(rising, ["hour"], [rise.desc(), "qid"], k), entities).select(
         period_start(F.col("hour"), HOUR).alias("hour_start"),
         "qid",
         "position",
@@ -78,7 +79,7 @@ def false_id_matches(events: DataFrame, entities: DataFrame) -> DataFrame:
         .groupBy("wiki", "title_url", "qid")
         .agg(F.count("*").alias("event_count"))
     )
-    return join_entities(pages, entities).select("wiki", "title_url", "qid", "label", "event_count")
+    return _with_text(pages, entities).select("wiki", "title_url", "qid", "label", "event_count")
 
 
 def label_language_reach(
@@ -106,3 +107,9 @@ def labels_as_of_events(events: DataFrame, cache: DataFrame) -> DataFrame:
     labels = cache.where(F.col("label").isNotNull()).select("qid", "fetched_at", "label")
     labelled = as_of_join(dated, labels, ["qid"], "event_timestamp", "fetched_at", DAY)
     return labelled.select(*dated.columns, "label", "fetched_at")
+
+
+def _with_text(report: DataFrame, entities: DataFrame) -> DataFrame:
+    """``join_entities`` for a report that names few entities; the others are not even parsed."""
+    report = materialize(report)
+    return join_entities(report, entities.join(report.select("qid").distinct(), "qid", "left_semi"))

@@ -3,10 +3,13 @@
 import inspect
 from argparse import ArgumentParser, Namespace
 from collections.abc import Sequence
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from changeflow.analytics import dashboard
+from changeflow.analytics.quality import gold_audit
 from changeflow.deployment import MONITORS, Deployment, SettingsError
 from changeflow.queries.catalog import all_queries
 from changeflow.session import build_session
@@ -30,10 +33,10 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 
 def _relay(arguments: Namespace) -> None:
-    """Publish newly captured feed lines to the message log."""
+    """Publish the newly captured part of the feed to the message log."""
     deployment, spark = _open(arguments)
     job = deployment.relay_job(spark)
-    job.start(deployment.feed_lines(spark), arguments.every).awaitTermination()
+    job.start(deployment.relay_input(spark), arguments.every).awaitTermination()
 
 
 def _captures(arguments: Namespace) -> None:
@@ -62,6 +65,15 @@ def _refresh(arguments: Namespace) -> None:
     deployment.warehouse(spark).refresh(deployment.message_log(spark).stream())
 
 
+def _revalidate(arguments: Namespace) -> None:
+    """Fetch remembered entity text that has expired again, and count the outcomes."""
+    deployment, spark = _open(arguments)
+    now, max_age = datetime.now(UTC), deployment.entities.max_age_seconds
+    batch = f"revalidation-{now:%Y%m%dT%H%M%S.%f}"
+    entries = deployment.dimension(spark).revalidate(F.lit(now), batch, max_age)
+    entries.groupBy("outcome").count().show()
+
+
 def _monitor(arguments: Namespace) -> None:
     """Have a monitor process the messages that it has not seen."""
     deployment, spark = _open(arguments)
@@ -79,6 +91,14 @@ def _report(arguments: Namespace) -> None:
     _deliver(rows, arguments)
 
 
+def _audit(arguments: Namespace) -> None:
+    """Compare stored gold with a recount of silver, day by day."""
+    deployment, spark = _open(arguments)
+    warehouse = deployment.warehouse(spark)
+    days = gold_audit(warehouse.gold.read(), warehouse.silver.read(), warehouse.windows)
+    _deliver(days.orderBy("window_date", ascending=False), arguments)
+
+
 def _query(arguments: Namespace) -> None:
     """Run a ready-made query on a folder of input tables."""
     _deliver(all_queries()[arguments.name](build_session(), arguments.data_dir), arguments)
@@ -121,8 +141,10 @@ def _parser() -> ArgumentParser:
         ("ingest", _ingest, ["settings", "--every"]),
         ("gold", _gold, ["settings"]),
         ("refresh", _refresh, ["settings"]),
+        ("revalidate", _revalidate, ["settings"]),
         ("monitor", _monitor, ["settings", "monitor", "--every"]),
         ("report", _report, ["settings", "report", "--output", "--rows"]),
+        ("audit", _audit, ["settings", "--output", "--rows"]),
         ("query", _query, ["name", "data_dir", "--output", "--rows"]),
         ("list", _list, []),
     ]:

@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from changeflow.operators.frames import CAPTURE_SECONDS
 from changeflow.operators.windows import Windows
-from changeflow.plans.dimension import EntityDimension
+from changeflow.plans.dimension import MAX_AGE_SECONDS, EntityDimension
 from changeflow.plans.refresh import GoldMode, Warehouse
 from changeflow.schemas import ENTITY_RECORD, FEED_LINE, GOLD, SILVER
 from changeflow.sources.batch_tables import EvolvingTable
@@ -29,7 +29,7 @@ from changeflow.streaming.deletions import ShortLivedPages
 from changeflow.streaming.gold import FinalWindowCounts, GoldUpsert
 from changeflow.streaming.ingest import CAPTURED_EVENT, CaptureIngest
 from changeflow.streaming.log_scan import LogScan
-from changeflow.streaming.relay import FeedRelay
+from changeflow.streaming.relay import CaptureRelay, FeedRelay
 from changeflow.streaming.sessions import EditorSessions
 
 # The jobs that follow the message log beside ingest, by their names in the settings file.
@@ -61,7 +61,7 @@ class SettingsError(ValueError):
 
 @dataclass(frozen=True)
 class FeedSection:
-    """Where the feed is captured: as rows of lines for the relay, or as raw text files."""
+    """Where the feed is captured: as rows of lines under ``path``, or as raw text files."""
 
     path: str | None = None
     capture_seconds: int = CAPTURE_SECONDS
@@ -80,11 +80,12 @@ class LogSection:
 
 @dataclass(frozen=True)
 class EntitiesSection:
-    """The source of entity text, and whether resolved ids are remembered between batches."""
+    """The source of entity text, whether resolved ids are remembered, and when they expire."""
 
     endpoint: str | None = None
     snapshot: str | None = None
     remember: bool = False
+    max_age_seconds: int = MAX_AGE_SECONDS
 
     def __post_init__(self) -> None:
         if (self.endpoint is None) == (self.snapshot is None):
@@ -162,11 +163,13 @@ class Deployment:
                 raise SettingsError(f"{path}, section [{name}]: {error}") from error
         return cls(**sections)
 
-    def feed_lines(self, spark: SparkSession) -> DataFrame:
-        """The stream of captured lines that the relay reads."""
-        if self.feed.path is None:
-            raise SettingsError("section [feed] has no path")
-        return stream_parquet(spark, self.feed.path, FEED_LINE)
+    def relay_input(self, spark: SparkSession) -> DataFrame:
+        """The stream that the relay reads: the rows of lines or, without any, the raw captures."""
+        if self.feed.path is not None:
+            return stream_parquet(spark, self.feed.path, FEED_LINE)
+        if self.feed.raw_captures is None:
+            raise SettingsError("section [feed] has no path and no raw_captures")
+        return self.capture_text(spark)
 
     def capture_text(self, spark: SparkSession) -> DataFrame:
         """The stream of raw capture files."""
@@ -188,12 +191,16 @@ class Deployment:
         records = spark.read.schema(ENTITY_RECORD).parquet(self.entities.snapshot)
         return SnapshotService(records, self.lookup)
 
+    def dimension(self, spark: SparkSession) -> EntityDimension:
+        """The remembered entity text."""
+        if not self.entities.remember:
+            raise SettingsError("section [entities] does not have remember = true")
+        return EntityDimension(spark, f"{self.tables.folder}/entities", self.entity_service(spark))
+
     def warehouse(self, spark: SparkSession) -> Warehouse:
         """The tables and the jobs that fill them."""
         tables = self.tables
-        entities = self.entity_service(spark)
-        if self.entities.remember:
-            entities = EntityDimension(spark, f"{tables.folder}/entities", entities)
+        entities = self.dimension(spark) if self.entities.remember else self.entity_service(spark)
         house = Warehouse.in_folder(spark, tables.folder, entities, self.windows, tables.gold_mode)
         if tables.silver is not None:
             house = replace(house, silver=CatalogTable(spark, tables.silver, SILVER, tables.format))
@@ -201,10 +208,12 @@ class Deployment:
             house = replace(house, gold=CatalogTable(spark, tables.gold, GOLD, tables.format))
         return house
 
-    def relay_job(self, spark: SparkSession) -> FeedRelay:
-        """The job that publishes ``feed_lines`` to the log."""
-        folder, log = f"{self.tables.folder}/progress/relay", self.message_log(spark)
-        return FeedRelay(spark, folder, log, self.feed.capture_seconds, self.feed.verbatim)
+    def relay_job(self, spark: SparkSession) -> FeedRelay | CaptureRelay:
+        """The job that publishes ``relay_input`` to the log."""
+        feed, log, progress = self.feed, self.message_log(spark), f"{self.tables.folder}/progress"
+        if feed.path is None:
+            return CaptureRelay(f"{progress}/capture_relay", log, feed.verbatim)
+        return FeedRelay(spark, f"{progress}/relay", log, feed.capture_seconds, feed.verbatim)
 
     def capture_job(self, spark: SparkSession) -> CaptureIngest:
         """The job that parses ``capture_text`` into the table ``captured_events``."""

@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from changeflow.functions.clock import HOUR, midnight, period_of, period_start
@@ -33,7 +33,7 @@ def forecast_day(counts: DataFrame, day: date, lookback_days: int = 28) -> DataF
     first_hour = midnight(day) // HOUR
     past = counts.where(F.col("hour") < first_hour)
     recent = past.where(F.col("hour") >= first_hour - lookback_days * _HOURS)
-    observed_days = recent.agg(F.count_distinct(period_of(F.col("hour"), _HOURS))).scalar()
+    observed_days = _effective_days(recent)
     all_events = recent.agg(F.sum("count")).scalar()
 
     own = _smoothed_by_hour_of_day(recent)
@@ -72,6 +72,12 @@ def backtest(events: DataFrame, day: date) -> DataFrame:
     )
 
 
+def _effective_days(counts: DataFrame) -> Column:
+    """The number of days with events, in which a day with a few strays counts for little."""
+    days = counts.groupBy(period_of(F.col("hour"), _HOURS)).agg(F.sum("count").alias("events"))
+    return days.agg(F.pow(F.sum("events"), 2) / F.sum(F.pow("events", 2))).scalar()
+
+
 def _smoothed_by_hour_of_day(counts: DataFrame) -> DataFrame:
     kernel = F.map_from_arrays(F.lit(list(_SMOOTHING)), F.lit(list(_SMOOTHING.values())))
     return (

@@ -4,6 +4,7 @@ Entity text has three states: a value, ``''`` if the entity came back without te
 language, and null if it did not come back. An error message is never stored as text.
 """
 
+import logging
 from math import ceil
 
 from pyspark.sql import DataFrame, Window
@@ -23,7 +24,7 @@ from changeflow.operators.columns import pad_columns, with_computed
 from changeflow.operators.entities import distinct_ids, join_entities
 from changeflow.schemas import ENTITY
 from changeflow.sources.entity_service import EntityService
-from changeflow.sources.scratch import materialize, materialize_counted
+from changeflow.sources.scratch import materialize_counted, materialize_measured
 from changeflow.sources.service_client import MAX_IDS_PER_REQUEST
 
 # Only the last request of a shard can be short, so this wastes one request in 200 at most.
@@ -107,7 +108,10 @@ def lookup(ids: DataFrame, service: EntityService) -> DataFrame:
         return pad_columns(ids, ENTITY).limit(0)
     requests = request_batches(ids, id_count, service.settings.ids_per_request)
     outcomes = request_outcomes(service.answer(requests), service.settings.language)
-    return materialize(outcomes.select(*ENTITY.names))
+    entities, resolved = materialize_measured(outcomes.select(*ENTITY.names), F.count("label"))
+    level = logging.INFO if 2 * resolved >= id_count else logging.WARNING
+    logging.getLogger(__name__).log(level, "Resolved %d of %d entity ids", resolved, id_count)
+    return entities
 
 
 def enrich(events: DataFrame, service: EntityService) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from changeflow.functions.events import event_date
-from changeflow.operators.entities import distinct_ids, join_entities, with_entity_id
+from changeflow.operators.entities import join_entities, with_entity_id
 from changeflow.operators.joins import join_on_keys
 from changeflow.operators.lookup import enrich, lookup
 from changeflow.operators.parse import (

@@ -9,6 +9,7 @@ was before that batch. A table has one writer at a time.
 import re
 import secrets
 from collections.abc import Sequence
+from itertools import takewhile
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,13 +38,14 @@ class _BatchFolders:
         self._path = path
         self._date_column = date_column
         self._staged = staged
+        self._known: list[str] = []
 
     def complete(self, before: str | None = None) -> list[str]:
         """The completely written folders, oldest first, up to the batch named ``before``."""
-        markers = filesystem.matching(self._spark, f"{self.location('*')}/_SUCCESS")
-        folders = [marker.split("/")[-2].partition("=")[2] for marker in markers]
-        names = [_batch_name(folder) for folder in folders]
-        return folders[: names.index(before)] if before in names else folders
+        # The sequence has no holes, so a long-running job need not look at old folders again.
+        while newer := self._marked(f"{_next_sequence(self._known)}.*" if self._known else "*"):
+            self._known = sorted({*self._known, *newer})
+        return list(takewhile(lambda folder: _batch_name(folder) != before, self._known))
 
     def names(self) -> list[str]:
         """The names of the stored batches, oldest first."""
@@ -55,8 +57,7 @@ class _BatchFolders:
             raise ValueError(f"a batch name must match {_BATCH_NAME.pattern}: {batch!r}")
         folders = self.complete()
         if batch == _COMPACTED or batch not in map(_batch_name, folders):
-            sequence = int(folders[-1].partition(".")[0]) + 1 if folders else 0
-            folders.append(f"{sequence:09d}.{secrets.token_hex(4)}-{batch}")
+            folders.append(f"{_next_sequence(folders)}.{secrets.token_hex(4)}-{batch}")
             self._write(rows, folders[-1])
         return folders
 
@@ -79,6 +80,10 @@ class _BatchFolders:
         """The full path of a folder."""
         return f"{self._path}/{BATCH_COLUMN}={folder}"
 
+    def _marked(self, pattern: str) -> list[str]:
+        markers = filesystem.matching(self._spark, f"{self.location(pattern)}/_SUCCESS")
+        return [marker.split("/")[-2].partition("=")[2] for marker in markers]
+
     def _write(self, rows: DataFrame, folder: str) -> None:
         if self._date_column is not None:
             # Otherwise every task would leave a small file under every date.
@@ -95,6 +100,11 @@ def _batch_name(folder: str) -> str:
     return folder.partition("-")[2]
 
 
+def _next_sequence(folders: Sequence[str]) -> str:
+    number = int(folders[-1].partition(".")[0]) + 1 if folders else 0
+    return f"{number:09d}"
+
+
 class BatchTable:
     """An append-only table with a fixed schema, optionally split by a non-null date column.
 

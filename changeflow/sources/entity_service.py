@@ -7,7 +7,7 @@ from typing import Protocol, Self
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from changeflow.functions.entities import HTTP_OK, ID_SEPARATOR, parse_record, requested_ids
+from changeflow.functions.entities import HTTP_OK, parse_record, requested_ids
 from changeflow.operators.columns import with_computed
 from changeflow.sources.service_client import LookupSettings, Transport, http_get, send_requests
 

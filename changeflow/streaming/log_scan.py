@@ -45,4 +45,4 @@ class LogScan(StreamJob):
             F.max("broker_time").alias("last_broker_time"),
         )
         writer = self._writer(totals, every).outputMode("complete")
-        return writer.foreachBatch(lambda rows, _: self.totals.write(rows.repartition(1))).start()
+        return writer.foreachBatch(lambda rows, _: self.totals.write(rows)).start()

@@ -1,11 +1,18 @@
-"""The relay from the event feed to the message log."""
+"""The relays from the captured event feed to the message log."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from changeflow.operators.frames import CAPTURE_SECONDS, event_messages, verbatim_messages
+from changeflow.operators.frames import (
+    CAPTURE_SECONDS,
+    as_messages,
+    event_messages,
+    message_frames,
+    verbatim_messages,
+)
 from changeflow.schemas import FEED_LINE
 from changeflow.sources.batch_tables import BatchTable
+from changeflow.sources.captures import capture_frames
 from changeflow.sources.messages import MessageLog
 from changeflow.sources.scratch import materialize
 from changeflow.streaming.job import MicroBatchJob
@@ -40,6 +47,24 @@ class FeedRelay(MicroBatchJob):
         self._carried.append(_still_needed(lines), batch)
 
 
+class CaptureRelay(MicroBatchJob):
+    """Like ``FeedRelay``, for the capture files that ``stream_capture_text`` reads.
+
+    A file does not say when each line arrived. No time limit applies, therefore, and messages are
+    keyed by the time at which their file was finished.
+    """
+
+    def __init__(self, folder: str, log: MessageLog, verbatim: bool = False):
+        super().__init__(folder)
+        self._log = log
+        self._verbatim = verbatim
+
+    def process(self, rows: DataFrame, batch: str) -> None:
+        frames = capture_frames(rows)
+        chosen = frames.where("has_data") if self._verbatim else message_frames(frames)
+        self._log.publish(as_messages(chosen, scrub=not self._verbatim), batch)
+
+
 def _still_needed(lines: DataFrame) -> DataFrame:
     """The lines of unclosed frames and, emptied, two lines that tell each capture's times.
 

@@ -35,8 +35,7 @@ def expected_rows(query_name: str, data_dir: str | Path) -> pa.Table:
 
 def tuples(rows: DataFrame | pa.Table) -> list[tuple]:
     """Rows in their order as hashable tuples, with times as epoch seconds."""
-    table = rows.toArrow() if isinstance(rows, DataFrame) else rows
-    return list(zip(*map(_plain_values, table.columns)))
+    return list(zip(*map(_plain_values, _as_arrow(rows).columns)))
 
 
 def bag(rows: DataFrame | pa.Table | list[tuple]) -> Counter:
@@ -44,15 +43,19 @@ def bag(rows: DataFrame | pa.Table | list[tuple]) -> Counter:
     return Counter(rows if isinstance(rows, list) else tuples(rows))
 
 
-def assert_same_table(actual: DataFrame, expected: pa.Table) -> None:
+def assert_same_table(actual: DataFrame | pa.Table, expected: pa.Table) -> None:
     """Check names, types and rows, and show a few of the rows that differ."""
-    table = actual.toArrow()
+    table = _as_arrow(actual)
     assert _layout(table) == _layout(expected)
     got, wanted = bag(table), bag(expected)
     unexpected, missing = list(got - wanted)[:3], list(wanted - got)[:3]
     assert not unexpected and not missing, f"unexpected: {unexpected}\nmissing: {missing}"
 
 
+def _as_arrow(rows: DataFrame | pa.Table) -> pa.Table:
+    return rows.toArrow() if isinstance(rows, DataFrame) else rows
+
+
 def _layout(table: pa.Table) -> list[tuple[str, int]]:
     return [(field.name, field.type.id) for field in table.schema]
 

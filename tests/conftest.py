@@ -30,7 +30,6 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
             # The tests run thousands of tiny jobs, for which these cut the fixed costs.
             "spark.driver.extraJavaOptions": " ".join(SMALL_JVM),
             "spark.buffer.pageSize": "1m",
-            "spark.sql.artifact.isolation.enabled": "false",
             "spark.sql.shuffle.partitions": "8",
             "spark.checkpoint.dir": str(folder / "shared"),
             "spark.sql.warehouse.dir": str(folder / "warehouse"),

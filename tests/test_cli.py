@@ -1,16 +1,18 @@
 """The command line and the settings file."""
 
+import json
 from pathlib import Path
 from unittest.mock import MagicMock
 
+import pyarrow.parquet as pq
 import pytest
 
 from changeflow.cli import main
 from changeflow.deployment import MONITORS, Deployment, SettingsError
-from changeflow.schemas import MESSAGE
+from changeflow.schemas import ENTITY_RECORD, MESSAGE
 from changeflow.sources.entity_service import RemoteService
 from changeflow.sources.messages import KafkaLog
-from tests.builders import NOON, table
+from tests.builders import NOON, arrow_table, record, table
 from tests.comparison import assert_same_table, expected_rows, tuples
 
 EXAMPLE = Path(__file__).parents[1] / "examples" / "deployment.toml"
@@ -38,15 +40,21 @@ def test_a_deployment_runs_from_feed_to_reports(spark, sample, tmp_path):
     assert spark.catalog.tableExists("deployed.gold")
 
 
+def write_snapshot(folder, label):
+    rows = [{"qid": "Q1", "record_json": json.dumps(record(label))}]
+    pq.write_table(arrow_table(rows, ENTITY_RECORD), folder / "records")
+
+
 @pytest.fixture
-def settings(sample, tmp_path):
+def settings(tmp_path):
     """A deployment that follows the ``topic`` fixture, with all optional monitor limits given."""
+    write_snapshot(tmp_path, "Old")
     limits = EXAMPLE.read_text().partition("[monitors]")[2].replace("# ", "")
     path = tmp_path / "deployment.toml"
     path.write_text(f"""
         feed.raw_captures = "{tmp_path}/captures"
         log = {{ topic = "topic", path = "{tmp_path}" }}
-        entities.snapshot = "{sample.folder}/entity_records.parquet"
+        entities = {{ snapshot = "{tmp_path}/records", remember = true, max_age_seconds = 0 }}
         tables = {{ folder = "{tmp_path}/tables", gold_mode = "incremental" }}
         windows = {{ size_seconds = 60, slide_seconds = 60 }}
         [monitors]
@@ -65,28 +73,59 @@ def test_monitors_and_incremental_gold_follow_the_settings(spark, tmp_path, topi
         main(["report", settings, report, "--output", f"{tmp_path}/{report}"])
         assert tuples(spark.read.parquet(f"{tmp_path}/{report}")) == rows
 
+    main(["audit", settings, "--output", f"{tmp_path}/audit"])
+    audit = spark.read.parquet(f"{tmp_path}/audit").select("sound", "stored_total", "true_total")
+    assert tuples(audit) == [(1, 2, 2)]
+
 
 @pytest.mark.parametrize("name", MONITORS)
 def test_a_monitor_that_has_not_run_has_an_empty_result(spark, settings, name):
     assert Deployment.from_file(settings).monitor(spark, name).read().isEmpty()
 
 
-def test_raw_captures_are_ingested_once(spark, tmp_path, settings):
+def test_raw_captures_are_ingested_and_relayed_once(spark, tmp_path, settings):
     (tmp_path / "captures").mkdir()
-    (tmp_path / "captures/capture-7.txt").write_text('data: {"wiki": "a"}\n\n')
-    for _ in range(2):
-        main(["captures", settings])
-    events = Deployment.from_file(settings).capture_job(spark).read()
-    assert tuples(events.select("capture_id", "wiki")) == [(7, "a")]
+    (tmp_path / "captures/capture-7.txt").write_text(':beat\n\ndata: {"wiki":"a\\n"}\n\n')
+    for command in ["captures", "relay"] * 2:
+        main([command, settings])
+
+    deployment = Deployment.from_file(settings)
+    assert tuples(deployment.capture_job(spark).read().select("capture_id", "wiki")) == [(7, "a\n")]
+    published = deployment.message_log(spark).read().select("partition_no", "value")
+    assert tuples(published) == [(7, b'{"wiki":"a"}')]
+
 
+def test_remembered_text_changes_only_when_it_is_revalidated(spark, tmp_path, topic, settings):
+    for label, commands in [("Old", []), ("New", []), ("New", ["revalidate"])]:
+        write_snapshot(tmp_path, label)
+        topic.send({"title_url": "/Q1"})
+        for command in [*commands, "ingest"]:
+            main([command, settings])
+    silver = Deployment.from_file(settings).warehouse(spark).silver.read()
+    assert sorted(tuples(silver.select("label"))) == [("New",), ("Old",), ("Old",)]
 
-@pytest.mark.parametrize(("suffix", "complaint"), [("", "has no path"), (".absent", "No such")])
-def test_a_command_that_lacks_settings_says_so(settings, capsys, suffix, complaint):
+
+@pytest.mark.parametrize(
+    ("command", "left_out", "complaint"),
+    [
+        ("relay", "feed.raw_captures", "has no path"),
+        ("captures", "feed.raw_captures", "has no raw_captures"),
+        ("ingest", "[monitors]", "unknown sections"),
+    ],
+)
+def test_a_command_names_what_it_lacks(spark, settings, capsys, command, left_out, complaint):
+    path = Path(settings)
+    path.write_text(path.read_text().replace(left_out, "#"))
     with pytest.raises(SystemExit):
-        main(["relay", settings + suffix])
+        main([command, settings])
     assert complaint in capsys.readouterr().err
 
 
+def test_a_missing_settings_file_is_reported(tmp_path):
+    with pytest.raises(SettingsError, match="absent.toml"):
+        Deployment.from_file(tmp_path / "absent.toml")
+
+
 def test_queries_can_be_listed_and_shown(sample, capsys):
     main(["list"])
     main(["query", "bot_vs_human", sample.folder])

@@ -87,7 +87,8 @@ def test_later_events_do_not_change_the_risk_of_an_edit(messy, tmp_path):
 
 def test_the_forecast_beats_repeating_the_day_before(spark, sample):
     hours = frame(models.activity_forecast(spark, sample.folder))
-    error, naive = (((hours[name] - hours.actual) ** 2).sum() for name in ("forecast", "previous_day"))
+    error = ((hours.forecast - hours.actual) ** 2).sum()
+    naive = ((hours.previous_day - hours.actual) ** 2).sum()
     assert (hours.groupby("wiki").size() == 24).all()
     assert error < 0.8 * naive
 
@@ -106,6 +107,13 @@ def test_the_forecast_is_blind_to_its_own_day(spark):
     assert max(tuples(seeing), key=lambda row: row[-1])[:4] == ("daily", start + 9 * HOUR, 2, 1)
 
 
+def test_a_few_misdated_events_hardly_lower_the_forecast(spark):
+    day = date(2024, 3, 10)
+    days_ago = [1, 2] * 200 + [10, 15, 20]
+    events = [{"wiki": "a", "timestamp": midnight(day) - ago * DAY} for ago in days_ago]
+    assert 195 < frame(forecast.backtest(history(spark, *events), day)).forecast.sum() < 205
+
+
 def test_clusters_explain_most_of_the_variance(spark, sample):
     clustered = models.editor_behaviour_clusters(spark, sample.folder)
     profiles = """
@@ -130,8 +138,9 @@ def test_accounts_that_are_all_alike_share_one_cluster(spark):
 
 def test_planted_anomalies_score_highest_and_name_their_cause(spark):
     def window(number, size=20, bots=4, logs=2):
+        start = NOON + 300 * number
         return [
-            {"timestamp": NOON + 300 * number, "bot": no < bots, "type": "log" if no < logs else "edit"}
+            {"timestamp": start, "bot": no < bots, "type": "log" if no < logs else "edit"}
             for no in range(size)
         ]
 

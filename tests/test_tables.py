@@ -107,6 +107,17 @@ def test_a_staged_batch_is_hidden_from_plain_readers_until_it_is_whole(
     assert tuples(spark.read.parquet(str(tmp_path), recursiveFileLookup=True)) == [("a", 1)]
 
 
+def test_an_open_table_sees_the_batches_that_another_one_adds(spark, tmp_path):
+    reader, writer = (BatchTable(spark, str(tmp_path), PAIR) for _ in range(2))
+    writer.append(table(spark, [("a", 1)], PAIR), "z")
+    assert tuples(reader.read()) == [("a", 1)]
+
+    for key, batch in [("b", "y"), ("c", "x")]:
+        writer.append(table(spark, [(key, 1)], PAIR), batch)
+    assert reader.read().count() == 3
+    assert tuples(reader.read_previous()) == [("c", 1)]
+
+
 def test_a_failed_upsert_leaves_the_table_as_it_was(spark, tmp_path):
     pairs = KeyedTable(spark, str(tmp_path), PAIR, ["key"])
     pairs.upsert(table(spark, [("a", 1)], PAIR), "1")
