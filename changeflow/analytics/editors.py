@@ -17,6 +17,7 @@ from changeflow.functions.events import (
 from changeflow.operators.joins import join_on_keys
 from changeflow.operators.ordered import trailing
 from changeflow.operators.ranking import top_per_group
+from changeflow.sources.scratch import materialize
 
 
 def edit_volume_by_namespace(events: DataFrame) -> DataFrame:
@@ -72,12 +73,15 @@ def unflagged_bot_suspects(
     events: DataFrame, min_events: int = 10, span_seconds: int = MINUTE
 ) -> DataFrame:
     """Accounts never flagged as bots that made many distinct events within one short span."""
+    signed = events.where(has_event_time() & all_present("user", "meta.id"))
+    # Flagged accounts are few but make many of the events, which then need not be shuffled.
+    flagged = materialize(signed.where("bot").select("user").distinct())
     per_second = (
-        events.where(has_event_time() & all_present("user", "meta.id"))
+        join_on_keys(signed, flagged, ["user"], "left_anti")
         .groupBy("user", "meta.id")
-        .agg(F.min("timestamp").alias("second"), F.bool_or(is_bot()).alias("flagged"))
+        .agg(F.min("timestamp").alias("second"))
         .groupBy("user", "second")
-        .agg(F.count("*").alias("event_count"), F.bool_or("flagged").alias("flagged"))
+        .agg(F.count("*").alias("event_count"))
     )
     # On a reversed clock, the span that trails a second is the one that starts with it.
     backwards = per_second.withColumn("reversed", -F.col("second"))
@@ -85,12 +89,8 @@ def unflagged_bot_suspects(
     spans = trailing(backwards, ["user"], "reversed", span_seconds, in_span)
     return (
         spans.groupBy("user")
-        .agg(
-            F.max(F.struct("events", "reversed")).alias("peak"),
-            *sums("event_count"),
-            F.bool_or("flagged").alias("flagged"),
-        )
-        .where(~F.col("flagged") & (F.col("peak.events") >= min_events))
+        .agg(F.max(F.struct("events", "reversed")).alias("peak"), *sums("event_count"))
+        .where(F.col("peak.events") >= min_events)
         .select(
             "user",
             F.col("peak.events").alias("peak_events"),
@@ -101,7 +101,10 @@ def unflagged_bot_suspects(
 
 
 def editor_retention(events: DataFrame) -> DataFrame:
-    """For the human editors first seen on each date, how many were active on each later day."""
+    """For the human editors first seen on each date, how many were active on each later day.
+
+    An editor's distinct dates are gathered in one row; the calendar bounds their number.
+    """
     first_date = F.array_min("dates")
     visits = (
         events.where(has_event_time() & ~is_bot() & F.col("user").isNotNull())

@@ -95,7 +95,10 @@ def retry_queue(responses: DataFrame) -> DataFrame:
 
 
 def cache_savings(messages: DataFrame, ids_per_request: int = MAX_IDS_PER_REQUEST) -> DataFrame:
-    """For hourly ingest batches, the requests needed with and without a lasting lookup cache."""
+    """For hourly ingest batches, the requests needed with and without a lasting lookup cache.
+
+    An id's distinct hours are gathered in one row; the span of the log bounds their number.
+    """
     hour = floor_time(F.col("broker_time"), HOUR).alias("hour_start")
     return (
         parse_usable_ids(messages, keep=[hour])

@@ -4,6 +4,7 @@ import inspect
 from argparse import ArgumentParser, Namespace
 from collections.abc import Sequence
 from datetime import UTC, datetime
+from itertools import groupby
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -106,8 +107,10 @@ def _query(arguments: Namespace) -> None:
 
 def _list(_: Namespace) -> None:
     """List the ready-made queries."""
-    for name, query in sorted(all_queries().items()):
-        print(f"{name:28}{inspect.getdoc(query)}")
+    for module, queries in groupby(all_queries().values(), key=inspect.getmodule):
+        print(f"\n{inspect.getdoc(module)}")
+        for query in queries:
+            print(f"  {query.__name__:28}{inspect.getdoc(query)}")
 
 
 def _open(arguments: Namespace) -> tuple[Deployment, SparkSession]:

@@ -15,8 +15,6 @@ _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false
 # text between these two ends shows whether it was exactly one complete value.
 _BEFORE, _AFTER = '{"documents":[', '],"complete":true}'
 
-_STRING_LITERAL = r'"((?:[^"\\]++|\\.)*+)"'
-
 
 def json_object(text: Column, schema: StructType | MapType) -> Column:
     """Parse text that is one whole JSON object; anything else gives null.
@@ -44,17 +42,20 @@ def may_hold_letter(text: Column, letter: str) -> Column:
 
 def json_field_types(text: Column) -> Column:
     """The distinct ``(field, json_type)`` pairs at the top level of a JSON object."""
-    # Members are read as text, where "7" and 7 look alike, so strings get a leading mark first.
-    members = json_object(F.regexp_replace(text, _STRING_LITERAL, '"s$1"'), RAW_MEMBERS)
-    return F.array_distinct(
-        F.transform(
-            F.map_entries(members),
-            lambda member: F.struct(
-                F.substr(member["key"], F.lit(2)).alias("field"),
-                _marked_value_type(member["value"]).alias("json_type"),
-            ),
+    # Members are read as text, where "7" and 7 look alike. A space after every quote is harmless
+    # outside a string, and inside one it marks the start.
+    marked = json_object(F.replace(text, F.lit('"'), F.lit('" ')), RAW_MEMBERS)
+
+    def pair(member: Column, index: Column) -> Column:
+        name = F.substr(member["key"], F.lit(2))
+        # A name with a quote of its own was altered there too, so it is read from the original.
+        unmarked_name = F.map_keys(json_object(text, RAW_MEMBERS))[index]
+        return F.struct(
+            F.when(name.contains('"'), unmarked_name).otherwise(name).alias("field"),
+            _marked_value_type(member["value"]).alias("json_type"),
         )
-    )
+
+    return F.array_distinct(F.transform(F.map_entries(marked), pair))
 
 
 def _parse_enclosed(text: Column, schema: StructType | Column) -> Column:
@@ -71,7 +72,7 @@ def _only_document(parsed: Column) -> Column:
 def _marked_value_type(value: Column) -> Column:
     return (
         F.when(value.isNull(), "null")
-        .when(value.startswith("s"), "string")
+        .when(value.startswith(" "), "string")
         .when(value.startswith("{"), "object")
         .when(value.startswith("["), "array")
         .when(value.isin("true", "false"), "boolean")

@@ -108,10 +108,13 @@ def lookup(ids: DataFrame, service: EntityService) -> DataFrame:
         return pad_columns(ids, ENTITY).limit(0)
     requests = request_batches(ids, id_count, service.settings.ids_per_request)
     outcomes = request_outcomes(service.answer(requests), service.settings.language)
-    entities, resolved = materialize_measured(outcomes.select(*ENTITY.names), F.count("label"))
-    level = logging.INFO if 2 * resolved >= id_count else logging.WARNING
-    logging.getLogger(__name__).log(level, "Resolved %d of %d entity ids", resolved, id_count)
-    return entities
+    has_failed = ~F.col("outcome").isin("ok", "not_returned")
+    stored, failed = materialize_measured(
+        outcomes.select(*ENTITY.names, "outcome"), F.count_if(has_failed)
+    )
+    if failed:
+        logging.getLogger(__name__).warning("Requests failed for %d of %d ids", failed, id_count)
+    return stored.drop("outcome")
 
 
 def enrich(events: DataFrame, service: EntityService) -> DataFrame:

@@ -77,6 +77,8 @@ def test_json_types_follow_how_a_value_is_written(check):
     cases = {f'{{"k\\u0021" : {value}}}': (("k!", kind),) for value, kind in written.items()}
     cases['{"k":1,"k":2,"k":"3"}'] = (("k", "integer"), ("k", "string"))
     cases['{"k":"' + "\\n" * 30_000 + '"}'] = (("k", "string"),)
+    cases[r'{"a\"b":1,"a\u0022 b":" 1"}'] = (('a"b', "integer"), ('a" b', "string"))
+    cases['{"":""," ":" "}'] = (("", "string"), (" ", "string"))
     check(documents.json_field_types, cases)
 
 

@@ -54,7 +54,7 @@ def test_ids_are_found_however_the_payload_spells_them(spark):
     assert sorted(tuples(parse_usable_ids(messages(spark, *payloads)))) == [("Q7",), ("Q8",)]
 
 
-def test_a_failed_request_leaves_only_its_own_ids_null(spark):
+def test_a_failed_request_leaves_only_its_own_ids_null(spark, caplog):
     good = {qid: json.dumps({"entities": {qid: record("One", "thing")}}) for qid in ("Q1", "Q3")}
     answers = {
         "Q1": (200, good["Q1"]),
@@ -73,6 +73,7 @@ def test_a_failed_request_leaves_only_its_own_ids_null(spark):
     failed = [(qid, None, None) for qid in ("Q3", "Q4", "Q5", "Q6")]
     found = lookup(ids_table(spark, *answers, "Q6"), service)
     assert bag(found) == bag([("Q1", "One", "thing"), ("Q2", "", ""), *failed])
+    assert "failed for 4 of 6 ids" in caplog.text
 
 
 def test_requests_are_paced_and_never_repeated(spark, tmp_path):
