@@ -1,7 +1,8 @@
 """Which entities the events are about, and how well the entity service can name them.
 
 Events are counted per id before any text is joined, so a hot entity is one row in the join.
-``entities`` has one ``(qid, label, desc)`` row per resolved id.
+``entities`` has one ``(qid, label, desc)`` row per resolved id; ``records`` is a raw snapshot of
+the service.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -11,21 +12,21 @@ from changeflow.functions.clock import DAY, HOUR, period_start
 from changeflow.functions.entities import DEFAULT_LANGUAGE, is_entity_page, label_languages
 from changeflow.functions.events import event_counts, event_period, sum_where, sums
 from changeflow.functions.text import has_text
-from changeflow.operators.entities import entity_events, join_entities, with_entity_id
+from changeflow.operators.entities import entity_events, entity_text, join_entities, with_entity_id
 from changeflow.operators.ordered import as_of_join
 from changeflow.operators.ranking import top, top_per_group
 from changeflow.operators.windows import timed_events
 from changeflow.sources.scratch import materialize
 
 
-def top_entities(events: DataFrame, entities: DataFrame, k: int = 100) -> DataFrame:
+def top_entities(events: DataFrame, records: DataFrame, k: int = 100) -> DataFrame:
     """The entities with the most events, with their text, the bots' part and their editors."""
     counts = (
         entity_events(events)
         .groupBy("qid")
         .agg(*event_counts(), F.count_distinct("user").alias("editors"))
     )
-    busiest = _with_text(top(counts, [F.desc("event_count"), "qid"], k), entities)
+    busiest = _with_text(top(counts, [F.desc("event_count"), "qid"], k), records)
     measures = ["event_count", "bot_events", "editors"]
     return busiest.select("qid", "position", "label", "desc", *measures)
 
@@ -41,7 +42,7 @@ def trending_entities(events: DataFrame, entities: DataFrame, k: int = 5) -> Dat
         .withColumn("previous_count", F.coalesce(F.max("event_count").over(hour_before), F.lit(0)))
         .where(rise > 0)
     )
-    return _with_text(top_per_group(rising, ["hour"], [rise.desc(), "qid"], k), entities).select(
+    return join_entities(top_per_group(rising, ["hour"], [rise.desc(), "qid"], k), entities).select(
         period_start(F.col("hour"), HOUR).alias("hour_start"),
         "qid",
         "position",
@@ -71,7 +72,7 @@ def enrichment_coverage(events: DataFrame, entities: DataFrame) -> DataFrame:
     )
 
 
-def false_id_matches(events: DataFrame, entities: DataFrame) -> DataFrame:
+def false_id_matches(events: DataFrame, records: DataFrame) -> DataFrame:
     """Pages like ``/FAQ2024`` whose URL only contains an id, with the wrong label that they get."""
     pages = (
         entity_events(events)
@@ -79,7 +80,7 @@ def false_id_matches(events: DataFrame, entities: DataFrame) -> DataFrame:
         .groupBy("wiki", "title_url", "qid")
         .agg(F.count("*").alias("event_count"))
     )
-    return _with_text(pages, entities).select("wiki", "title_url", "qid", "label", "event_count")
+    return _with_text(pages, records).select("wiki", "title_url", "qid", "label", "event_count")
 
 
 def label_language_reach(
@@ -109,7 +110,8 @@ def labels_as_of_events(events: DataFrame, cache: DataFrame) -> DataFrame:
     return labelled.select(*dated.columns, "label", "fetched_at")
 
 
-def _with_text(report: DataFrame, entities: DataFrame) -> DataFrame:
-    """``join_entities`` for a report that names few entities; the others are not even parsed."""
+def _with_text(report: DataFrame, records: DataFrame) -> DataFrame:
+    """Add text to a report that names few entities; the others' records are not even parsed."""
     report = materialize(report)
-    return join_entities(report, entities.join(report.select("qid").distinct(), "qid", "left_semi"))
+    named = records.join(report.select("qid").distinct(), "qid", "left_semi")
+    return join_entities(report, entity_text(named))

@@ -14,6 +14,7 @@ from changeflow.analytics.quality import gold_audit
 from changeflow.deployment import MONITORS, Deployment, SettingsError
 from changeflow.queries.catalog import all_queries
 from changeflow.session import build_session
+from changeflow.sources.batch_folders import BatchFolders
 
 _REPORTS = {
     "activity_over_time": dashboard.activity_over_time,
@@ -100,6 +101,13 @@ def _audit(arguments: Namespace) -> None:
     _deliver(days.orderBy("window_date", ascending=False), arguments)
 
 
+def _superseded(arguments: Namespace) -> None:
+    """Print the folders of a table that are no longer read and may be deleted."""
+    folders = BatchFolders(build_session(), arguments.table.rstrip("/"))
+    for folder in folders.superseded():
+        print(folders.location(folder))
+
+
 def _query(arguments: Namespace) -> None:
     """Run a ready-made query on a folder of input tables."""
     _deliver(all_queries()[arguments.name](build_session(), arguments.data_dir), arguments)
@@ -131,6 +139,7 @@ def _parser() -> ArgumentParser:
         "monitor": {"choices": MONITORS},
         "report": {"choices": [*_REPORTS, *MONITORS]},
         "name": {"choices": all_queries(), "metavar": "name", "help": "as shown by list"},
+        "table": {"help": "the folder of a table"},
         "data_dir": {"help": "the folder of input tables"},
         "--every": {"help": 'keep running at an interval such as "30 seconds"'},
         "--output": {"help": "write the whole result as Parquet to this new folder"},
@@ -148,6 +157,7 @@ def _parser() -> ArgumentParser:
         ("monitor", _monitor, ["settings", "monitor", "--every"]),
         ("report", _report, ["settings", "report", "--output", "--rows"]),
         ("audit", _audit, ["settings", "--output", "--rows"]),
+        ("superseded", _superseded, ["table"]),
         ("query", _query, ["name", "data_dir", "--output", "--rows"]),
         ("list", _list, []),
     ]:

@@ -15,13 +15,12 @@ from changeflow.operators.windows import Windows
 from changeflow.plans.dimension import MAX_AGE_SECONDS, EntityDimension
 from changeflow.plans.refresh import GoldMode, Warehouse
 from changeflow.schemas import ENTITY_RECORD, FEED_LINE, GOLD, SILVER
-from changeflow.sources.batch_tables import EvolvingTable
 from changeflow.sources.captures import stream_capture_text
 from changeflow.sources.entity_service import EntityService, RemoteService, SnapshotService
 from changeflow.sources.file_stream import stream_parquet
 from changeflow.sources.messages import FileLog, KafkaLog, MessageLog
 from changeflow.sources.service_client import LookupSettings
-from changeflow.sources.tables import CatalogTable
+from changeflow.sources.tables import CatalogTable, FolderTable
 from changeflow.streaming.bot_floods import BotFloodAlerts
 from changeflow.streaming.bursts import PageBurstAlerts
 from changeflow.streaming.dedup import RedeliveryFilter
@@ -217,7 +216,7 @@ class Deployment:
 
     def capture_job(self, spark: SparkSession) -> CaptureIngest:
         """The job that parses ``capture_text`` into the table ``captured_events``."""
-        events = EvolvingTable(spark, f"{self.tables.folder}/captured_events", CAPTURED_EVENT)
+        events = FolderTable(spark, f"{self.tables.folder}/captured_events", CAPTURED_EVENT)
         return CaptureIngest(f"{self.tables.folder}/progress/captures", events)
 
     def monitor(self, spark: SparkSession, name: str) -> Monitor:

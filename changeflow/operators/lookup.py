@@ -21,7 +21,7 @@ from changeflow.functions.entities import (
     requested_ids,
 )
 from changeflow.operators.columns import pad_columns, with_computed
-from changeflow.operators.entities import distinct_ids, join_entities
+from changeflow.operators.entities import distinct_ids, join_entities, usable_ids
 from changeflow.schemas import ENTITY
 from changeflow.sources.entity_service import EntityService
 from changeflow.sources.scratch import materialize_counted, materialize_measured
@@ -101,9 +101,11 @@ def lookup(ids: DataFrame, service: EntityService) -> DataFrame:
     """Ask the service now for distinct ids; one ``(qid, label, desc)`` row each, answered or not.
 
     The result is stored, so neither a second use of it nor a lost executor repeats the requests.
-    Without ids the service is not asked at all.
+    Without ids the service is not asked at all. Text that a request would take for no id or for
+    several is left out.
     """
-    ids, id_count = materialize_counted(ids.select("qid"))
+    single = usable_ids(ids).where(~F.col("qid").contains(ID_SEPARATOR))
+    ids, id_count = materialize_counted(single.select("qid"))
     if id_count == 0:
         return pad_columns(ids, ENTITY).limit(0)
     requests = request_batches(ids, id_count, service.settings.ids_per_request)

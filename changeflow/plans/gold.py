@@ -13,8 +13,8 @@ from changeflow.operators.windows import (
     window_date,
 )
 from changeflow.schemas import DATE, GOLD, TEXT, fields_of, struct_of
-from changeflow.sources.batch_tables import EvolvingTable, KeyedTable
-from changeflow.sources.tables import CatalogTable, FolderTable, WriteMode
+from changeflow.sources.batch_tables import KeyedTable
+from changeflow.sources.tables import FolderTable, Table, WriteMode
 
 _INCREMENTAL_GOLD = struct_of(
     {**fields_of(GOLD), "created_in": TEXT, "changed_in": TEXT, "window_date": DATE}
@@ -22,10 +22,7 @@ _INCREMENTAL_GOLD = struct_of(
 
 
 def build_gold(
-    silver: DataFrame,
-    gold: FolderTable | CatalogTable,
-    windows: Windows = Windows(),
-    mode: WriteMode = "overwrite",
+    silver: DataFrame, gold: Table, windows: Windows = Windows(), mode: WriteMode = "overwrite"
 ) -> DataFrame:
     """Count all of silver, store the counts and return the stored table.
 
@@ -59,7 +56,7 @@ class IncrementalGold:
         merged = accumulated(self._table, counts, ["event_count"], batch)
         self._table.upsert(merged.withColumns(stamps), batch)
 
-    def catch_up(self, silver: EvolvingTable, windows: Windows = Windows()) -> None:
+    def catch_up(self, silver: FolderTable, windows: Windows = Windows()) -> None:
         """Add the counts of the batches that silver has gained since the last call.
 
         They are stored under the name of the newest one, so the counts and the record of how far

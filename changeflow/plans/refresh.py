@@ -11,10 +11,9 @@ from changeflow.operators.windows import Windows
 from changeflow.plans.dimension import EntityDimension
 from changeflow.plans.gold import IncrementalGold, build_gold
 from changeflow.schemas import GOLD, SILVER
-from changeflow.sources.batch_tables import EvolvingTable
 from changeflow.sources.entity_service import EntityService
 from changeflow.sources.messages import MessageLog
-from changeflow.sources.tables import CatalogTable, FolderTable, WriteMode
+from changeflow.sources.tables import FolderTable, Table, WriteMode
 from changeflow.streaming.ingest import SilverIngest
 from changeflow.streaming.relay import FeedRelay
 
@@ -30,8 +29,8 @@ class Warehouse:
     """
 
     spark: SparkSession
-    silver: EvolvingTable | CatalogTable
-    gold: FolderTable | CatalogTable | IncrementalGold
+    silver: Table
+    gold: Table | IncrementalGold
     progress_folder: str
     entities: EntityService | EntityDimension
     windows: Windows = Windows()
@@ -47,7 +46,7 @@ class Warehouse:
         gold_mode: GoldMode = "overwrite",
     ) -> Self:
         """A warehouse of Parquet tables that lives entirely under one folder."""
-        silver = EvolvingTable(spark, f"{folder}/silver", SILVER)
+        silver = FolderTable(spark, f"{folder}/silver", SILVER)
         if gold_mode == "incremental":
             # Counts of other windows cannot be added to, so each choice has a table of its own.
             name = f"gold_{windows.size_seconds}s_every_{windows.slide_seconds}s"

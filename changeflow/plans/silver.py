@@ -19,9 +19,9 @@ from changeflow.operators.parse import (
 from changeflow.operators.ranking import top_per_group
 from changeflow.plans.dimension import EntityDimension, join_entries
 from changeflow.schemas import MESSAGE, PAYLOAD, narrowed
-from changeflow.sources.batch_tables import EvolvingTable
+from changeflow.sources.batch_tables import store
 from changeflow.sources.entity_service import EntityService
-from changeflow.sources.tables import CatalogTable, FolderTable, store
+from changeflow.sources.tables import Table
 
 # Among copies of one event, the first in this order is kept: the earliest delivery.
 _COPY_ORDER = ("message_key", "timestamp", "wiki", "type", "user")
@@ -30,7 +30,7 @@ _COPY_ORDER = ("message_key", "timestamp", "wiki", "type", "user")
 def append_messages(
     messages: DataFrame,
     entities: EntityService | EntityDimension,
-    silver: EvolvingTable | CatalogTable,
+    silver: Table,
     batch: str,
     keep: Sequence[str] = (),
 ) -> None:
@@ -52,7 +52,7 @@ def backfill_entities(events: DataFrame, service: EntityService, path: str) -> D
     return store(enrich(with_entity_id(events), service), path)
 
 
-def quarantine(messages: DataFrame, accepted: FolderTable, rejected: FolderTable) -> None:
+def quarantine(messages: DataFrame, accepted: Table, rejected: Table) -> None:
     """Store sound messages parsed, and the others as they came, with the reason for refusal."""
     sound = validate(messages).where(F.col("reason").isNull())
     accepted.write(sound.select(*POSITION, message_key(), *PAYLOAD.names))
@@ -61,9 +61,7 @@ def quarantine(messages: DataFrame, accepted: FolderTable, rejected: FolderTable
     rejected.write(checked.where(F.col("reason").isNotNull()).select(*MESSAGE.names, "reason"))
 
 
-def insert_new_events(
-    events: DataFrame, unique: EvolvingTable, unidentified: EvolvingTable, batch: str
-) -> None:
+def insert_new_events(events: DataFrame, unique: Table, unidentified: Table, batch: str) -> None:
     """Add one copy of each event that ``unique`` lacks, with the batch's name as its ``origin``.
 
     Stored events never change. Rows without ``meta.id`` cannot be told apart from one another, so
@@ -88,7 +86,7 @@ def compact_by_day(events: DataFrame, path: str) -> DataFrame:
     the files that were written, so the tally also verifies the write.
     """
     dated = events.withColumn("event_date", event_date())
-    written = store(dated.distinct(), path, partition_by=["event_date"])
+    written = store(dated.distinct(), path, date_column="event_date")
 
     before = dated.groupBy("event_date").agg(F.count("*").alias("rows_in"))
     after = written.groupBy("event_date").agg(

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from changeflow.analytics import editors, moderation, networks, sketches
+from changeflow.sources.batch_tables import store
 from changeflow.sources.datasets import Dataset
 from changeflow.sources.scratch import work_folder
-from changeflow.sources.tables import store
 
 
 def edit_volume_by_namespace(spark: SparkSession, data_dir: str) -> DataFrame:

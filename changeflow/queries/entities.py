@@ -30,7 +30,7 @@ def label_as_of_event(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_entities(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hundred entities with the most events, by name."""
     data = Dataset(spark, data_dir)
-    return entities.top_entities(data.history(), entity_text(data.entity_records()))
+    return entities.top_entities(data.history(), data.entity_records())
 
 
 def trending_entities(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,7 +48,7 @@ def enrichment_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 def entity_id_false_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pages whose URL merely looks like an entity's, with the wrong label that they get."""
     data = Dataset(spark, data_dir)
-    return entities.false_id_matches(data.history(), entity_text(data.entity_records()))
+    return entities.false_id_matches(data.history(), data.entity_records())
 
 
 def entity_label_languages(spark: SparkSession, data_dir: str) -> DataFrame:

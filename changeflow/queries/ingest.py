@@ -13,17 +13,17 @@ from changeflow.plans.pages import PAGE_FIELDS, PageState
 from changeflow.plans.refresh import Warehouse
 from changeflow.queries.feed import TOPIC
 from changeflow.schemas import HISTORY, SILVER
-from changeflow.sources.batch_tables import EvolvingTable
 from changeflow.sources.datasets import Dataset
 from changeflow.sources.messages import FileLog
 from changeflow.sources.scratch import work_folder
+from changeflow.sources.tables import FolderTable
 from changeflow.streaming.ingest import SilverIngest
 
 
 def silver_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drain the message stream into a new silver table, and return its main columns."""
     data, folder = Dataset(spark, data_dir), work_folder(spark)
-    silver = EvolvingTable(spark, f"{folder}/silver", SILVER)
+    silver = FolderTable(spark, f"{folder}/silver", SILVER)
     SilverIngest(f"{folder}/ingest", silver, data.entity_service()).drain(data.message_stream())
     payload = ["id", "wiki", "type", "bot", "timestamp", "user", "title", "title_url"]
     return silver.read().select("message_key", _meta_id(), *payload, "qid", "label", "desc")
@@ -34,7 +34,7 @@ def stream_enrich_cached(spark: SparkSession, data_dir: str) -> DataFrame:
     data, folder = Dataset(spark, data_dir), work_folder(spark)
     dimension = EntityDimension(spark, f"{folder}/entities", data.entity_service())
     dimension.import_cache(data.entity_cache())
-    silver = EvolvingTable(spark, f"{folder}/silver", SILVER)
+    silver = FolderTable(spark, f"{folder}/silver", SILVER)
     ingest = SilverIngest(f"{folder}/ingest", silver, dimension, keep=POSITION)
     ingest.drain(data.message_stream())
     return ingest.read().select(*POSITION, "qid", "label", "desc", "origin")
@@ -70,7 +70,7 @@ def feed_to_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
 def silver_append_evolve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append enriched messages to an older, narrower silver table, and return the widened table."""
     data = Dataset(spark, data_dir)
-    silver = EvolvingTable(spark, work_folder(spark), HISTORY)
+    silver = FolderTable(spark, work_folder(spark), HISTORY)
     silver.append(data.history(), "history")
     silver_jobs.append_messages(data.messages(), data.entity_service(), silver, "messages")
     added = [F.col("$schema").alias("schema_uri"), "notify_url", "qid", "label", "desc"]
@@ -80,8 +80,8 @@ def silver_append_evolve(spark: SparkSession, data_dir: str) -> DataFrame:
 def silver_dedup_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store each event of the history once, add the messages' new events, and return the table."""
     data, folder = Dataset(spark, data_dir), work_folder(spark)
-    unique = EvolvingTable(spark, f"{folder}/events", HISTORY)
-    unidentified = EvolvingTable(spark, f"{folder}/unidentified", HISTORY)
+    unique = FolderTable(spark, f"{folder}/events", HISTORY)
+    unidentified = FolderTable(spark, f"{folder}/unidentified", HISTORY)
     silver_jobs.insert_new_events(data.history(), unique, unidentified, "history")
     silver_jobs.insert_new_events(parse_events(data.messages()), unique, unidentified, "messages")
     kept = ["origin", "message_key", "timestamp", "wiki", "type", "user"]

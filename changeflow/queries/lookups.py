@@ -10,11 +10,11 @@ from changeflow.operators.columns import pad_columns
 from changeflow.operators.parse import POSITION, parse_entity_ids, parse_fields, parse_usable_ids
 from changeflow.plans.dimension import EntityDimension
 from changeflow.schemas import ENTITY
+from changeflow.sources.batch_tables import store
 from changeflow.sources.datasets import Dataset
 from changeflow.sources.entity_service import SnapshotService
 from changeflow.sources.scratch import materialize, materialize_counted, work_folder
 from changeflow.sources.service_client import LookupSettings
-from changeflow.sources.tables import store
 
 # A snapshot can take far more requests than the live service would allow.
 SNAPSHOT_REQUESTS_PER_CORE_SECOND = 500

@@ -1,116 +1,22 @@
-"""Parquet tables that grow by named batches, so that writing a batch twice changes nothing.
+"""Tables with a fixed schema in ``BatchFolders``, for the results and the state of jobs."""
 
-Each attempt at a batch gets a new folder, ``batch=<sequence>.<attempt>-<name>``, which counts only
-once Spark has marked it with ``_SUCCESS``. Readers therefore never see half a batch, no file is
-ever rewritten or removed, and a job that repeats a batch after a crash can read the table as it
-was before that batch. A table has one writer at a time.
-"""
-
-import re
-import secrets
 from collections.abc import Sequence
-from itertools import takewhile
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from changeflow.operators.columns import no_rows
 from changeflow.operators.joins import join_on_keys
 from changeflow.operators.ranking import top_per_group
-from changeflow.schemas import FLAG, TEXT, fields_of, struct_of
-from changeflow.sources import filesystem
+from changeflow.schemas import FLAG, fields_of, struct_of
+from changeflow.sources.batch_folders import BATCH_COLUMN, BatchFolders, new_batch_name
 from changeflow.sources.scratch import materialize
-from changeflow.sources.tables import BATCH_COLUMN, conformed, widened
 
-_BATCH_NAME = re.compile(r"[A-Za-z0-9][A-Za-z0-9_.-]*")
-_COMPACTED = "_compacted"
 _DELETED = "is_deleted"
 
 
-class _BatchFolders:
-    """The folder layout that the table classes share."""
-
-    def __init__(
-        self, spark: SparkSession, path: str, date_column: str | None, staged: bool = False
-    ):
-        self._spark = spark
-        self._path = path
-        self._date_column = date_column
-        self._staged = staged
-        self._known: list[str] = []
-
-    def complete(self, before: str | None = None) -> list[str]:
-        """The completely written folders, oldest first, up to the batch named ``before``."""
-        # The sequence has no holes, so a long-running job need not look at old folders again.
-        while newer := self._marked(f"{_next_sequence(self._known)}.*" if self._known else "*"):
-            self._known = sorted({*self._known, *newer})
-        return list(takewhile(lambda folder: _batch_name(folder) != before, self._known))
-
-    def names(self) -> list[str]:
-        """The names of the stored batches, oldest first."""
-        return [name for name in map(_batch_name, self.complete()) if name != _COMPACTED]
-
-    def add(self, rows: DataFrame, batch: str) -> list[str]:
-        """Write a batch unless it is there already, and return all complete folders."""
-        if batch != _COMPACTED and not _BATCH_NAME.fullmatch(batch):
-            raise ValueError(f"a batch name must match {_BATCH_NAME.pattern}: {batch!r}")
-        folders = self.complete()
-        if batch == _COMPACTED or batch not in map(_batch_name, folders):
-            folders.append(f"{_next_sequence(folders)}.{secrets.token_hex(4)}-{batch}")
-            self._write(rows, folders[-1])
-        return folders
-
-    def scan(self, folders: Sequence[str], schema: StructType) -> DataFrame:
-        """The rows of some folders, each with the name of its folder."""
-        schema = struct_of({**fields_of(schema), BATCH_COLUMN: TEXT})
-        if not folders:
-            return no_rows(self._spark, schema)
-        reader = self._spark.read.schema(schema).option("basePath", self._path)
-        return reader.parquet(*map(self.location, folders))
-
-    def on_dates_of(self, stored: DataFrame, rows: DataFrame) -> DataFrame:
-        """Prune a scan to the dates that occur in ``rows``; the calendar bounds their number."""
-        if self._date_column is None:
-            return stored
-        dates = [date for (date,) in rows.select(self._date_column).distinct().collect()]
-        return stored.where(F.col(self._date_column).isin(dates))
-
-    def location(self, folder: str) -> str:
-        """The full path of a folder."""
-        return f"{self._path}/{BATCH_COLUMN}={folder}"
-
-    def _marked(self, pattern: str) -> list[str]:
-        markers = filesystem.matching(self._spark, f"{self.location(pattern)}/_SUCCESS")
-        return [marker.split("/")[-2].partition("=")[2] for marker in markers]
-
-    def _write(self, rows: DataFrame, folder: str) -> None:
-        if self._date_column is not None:
-            # Otherwise every task would leave a small file under every date.
-            rows = rows.hint("rebalance", self._date_column)
-        # Spark's file sources skip a folder whose name starts with a dot.
-        target = f"{self._path}/.{folder}" if self._staged else self.location(folder)
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        writer.parquet(target, partitionBy=self._date_column)
-        if self._staged:
-            filesystem.move(self._spark, target, self.location(folder))
-
-
-def _batch_name(folder: str) -> str:
-    return folder.partition("-")[2]
-
-
-def _next_sequence(folders: Sequence[str]) -> str:
-    number = int(folders[-1].partition(".")[0]) + 1 if folders else 0
-    return f"{number:09d}"
-
-
 class BatchTable:
-    """An append-only table with a fixed schema, optionally split by a non-null date column.
-
-    A file stream pays no heed to ``_SUCCESS``. For a table that one follows, ``staged`` has each
-    batch written out of sight and then moved into place whole.
-    """
+    """A table that batches extend or replace. Writing a batch a second time changes nothing."""
 
     def __init__(
         self,
@@ -121,82 +27,44 @@ class BatchTable:
         staged: bool = False,
     ):
         self._schema = schema
-        self._folders = _BatchFolders(spark, path, date_column, staged)
+        self._folders = BatchFolders(spark, path, date_column, staged)
 
     def append(self, rows: DataFrame, batch: str) -> None:
-        """Add rows as a batch, unless a batch of that name is stored already."""
+        """Add rows to the table."""
         self._folders.add(rows.select(*self._schema.names), batch)
 
-    def read(self) -> DataFrame:
-        """The rows of all batches."""
-        return self._read(self._folders.complete())
+    def replace(self, rows: DataFrame, batch: str) -> None:
+        """Make rows the whole table, as a job does with the state that it carries along."""
+        self._folders.add(rows.select(*self._schema.names), batch, full=True)
 
-    def read_before(self, batch: str, on_dates_of: DataFrame) -> DataFrame:
-        """What was stored before a batch, on the dates that occur in other rows."""
-        folders = self._folders.complete(batch)
-        stored = self._read(folders)
-        return self._folders.on_dates_of(stored, on_dates_of) if folders else stored
+    def read(self) -> DataFrame:
+        """The current rows."""
+        return self._read(self._folders.current())
 
-    def read_previous(self, batch: str | None = None) -> DataFrame:
-        """The one batch just before the named one, or else the newest: a job's carried state."""
-        return self._read(self._folders.complete(batch)[-1:])
+    def read_before(self, batch: str, on_dates_of: DataFrame | None = None) -> DataFrame:
+        """The rows as they were before a batch: all, or those on the dates of some other rows."""
+        folders = self._folders.current(batch)
+        if folders and on_dates_of is not None:
+            return self._folders.on_dates_of(self._read(folders), on_dates_of)
+        return self._read(folders)
 
     def _read(self, folders: Sequence[str]) -> DataFrame:
         return self._folders.scan(folders, self._schema).select(*self._schema.names)
 
 
-class EvolvingTable:
-    """An append-only table whose batches may add columns, but not change their types.
-
-    Every batch is stored with all columns known so far, so the newest batch alone tells the
-    table's schema and no other file has to be opened for it.
-    """
-
-    def __init__(self, spark: SparkSession, path: str, schema_when_empty: StructType):
-        self._spark = spark
-        self._path = path
-        self._schema_when_empty = schema_when_empty
-        self._folders = _BatchFolders(spark, path, None)
-        self._newest: tuple[str, StructType] | None = None
-
-    def create(self) -> None:
-        """Create the table's folder, unless it exists."""
-        filesystem.make_folder(self._spark, self._path)
-
-    def append(self, rows: DataFrame, batch: str) -> None:
-        """Add rows as a batch, unless a batch of that name is stored already."""
-        folders = self._folders.complete()
-        if batch in map(_batch_name, folders):
-            return
-        schema = widened(self._schema_of(folders[-1]) if folders else StructType(), rows.schema)
-        self._newest = self._folders.add(conformed(rows, schema), batch)[-1], schema
-
-    def batches(self) -> list[str]:
-        """The names of the stored batches, oldest first."""
-        return self._folders.names()
-
-    def read(self, batches: Sequence[str] | None = None) -> DataFrame:
-        """The rows of some or all batches; older ones are null in columns that were added later."""
-        folders = self._folders.complete()
-        schema = self._schema_of(folders[-1]) if folders else self._schema_when_empty
-        if batches is not None:
-            by_name = {_batch_name(folder): folder for folder in folders}
-            folders = [by_name[batch] for batch in batches]
-        return self._folders.scan(folders, schema).drop(BATCH_COLUMN)
-
-    def _schema_of(self, folder: str) -> StructType:
-        if self._newest is None or self._newest[0] != folder:
-            stored = self._spark.read.parquet(self._folders.location(folder))
-            self._newest = folder, stored.schema
-        return self._newest[1]
+def store(rows: DataFrame, path: str, date_column: str | None = None) -> DataFrame:
+    """Make rows the whole content of the table at a path, and return them as read back from it."""
+    table = BatchTable(rows.sparkSession, path, rows.schema, date_column)
+    table.replace(rows, new_batch_name())
+    return table.read()
 
 
 class KeyedTable:
     """A table with one current row per key, changed by batches of upserts and deletions.
 
     A batch stores only the rows that it changes, so its cost follows the change and not the
-    table. Reading takes the newest version of each key. After ``compact_after`` batches the
-    current rows are written out afresh, and folders older than that are no longer read.
+    table. Reading takes the newest version of each key. So that versions do not pile up, the
+    batch that follows ``compact_after`` others stores all current rows instead.
     """
 
     def __init__(
@@ -212,7 +80,7 @@ class KeyedTable:
         self.keys = list(keys)
         self._columns = schema.names
         self._stored_schema = struct_of({**fields_of(schema), _DELETED: FLAG})
-        self._folders = _BatchFolders(spark, path, date_column)
+        self._folders = BatchFolders(spark, path, date_column)
         self._compact_after = compact_after
 
     def upsert(self, rows: DataFrame, batch: str, delete_where: str | None = None) -> None:
@@ -221,22 +89,22 @@ class KeyedTable:
         ``delete_where`` names a Boolean column that marks the rows whose key is to be removed.
         """
         deleted = F.col(delete_where) if delete_where else F.lit(False)
-        folders = self._folders.add(rows.select(*self._columns, deleted.alias(_DELETED)), batch)
-        if len(_since_compaction(folders)) > self._compact_after:
-            self.compact()
+        changes = rows.select(*self._columns, deleted.alias(_DELETED))
+        folders = self._folders.current(batch)
+        if len(folders) < self._compact_after:
+            self._folders.add(changes, batch)
+        else:
+            versions = self._versions(folders).unionByName(changes, allowMissingColumns=True)
+            self._folders.add(self._newest(versions).where(~F.col(_DELETED)), batch, full=True)
 
     def batches(self) -> list[str]:
         """The names of the applied batches, oldest first."""
         return self._folders.names()
 
-    def compact(self) -> None:
-        """Write out the current rows, so that later reads can skip all earlier batches."""
-        self._folders.add(self.read().withColumn(_DELETED, F.lit(False)), _COMPACTED)
-
     def read(self) -> DataFrame:
         """The current rows."""
-        folders = _since_compaction(self._folders.complete())
-        return self._current(self._folders.scan(folders, self._stored_schema), folders)
+        folders = self._folders.current()
+        return self._current(self._versions(folders), folders)
 
     def find(
         self,
@@ -251,8 +119,8 @@ class KeyedTable:
         holds for a key it must hold for all later versions too.
         """
         on = on or self.keys
-        folders = _since_compaction(self._folders.complete(before))
-        versions = self._folders.scan(folders, self._stored_schema)
+        folders = self._folders.current(before)
+        versions = self._versions(folders)
         if folders:
             versions = versions if where is None else versions.where(where)
             versions = self._folders.on_dates_of(versions, wanted)
@@ -261,18 +129,21 @@ class KeyedTable:
 
     def with_stored(self, rows: DataFrame, before: str) -> DataFrame:
         """Add the struct ``stored``: the row of the same key before a batch, or null."""
-        if self._folders.complete(before):
+        if self._folders.current(before):
             rows = materialize(rows)
         values = [name for name in self._columns if name not in self.keys]
         stored = self.find(rows, before).select(*self.keys, F.struct(*values).alias("stored"))
         return join_on_keys(rows, stored, self.keys, "left")
 
+    def _versions(self, folders: Sequence[str]) -> DataFrame:
+        return self._folders.scan(folders, self._stored_schema)
+
+    def _newest(self, versions: DataFrame) -> DataFrame:
+        """Each key's last version; one that is not in any folder yet is the very last."""
+        newest = top_per_group(versions, self.keys, [F.desc_nulls_first(BATCH_COLUMN)], 1)
+        return newest.select(*self._stored_schema.names)
+
     def _current(self, versions: DataFrame, folders: Sequence[str]) -> DataFrame:
         if len(folders) > 1:
-            versions = top_per_group(versions, self.keys, [F.desc(BATCH_COLUMN)], 1)
+            versions = self._newest(versions)
         return versions.where(~F.col(_DELETED)).select(*self._columns)
-
-
-def _since_compaction(folders: list[str]) -> list[str]:
-    starts = [at for at, folder in enumerate(folders) if _batch_name(folder) == _COMPACTED]
-    return folders[max(starts, default=0) :]

@@ -1,4 +1,4 @@
-"""Tables that are replaced or appended to: a plain folder, or a table in Spark's catalog."""
+"""Tables such as silver and gold, whose writes may add columns: a folder, or a catalog table."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -8,87 +8,71 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from changeflow.operators.columns import no_rows, pad_columns
-from changeflow.schemas import fields_of, struct_of
+from changeflow.operators.columns import no_rows
 from changeflow.sources import filesystem
+from changeflow.sources.batch_folders import BATCH_COLUMN, BatchFolders, batch_name, new_batch_name
+from changeflow.sources.evolution import SchemaConflict, conformed, widened
 
 WriteMode = Literal["overwrite", "append"]
 
-BATCH_COLUMN = "batch"
 
-
-class SchemaConflict(ValueError):
-    """New rows would change the type of a stored column."""
-
-
-def widened(stored: StructType, incoming: StructType, parent: str = "") -> StructType:
-    """A stored schema with the fields that new rows add, at any depth. No type may change."""
-    fields = fields_of(stored)
-    for name, kind in fields_of(incoming).items():
-        known = fields.setdefault(name, kind)
-        if isinstance(known, StructType) and isinstance(kind, StructType):
-            fields[name] = widened(known, kind, f"{parent}{name}.")
-        elif known.simpleString() != kind.simpleString():
-            raise SchemaConflict(
-                f"{parent}{name} is stored as {known.simpleString()}, not {kind.simpleString()}"
-            )
-    if len({name.lower() for name in fields}) < len(fields):
-        raise SchemaConflict(f"column names differ only in case: {sorted(fields)}")
-    return struct_of(fields)
-
-
-def conformed(rows: DataFrame, schema: StructType) -> DataFrame:
-    """Rows in the shape of a schema that includes theirs; what they lack becomes null."""
-    if rows.schema.simpleString() == schema.simpleString():
-        return rows
-    return pad_columns(rows, schema).to(schema)
-
-
-@dataclass(frozen=True)
 class FolderTable:
-    """A folder of Parquet files that any reader can open.
+    """A table in ``BatchFolders`` that reads as empty, in the given schema, until it is written.
 
-    With a declared ``schema`` the table has just those columns and reads as empty until it is
-    written. Without one, its columns are those of all its files together.
+    Every batch is stored with all columns known so far, so the newest batch alone tells the
+    table's schema and no other file has to be opened for it.
     """
 
-    spark: SparkSession
-    path: str
-    schema: StructType | None = None
-    partition_by: Sequence[str] = ()
+    def __init__(self, spark: SparkSession, path: str, schema: StructType | None = None):
+        self._spark = spark
+        self._path = path
+        self._schema_when_empty = schema or StructType()
+        self._folders = BatchFolders(spark, path)
+        self._schema_by_batch: dict[str, StructType] = {}
 
-    def read(self) -> DataFrame:
-        """All rows; older ones are null in columns that were added later."""
-        if self.schema is None:
-            return self.spark.read.parquet(self.path, mergeSchema=True)
-        if not filesystem.exists(self.spark, self.path):
-            return no_rows(self.spark, self.schema)
-        return self.spark.read.schema(self.schema).parquet(self.path)
+    def create(self) -> None:
+        """Create the table's folder, unless it exists."""
+        filesystem.make_folder(self._spark, self._path)
+
+    def batches(self) -> list[str]:
+        """The names of the batches that make up the table, oldest first."""
+        return [batch_name(folder) for folder in self._folders.current()]
+
+    def read(self, batches: Sequence[str] | None = None) -> DataFrame:
+        """The rows of some or all batches; older ones are null in columns that were added later."""
+        folders = self._folders.current()
+        schema = self._schema_of(folders[-1]) if folders else self._schema_when_empty
+        if batches is not None:
+            by_name = {batch_name(folder): folder for folder in folders}
+            folders = [by_name[batch] for batch in batches]
+        return self._folders.scan(folders, schema).drop(BATCH_COLUMN)
 
     def write(self, rows: DataFrame, mode: WriteMode = "overwrite") -> None:
-        """Replace or extend the table, creating it if absent. An append may add columns."""
-        if mode == "append" and filesystem.exists(self.spark, self.path):
-            rows = conformed(rows, widened(self.read().schema, rows.schema))
-        if self.partition_by:
-            # Gives each folder well-sized files, and spreads a large folder over many tasks.
-            rows = rows.hint("rebalance", *self.partition_by)
-        writer = rows.write.mode(mode).option("partitionOverwriteMode", "static")
-        writer.partitionBy(*self.partition_by).parquet(self.path)
+        """Replace or extend the table. Until the write has succeeded, readers see the old rows."""
+        if mode == "append":
+            self.append(rows, new_batch_name())
+        else:
+            self._add(rows, rows.schema, new_batch_name(), full=True)
+
+    def append(self, rows: DataFrame, batch: str) -> None:
+        """Add rows as a batch, unless a batch of that name is stored already."""
+        if batch not in self._folders.names():
+            folders = self._folders.current()
+            schema = widened(self._schema_of(folders[-1]) if folders else StructType(), rows.schema)
+            self._add(conformed(rows, schema), schema, batch, full=False)
 
+    def _add(self, rows: DataFrame, schema: StructType, batch: str, full: bool) -> None:
+        self._folders.add(rows, batch, full)
+        self._schema_by_batch = {batch: schema}
 
-def store(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Make rows the whole content of the table at a path, and return them as read back from it."""
-    table = FolderTable(rows.sparkSession, path, rows.schema, partition_by)
-    table.write(rows)
-    return table.read()
+    def _schema_of(self, folder: str) -> StructType:
+        known = self._schema_by_batch.get(batch_name(folder))
+        return known or self._spark.read.parquet(self._folders.location(folder)).schema
 
 
 @dataclass(frozen=True)
 class CatalogTable:
-    """A named table, in any format that the session's catalog offers.
-
-    It can stand in for a ``FolderTable`` as gold and for an ``EvolvingTable`` as silver.
-    """
+    """A named table, in any format that the session's catalog offers, for SQL tools to query."""
 
     spark: SparkSession
     name: str
@@ -141,3 +125,6 @@ class CatalogTable:
         if added := wider[len(stored) :]:
             spark.sql(f"ALTER TABLE {self.name} ADD COLUMNS ({added.toDDL()})")
         return conformed(rows, spark.table(self.name).schema)
+
+
+Table = FolderTable | CatalogTable

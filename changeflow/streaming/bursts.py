@@ -57,7 +57,7 @@ class PageBurstAlerts(MicroBatchJob):
         )
 
     def process(self, rows: DataFrame, batch: str) -> None:
-        remembered = self.remembered.read_previous(batch)
+        remembered = self.remembered.read_before(batch)
         past_alerts = remembered.where(F.col("user").isNull())
         past_edits = remembered.where(F.col("user").isNotNull())
         edits, now = materialize_measured(_union(rows, past_edits), F.max("arrival"))
@@ -69,7 +69,7 @@ class PageBurstAlerts(MicroBatchJob):
         lifetime = F.when(F.col("user").isNull(), self._quiet).otherwise(self._span)
         current = _union(edits, past_alerts, alerts).where(F.lit(now) - F.col("arrival") < lifetime)
         latest = current.groupBy(*_PAGE, "user").agg(F.max("arrival").alias("arrival"))
-        self.remembered.append(latest, batch)
+        self.remembered.replace(latest, batch)
 
     def _crowds(self, edits: DataFrame) -> DataFrame:
         """Each page and arrival time at which a new edit finds enough ``editors`` in its span."""

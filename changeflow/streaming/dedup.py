@@ -56,7 +56,8 @@ class RedeliveryFilter(MicroBatchJob):
             self.passed.append(self._without_repeats(messages, spells), batch)
 
         recent = spells.where(F.lit(now) - F.col("last") <= self._memory)
-        self.remembered.append(recent.groupBy("meta_id").agg(F.max("last").alias("arrival")), batch)
+        last_seen = recent.groupBy("meta_id").agg(F.max("last").alias("arrival"))
+        self.remembered.replace(last_seen, batch)
 
     def _spells(self, messages: DataFrame, batch: str) -> DataFrame:
         """Each event's first and last delivery per period of one memory span.
@@ -67,7 +68,7 @@ class RedeliveryFilter(MicroBatchJob):
         deliveries = (
             messages.where(F.col("meta_id").isNotNull())
             .select("meta_id", "arrival", *POSITION)
-            .unionByName(self.remembered.read_previous(batch), allowMissingColumns=True)
+            .unionByName(self.remembered.read_before(batch), allowMissingColumns=True)
         )
         previous = F.lag("last").over(Window.partitionBy("meta_id").orderBy("period"))
         is_forgotten = previous.isNull() | (F.col("first.arrival") - previous > self._memory)

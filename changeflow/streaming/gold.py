@@ -6,6 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from changeflow.functions.clock import MINUTE, dates_within
 from changeflow.functions.events import event_date, has_credible_time, is_bot, sums
+from changeflow.operators.columns import no_rows
 from changeflow.operators.joins import join_on_keys
 from changeflow.operators.parse import parse_fields
 from changeflow.operators.windows import (
@@ -20,9 +21,9 @@ from changeflow.operators.windows import (
 )
 from changeflow.plans.gold import IncrementalGold
 from changeflow.schemas import DATE, FLAG, GOLD, TEXT, TIME, struct_of
+from changeflow.sources import filesystem
 from changeflow.sources.batch_tables import BatchTable
 from changeflow.sources.scratch import cached
-from changeflow.sources.tables import FolderTable
 from changeflow.streaming.job import MicroBatchJob, StreamJob
 
 LATENESS_SECONDS = 10 * MINUTE
@@ -33,7 +34,7 @@ _SIGHTING = struct_of(
 
 
 class FinalWindowCounts(StreamJob):
-    """Appends each window to ``gold`` once, when the watermark passes it, and frees its state.
+    """Appends each window to a table once, when the watermark passes it, and frees its state.
 
     Events later than the allowance may be dropped. Events dated after their own arrival are
     skipped, since a single one would close all open windows.
@@ -47,13 +48,16 @@ class FinalWindowCounts(StreamJob):
         windows: Windows = Windows(),
     ):
         super().__init__(folder)
-        self.gold = FolderTable(spark, f"{folder}/gold", GOLD)
+        self._spark = spark
+        self._path = f"{folder}/gold"
         self._lateness_seconds = lateness_seconds
         self._windows = windows
 
     def read(self) -> DataFrame:
         """The windows that have been closed so far."""
-        return self.gold.read()
+        if not filesystem.exists(self._spark, self._path):
+            return no_rows(self._spark, GOLD)
+        return self._spark.read.schema(GOLD).parquet(self._path)
 
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         events = (
@@ -63,7 +67,7 @@ class FinalWindowCounts(StreamJob):
             .withWatermark("event_timestamp", f"{self._lateness_seconds} seconds")
         )
         counts = with_window_bounds(window_counts(events, GOLD_GROUPS, self._windows))
-        return self._writer(counts, every).start(self.gold.path, "parquet", "append")
+        return self._writer(counts, every).start(self._path, "parquet", "append")
 
 
 class GoldUpsert(MicroBatchJob):

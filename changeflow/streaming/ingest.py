@@ -11,10 +11,9 @@ from changeflow.operators.frames import message_frames
 from changeflow.plans.dimension import EntityDimension
 from changeflow.plans.silver import append_messages
 from changeflow.schemas import LONG, MESSAGE, PAYLOAD, SILVER, TEXT, fields_of, narrowed, struct_of
-from changeflow.sources.batch_tables import EvolvingTable
 from changeflow.sources.captures import capture_frames
 from changeflow.sources.entity_service import EntityService
-from changeflow.sources.tables import CatalogTable
+from changeflow.sources.tables import Table
 from changeflow.streaming.job import MicroBatchJob
 
 CAPTURED_EVENT = struct_of({"capture_id": LONG, **fields_of(PAYLOAD)})
@@ -31,7 +30,7 @@ class SilverIngest(MicroBatchJob):
     def __init__(
         self,
         folder: str,
-        silver: EvolvingTable | CatalogTable,
+        silver: Table,
         entities: EntityService | EntityDimension,
         keep: Sequence[str] = (),
     ):
@@ -59,7 +58,7 @@ class SilverIngest(MicroBatchJob):
 class CaptureIngest(MicroBatchJob):
     """Appends the events in capture files, read by ``stream_capture_text``, to a table."""
 
-    def __init__(self, folder: str, events: EvolvingTable | CatalogTable):
+    def __init__(self, folder: str, events: Table):
         super().__init__(folder)
         self._events = events
 

@@ -42,9 +42,9 @@ class FeedRelay(MicroBatchJob):
         self._carried = BatchTable(spark, f"{folder}/carried", FEED_LINE)
 
     def process(self, rows: DataFrame, batch: str) -> None:
-        lines = rows.unionByName(self._carried.read_previous(batch))
+        lines = rows.unionByName(self._carried.read_before(batch))
         self._log.publish(self._messages_in(lines, self._capture_seconds), batch)
-        self._carried.append(_still_needed(lines), batch)
+        self._carried.replace(_still_needed(lines), batch)
 
 
 class CaptureRelay(MicroBatchJob):

@@ -66,6 +66,12 @@ def test_a_payload_is_parsed_once_whatever_is_done_with_it(plan_of, name):
     assert plan_of(name).count("from_json") == 1
 
 
+@pytest.mark.parametrize("name", ["top_entities", "entity_id_false_matches"])
+def test_a_short_report_picks_its_entity_records_before_parsing_them(plan_of, name):
+    plan = plan_of(name)
+    assert plan.index("from_json") < plan.index("LeftSemi")
+
+
 @pytest.mark.parametrize("name", ["top_editors_per_wiki", "hot_pages_daily", "trending_entities"])
 def test_rankings_cut_each_task_to_its_best_rows_before_the_shuffle(plan_of, name):
     assert re.search(r"WindowGroupLimit .*Partial", plan_of(name))

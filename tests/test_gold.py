@@ -13,7 +13,6 @@ from changeflow.analytics.quality import gold_audit
 from changeflow.operators.windows import Windows, gold_counts
 from changeflow.plans.gold import IncrementalGold, build_gold
 from changeflow.schemas import GOLD, HISTORY
-from changeflow.sources.batch_tables import EvolvingTable
 from changeflow.sources.tables import FolderTable
 from tests.builders import NOON, history
 from tests.comparison import bag, tuples
@@ -82,7 +81,7 @@ def test_merging_a_batch_twice_equals_one_rebuild(spark, tmp_path):
 
 def test_gold_catches_up_with_silver_without_reading_old_batches(spark, tmp_path):
     batches = {name: history(spark, {"timestamp": NOON + ord(name)}, {}) for name in "abz"}
-    silver = EvolvingTable(spark, f"{tmp_path}/silver", HISTORY)
+    silver = FolderTable(spark, f"{tmp_path}/silver", HISTORY)
     gold = IncrementalGold(spark, f"{tmp_path}/gold")
     gold.catch_up(silver)
     silver.append(batches["a"], "a")
@@ -97,7 +96,7 @@ def test_gold_catches_up_with_silver_without_reading_old_batches(spark, tmp_path
     gold.catch_up(silver)
     assert bag(gold.read()) == bag(gold_counts(reduce(DataFrame.union, batches.values())))
     with pytest.raises(ValueError, match="silver does not have"):
-        gold.catch_up(EvolvingTable(spark, f"{tmp_path}/other", HISTORY))
+        gold.catch_up(FolderTable(spark, f"{tmp_path}/other", HISTORY))
 
 
 def test_the_audit_tells_each_way_in_which_gold_can_be_wrong(spark):

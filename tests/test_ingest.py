@@ -6,9 +6,8 @@ from pyspark.errors import StreamingQueryException
 from changeflow.plans.dimension import EntityDimension
 from changeflow.plans.refresh import Warehouse
 from changeflow.schemas import SILVER
-from changeflow.sources.batch_tables import EvolvingTable
 from changeflow.sources.captures import stream_capture_text
-from changeflow.sources.tables import CatalogTable
+from changeflow.sources.tables import CatalogTable, FolderTable
 from changeflow.streaming.ingest import CAPTURED_EVENT, CaptureIngest, SilverIngest
 from tests.builders import NOON
 from tests.comparison import bag, tuples
@@ -36,7 +35,7 @@ def test_every_message_is_stored_once_despite_a_crash(spark, tmp_path, topic, se
         if in_catalog:
             silver = CatalogTable(spark, "resumed.silver", SILVER)
         else:
-            silver = EvolvingTable(spark, f"{tmp_path}/silver", SILVER)
+            silver = FolderTable(spark, f"{tmp_path}/silver", SILVER)
         return SilverIngest(f"{tmp_path}/ingest", silver, service)
 
     new_job().drain(topic.send(about("Q1"), about("Q1"), "not JSON"))
@@ -114,7 +113,7 @@ def test_capture_files_are_read_once_and_may_be_split(spark, tmp_path, configure
     configure({"spark.sql.files.maxPartitionBytes": 37, "spark.sql.files.openCostInBytes": 0})
     files = tmp_path / "files"
     files.mkdir()
-    events = EvolvingTable(spark, f"{tmp_path}/events", CAPTURED_EVENT)
+    events = FolderTable(spark, f"{tmp_path}/events", CAPTURED_EVENT)
     frames = "".join(f'event: message\ndata: {{"id":\ndata: {no}}}\n\n\n' for no in range(12))
 
     for name, ending in [("capture-1.sse", "\n"), ("capture_22.txt", "\r\n")]:

@@ -123,6 +123,11 @@ def test_the_language_is_a_setting(spark):
     assert bag(found) == bag([("Q1", "Colour", ""), ("Q2", "", "")])
 
 
+def test_an_id_with_the_separator_in_it_does_not_double_another(spark):
+    enriched = enrich(ids_table(spark, "Q1", "Q1|Q2"), WatchedService(spark, Q1="One"))
+    assert bag(enriched) == bag([("Q1", "One", ""), ("Q1|Q2", None, None)])
+
+
 def test_events_without_ids_cause_no_request(spark):
     service = WatchedService(spark, Q1="One")
     enriched = enrich(ids_table(spark, "", None, ""), service)

@@ -3,8 +3,8 @@
 from changeflow.operators.parse import parse_events
 from changeflow.plans import silver
 from changeflow.plans.pages import PageState
-from changeflow.schemas import HISTORY
-from changeflow.sources.batch_tables import EvolvingTable
+from changeflow.schemas import DATE, HISTORY, fields_of, struct_of
+from changeflow.sources.batch_tables import BatchTable
 from changeflow.sources.tables import FolderTable
 from tests.builders import NOON, history, messages
 from tests.comparison import bag, tuples
@@ -30,7 +30,7 @@ def test_every_message_is_either_accepted_or_kept_with_its_bytes(spark, tmp_path
 
 
 def test_merging_keeps_stored_events_and_sets_aside_those_without_an_id(spark, tmp_path):
-    unique, aside = (EvolvingTable(spark, f"{tmp_path}/{name}", HISTORY) for name in ("a", "b"))
+    unique, aside = (FolderTable(spark, f"{tmp_path}/{name}", HISTORY) for name in ("a", "b"))
     old = history(
         spark,
         {"meta": {"id": "1"}, "message_key": "later", "comment": "copy"},
@@ -64,12 +64,14 @@ def test_compaction_writes_a_folder_per_day_and_is_stable(spark, tmp_path):
     silver.compact_by_day(history(spark, {"timestamp": 0}), f"{tmp_path}/once")
     tally = silver.compact_by_day(events, f"{tmp_path}/once").drop("event_date")
     assert bag(tally) == bag([(3, 2, 1), (3, 2, 0)])
-    assert sorted(folder.name for folder in tmp_path.glob("once/event_date=*")) == [
+    dated = struct_of({**fields_of(HISTORY), "event_date": DATE})
+    stored = BatchTable(spark, f"{tmp_path}/once", dated, "event_date").read()
+    assert sorted({file.split("/")[-2] for file in stored.inputFiles()}) == [
         "event_date=2024-01-01",
         "event_date=__HIVE_DEFAULT_PARTITION__",
     ]
 
-    again = silver.compact_by_day(spark.read.parquet(f"{tmp_path}/once"), f"{tmp_path}/twice")
+    again = silver.compact_by_day(stored, f"{tmp_path}/twice")
     assert bag(again.drop("event_date")) == bag([(2, 2, 1), (2, 2, 0)])
 
 

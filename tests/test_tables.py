@@ -1,5 +1,6 @@
 """Stored tables: repeated batches, failed writes, changing schemas and upserts."""
 
+import shutil
 from datetime import date
 from unittest.mock import Mock
 
@@ -7,10 +8,12 @@ import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
+from changeflow.cli import main
 from changeflow.schemas import DATE, LONG, TEXT, struct_of
 from changeflow.sources import filesystem
-from changeflow.sources.batch_tables import BatchTable, EvolvingTable, KeyedTable
-from changeflow.sources.tables import CatalogTable, FolderTable, SchemaConflict
+from changeflow.sources.batch_tables import BatchTable, KeyedTable
+from changeflow.sources.evolution import SchemaConflict
+from changeflow.sources.tables import CatalogTable, FolderTable
 from tests.builders import table
 from tests.comparison import bag, tuples
 
@@ -22,7 +25,7 @@ DATED = struct_of({"key": TEXT, "day": DATE})
 def open_silver(request, spark, tmp_path):
     """Opens the same table anew on each call, as a restarted job would."""
     if request.param == "folder":
-        return lambda: EvolvingTable(spark, str(tmp_path), PAIR)
+        return lambda: FolderTable(spark, str(tmp_path), PAIR)
     return lambda: CatalogTable(spark, f"{tmp_path.name}.silver", PAIR)
 
 
@@ -60,7 +63,7 @@ def test_a_batch_that_changes_a_column_is_refused(spark, open_silver, schema):
 
 
 def test_nested_fields_are_added_without_touching_old_files(spark, tmp_path):
-    silver = EvolvingTable(spark, str(tmp_path), PAIR)
+    silver = FolderTable(spark, str(tmp_path), PAIR)
     silver.append(table(spark, [({"a": 1},)], "meta struct<a: bigint>"), "1")
     old_files = {file: file.stat().st_mtime_ns for file in tmp_path.rglob("*.parquet")}
 
@@ -115,7 +118,36 @@ def test_an_open_table_sees_the_batches_that_another_one_adds(spark, tmp_path):
     for key, batch in [("b", "y"), ("c", "x")]:
         writer.append(table(spark, [(key, 1)], PAIR), batch)
     assert reader.read().count() == 3
-    assert tuples(reader.read_previous()) == [("c", 1)]
+    assert bag(reader.read_before("x")) == bag([("a", 1), ("b", 1)])
+
+
+def test_replacing_a_table_removes_no_file_and_a_failure_keeps_the_old_rows(spark, tmp_path):
+    (tmp_path / "precious").write_text("someone else's file")
+    gold = FolderTable(spark, str(tmp_path))
+    gold.write(table(spark, [("a", 1)], PAIR))
+    earlier_files = set(tmp_path.rglob("*"))
+
+    with pytest.raises(SparkRuntimeException):
+        gold.write(gold.read().withColumn("value", F.raise_error("made to fail").cast("long")))
+    gold.write(gold.read().withColumn("value", F.col("value") + 1))
+    assert tuples(FolderTable(spark, str(tmp_path)).read()) == [("a", 2)]
+    assert earlier_files < set(tmp_path.rglob("*"))
+
+
+def test_superseded_folders_can_be_deleted_without_harm(spark, tmp_path, capsys):
+    def open_pairs():
+        return KeyedTable(spark, str(tmp_path), PAIR, ["key"], compact_after=2)
+
+    for number, key in enumerate("abcaa"):
+        open_pairs().upsert(table(spark, [(key, number)], PAIR), str(number))
+    main(["superseded", str(tmp_path)])
+    superseded = capsys.readouterr().out.split()
+    assert [folder[-2:] for folder in superseded] == ["-0", "-1"]
+    for folder in superseded:
+        shutil.rmtree(folder)
+
+    assert bag(open_pairs().read()) == bag([("a", 4), ("b", 1), ("c", 2)])
+    assert tuples(open_pairs().find(table(spark, [("a",)], "key string"), "4")) == [("a", 3)]
 
 
 def test_a_failed_upsert_leaves_the_table_as_it_was(spark, tmp_path):
