@@ -3,20 +3,24 @@
 import inspect
 import os
 import tomllib
+from collections.abc import Sequence
 from dataclasses import dataclass, field, replace
 from pathlib import Path
 from typing import Protocol, Self, get_args
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from changeflow.operators.frames import CAPTURE_SECONDS
+from changeflow.operators.parse import schema_like
 from changeflow.operators.windows import Windows
 from changeflow.plans.dimension import MAX_AGE_SECONDS, EntityDimension
 from changeflow.plans.refresh import GoldMode, Warehouse
-from changeflow.schemas import ENTITY_RECORD, FEED_LINE, GOLD, SILVER
+from changeflow.schemas import ENTITY_RECORD, FEED_LINE, GOLD, MESSAGE, PAYLOAD, SILVER
 from changeflow.sources.captures import stream_capture_text
 from changeflow.sources.entity_service import EntityService, RemoteService, SnapshotService
+from changeflow.sources.evolution import widened
 from changeflow.sources.file_stream import stream_parquet
 from changeflow.sources.messages import FileLog, KafkaLog, MessageLog
 from changeflow.sources.service_client import LookupSettings
@@ -77,6 +81,19 @@ class LogSection:
     options: dict[str, str] = field(default_factory=dict, repr=False)
 
 
+@dataclass(frozen=True)
+class IngestSection:
+    """What silver stores beyond the usual fields, and whether unusable messages are set aside."""
+
+    example: str | None = None
+    keep: Sequence[str] = ()
+    quarantine: bool = False
+
+    def __post_init__(self) -> None:
+        if unknown := sorted(set(self.keep) - set(MESSAGE.names)):
+            raise ValueError(f"the envelope has no columns {unknown}")
+
+
 @dataclass(frozen=True)
 class EntitiesSection:
     """The source of entity text, whether resolved ids are remembered, and when they expire."""
@@ -124,6 +141,7 @@ _SECTIONS = {
     "spark": dict,
     "feed": FeedSection,
     "log": LogSection,
+    "ingest": IngestSection,
     "entities": EntitiesSection,
     "lookup": LookupSettings,
     "tables": TablesSection,
@@ -139,6 +157,7 @@ class Deployment:
     spark: dict[str, str]
     feed: FeedSection
     log: LogSection
+    ingest: IngestSection
     entities: EntitiesSection
     lookup: LookupSettings
     tables: TablesSection
@@ -196,6 +215,15 @@ class Deployment:
             raise SettingsError("section [entities] does not have remember = true")
         return EntityDimension(spark, f"{self.tables.folder}/entities", self.entity_service(spark))
 
+    def payload(self, spark: SparkSession) -> StructType:
+        """The declared payload fields, and those that the example adds."""
+        if self.ingest.example is None:
+            return PAYLOAD
+        try:
+            return widened(PAYLOAD, schema_like(spark, self.ingest.example))
+        except ValueError as error:
+            raise SettingsError(f"the example in section [ingest]: {error}") from error
+
     def warehouse(self, spark: SparkSession) -> Warehouse:
         """The tables and the jobs that fill them."""
         tables = self.tables
@@ -205,7 +233,9 @@ class Deployment:
             house = replace(house, silver=CatalogTable(spark, tables.silver, SILVER, tables.format))
         if tables.gold is not None:
             house = replace(house, gold=CatalogTable(spark, tables.gold, GOLD, tables.format))
-        return house
+        if self.ingest.quarantine:
+            house = replace(house, rejected=FolderTable(spark, f"{tables.folder}/rejected"))
+        return replace(house, keep=self.ingest.keep, payload=self.payload(spark))
 
     def relay_job(self, spark: SparkSession) -> FeedRelay | CaptureRelay:
         """The job that publishes ``relay_input`` to the log."""

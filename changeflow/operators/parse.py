@@ -3,7 +3,7 @@
 import json
 from collections.abc import Iterator, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -64,6 +64,13 @@ def parse_like(messages: DataFrame, example: str, keep: Sequence[Column | str] =
     return flatten(messages, json_object_like(payload_text(), example), *keep)
 
 
+def schema_like(spark: SparkSession, example: str) -> StructType:
+    """The fields and types of an example document, which must be a JSON object."""
+    if not isinstance(json.loads(example), dict):
+        raise ValueError("the example is not a JSON object")
+    return spark.range(1).select(json_object_like(F.lit(example), example)).schema[0].dataType
+
+
 def leaf_fields(example: str) -> list[Column]:
     """The innermost fields of rows parsed like an example, in the order of the example."""
 
@@ -100,3 +107,9 @@ def validate(messages: DataFrame, schema: StructType = PAYLOAD) -> DataFrame:
         .when(~has_text(F.col("type")), "no_type")
     )
     return parsed.select("*", "payload.*").withColumn("reason", reason).drop("payload")
+
+
+def with_reason(messages: DataFrame) -> DataFrame:
+    """``validate`` without the payload fields; it parses only those that it checks."""
+    checked = validate(messages, narrowed(PAYLOAD, ["timestamp", "wiki", "type"]))
+    return checked.select(*messages.columns, "reason")

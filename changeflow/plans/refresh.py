@@ -1,16 +1,17 @@
 """The scheduled run. Each stage starts only after the one before it has succeeded."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from typing import Literal, Self
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from changeflow.analytics.dashboard import all_reports
 from changeflow.operators.windows import Windows
 from changeflow.plans.dimension import EntityDimension
 from changeflow.plans.gold import IncrementalGold, build_gold
-from changeflow.schemas import GOLD, SILVER
+from changeflow.schemas import GOLD, PAYLOAD, SILVER
 from changeflow.sources.entity_service import EntityService
 from changeflow.sources.messages import MessageLog
 from changeflow.sources.tables import FolderTable, Table, WriteMode
@@ -26,6 +27,7 @@ class Warehouse:
 
     With ``gold_mode`` at ``overwrite`` or ``append`` every run recounts all of silver. With
     ``incremental`` it reads only what is new, so its cost does not grow with the history.
+    ``keep``, ``payload`` and ``rejected`` are passed on to ``SilverIngest``.
     """
 
     spark: SparkSession
@@ -35,6 +37,9 @@ class Warehouse:
     entities: EntityService | EntityDimension
     windows: Windows = Windows()
     gold_mode: GoldMode = "overwrite"
+    keep: Sequence[str] = ()
+    payload: StructType = PAYLOAD
+    rejected: Table | None = None
 
     @classmethod
     def in_folder(
@@ -57,7 +62,14 @@ class Warehouse:
 
     def ingest_job(self) -> SilverIngest:
         """The job that appends the messages that earlier runs have not seen to silver."""
-        return SilverIngest(f"{self.progress_folder}/ingest", self.silver, self.entities)
+        return SilverIngest(
+            f"{self.progress_folder}/ingest",
+            self.silver,
+            self.entities,
+            self.keep,
+            self.payload,
+            self.rejected,
+        )
 
     def update_gold(self) -> DataFrame:
         """Bring gold up to date with stored silver, and return it."""

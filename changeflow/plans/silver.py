@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from changeflow.functions.events import event_date
 from changeflow.operators.entities import join_entities, with_entity_id
@@ -15,12 +16,14 @@ from changeflow.operators.parse import (
     parse_events,
     parse_usable_ids,
     validate,
+    with_reason,
 )
 from changeflow.operators.ranking import top_per_group
 from changeflow.plans.dimension import EntityDimension, join_entries
-from changeflow.schemas import MESSAGE, PAYLOAD, narrowed
+from changeflow.schemas import PAYLOAD
 from changeflow.sources.batch_tables import store
 from changeflow.sources.entity_service import EntityService
+from changeflow.sources.scratch import materialize
 from changeflow.sources.tables import Table
 
 # Among copies of one event, the first in this order is kept: the earliest delivery.
@@ -33,6 +36,7 @@ def append_messages(
     silver: Table,
     batch: str,
     keep: Sequence[str] = (),
+    payload: StructType = PAYLOAD,
 ) -> None:
     """Parse and enrich messages and append them as a batch; silver gains any columns it lacks.
 
@@ -40,9 +44,11 @@ def append_messages(
     the parsing, so this is faster than caching parsed events, and it needs no executor storage.
     """
     ids = parse_usable_ids(messages).distinct()
-    events = with_entity_id(parse_events(messages, keep))
+    events = with_entity_id(parse_events(messages, keep, payload))
     if isinstance(entities, EntityDimension):
-        silver.append(join_entries(events, entities.resolve(ids, batch)), batch)
+        # Stored first, so that the join goes by the size of these entries and not the dimension's.
+        entries = materialize(entities.resolve(ids, batch))
+        silver.append(join_entries(events, entries), batch)
     else:
         silver.append(join_entities(events, lookup(ids, entities)), batch)
 
@@ -56,9 +62,7 @@ def quarantine(messages: DataFrame, accepted: Table, rejected: Table) -> None:
     """Store sound messages parsed, and the others as they came, with the reason for refusal."""
     sound = validate(messages).where(F.col("reason").isNull())
     accepted.write(sound.select(*POSITION, message_key(), *PAYLOAD.names))
-
-    checked = validate(messages, narrowed(PAYLOAD, ["timestamp", "wiki", "type"]))
-    rejected.write(checked.where(F.col("reason").isNotNull()).select(*MESSAGE.names, "reason"))
+    rejected.write(with_reason(messages).where(F.col("reason").isNotNull()))
 
 
 def insert_new_events(events: DataFrame, unique: Table, unidentified: Table, batch: str) -> None:

@@ -4,10 +4,12 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from changeflow.functions.documents import json_object
 from changeflow.operators.columns import flatten, pad_columns
 from changeflow.operators.frames import message_frames
+from changeflow.operators.parse import with_reason
 from changeflow.plans.dimension import EntityDimension
 from changeflow.plans.silver import append_messages
 from changeflow.schemas import LONG, MESSAGE, PAYLOAD, SILVER, TEXT, fields_of, narrowed, struct_of
@@ -24,7 +26,11 @@ class SilverIngest(MicroBatchJob):
 
     Given a service, every batch looks up its own ids, so text is always current. Given a
     dimension, only ids never resolved before are looked up, and each row's ``origin`` says where
-    its text came from. ``keep`` names envelope columns to store along with the payload.
+    its text came from.
+
+    ``keep`` names envelope columns to store along with the ``payload`` fields; silver gains any
+    that it lacks. Given a table for the ``rejected``, messages that reports could not use go
+    there instead, as they came and with the reason.
     """
 
     def __init__(
@@ -33,26 +39,33 @@ class SilverIngest(MicroBatchJob):
         silver: Table,
         entities: EntityService | EntityDimension,
         keep: Sequence[str] = (),
+        payload: StructType = PAYLOAD,
+        rejected: Table | None = None,
     ):
         super().__init__(folder)
         self._silver = silver
         self._entities = entities
         self._keep = keep
+        self._payload = payload
+        self._rejected = rejected
         silver.create()
 
     def read(self) -> DataFrame:
         """Silver, with all the columns that this job writes even before its first batch."""
-        written = {**fields_of(SILVER), **fields_of(narrowed(MESSAGE, self._keep))}
+        written = fields_of(SILVER) | fields_of(self._payload)
+        written |= fields_of(narrowed(MESSAGE, self._keep))
         if isinstance(self._entities, EntityDimension):
             written["origin"] = TEXT
         return pad_columns(self._silver.read(), struct_of(written))
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        return stream.select(*dict.fromkeys(["key", "value", *self._keep]))
-
     def process(self, rows: DataFrame, batch: str) -> None:
-        if not rows.isEmpty():
-            append_messages(rows, self._entities, self._silver, batch, self._keep)
+        if rows.isEmpty():
+            return
+        if self._rejected is not None:
+            checked, is_sound = with_reason(rows), F.col("reason").isNull()
+            self._rejected.append(checked.where(~is_sound), batch)
+            rows = checked.where(is_sound)
+        append_messages(rows, self._entities, self._silver, batch, self._keep, self._payload)
 
 
 class CaptureIngest(MicroBatchJob):

@@ -11,10 +11,10 @@ from changeflow.operators.frames import (
     verbatim_messages,
 )
 from changeflow.schemas import FEED_LINE
-from changeflow.sources.batch_tables import BatchTable
+from changeflow.sources.batch_tables import KeyedTable
 from changeflow.sources.captures import capture_frames
 from changeflow.sources.messages import MessageLog
-from changeflow.sources.scratch import materialize
+from changeflow.sources.scratch import materialize_measured
 from changeflow.streaming.job import MicroBatchJob
 
 
@@ -39,12 +39,15 @@ class FeedRelay(MicroBatchJob):
         self._log = log
         self._capture_seconds = capture_seconds
         self._messages_in = verbatim_messages if verbatim else event_messages
-        self._carried = BatchTable(spark, f"{folder}/carried", FEED_LINE)
+        self._carried = KeyedTable(spark, f"{folder}/carried", FEED_LINE, ["capture_id", "line_no"])
 
     def process(self, rows: DataFrame, batch: str) -> None:
-        lines = rows.unionByName(self._carried.read_before(batch))
+        id_range = F.array(F.min("capture_id"), F.max("capture_id"))
+        captures, (least, greatest) = materialize_measured(_notable_lines(rows), id_range)
+        in_range = F.col("capture_id").between(least, greatest)
+        lines = rows.unionByName(self._carried.find(captures, batch, ["capture_id"], in_range))
         self._log.publish(self._messages_in(lines, self._capture_seconds), batch)
-        self._carried.replace(_still_needed(lines), batch)
+        self._carried.upsert(_still_needed(lines, captures), batch)
 
 
 class CaptureRelay(MicroBatchJob):
@@ -65,20 +68,26 @@ class CaptureRelay(MicroBatchJob):
         self._log.publish(as_messages(chosen, scrub=not self._verbatim), batch)
 
 
-def _still_needed(lines: DataFrame) -> DataFrame:
-    """The lines of unclosed frames and, emptied, two lines that tell each capture's times.
-
-    Its first line says when it began, and the one that came last whether its time is up.
-    """
+def _notable_lines(rows: DataFrame) -> DataFrame:
+    """Per capture in a batch, the numbers of its first, its latest and its last empty line."""
     line_no = F.col("line_no")
-    bounds = lines.groupBy("capture_id").agg(
+    return rows.groupBy("capture_id").agg(
         F.min(line_no).alias("first"),
         F.max_by(line_no, "received_at").alias("latest"),
         F.max(F.when(F.col("line_text") == "", line_no)).alias("last_empty"),
     )
+
+
+def _still_needed(lines: DataFrame, captures: DataFrame) -> DataFrame:
+    """The lines of unclosed frames and, emptied, those that tell a capture's times.
+
+    Its first line says when it began, and the one that came last whether its time is up. Lines
+    carried from earlier batches come before the batch's first, and are emptied once closed.
+    """
+    line_no = F.col("line_no")
     is_open = F.col("last_empty").isNull() | (line_no > F.col("last_empty"))
     return (
-        lines.join(materialize(bounds), "capture_id")
-        .where(is_open | line_no.isin(F.col("first"), F.col("latest")))
+        lines.join(captures, "capture_id")
+        .where(is_open | (line_no <= F.col("first")) | (line_no == F.col("latest")))
         .withColumn("line_text", F.when(is_open, F.col("line_text")).otherwise(""))
     )

@@ -30,7 +30,7 @@ class EditorSessions(MicroBatchJob):
     """Keeps one row per account and run of events without a pause longer than the gap.
 
     No event is too late: one that falls between stored sessions joins them, and their rows give
-    way to the merged one.
+    way to the merged one. A session keeps the names of its wikis, which are few, but no events.
     """
 
     def __init__(self, spark: SparkSession, folder: str, gap_seconds: int = 30 * MINUTE):

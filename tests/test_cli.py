@@ -13,7 +13,7 @@ from changeflow.schemas import ENTITY_RECORD, MESSAGE
 from changeflow.sources.entity_service import RemoteService
 from changeflow.sources.messages import KafkaLog
 from tests.builders import NOON, arrow_table, record, table
-from tests.comparison import assert_same_table, expected_rows, tuples
+from tests.comparison import assert_same_table, bag, expected_rows, tuples
 
 EXAMPLE = Path(__file__).parents[1] / "examples" / "deployment.toml"
 
@@ -95,6 +95,38 @@ def test_raw_captures_are_ingested_and_relayed_once(spark, tmp_path, settings):
     assert tuples(published) == [(7, b'{"wiki":"a"}')]
 
 
+def test_ingest_picks_up_new_fields_and_sets_bad_messages_aside_when_told(spark, topic, settings):
+    event = {"timestamp": NOON, "wiki": "a", "type": "log", "tags": ["x"]}
+    event["log_params"] = {"filter": "7", "target": "Elsewhere"}
+    topic.send(event)
+    main(["ingest", settings])
+
+    with open(settings, "a") as file:
+        file.write("""
+            [ingest]
+            example = '{"tags": [""], "log_params": {"target": ""}}'
+            keep = ["offset_no"]
+            quarantine = true
+        """)
+    topic.send(event, "not JSON")
+    main(["ingest", settings])
+
+    warehouse = Deployment.from_file(settings).warehouse(spark)
+    stored = warehouse.silver.read().select("log_params.filter", "log_params.target", "tags")
+    assert bag(stored) == bag([("7", None, None), ("7", "Elsewhere", ("x",))])
+    assert bag(warehouse.silver.read().select("offset_no")) == bag([(None,), (2,)])
+    rejected = warehouse.rejected.read().select("value", "reason")
+    assert tuples(rejected) == [(b"not JSON", "unreadable")]
+
+
+@pytest.mark.parametrize("example", ['{"timestamp": "now"}', "[]", '{"cut":'])
+def test_an_example_that_is_no_object_or_changes_a_type_is_refused(spark, settings, example):
+    with open(settings, "a") as file:
+        file.write(f"[ingest]\nexample = '{example}'")
+    with pytest.raises(SettingsError, match="example"):
+        Deployment.from_file(settings).payload(spark)
+
+
 def test_remembered_text_changes_only_when_it_is_revalidated(spark, tmp_path, topic, settings):
     for label, commands in [("Old", []), ("New", []), ("New", ["revalidate"])]:
         write_snapshot(tmp_path, label)

@@ -39,6 +39,21 @@ def test_bots_are_recognised_on_held_out_days(spark, sample):
     assert area_under_curve(flagged.bot, flagged.bot_score) > 0.9
 
 
+def test_bots_under_unseen_names_are_told_by_how_they_work(spark, tmp_path):
+    def events_by(names):
+        by_bot = {"bot": True, "minor": True, "comment": "#batch"}
+        by_hand = {"bot": False, "minor": False, "comment": "/* Life */ wording"}
+        ways = {"1": by_bot, "2": by_hand}
+        return [{"user": name + suffix, **way} for name in names for suffix, way in ways.items()]
+
+    odd = [{}, {"user": ""}, {"length": {"old": -(2**63), "new": 2**63 - 1}}]
+    bots.train_bot_classifier(history(spark, *events_by("abc"), *odd), str(tmp_path))
+    scored = frame(bots.score_bots(history(spark, *events_by("xyz"), *odd), str(tmp_path)))
+    flagged = scored.dropna(subset="bot")
+    assert len(scored) == 9 and scored.bot_score.between(0, 1).all()
+    assert ((flagged.bot_score > 0.5) == flagged.bot).all()
+
+
 def test_a_bot_score_ignores_the_flag(messy, tmp_path):
     events, model = messy.history(), str(tmp_path)
     bots.train_bot_classifier(events, model)
@@ -60,6 +75,26 @@ def test_reverts_are_foreseen_on_held_out_days(spark, sample):
     assert area_under_curve(risks.reverted, risks.risk) > 0.8
 
 
+def test_edits_like_those_that_were_taken_back_get_the_higher_risk(spark, tmp_path):
+    def edit(user, revision, before, after):
+        return {
+            **{"type": "edit", "wiki": "a", "title": "P", "timestamp": NOON, "user": user},
+            "revision": {"old": revision - 1, "new": revision},
+            "length": {"old": before, "new": after},
+        }
+
+    def blanked_and_restored(numbers):
+        blanked = [edit(f"192.0.2.{number}", 10 * number, 900, 0) for number in numbers]
+        restored = [edit(f"Editor {number}", 10 * number + 1, 0, 900) for number in numbers]
+        return history(spark, *blanked, *blanked, *restored, {}, {"type": "edit", "timestamp": 0})
+
+    reverts.train_revert_model(blanked_and_restored(range(5)), str(tmp_path))
+    held_out = edits_with_outcome(blanked_and_restored(range(5, 8)))
+    risks = frame(reverts.revision_risks(held_out, str(tmp_path)))
+    assert len(risks) == 6 and risks.reverted.sum() == 3
+    assert area_under_curve(risks.reverted, risks.risk) == 1
+
+
 def test_each_held_out_revision_is_scored_with_its_outcome(spark, messy):
     outcomes = """
         WITH edits AS (SELECT * FROM {{ timed_history }} WHERE type = 'edit')
@@ -93,6 +128,20 @@ def test_the_forecast_beats_repeating_the_day_before(spark, sample):
     assert error < 0.8 * naive
 
 
+def test_the_backtest_counts_what_happened(spark, messy):
+    start = midnight(models.FORECAST_DAY)
+    events = 'SELECT wiki, "timestamp" FROM {{ timed_history }} WHERE wiki IS NOT NULL'
+    counts = bag([(wiki, at - at % HOUR) for wiki, at in tuples(run_sql(events, messy.folder))])
+    expected = [
+        (wiki, hour, counts[wiki, hour], counts[wiki, hour - DAY])
+        for wiki in {wiki for wiki, hour in counts if hour < start}
+        for hour in range(start, start + DAY, HOUR)
+    ]
+    rows = tuples(models.activity_forecast(spark, messy.folder))
+    assert bag([row[:-1] for row in rows]) == bag(expected)
+    assert all(0 <= row[-1] < 1e9 for row in rows)
+
+
 def test_the_forecast_is_blind_to_its_own_day(spark):
     day = date(2024, 3, 10)
     start = midnight(day)
@@ -114,14 +163,14 @@ def test_a_few_misdated_events_hardly_lower_the_forecast(spark):
     assert 195 < frame(forecast.backtest(history(spark, *events), day)).forecast.sum() < 205
 
 
-def test_clusters_explain_most_of_the_variance(spark, sample):
-    clustered = models.editor_behaviour_clusters(spark, sample.folder)
+def test_clusters_explain_most_of_the_variance(spark, data):
+    clustered = models.editor_behaviour_clusters(spark, data.folder)
     profiles = """
         SELECT "user", count(*), avg((bot IS TRUE)::INT), avg((minor IS TRUE)::INT),
                avg((type IS NOT DISTINCT FROM 'edit')::INT)
         FROM change_history WHERE "user" IS NOT NULL GROUP BY "user"
     """
-    assert bag(clustered.drop("cluster")) == bag(run_sql(profiles, sample.folder))
+    assert bag(clustered.drop("cluster")) == bag(run_sql(profiles, data.folder))
 
     users = frame(clustered)
     points = users.filter(like="_share").assign(size=np.log(users.event_count))
