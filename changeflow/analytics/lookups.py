@@ -9,7 +9,7 @@ from changeflow.functions.events import sums
 from changeflow.functions.text import pieces
 from changeflow.operators.joins import join_on_keys
 from changeflow.operators.lookup import answered_entities, with_answers
-from changeflow.operators.ordered import BlockedOrder
+from changeflow.operators.ordered import MOST_ROWS_UNBLOCKED, BlockedOrder
 from changeflow.operators.parse import parse_usable_ids
 from changeflow.sources.scratch import materialize
 from changeflow.sources.service_client import MAX_IDS_PER_REQUEST
@@ -17,15 +17,20 @@ from changeflow.sources.service_client import MAX_IDS_PER_REQUEST
 HTTP_TOO_MANY_REQUESTS = 429
 
 
-def label_history(responses: DataFrame) -> DataFrame:
+def label_history(
+    responses: DataFrame, most_rows_unblocked: int = MOST_ROWS_UNBLOCKED
+) -> DataFrame:
     """A versioned dimension: one row for each period in which an entity's text stayed the same."""
     text = F.struct("label", "desc").alias("text")
     observations = materialize(answered_entities(responses).select("qid", _request(), text))
     order = BlockedOrder(["qid"], period_of(F.unix_seconds("request.at"), HOUR), ["request"])
+    return order.where_needed(observations, _versions, most_rows_unblocked)
 
+
+def _versions(observations: DataFrame, order: BlockedOrder) -> DataFrame:
     with_previous = order.preceding_max(observations, F.struct("request", "text"), "previous")
     is_change = ~F.col("text").eqNullSafe(F.col("previous.text"))
-    changes = materialize(with_previous.withColumn("is_change", is_change).drop("previous"))
+    changes = with_previous.withColumn("is_change", is_change).drop("previous")
     numbered = order.running_sum(changes, F.col("is_change").cast("int"), "version")
 
     # The first observation of a version also goes to the version before, to tell it its end.

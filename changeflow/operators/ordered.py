@@ -6,7 +6,7 @@ order into blocks, work on the blocks in parallel and exchange only what crosses
 """
 
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -14,6 +14,10 @@ from pyspark.sql import functions as F
 
 from changeflow.functions.clock import period_of
 from changeflow.operators.joins import join_on_keys
+from changeflow.sources.scratch import materialize
+
+# A key with at most this many rows is sorted whole.
+MOST_ROWS_UNBLOCKED = 10_000
 
 # The gap search has blocks of 2**16 positions, blocks of 2**24 such blocks, and then all BIGINTs.
 _GAP_LEVEL_SHIFTS = (16, 40)
@@ -28,13 +32,29 @@ class BlockedOrder:
     """An order of the rows within each key, for running aggregates.
 
     ``block`` must never decrease along ``order``: the hour of a time, say. A task sorts one block,
-    or one summary row for each block of a key.
+    or one summary row for each block of a key. Without a ``block`` it sorts a whole key.
     """
 
     keys: Sequence[str]
-    block: Column
+    block: Column | None
     order: Sequence[Column | str]
 
+    def where_needed(
+        self,
+        rows: DataFrame,
+        compute: Callable[[DataFrame, "BlockedOrder"], DataFrame],
+        most_rows_unblocked: int = MOST_ROWS_UNBLOCKED,
+    ) -> DataFrame:
+        """``compute(rows, order)``, with blocks and their extra shuffles for the large keys only.
+
+        The rows are read several times, so they should be stored.
+        """
+        sizes = rows.groupBy(*self.keys).count()
+        large = materialize(sizes.where(F.col("count") > most_rows_unblocked))
+        of_small = join_on_keys(rows, large, self.keys, "left_anti")
+        of_large = join_on_keys(rows, large, self.keys, "left_semi")
+        return compute(of_small, replace(self, block=None)).unionByName(compute(of_large, self))
+
     def running_sum(self, rows: DataFrame, value: Column, name: str) -> DataFrame:
         """Add the sum of a non-null value over each row and the rows before it."""
         return self._running(rows, value, name, F.sum, lambda a, b: a + F.zeroifnull(b))
@@ -60,6 +80,10 @@ class BlockedOrder:
         combine: Callable[[Column, Column], Column],
         last_row: int = Window.currentRow,
     ) -> DataFrame:
+        so_far = Window.orderBy(*self.order).rowsBetween(Window.unboundedPreceding, last_row)
+        if self.block is None:
+            return rows.withColumn(name, aggregate(value).over(so_far.partitionBy(*self.keys)))
+
         over_blocks = Window.partitionBy(*self.keys).orderBy("_block")
         earlier_blocks = over_blocks.rowsBetween(Window.unboundedPreceding, -1)
         blocked = rows.withColumn("_block", self.block)
@@ -71,12 +95,11 @@ class BlockedOrder:
 
         # A struct matches null keys too, and one shuffle by it serves the join and the window.
         place = F.struct(*self.keys, "_block").alias("_place")
-        in_block = Window.partitionBy("_place").orderBy(*self.order)
-        so_far = in_block.rowsBetween(Window.unboundedPreceding, last_row)
+        in_block = aggregate(value).over(so_far.partitionBy("_place"))
         return (
             blocked.select("*", place)
             .join(carried.select(place, "_carried"), "_place", "left")
-            .withColumn(name, combine(aggregate(value).over(so_far), F.col("_carried")))
+            .withColumn(name, combine(in_block, F.col("_carried")))
             .drop("_place", "_block", "_carried")
         )
 

@@ -10,6 +10,7 @@ import pytest
 import requests
 from pyspark.sql import functions as F
 
+from changeflow.analytics.lookups import label_history
 from changeflow.operators.lookup import enrich, lookup, request_batches
 from changeflow.operators.parse import parse_usable_ids
 from changeflow.plans.dimension import EntityDimension
@@ -18,7 +19,7 @@ from changeflow.schemas import ENTITY_CACHE, ENTITY_RECORD
 from changeflow.sources.entity_service import RemoteService, SnapshotService
 from changeflow.sources.service_client import LookupSettings, http_get
 from tests.builders import NOON, instant, messages, record, table
-from tests.comparison import bag, run_sql, tuples
+from tests.comparison import assert_same_table, bag, expected_rows, run_sql, tuples
 from tests.services import WatchedService
 
 
@@ -135,6 +136,12 @@ def test_events_without_ids_cause_no_request(spark):
     assert service.requests == []
 
 
+@pytest.mark.parametrize("most_rows_unblocked", [0, 8])
+def test_label_versions_are_the_same_when_ids_are_cut_into_blocks(messy, most_rows_unblocked):
+    versions = label_history(messy.lookup_responses(), most_rows_unblocked)
+    assert_same_table(versions, expected_rows("entity_label_history", messy.folder))
+
+
 def test_the_dimension_asks_only_for_ids_still_unresolved(spark, tmp_path):
     service = WatchedService(spark, Q1="Fresh", Q2="Two")
     dimension = EntityDimension(spark, str(tmp_path), service)
