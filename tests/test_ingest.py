@@ -1,5 +1,7 @@
 """Ingest and the scheduled refresh: progress, empty batches and failures."""
 
+import json
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -7,9 +9,11 @@ from changeflow.plans.dimension import EntityDimension
 from changeflow.plans.refresh import Warehouse
 from changeflow.schemas import SILVER
 from changeflow.sources.captures import stream_capture_text
+from changeflow.sources.entity_service import RemoteService
+from changeflow.sources.service_client import LookupSettings
 from changeflow.sources.tables import CatalogTable, FolderTable
 from changeflow.streaming.ingest import CAPTURED_EVENT, CaptureIngest, SilverIngest
-from tests.builders import NOON
+from tests.builders import NOON, record
 from tests.comparison import bag, tuples
 from tests.services import WatchedService
 from tests.streams import crash_after_writing
@@ -49,6 +53,20 @@ def test_every_message_is_stored_once_despite_a_crash(spark, tmp_path, topic, se
     )
 
 
+def test_a_failed_request_to_the_live_service_does_not_stop_the_batch(spark, tmp_path, topic):
+    body = json.dumps({"entities": {"Q1": record("One")}})
+
+    def transport(request, _):
+        if request.ids != "Q1":
+            raise TimeoutError
+        return 200, body
+
+    live = RemoteService(transport, LookupSettings(ids_per_request=1, connections=1))
+    job = Warehouse.in_folder(spark, f"{tmp_path}/warehouse", live).ingest_job()
+    job.drain(topic.send(about("Q1"), about("Q2")))
+    assert bag(job.read().select("qid", "label")) == bag([("Q1", "One"), ("Q2", None)])
+
+
 def test_no_messages_cause_no_lookup_and_no_write(tmp_path, topic, service, warehouse):
     assert len(warehouse.ingest_job().drain(topic.send()).recentProgress) == 1
     warehouse.ingest_job().drain(topic.stream())
