@@ -6,6 +6,7 @@ import time
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
+from http import HTTPStatus
 from typing import Any
 
 import pandas as pd
@@ -24,7 +25,11 @@ _RESPONSES_PER_CHUNK = 100
 
 @dataclass(frozen=True)
 class LookupSettings:
-    """How the entity service is asked. The rate limit holds for all connections together."""
+    """How the entity service is asked. The rate limit holds for all connections together.
+
+    A request that times out, is throttled or meets a server error is sent again up to ``retries``
+    times, after a pause that doubles each time.
+    """
 
     language: str = "en"
     ids_per_request: int = MAX_IDS_PER_REQUEST
@@ -32,12 +37,16 @@ class LookupSettings:
     timeout_seconds: float = 10.0
     requests_per_second: float = 20.0
     connections: int = 4
+    retries: int = 0
+    retry_pause_seconds: float = 1.0
 
     def __post_init__(self) -> None:
         if not 1 <= self.ids_per_request <= MAX_IDS_PER_REQUEST:
             raise ValueError(f"ids_per_request must be from 1 to {MAX_IDS_PER_REQUEST}")
         if self.requests_per_second <= 0 or self.connections < 1:
             raise ValueError("requests_per_second and connections must be positive")
+        if self.retries < 0 or self.retry_pause_seconds < 0:
+            raise ValueError("retries and retry_pause_seconds must not be negative")
 
 
 # Takes one row of the requests and returns the status and body of the answer, or raises.
@@ -63,21 +72,48 @@ def http_get(endpoint: str, request: Any, settings: LookupSettings) -> tuple[int
     return response.status_code, response.content.decode("utf-8", errors="replace")
 
 
+class _Pacer:
+    """Spaces out the requests of one connection."""
+
+    def __init__(self, settings: LookupSettings):
+        self._interval = settings.connections / settings.requests_per_second
+        self._next_turn = time.monotonic()
+
+    def wait_for_turn(self) -> None:
+        time.sleep(max(0.0, self._next_turn - time.monotonic()))
+        self._next_turn = time.monotonic() + self._interval
+
+
 def _send_partition(
     transport: Transport, settings: LookupSettings, batches: Iterator[pd.DataFrame]
 ) -> Iterator[pd.DataFrame]:
-    interval = settings.connections / settings.requests_per_second
-    next_turn = time.monotonic()
+    pacer = _Pacer(settings)
     for batch in batches:
         for start in range(0, len(batch), _RESPONSES_PER_CHUNK):
-            responses = []
-            for request in batch[start : start + _RESPONSES_PER_CHUNK].itertuples(index=False):
-                time.sleep(max(0.0, next_turn - time.monotonic()))
-                next_turn = time.monotonic() + interval
-                responses.append((request.ids, *_attempt(transport, request, settings)))
+            responses = [
+                (request.ids, *_send(transport, request, settings, pacer))
+                for request in batch[start : start + _RESPONSES_PER_CHUNK].itertuples(index=False)
+            ]
             yield pd.DataFrame(responses, columns=["ids", "status_code", "body"], dtype=object)
     # Waiting out the last turn keeps the limit across tasks and micro-batches too.
-    time.sleep(max(0.0, next_turn - time.monotonic()))
+    pacer.wait_for_turn()
+
+
+def _send(
+    transport: Transport, request: Any, settings: LookupSettings, pacer: _Pacer
+) -> tuple[int | None, str | None]:
+    pauses = [settings.retry_pause_seconds * 2**retry for retry in range(settings.retries)]
+    for pause in [0.0, *pauses]:
+        time.sleep(pause)
+        pacer.wait_for_turn()
+        status, body = _attempt(transport, request, settings)
+        if not _is_transient(status):
+            break
+    return status, body
+
+
+def _is_transient(status: int | None) -> bool:
+    return status in (None, HTTPStatus.TOO_MANY_REQUESTS) or 500 <= status < 600
 
 
 def _attempt(

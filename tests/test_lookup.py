@@ -92,6 +92,17 @@ def test_requests_are_paced_and_never_repeated(spark, tmp_path):
     assert min(later - earlier for earlier, later in pairwise(times)) > 0.08
 
 
+def test_only_transient_failures_are_retried_and_only_so_often(spark):
+    statuses = {"Q1": [429, 503, 200], "Q2": [404, 200], "Q3": [500, 500, 500, 200]}
+
+    def transport(request, _):
+        return statuses[request.ids].pop(0), '{"entities":{"%s":{}}}' % request.ids
+
+    settings = LookupSettings(ids_per_request=1, connections=1, retries=2, retry_pause_seconds=0.01)
+    found = lookup(ids_table(spark, *statuses), RemoteService(transport, settings))
+    assert bag(found) == bag([("Q1", "", ""), ("Q2", None, None), ("Q3", None, None)])
+
+
 def test_the_http_transport_sends_the_settings(monkeypatch):
     calls = []
 
@@ -111,7 +122,9 @@ def test_the_http_transport_sends_the_settings(monkeypatch):
     assert calls == [("https://entities.example", sent)]
 
 
-@pytest.mark.parametrize("bad", [{"ids_per_request": 51}, {"requests_per_second": 0}])
+@pytest.mark.parametrize(
+    "bad", [{"ids_per_request": 51}, {"requests_per_second": 0}, {"retries": -1}]
+)
 def test_settings_that_the_service_would_refuse(bad):
     with pytest.raises(ValueError):
         LookupSettings(**bad)
