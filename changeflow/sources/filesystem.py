@@ -16,6 +16,12 @@ def is_file(spark: SparkSession, location: str) -> bool:
     return system.isFile(path)
 
 
+def qualified(spark: SparkSession, location: str) -> str:
+    """The location as a full URI, for readers that do not know Spark's default file system."""
+    system, path = _open(spark, location)
+    return system.makeQualified(path).toUri().toASCIIString()
+
+
 def size(spark: SparkSession, location: str) -> int:
     """The bytes in a file, or in all files under a folder."""
     system, path = _open(spark, location)
