@@ -24,11 +24,12 @@ class Instrument(Protocol):
 
 @dataclass(frozen=True)
 class TextClassifier:
-    """A logistic curve over an instrument's measurements."""
+    """A logistic curve over an instrument's measurements, held to the range it was fitted on."""
 
     instrument: Instrument
     slopes: np.ndarray
     intercept: float
+    known_range: tuple[np.ndarray | float, np.ndarray | float] = (0.0, 0.0)
 
     def probability(self, text: Column | str = "text") -> Column:
         """The chance that a text has label 1; it is 0 for a null, empty or blank text."""
@@ -45,7 +46,8 @@ class TextClassifier:
         return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 
     def _calibrated(self, measurements: Sequence[float]) -> float:
-        return float(_logistic(np.dot(self.slopes, measurements) + self.intercept))
+        within_range = np.clip(measurements, *self.known_range)
+        return float(_logistic(self.slopes @ within_range + self.intercept))
 
 
 def fit_classifier(
@@ -69,7 +71,8 @@ def fit_classifier(
         measure = train(folds != fold).prepare()
         for row in np.flatnonzero(folds == fold):
             measurements[row] = measure(sample.texts[row])
-    return TextClassifier(instrument, *_fit_logistic(measurements, sample.labels, sample.weights))
+    curve = _fit_logistic(measurements, sample.labels, sample.weights)
+    return TextClassifier(instrument, *curve, (measurements.min(axis=0), measurements.max(axis=0)))
 
 
 def _fit_logistic(

@@ -51,8 +51,8 @@ class ToxicityDictionaries:
     def prepare(self) -> Callable[[str], np.ndarray]:
         """Measures how many of a text's overlapping windows are shorter as toxic text.
 
-        They are counted over the whole text and in its worst passage, so that a long harmless
-        text does not hide a toxic paragraph. The text's length tells how many to expect by chance.
+        They are counted in every passage of the text and the worst passage decides, so a long
+        harmless text does not hide a toxic paragraph. Its length tells what to expect by chance.
         """
         toxic, ordinary = _compressor(self.toxic).compress, _compressor(self.ordinary).compress
 
@@ -64,8 +64,9 @@ class ToxicityDictionaries:
             so_far = np.cumsum(saved >= _SAVINGS, axis=1)
             in_passage = so_far.copy()
             in_passage[:, _PASSAGE_WINDOWS:] -= so_far[:, :-_PASSAGE_WINDOWS]
-            shares = np.sqrt(so_far[:, -1] / (len(saved) + 4))
-            return np.concatenate([shares, np.log1p(in_passage.max(axis=1)), [np.log(len(saved))]])
+            worst = in_passage.max(axis=1)
+            shares = np.sqrt(worst / (min(len(saved), _PASSAGE_WINDOWS) + 4))
+            return np.concatenate([shares, np.log1p(worst), [np.log(len(saved))]])
 
         return measure
 
