@@ -80,7 +80,8 @@ def rake(docs: DataFrame, mixture: Mixture) -> DataFrame:
 
     No document is used twice, so a probability stops at 1 and the other cells make up for it. A
     value with too few tokens for its target is taken whole, and the sample falls short by the rest.
-    Null is a value like any other. Null and negative numbers of tokens count as 0.
+    Null is a value like any other. Null and negative numbers of tokens count as 0. A value without
+    tokens is left out, unless nothing has tokens: then every cell gets the plain fraction.
     """
     keys = [f"key_{number}" for number in range(len(mixture.targets))]
     counts = docs.select(*mixture.targets, F.greatest("n_tokens", F.lit(0))).toDF(*keys, "tokens")
@@ -151,7 +152,7 @@ def _raked(cells: DataFrame, keys: Sequence[str], tolerance: float, max_sweeps:
 def _swept(cells: DataFrame, keys: Sequence[str]) -> DataFrame:
     for key in keys:
         sampled = F.sum(F.col("tokens") * _probability()).over(Window.partitionBy(key))
-        correction = F.coalesce(F.try_divide(f"{key}_target", sampled), F.lit(1.0))
+        correction = F.zeroifnull(F.try_divide(f"{key}_target", sampled))
         weight = F.least(F.col("weight") * correction, F.lit(_GREATEST_WEIGHT))
         cells = cells.withColumn("weight", weight)
     return cells
