@@ -36,7 +36,7 @@ MIXTURE = Mixture(
 
 def word_vocabulary() -> Vocabulary:
     """The tokenizer for token files, from the folder that ``TOKENIZER_DIR`` names."""
-    return Vocabulary.from_file("word_bpe_49k.json", end_id=1, splits_at_spaces=True)
+    return Vocabulary.from_file("word_bpe_49k.json", end_id=1, is_word_based=True)
 
 
 def is_held_out() -> Column:

@@ -1,8 +1,9 @@
 """Encoding batches of texts with a tokenizer of the ``tokenizers`` library."""
 
 import os
-from collections.abc import Sequence
+import string
 from dataclasses import dataclass, field
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -12,30 +13,30 @@ from tokenizers import Tokenizer
 
 from changeflow.llm.texts import split_words
 
-_MOST_REMEMBERED_WORDS = 600_000
-_LONGEST_REMEMBERED_WORD = 64
-_TEXTS_PER_CALL = 2000
+_MOST_REMEMBERED_BYTES = 16 << 20
+_TEXTS_PER_CALL = 256
 
 
 @dataclass(frozen=True)
 class Vocabulary:
     """A tokenizer's definition, and the id that ends each document.
 
-    ``splits_at_spaces`` says that the tokenizer encodes each word alone and drops the white space
-    between. Each distinct word is then encoded once, which gives the same ids several times faster.
+    ``is_word_based`` says that the tokenizer drops white space, and encodes each word apart from
+    its neighbours and from the punctuation after it. Each distinct word is then encoded once, which
+    gives the same ids many times faster.
     """
 
     definition: str = field(repr=False)
     end_id: int
-    splits_at_spaces: bool = False
+    is_word_based: bool = False
 
     @classmethod
     def from_file(
-        cls, name: str, end_id: int, splits_at_spaces: bool = False, folder: str | None = None
+        cls, name: str, end_id: int, is_word_based: bool = False, folder: str | None = None
     ) -> "Vocabulary":
         """Read a tokenizer's JSON file from a folder, by default that of ``TOKENIZER_DIR``."""
         path = Path(folder or os.environ["TOKENIZER_DIR"], name)
-        return cls(path.read_text(encoding="utf-8"), end_id, splits_at_spaces)
+        return cls(path.read_text(encoding="utf-8"), end_id, is_word_based)
 
 
 class Encoder:
@@ -47,41 +48,78 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(vocabulary.definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        greatest = max(vocabulary.end_id, *self._tokenizer.get_vocab().values())
-        self.id_type = np.dtype("<u2" if greatest < 2**16 else "<u4")
-        self._end = np.array([vocabulary.end_id], self.id_type).tobytes()
-        self._splits_at_spaces = vocabulary.splits_at_spaces
-        self._remembered: dict[str, bytes] = {}
+        tokens = self._tokenizer.get_vocab()
+        self.id_type = np.dtype("<u2" if max(vocabulary.end_id, *tokens.values()) < 2**16 else "<u4")
+        self._end = self._cut(np.array([vocabulary.end_id], self.id_type), [1])
+        self._is_word_based = vocabulary.is_word_based
+
+        suffix = getattr(self._tokenizer.model, "end_of_word_suffix", None)
+        self._ends_word = np.zeros(max(tokens.values()) + 1, bool)
+        self._ends_word[[tokens[token] for token in tokens if suffix and token.endswith(suffix)]] = 1
+        self._known_pieces, self._known_ids = pa.array([], pa.string()), self._end[:0]
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of the texts in turn, each followed by the end id, and where each text ends."""
-        if self._splits_at_spaces:
+        if self._is_word_based:
             words, order, counts = split_words(texts)
-            pieces = self._encode_words(words.to_pylist())
+            encoded = self._encode_words(words)
         else:
             order, counts = np.arange(len(texts)), np.ones(len(texts), np.int64)
-            pieces = self._encode_each(texts.to_pylist())
-        order = np.insert(order, np.cumsum(counts), len(pieces))
-        laid_out = pa.array([*pieces, self._end], pa.large_binary()).take(order)
-        piece_ends = np.cumsum(pc.binary_length(laid_out)) // self.id_type.itemsize
-        ids = np.frombuffer(laid_out.buffers()[2], self.id_type, piece_ends[-1])
-        return ids, piece_ends[np.cumsum(counts + 1) - 1]
-
-    def _encode_words(self, words: Sequence[str]) -> list[bytes]:
-        pieces = list(map(self._remembered.get, words))
-        unknown = [at for at, piece in enumerate(pieces) if piece is None]
+            encoded = self._encode_each(texts.to_pylist())
+        order = np.insert(order, np.cumsum(counts), len(encoded))
+        ids, ends = self._joined(pa.concat_arrays([encoded, self._end]).take(order))
+        return ids, ends[np.cumsum(counts + 1) - 1]
+
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        """Each word's ids as bytes. Only pieces that are not remembered go to the tokenizer."""
+        known = len(self._known_pieces)
+        pieces = pa.concat_arrays([self._known_pieces, _letters_and_rests(words)]).dictionary_encode()
+        encoded = pa.concat_arrays([self._known_ids, self._encode_pieces(pieces.dictionary[known:])])
         # Frequent words turn up early, so a full memory is worth keeping as it is.
-        has_room = len(self._remembered) < _MOST_REMEMBERED_WORDS
-        for at, piece in zip(unknown, self._encode_each([words[at] for at in unknown])):
-            pieces[at] = piece
-            if has_room and len(words[at]) <= _LONGEST_REMEMBERED_WORD:
-                self._remembered[words[at]] = piece
-        return pieces
-
-    def _encode_each(self, texts: Sequence[str]) -> list[bytes]:
-        calls = (texts[at : at + _TEXTS_PER_CALL] for at in range(0, len(texts), _TEXTS_PER_CALL))
-        return [
-            np.array(encoding.ids, self.id_type).tobytes()
-            for call in calls
-            for encoding in self._tokenizer.encode_batch_fast(call, add_special_tokens=False)
-        ]
+        if pieces.dictionary.nbytes <= _MOST_REMEMBERED_BYTES:
+            self._known_pieces, self._known_ids = pieces.dictionary, encoded
+        ids, ends = self._joined(encoded.take(pieces.indices[known:]))
+        return self._cut(ids, ends[1::2])
+
+    def _encode_pieces(self, pieces: pa.Array) -> pa.Array:
+        is_letters = pc.utf8_is_alpha(pieces)
+        encoded = pa.nulls(len(pieces), pa.large_binary())
+        for chosen, encode in (is_letters, self._encode_together), (pc.invert(is_letters), self._encode_each):
+            texts = pieces.filter(chosen).to_pylist()
+            starts = range(0, len(texts) + 1, _TEXTS_PER_CALL)
+            found = pa.concat_arrays(encode(texts[at : at + _TEXTS_PER_CALL]) for at in starts)
+            encoded = pc.replace_with_mask(encoded, chosen, found)
+        return encoded
+
+    def _encode_together(self, words: list[str]) -> pa.Array:
+        """Encode runs of letters as one text, which is cheaper, if word-end tokens part them again."""
+        ids, _ = self._joined(self._encode_each([" ".join(words)]))
+        ends = np.flatnonzero(self._ends_word[ids]) + 1
+        return self._cut(ids, ends) if len(ends) == len(words) else self._encode_each(words)
+
+    def _encode_each(self, texts: list[str]) -> pa.Array:
+        found = [each.ids for each in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        ids = np.fromiter(chain.from_iterable(found), self.id_type)
+        return self._cut(ids, np.cumsum([len(each) for each in found]))
+
+    def _cut(self, ids: np.ndarray, ends: np.ndarray | list[int]) -> pa.Array:
+        """Ids as one binary value for each run up to an end."""
+        offsets = np.concatenate([[0], ends]).astype(np.int64) * self.id_type.itemsize
+        buffers = [None, pa.py_buffer(offsets), pa.py_buffer(ids)]
+        return pa.Array.from_buffers(pa.large_binary(), len(ends), buffers)
+
+    def _joined(self, runs: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The inverse of ``_cut``."""
+        lengths = pc.binary_length(runs).to_numpy() // self.id_type.itemsize
+        return np.frombuffer(runs.buffers()[2], self.id_type, lengths.sum()), np.cumsum(lengths)
+
+
+def _letters_and_rests(words: pa.Array) -> pa.Array:
+    """Two pieces per word: its letters, if nothing but punctuation follows them, and the rest."""
+    words = words.cast(pa.string())
+    stems = pc.ascii_rtrim(words, string.punctuation)
+    lengths = pc.if_else(pc.utf8_is_alpha(stems), pc.binary_length(stems), 0).to_numpy()
+    _, word_offsets, data = words.buffers()
+    offsets = np.repeat(np.frombuffer(word_offsets, np.int32, len(words) + 1), 2)[:-1]
+    offsets[1::2] += lengths
+    return pa.Array.from_buffers(pa.string(), 2 * len(words), [None, pa.py_buffer(offsets), data])
