@@ -60,8 +60,11 @@ def json_field_types(text: Column) -> Column:
 
 def _parse_enclosed(text: Column, schema: StructType | Column) -> Column:
     parsed = F.from_json(F.concat(F.lit(_BEFORE), text, F.lit(_AFTER)), schema, _STANDARD_JSON)
+    # The parser above takes some errors of syntax for one bad field, and text can close the
+    # enclosure itself. Counting an array's elements forgives neither.
+    is_one_value = F.json_array_length(F.concat(F.lit("["), text, F.lit(",0]"))) == 2
     # Passing the result through a lambda parses once, however often the lambda refers to it.
-    return F.transform(F.array(parsed), _only_document)[0]
+    return F.when(is_one_value, F.transform(F.array(parsed), _only_document)[0])
 
 
 def _only_document(parsed: Column) -> Column:

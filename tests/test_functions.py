@@ -1,5 +1,8 @@
 """Column functions on the values that are easy to get wrong."""
 
+import json
+import random
+
 import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -50,6 +53,27 @@ def test_anything_but_one_whole_object_is_unreadable(check):
     check(parse_small, dict.fromkeys(cut + extra + not_standard + no_object))
 
 
+def test_readability_agrees_with_a_strict_parser_on_mutated_documents(check):
+    # Deliberately corrupted copies of a document that is made up for this test.
+    whole = '{"a":1,"b":true,"p":{"f":"x\\n","n":-2},"u":[{"k":null},1.5e3],"w":"y"}'
+    insertions = [*'{}[]",:\'\\\n\t 0e', "", "", '],"complete":true}', '}],"z":[1', "NaN"]
+    rng, texts = random.Random(1), ['{"w":"cut\n}', '{"w":"x"}],"z":[1', '{}],"complete":true}']
+    for _ in range(6000):
+        mutated = whole
+        for _ in range(rng.randint(1, 3)):
+            at = rng.randint(0, len(mutated))
+            mutated = mutated[:at] + rng.choice(insertions) + mutated[at + rng.choice([0, 1, 5]) :]
+        texts.append(mutated)
+
+    def is_object(given):
+        try:
+            return isinstance(json.loads(given, parse_constant=int), dict)
+        except ValueError:
+            return False
+
+    check(lambda given: parse_small(given).isNotNull(), {each: is_object(each) for each in texts})
+
+
 def test_an_example_decides_the_types(check):
     cases = {
         '{"n":5,"tags":["b","a","b"],"other":1}': (5, ("b", "a", "b")),
