@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from changeflow.functions.clock import HOUR, midnight, period_of, period_start
-from changeflow.functions.events import event_period, has_event_time
+from changeflow.functions.events import event_period, has_event_time, sums
 from changeflow.sources.scratch import materialize
 
 _HOURS = 24
@@ -14,6 +14,9 @@ _HOURS = 24
 # A wiki's own daily rhythm outweighs that of all wikis once it has this many events.
 _RHYTHM_PRIOR_EVENTS = 200
 
+# A day's weight falls with the square of its age, to a quarter after this many days.
+_FADING_DAYS = 28
+
 # How an hour's events are shared with its neighbours when a rhythm is estimated.
 _SMOOTHING = {-2: 0.1, -1: 0.25, 0: 0.3, 1: 0.25, 2: 0.1}
 
@@ -24,19 +27,21 @@ def hourly_counts(events: DataFrame) -> DataFrame:
     return timed.groupBy("wiki", event_period(HOUR).alias("hour")).count()
 
 
-def forecast_day(counts: DataFrame, day: date, lookback_days: int = 28) -> DataFrame:
+def forecast_day(counts: DataFrame, day: date) -> DataFrame:
     """A ``forecast`` for all 24 hours of a day, for each wiki with hourly counts before that day.
 
     It is the wiki's mean daily volume, spread by its daily rhythm. The rhythm is smoothed over
     neighbouring hours, so one bot run leaves no spike, and small wikis borrow that of all wikis.
+    Every earlier event counts, the older the less.
     """
     first_hour = midnight(day) // HOUR
-    past = counts.where(F.col("hour") < first_hour)
-    recent = past.where(F.col("hour") >= first_hour - lookback_days * _HOURS)
-    observed_days = _effective_days(recent)
-    all_events = recent.agg(F.sum("count")).scalar()
+    age = period_of(first_hour - 1 - F.col("hour"), _HOURS)
+    weighted = F.col("count") / F.pow(1 + age / _FADING_DAYS, 2)
+    past = counts.where(F.col("hour") < first_hour).withColumn("weighted", weighted)
+    observed_days = _effective_days(past)
+    all_events = past.agg(F.sum("weighted")).scalar()
 
-    own = _smoothed_by_hour_of_day(recent)
+    own = _smoothed_by_hour_of_day(past)
     common = own.groupBy("hour_of_day").agg(F.sum("events").alias("common_events"))
     every_hour = F.explode(F.sequence(F.lit(0), F.lit(_HOURS - 1))).alias("hour_of_day")
 
@@ -73,9 +78,10 @@ def backtest(events: DataFrame, day: date) -> DataFrame:
 
 
 def _effective_days(counts: DataFrame) -> Column:
-    """The number of days with events, in which a day with a few strays counts for little."""
-    days = counts.groupBy(period_of(F.col("hour"), _HOURS)).agg(F.sum("count").alias("events"))
-    return days.agg(F.pow(F.sum("events"), 2) / F.sum(F.pow("events", 2))).scalar()
+    """The summed weight of the days with events; a day with a few strays counts for little."""
+    days = counts.groupBy(period_of(F.col("hour"), _HOURS)).agg(*sums("count", "weighted"))
+    squares = F.sum(F.col("weighted") * F.col("count"))
+    return days.agg(F.pow(F.sum("weighted"), 2) / squares).scalar()
 
 
 def _smoothed_by_hour_of_day(counts: DataFrame) -> DataFrame:
@@ -83,5 +89,5 @@ def _smoothed_by_hour_of_day(counts: DataFrame) -> DataFrame:
     return (
         counts.select("*", F.explode(kernel).alias("shift", "weight"))
         .groupBy("wiki", F.pmod(F.col("hour") + F.col("shift"), _HOURS).alias("hour_of_day"))
-        .agg(F.sum(F.col("count") * F.col("weight")).alias("events"))
+        .agg(F.sum(F.col("weighted") * F.col("weight")).alias("events"))
     )

@@ -4,6 +4,7 @@ from datetime import date
 
 import numpy as np
 import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
 from changeflow.analytics.moderation import edits_with_outcome
@@ -152,10 +153,21 @@ def test_the_forecast_is_blind_to_its_own_day(spark):
     blind, seeing = (forecast.backtest(history(spark, *rows), day) for rows in (past, past + today))
     assert bag(blind.drop("actual")) == bag(seeing.drop("actual"))
     totals = seeing.groupBy("wiki").sum("actual", "previous_day", "forecast")
-    assert bag(totals) == bag([("daily", 2, 1, 1.0), ("long gone", 0, 0, 0.0)])
+    daily, long_gone = sorted(tuples(totals))
+    assert daily == ("daily", 2, 1, pytest.approx(1, abs=1e-5))
+    assert long_gone[:3] == ("long gone", 0, 0) and 0 < long_gone[3] < 1e-5
     assert max(tuples(seeing), key=lambda row: row[-1])[:4] == ("daily", start + 9 * HOUR, 2, 1)
 
 
+def test_old_events_still_count_but_less_than_recent_ones(spark):
+    day, ages = date(2024, 3, 10), {"old": 40, "recent": 1}
+    events = [{"wiki": wiki, "timestamp": midnight(day) - ago * DAY} for wiki, ago in ages.items()]
+    alone = frame(forecast.backtest(history(spark, events[0]), day))
+    together = frame(forecast.backtest(history(spark, *events), day)).groupby("wiki").forecast.sum()
+    assert alone.forecast.sum() == pytest.approx(1)
+    assert 0.05 < together["old"] < together["recent"]
+
+
 def test_a_few_misdated_events_hardly_lower_the_forecast(spark):
     day = date(2024, 3, 10)
     days_ago = [1, 2] * 200 + [10, 15, 20]
