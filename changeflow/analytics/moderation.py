@@ -5,34 +5,23 @@ from pyspark.sql import functions as F
 
 from changeflow.functions.events import all_present, event_date, has_event_time, is_bot
 from changeflow.operators.joins import join_on_keys
+from changeflow.operators.ranking import top_per_group
+from changeflow.sources.scratch import materialize
 
 # What ties a revert to the edit that it undoes: that edit's revision and the length before it.
 _UNDO_KEYS = ["wiki", "title", "reverted_revision", "restored_length"]
 
 
-def revert_pairs(events: DataFrame) -> DataFrame:
-    """Each edit with the next revision, where someone else brought back the earlier length.
+def deciding_pairs(events: DataFrame) -> DataFrame:
+    """Each revert with at most four of the authors claimed for the edit that it undid.
 
-    Copies of an event are merged on both sides first, so redeliveries cannot multiply the pairs.
+    A revert passes over just one author, its own. The two least names and the two latest edits
+    therefore hold the least name and the latest time among all the others.
     """
-    undone = (
-        _as_undone(events)
-        .where(_can_be_undone())
-        .groupBy(*_UNDO_KEYS, F.col("user").alias("reverted_user"))
-        .agg(F.max("timestamp").alias("edited_at"))
-    )
-    undoing = (
-        _as_undoing(events)
-        .groupBy(
-            *_UNDO_KEYS,
-            F.col("revision.new").alias("reverting_revision"),
-            F.col("user").alias("reverting_user"),
-            event_date().alias("event_date"),
-        )
-        .agg(F.min("timestamp").alias("reverted_at"), F.bool_or(is_bot()).alias("by_bot"))
-    )
-    pairs = join_on_keys(undoing, undone, _UNDO_KEYS, "inner")
-    return pairs.where(F.col("reverted_user") != F.col("reverting_user"))
+    undone = _undone(events)
+    by_name = top_per_group(undone, _UNDO_KEYS, ["reverted_user"], 2)
+    by_time = top_per_group(undone, _UNDO_KEYS, [F.desc("edited_at")], 2)
+    return _pairs(_undoing(events), by_name.unionByName(by_time))
 
 
 def edits_with_outcome(events: DataFrame) -> DataFrame:
@@ -52,7 +41,7 @@ def edits_with_outcome(events: DataFrame) -> DataFrame:
 def reverts(events: DataFrame) -> DataFrame:
     """One row per revert: who undid whose edit, how fast, and whether a bot did it."""
     return (
-        revert_pairs(events)
+        deciding_pairs(events)
         .groupBy("wiki", "title", "reverted_revision", "reverting_revision")
         .agg(
             F.min("reverted_user").alias("reverted_user"),
@@ -69,7 +58,7 @@ def edit_wars(events: DataFrame, min_reverts: int = 3) -> DataFrame:
     revision = F.col("reverting_revision")
     count_a, count_b = F.col("reverts_by_a"), F.col("reverts_by_b")
     return (
-        revert_pairs(events)
+        _pairs_of_combatants(events)
         .select(
             "wiki",
             "title",
@@ -113,6 +102,48 @@ def log_action_summary(events: DataFrame) -> DataFrame:
     )
 
 
+def _pairs_of_combatants(events: DataFrame) -> DataFrame:
+    """Reverts with the edits they undid, among users who both undid and were undone on the page."""
+    undone = materialize(join_on_keys(_undone(events), _undoing(events), _UNDO_KEYS, "left_semi"))
+    undoing = join_on_keys(_undoing(events), undone, _UNDO_KEYS, "left_semi")
+
+    def by_users_of(rows: DataFrame, user: str, others: DataFrame, other_user: str) -> DataFrame:
+        known = others.select("wiki", "title", F.col(other_user).alias(user)).distinct()
+        return join_on_keys(rows, known, known.columns, "left_semi")
+
+    undoing = materialize(by_users_of(undoing, "reverting_user", undone, "reverted_user"))
+    return _pairs(undoing, by_users_of(undone, "reverted_user", undoing, "reverting_user"))
+
+
+def _pairs(undoing: DataFrame, undone: DataFrame) -> DataFrame:
+    pairs = join_on_keys(undoing, undone, _UNDO_KEYS, "inner")
+    return pairs.where(F.col("reverted_user") != F.col("reverting_user"))
+
+
+def _undone(events: DataFrame) -> DataFrame:
+    """The edits that could be taken back, with the copies by one author merged."""
+    return (
+        _as_undone(events)
+        .where(_can_be_undone())
+        .groupBy(*_UNDO_KEYS, F.col("user").alias("reverted_user"))
+        .agg(F.max("timestamp").alias("edited_at"))
+    )
+
+
+def _undoing(events: DataFrame) -> DataFrame:
+    """The edits that could have taken one back, with the copies by one author merged."""
+    return (
+        _as_undoing(events)
+        .groupBy(
+            *_UNDO_KEYS,
+            F.col("revision.new").alias("reverting_revision"),
+            F.col("user").alias("reverting_user"),
+            event_date().alias("event_date"),
+        )
+        .agg(F.min("timestamp").alias("reverted_at"), F.bool_or(is_bot()).alias("by_bot"))
+    )
+
+
 def _timed_edits(events: DataFrame) -> DataFrame:
     return events.where((F.col("type") == "edit") & has_event_time())
 

@@ -17,6 +17,9 @@ _REGISTER_BITS = 14
 # Quantiles are right to within one rank in this many.
 _QUANTILE_ACCURACY = 10_000
 
+# The tasks' frequent-items sketches are merged into this many, and those into one.
+_SKETCH_GROUPS = 256
+
 _LAG_QUANTILES = {"p50_ms": 0.5, "p95_ms": 0.95, "p99_ms": 0.99}
 
 
@@ -76,13 +79,18 @@ def heavy_pages(events: DataFrame, share: float = 0.002, error: float = 0.001) -
     counters = ceil(10 / error)
     most_pages = ceil(1 / (share - error))
     page = F.concat(F.length("wiki").cast("string"), F.lit(" "), "wiki", "title")
-    frequent = F.call_function("approx_top_k", page, F.lit(most_pages), F.lit(counters))
+    accumulated = F.call_function("approx_top_k_accumulate", page, F.lit(counters))
+    combined = F.call_function("approx_top_k_combine", F.col("sketch"), F.lit(counters))
+    frequent = F.call_function("approx_top_k_estimate", combined, F.lit(most_pages))
 
     parts = F.split("item", " ", 2)
     wiki_length, names = parts[0].cast("int"), parts[1]
     return (
         events.where(all_present("wiki", "title"))
-        .agg(frequent.alias("frequent"), F.count("*").alias("total"))
+        .groupBy(F.spark_partition_id() % _SKETCH_GROUPS)
+        .agg(accumulated.alias("sketch"), F.count("*").alias("events"))
+        .groupBy(F.lit("all"))
+        .agg(frequent.alias("frequent"), F.sum("events").alias("total"))
         .select(F.inline("frequent"), "total")
         .where(F.col("count") >= (share - error / 2) * F.col("total"))
         .select(

@@ -5,6 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from changeflow.analytics import moderation
 from changeflow.operators.entities import join_entities
 from changeflow.operators.frames import decode_frames
 from changeflow.operators.joins import with_group_size
@@ -105,6 +106,24 @@ def test_a_hot_group_learns_its_size_in_many_tasks(hot_events, configure):
     assert largest_task_share(with_group_size(hot_events, ["qid"], "size")) < 0.2
 
 
+def test_many_authors_of_one_revert_are_not_paired_each_with_each(spark):
+    edits = spark.range(2000).selectExpr(
+        *("'a' AS wiki", "'P' AS title", "'edit' AS type", "id AS timestamp", "false AS bot"),
+        "format_string('user%04d', id DIV 2) AS user",
+        "named_struct('old', id % 2, 'new', id % 2 + 1) AS revision",
+        "named_struct('old', id % 2, 'new', 1 - id % 2) AS length",
+    )
+    assert moderation.deciding_pairs(edits).count() <= 4000
+    assert moderation.reverts(edits).collect() == [
+        ("a", "P", 1, 2, "user0000", "user0000", -1997, False)
+    ]
+
+
+def test_frequent_page_sketches_are_merged_in_two_levels(plan_of):
+    plan = plan_of("approx_heavy_pages")
+    assert "partial_approx_top_k_combine" in plan and plan.count("Exchange") == 2
+
+
 def test_one_long_capture_is_framed_by_many_tasks(spark, configure):
     configure(AS_IF_LARGE)
     lines = spark.range(30_000).selectExpr(
