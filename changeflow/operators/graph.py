@@ -1,7 +1,8 @@
 """Iterative graph algorithms on DataFrames of edges from ``src`` to ``dst``.
 
-Every pass is joins and aggregations whose result goes to shared storage, so lineage stays short
-and a lost executor costs part of one pass. No node's neighbours are ever gathered in one row.
+Every pass is joins and aggregations whose result replaces that of the pass before on shared
+storage, so lineage stays short and a lost executor costs part of one pass. No node's neighbours
+are ever gathered in one row.
 """
 
 from collections.abc import Sequence
@@ -10,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from changeflow.operators.joins import join_on_keys, with_group_size
-from changeflow.sources.scratch import materialize, materialize_counted, materialize_measured
+from changeflow.sources.scratch import Iteration, materialize, materialize_counted
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -19,12 +20,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
     In each pass every node merges into its best-connected neighbour, chance settling ties. Hubs
     collapse at once and long paths shrink by a constant factor, until no edge is left.
     """
-    arcs, arc_count = materialize_counted(_simple(_both_ways(edges)))
-    mergers = []
+    graph, mergers = Iteration(), []
+    arcs, arc_count = graph.advance(_simple(_both_ways(edges)))
     while arc_count:
         leaders = materialize(_best_neighbours(arcs, seed=len(mergers)))
         mergers.append(leaders)
-        arcs, arc_count = materialize_counted(_simple(_relabelled(arcs, leaders)))
+        arcs, arc_count = graph.advance(_simple(_relabelled(arcs, leaders)))
     return _final_leaders(mergers, edges)
 
 
@@ -35,17 +36,17 @@ def communities(edges: DataFrame) -> DataFrame:
     mergers happen at once. The graph shrinks to about a third each time, until no merger would
     gain anything. This is greedy agglomeration (Clauset, Newman and Moore, 2004) run in parallel.
     """
-    arcs, total = materialize_counted(_simple(_both_ways(edges)).withColumn("weight", F.lit(1)))
-    mergers = []
+    graph, choices, mergers = Iteration(), Iteration(), []
+    arcs, total = graph.advance(_simple(_both_ways(edges)).withColumn("weight", F.lit(1)))
     while total:
-        partners, movers = materialize_measured(
+        partners, movers = choices.advance(
             _best_partners(arcs, total), F.count_if(F.col("node") != F.col("partner"))
         )
         if not movers:
             break
         mergers.append(materialize(_partners_leaders(partners)))
         merged = _relabelled(arcs, mergers[-1]).groupBy("src", "dst")
-        arcs = materialize(merged.agg(F.sum("weight").alias("weight")))
+        arcs, _ = graph.advance(merged.agg(F.sum("weight").alias("weight")))
     return _final_leaders(mergers, edges)
 
 
@@ -56,7 +57,8 @@ def farthest_ancestors(links: DataFrame, keys: Sequence[str]) -> DataFrame:
     about log2(n) passes.
     """
     links = links.select(*keys, "node", "ancestor", "distance", F.lit(True).alias("is_open"))
-    links, open_count = materialize_counted(links)
+    jumps = Iteration()
+    links, open_count = jumps.advance(links)
     while open_count:
         onward = F.struct("ancestor", "distance", "is_open").alias("onward")
         targets = links.select(*keys, F.col("node").alias("ancestor"), onward)
@@ -67,7 +69,7 @@ def farthest_ancestors(links: DataFrame, keys: Sequence[str]) -> DataFrame:
             (F.col("distance") + F.zeroifnull("onward.distance")).alias("distance"),
             F.coalesce("onward.is_open", F.lit(False)).alias("is_open"),
         )
-        links, open_count = materialize_measured(
+        links, open_count = jumps.advance(
             jumped.unionByName(links.where(~F.col("is_open"))), F.count_if("is_open")
         )
     return links.drop("is_open")
@@ -93,8 +95,9 @@ def page_rank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) ->
 
     scores = nodes.withColumn("score", F.lit(1 / node_count))
     passed_on = F.sum(damping * F.col("score") * F.col("share")).alias("received")
+    steps = Iteration()
     for _ in range(iterations):
-        received, total = materialize_measured(
+        received, total = steps.advance(
             shares.join(scores, "src").groupBy("dst").agg(passed_on), F.sum("received")
         )
         # Whatever did not travel along an edge is spread evenly.

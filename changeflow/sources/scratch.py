@@ -56,8 +56,30 @@ def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
 
 def materialize_measured(rows: DataFrame, aggregate: Column) -> tuple[DataFrame, Any]:
     """``materialize``, and the value of an aggregate that is taken in the same pass."""
+    return _stored_in(_scope.get() or work_folder(rows.sparkSession), rows, aggregate)
+
+
+class Iteration:
+    """Materializes the successive states of a loop, and frees each once the next is stored."""
+
+    def __init__(self) -> None:
+        self._folder: OwnedFolder | None = None
+
+    def advance(self, rows: DataFrame, aggregate: Column | None = None) -> tuple[DataFrame, Any]:
+        """Store the next state, and return it with an aggregate: by default its number of rows."""
+        spark, previous = rows.sparkSession, self._folder
+        parent = _scope.get() or work_folder(spark)
+        self._folder = OwnedFolder(spark, f"{parent}/{uuid.uuid4().hex}")
+        aggregate = F.count("*") if aggregate is None else aggregate
+        state = _stored_in(self._folder.location, rows, aggregate)
+        if previous is not None:
+            previous.remove()
+        return state
+
+
+def _stored_in(folder: str, rows: DataFrame, aggregate: Column) -> tuple[DataFrame, Any]:
     spark, observation = rows.sparkSession, Observation()
-    location = f"{_scope.get() or work_folder(spark)}/{uuid.uuid4().hex}"
+    location = f"{folder}/{uuid.uuid4().hex}"
     observed = rows.observe(observation, F.count("*").alias("rows"), aggregate.alias("value"))
     observed.write.parquet(location)
     stored, measures = spark.read.schema(rows.schema).parquet(location), observation.get

@@ -6,7 +6,7 @@ from types import SimpleNamespace
 import pytest
 
 from changeflow.sources import scratch
-from changeflow.sources.filesystem import OwnedFolder
+from changeflow.sources.filesystem import OwnedFolder, exists
 
 
 def test_a_scope_uses_the_shared_folder_and_removes_only_its_own(spark):
@@ -21,6 +21,15 @@ def test_a_scope_uses_the_shared_folder_and_removes_only_its_own(spark):
     assert set(shared.iterdir()) == before
 
 
+def test_an_iteration_keeps_only_its_latest_state(spark):
+    steps = scratch.Iteration()
+    first, _ = steps.advance(spark.range(5))
+    first_files = first.inputFiles()
+    second, count = steps.advance(first.where("id > 1"))
+    assert count == second.count() == 3
+    assert not any(exists(spark, file) for file in first_files)
+
+
 def test_an_existing_folder_cannot_be_taken_over(spark, tmp_path):
     with pytest.raises(FileExistsError):
         OwnedFolder(spark, str(tmp_path))
