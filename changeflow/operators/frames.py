@@ -25,15 +25,43 @@ def line_block() -> Column:
     return F.shiftright("line_no", _LINE_BLOCK_BITS)
 
 
-def decode_frames(lines: DataFrame, block: Column | None = None) -> DataFrame:
+def block_summaries(lines: DataFrame, block: Column | None = None) -> DataFrame:
+    """Per capture and block, its ``first`` line, its ``latest`` one and its ``last_empty`` one."""
+    own_block = line_block() if block is None else block
+    return lines.groupBy("capture_id", own_block.alias("own_block")).agg(
+        F.min("line_no").alias("first"),
+        F.min_by("received_at", "line_no").alias("first_at"),
+        F.max_by("line_no", "received_at").alias("latest"),
+        F.max("received_at").alias("last_at"),
+        F.max(F.when(F.col("line_text") == "", F.col("line_no"))).alias("last_empty"),
+    )
+
+
+def merged_summaries(summaries: DataFrame, *keys: str) -> DataFrame:
+    """Combine ``block_summaries`` of different lines into one for each value of some keys."""
+    return summaries.groupBy(*keys).agg(
+        F.min("first").alias("first"),
+        F.min_by("first_at", "first").alias("first_at"),
+        F.max_by("latest", "last_at").alias("latest"),
+        F.max("last_at").alias("last_at"),
+        F.max("last_empty").alias("last_empty"),
+    )
+
+
+def decode_frames(
+    lines: DataFrame, block: Column | None = None, summaries: DataFrame | None = None
+) -> DataFrame:
     """One row per frame, a run of lines that an empty line closes, with its type, id and data.
 
     ``line_no`` and ``received_at`` are the closing line's. ``started_at`` is when the capture's
     first line arrived, and ``latest_at`` the greatest arrival time so far. ``data`` is null unless
     ``has_data``. Lines that nothing closes make no frame. If a ``block`` is given, it orders the
-    lines, and ``line_no`` only has to rise within each block.
+    lines, and ``line_no`` only has to rise within each block. Given the ``block_summaries``, the
+    lines are read once instead of twice.
     """
-    fields = _with_closing_block(lines, line_block() if block is None else block).withColumns(
+    block = line_block() if block is None else block
+    summaries = block_summaries(lines, block) if summaries is None else summaries
+    fields = _with_closing_block(lines.withColumn("own_block", block), summaries).withColumns(
         {
             "is_empty": F.col("line_text") == "",
             "is_data": F.col("line_text").startswith("data:"),
@@ -50,20 +78,20 @@ def decode_frames(lines: DataFrame, block: Column | None = None) -> DataFrame:
         }
     )
 
-    run = in_order.partitionBy("capture_id", "block", "run").rowsBetween(
-        Window.unboundedPreceding, Window.unboundedFollowing
+    def placed(name: str) -> Column:
+        return F.when(F.col(name).isNotNull(), F.struct("own_block", "line_no", name))
+
+    closing_line = F.struct("line_no", "received_at", "started_at", "latest_at")
+    frames = runs.groupBy("capture_id", "block", "run").agg(
+        F.count("*").alias("line_count"),
+        F.max(F.when(F.col("is_empty"), closing_line)).alias("closing"),
+        F.max(placed("event"))["event"].alias("event"),
+        F.max(placed("id"))["id"].alias("frame_id"),
+        F.bool_or("is_data").alias("has_data"),
+        F.sort_array(F.collect_list(placed("data")))["data"].alias("data_lines"),
     )
-    closed = runs.withColumns(
-        {
-            "line_count": F.count("*").over(run),
-            "event": F.last("event", ignorenulls=True).over(run),
-            "frame_id": F.last("id", ignorenulls=True).over(run),
-            "has_data": F.bool_or("is_data").over(run),
-            "data_lines": F.collect_list("data").over(run),
-        }
-    ).where(F.col("is_empty") & (F.col("line_count") > 1))
-    return closed.select(
-        *("capture_id", "block", "line_no", "received_at", "started_at", "latest_at"),
+    return frames.where(F.col("closing").isNotNull() & (F.col("line_count") > 1)).select(
+        *("capture_id", "block", "closing.*"),
         F.when(has_text(F.col("event")), F.col("event")).otherwise(MESSAGE_EVENT).alias("event"),
         "frame_id",
         "has_data",
@@ -123,22 +151,25 @@ def as_messages(frames: DataFrame, scrub: bool) -> DataFrame:
     )
 
 
-def event_messages(lines: DataFrame, seconds: int = CAPTURE_SECONDS) -> DataFrame:
+def event_messages(
+    lines: DataFrame, seconds: int = CAPTURE_SECONDS, summaries: DataFrame | None = None
+) -> DataFrame:
     """What the filtering relay publishes: the message frames that were closed in time."""
-    frames = message_frames(decode_frames(lines))
+    frames = message_frames(decode_frames(lines, summaries=summaries))
     return as_messages(frames.where(is_in_time("received_at", seconds)), scrub=True)
 
 
-def verbatim_messages(lines: DataFrame, seconds: int = CAPTURE_SECONDS) -> DataFrame:
+def verbatim_messages(
+    lines: DataFrame, seconds: int = CAPTURE_SECONDS, summaries: DataFrame | None = None
+) -> DataFrame:
     """What the verbatim relay publishes: every frame with a data line, until time is up."""
-    frames = decode_frames(lines).where(F.col("has_data") & is_in_time("latest_at", seconds))
-    return as_messages(frames, scrub=False)
+    frames = decode_frames(lines, summaries=summaries).where("has_data")
+    return as_messages(frames.where(is_in_time("latest_at", seconds)), scrub=False)
 
 
-def _with_closing_block(lines: DataFrame, own_block: Column) -> DataFrame:
+def _with_closing_block(lines: DataFrame, summaries: DataFrame) -> DataFrame:
     """Add ``block``, in which the line's frame is closed; null in a capture of just one block."""
-    lines = lines.withColumn("own_block", own_block)
-    blocks = materialize(_blocks_of_long_captures(lines))
+    blocks = materialize(_blocks_of_long_captures(summaries))
     is_short_capture = F.col("started_at").isNull()
     is_closed_here = F.col("line_no") <= F.col("last_empty")
     closing_block = F.when(is_closed_here, F.col("own_block")).otherwise(F.col("next_closing"))
@@ -149,7 +180,7 @@ def _with_closing_block(lines: DataFrame, own_block: Column) -> DataFrame:
     )
 
 
-def _blocks_of_long_captures(lines: DataFrame) -> DataFrame:
+def _blocks_of_long_captures(summaries: DataFrame) -> DataFrame:
     """What each block must know of the others; few rows, since most captures are one block."""
     capture = Window.partitionBy("capture_id")
     forwards = capture.orderBy("own_block")
@@ -157,13 +188,7 @@ def _blocks_of_long_captures(lines: DataFrame) -> DataFrame:
     later = capture.orderBy(F.desc("own_block")).rowsBetween(Window.unboundedPreceding, -1)
     closing = F.when(F.col("last_empty").isNotNull(), F.col("own_block"))
     return (
-        lines.groupBy("capture_id", "own_block")
-        .agg(
-            F.min_by("received_at", "line_no").alias("first_at"),
-            F.max("received_at").alias("last_at"),
-            F.max(F.when(F.col("line_text") == "", F.col("line_no"))).alias("last_empty"),
-        )
-        .withColumn("blocks", F.count("*").over(capture))
+        summaries.withColumn("blocks", F.count("*").over(capture))
         .where(F.col("blocks") > 1)
         .select(
             "capture_id",

@@ -1,5 +1,7 @@
 """Framing Server-Sent Events, and the two relays' rules."""
 
+import time
+
 from changeflow.operators import frames
 from changeflow.schemas import FEED_LINE
 from tests.builders import feed_line, table
@@ -39,6 +41,19 @@ def test_a_frame_may_span_many_blocks_of_lines_but_no_captures(spark):
     assert tuples(decoded.select("capture_id", "data")) == [(1, "a\nb")]
 
 
+def test_a_frame_of_very_many_lines_takes_linear_time(spark):
+    lines = spark.range(100_001).selectExpr(
+        "id * 0 AS capture_id",
+        "id AS line_no",
+        "timestamp_seconds(0) AS received_at",
+        "if(id < 100000, concat('data: ', id), '') AS line_text",
+    )
+    started = time.monotonic()
+    ((data,),) = tuples(frames.decode_frames(lines).select("data"))
+    assert data == "\n".join(map(str, range(100_000)))
+    assert time.monotonic() - started < 30
+
+
 def test_the_relays_differ_in_what_they_publish(spark):
     lines = lines_of(
         spark,
