@@ -50,13 +50,31 @@ def bot_vs_human(gold: DataFrame) -> DataFrame:
 
 def all_reports(gold: DataFrame) -> DataFrame:
     """The three reports in one table of ``report``, ``item`` and ``total``."""
-    who = F.when(F.col("is_bot"), "bot").otherwise("human")
-    return (
-        _as_report("over_time", totals_by_window(gold), F.unix_seconds(WINDOW_START), "total_edits")
-        .unionByName(_as_report("top_wikis", top_wikis(gold), F.col("wiki"), "total_edits"))
-        .unionByName(_as_report("bot_vs_human", bot_vs_human(gold), who, "total"))
+    return _in_one_table(totals_by_window(gold), top_wikis(gold), bot_vs_human(gold))
+
+
+def numbered_reports(gold: DataFrame) -> DataFrame:
+    """``all_reports`` with each row's ``position`` in its chart, from one pass over gold."""
+    keys = [WINDOW_START, "wiki", "is_bot"]
+    totals = materialize(
+        gold.groupingSets([[key] for key in keys], *keys).agg(
+            F.sum("event_count").alias("event_count"),
+            *((F.grouping(key) == 0).alias(f"by_{key}") for key in keys),
+        )
     )
+    windows, wikis, flags = (totals.where(f"by_{key}") for key in keys)
+    bots_first = top(bot_vs_human(flags), [F.desc("is_bot")], 2)
+    return _in_one_table(activity_over_time(windows), top_wikis(wikis), bots_first, "position")
 
 
-def _as_report(name: str, rows: DataFrame, item: Column, total: str) -> DataFrame:
-    return rows.select(F.lit(name), item.cast("string"), total).toDF("report", "item", "total")
+def _in_one_table(windows: DataFrame, wikis: DataFrame, flags: DataFrame, *kept: str) -> DataFrame:
+    def report(name: str, rows: DataFrame, item: Column, total: str) -> DataFrame:
+        chosen = rows.select(F.lit(name), item.cast("string"), total, *kept)
+        return chosen.toDF("report", "item", "total", *kept)
+
+    who = F.when(F.col("is_bot"), "bot").otherwise("human")
+    return (
+        report("over_time", windows, F.unix_seconds(WINDOW_START), "total_edits")
+        .unionByName(report("top_wikis", wikis, F.col("wiki"), "total_edits"))
+        .unionByName(report("bot_vs_human", flags, who, "total"))
+    )

@@ -8,9 +8,9 @@ from changeflow.functions.entities import HTTP_OK, ID_SEPARATOR, requested_ids
 from changeflow.functions.events import sums
 from changeflow.functions.text import pieces
 from changeflow.operators.joins import join_on_keys
-from changeflow.operators.lookup import answered_entities, with_answers
 from changeflow.operators.ordered import MOST_ROWS_UNBLOCKED, BlockedOrder
 from changeflow.operators.parse import parse_usable_ids
+from changeflow.operators.responses import answered_entities, with_answers
 from changeflow.sources.scratch import materialize
 from changeflow.sources.service_client import MAX_IDS_PER_REQUEST
 

@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 from changeflow.analytics import dashboard
 from changeflow.analytics.quality import gold_audit
 from changeflow.deployment import MONITORS, Deployment, SettingsError
+from changeflow.plans.gold import repair_gold
 from changeflow.queries.catalog import all_queries
 from changeflow.session import build_session
-from changeflow.sources.batch_folders import BatchFolders
+from changeflow.sources.partitioned import PartitionedTable
 
 _REPORTS = {
     "activity_over_time": dashboard.activity_over_time,
@@ -80,7 +81,8 @@ def _monitor(arguments: Namespace) -> None:
     """Have a monitor process the messages that it has not seen."""
     deployment, spark = _open(arguments)
     job = deployment.monitor(spark, arguments.monitor)
-    job.start(deployment.message_log(spark).stream(), arguments.every).awaitTermination()
+    messages = deployment.monitor_input(spark, arguments.monitor)
+    job.start(messages, arguments.every).awaitTermination()
 
 
 def _report(arguments: Namespace) -> None:
@@ -101,11 +103,14 @@ def _audit(arguments: Namespace) -> None:
     _deliver(days.orderBy("window_date", ascending=False), arguments)
 
 
-def _superseded(arguments: Namespace) -> None:
-    """Print the folders of a table that are no longer read and may be deleted."""
-    folders = BatchFolders(build_session(), arguments.table.rstrip("/"))
-    for folder in folders.superseded():
-        print(folders.location(folder))
+def _repair(arguments: Namespace) -> None:
+    """Replace the days on which gold disagrees with silver by a recount, and print them."""
+    deployment, spark = _open(arguments)
+    warehouse = deployment.warehouse(spark)
+    if not isinstance(warehouse.gold, PartitionedTable):
+        raise SettingsError("only gold that is a folder and not incremental is repaired by day")
+    for date in repair_gold(warehouse.gold, warehouse.silver.read(), warehouse.windows):
+        print(date)
 
 
 def _query(arguments: Namespace) -> None:
@@ -139,7 +144,6 @@ def _parser() -> ArgumentParser:
         "monitor": {"choices": MONITORS},
         "report": {"choices": [*_REPORTS, *MONITORS]},
         "name": {"choices": all_queries(), "metavar": "name", "help": "as shown by list"},
-        "table": {"help": "the folder of a table"},
         "data_dir": {"help": "the folder of input tables"},
         "--every": {"help": 'keep running at an interval such as "30 seconds"'},
         "--output": {"help": "write the whole result as Parquet to this new folder"},
@@ -157,7 +161,7 @@ def _parser() -> ArgumentParser:
         ("monitor", _monitor, ["settings", "monitor", "--every"]),
         ("report", _report, ["settings", "report", "--output", "--rows"]),
         ("audit", _audit, ["settings", "--output", "--rows"]),
-        ("superseded", _superseded, ["table"]),
+        ("repair", _repair, ["settings"]),
         ("query", _query, ["name", "data_dir", "--output", "--rows"]),
         ("list", _list, []),
     ]:

@@ -21,7 +21,7 @@ from changeflow.schemas import ENTITY_RECORD, FEED_LINE, GOLD, MESSAGE, PAYLOAD,
 from changeflow.sources.captures import stream_capture_text
 from changeflow.sources.entity_service import EntityService, RemoteService, SnapshotService
 from changeflow.sources.evolution import widened
-from changeflow.sources.file_stream import stream_parquet
+from changeflow.sources.file_stream import WHOLE_BACKLOG, stream_parquet
 from changeflow.sources.messages import FileLog, KafkaLog, MessageLog
 from changeflow.sources.service_client import LookupSettings
 from changeflow.sources.tables import CatalogTable, FolderTable
@@ -33,6 +33,7 @@ from changeflow.streaming.gold import FinalWindowCounts, GoldUpsert
 from changeflow.streaming.ingest import CAPTURED_EVENT, CaptureIngest
 from changeflow.streaming.log_scan import LogScan
 from changeflow.streaming.relay import CaptureRelay, FeedRelay
+from changeflow.streaming.replay import BATCH_ROWS, OrderedReplay
 from changeflow.streaming.sessions import EditorSessions
 
 # The jobs that follow the message log beside ingest, by their names in the settings file.
@@ -125,6 +126,17 @@ class TablesSection:
             raise ValueError("incremental gold needs silver and gold to be folders")
 
 
+@dataclass(frozen=True)
+class ReplaySection:
+    """How many rows make a batch for the jobs whose backlog is put in order first."""
+
+    batch_rows: int = BATCH_ROWS
+
+    def __post_init__(self) -> None:
+        if self.batch_rows < 1:
+            raise ValueError("batch_rows must be positive")
+
+
 def _monitors_section(**monitors: dict) -> dict[str, dict]:
     """Each monitor's limits, which are the arguments of its job that default to a number."""
     for name, limits in monitors.items():
@@ -146,6 +158,7 @@ _SECTIONS = {
     "lookup": LookupSettings,
     "tables": TablesSection,
     "windows": Windows,
+    "replay": ReplaySection,
     "monitors": _monitors_section,
 }
 
@@ -162,6 +175,7 @@ class Deployment:
     lookup: LookupSettings
     tables: TablesSection
     windows: Windows
+    replay: ReplaySection
     monitors: dict[str, dict]
 
     @classmethod
@@ -184,7 +198,7 @@ class Deployment:
     def relay_input(self, spark: SparkSession) -> DataFrame:
         """The stream that the relay reads: the rows of lines or, without any, the raw captures."""
         if self.feed.path is not None:
-            return stream_parquet(spark, self.feed.path, FEED_LINE)
+            return stream_parquet(spark, self.feed.path, FEED_LINE, WHOLE_BACKLOG)
         if self.feed.raw_captures is None:
             raise SettingsError("section [feed] has no path and no raw_captures")
         return self.capture_text(spark)
@@ -237,12 +251,13 @@ class Deployment:
             house = replace(house, rejected=FolderTable(spark, f"{tables.folder}/rejected"))
         return replace(house, keep=self.ingest.keep, payload=self.payload(spark))
 
-    def relay_job(self, spark: SparkSession) -> FeedRelay | CaptureRelay:
+    def relay_job(self, spark: SparkSession) -> OrderedReplay | CaptureRelay:
         """The job that publishes ``relay_input`` to the log."""
         feed, log, progress = self.feed, self.message_log(spark), f"{self.tables.folder}/progress"
         if feed.path is None:
             return CaptureRelay(f"{progress}/capture_relay", log, feed.verbatim)
-        return FeedRelay(spark, f"{progress}/relay", log, feed.capture_seconds, feed.verbatim)
+        relay = FeedRelay(spark, f"{progress}/relay", log, feed.capture_seconds, feed.verbatim)
+        return OrderedReplay(spark, relay, self.replay.batch_rows)
 
     def capture_job(self, spark: SparkSession) -> CaptureIngest:
         """The job that parses ``capture_text`` into the table ``captured_events``."""
@@ -254,4 +269,10 @@ class Deployment:
         job_type, settings = MONITORS[name], dict(self.monitors.get(name, {}))
         if "windows" in inspect.signature(job_type).parameters:
             settings["windows"] = self.windows
-        return job_type(spark, f"{self.tables.folder}/monitors/{name}", **settings)
+        job = job_type(spark, f"{self.tables.folder}/monitors/{name}", **settings)
+        return OrderedReplay(spark, job, self.replay.batch_rows) if job.order else job
+
+    def monitor_input(self, spark: SparkSession, name: str) -> DataFrame:
+        """The message log as a monitor must get it: uncut, if it is to be put in order."""
+        log = self.message_log(spark)
+        return log.backlog() if MONITORS[name].order else log.stream()

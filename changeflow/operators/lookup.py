@@ -11,16 +11,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from changeflow.functions.clock import period_of
-from changeflow.functions.entities import (
-    DEFAULT_LANGUAGE,
-    HTTP_OK,
-    ID_SEPARATOR,
-    answered_records,
-    parse_record,
-    record_text,
-    requested_ids,
-)
-from changeflow.operators.columns import pad_columns, with_computed
+from changeflow.functions.entities import ID_SEPARATOR
+from changeflow.operators.columns import pad_columns
 from changeflow.operators.entities import distinct_ids, join_entities, usable_ids
 from changeflow.schemas import ENTITY
 from changeflow.sources.entity_service import EntityService
@@ -48,55 +40,6 @@ def request_batches(ids: DataFrame, id_count: int, size: int = MAX_IDS_PER_REQUE
     )
 
 
-def with_answers(responses: DataFrame) -> DataFrame:
-    """Replace ``body`` by ``answers``, a map from id to raw record; null if the request failed."""
-    answers = answered_records(F.col("status_code"), F.col("body"))
-    return with_computed(responses, "answers", answers).drop("body")
-
-
-def answered_entities(responses: DataFrame, language: str = DEFAULT_LANGUAGE) -> DataFrame:
-    """One row per response and entity in it, asked for or not, with ``qid`` and its text."""
-    answers = F.col("answers")
-    entries = F.transform(
-        F.array_distinct(F.map_keys(answers)),
-        lambda qid: F.struct(
-            qid.alias("qid"), parse_record(answers[qid], language).alias("record")
-        ),
-    )
-    return (
-        with_answers(responses.where(F.col("status_code") == HTTP_OK))
-        .select("*", F.inline(entries))
-        .withColumns(record_text(F.col("record"), language))
-        .drop("answers", "record")
-    )
-
-
-def request_outcomes(responses: DataFrame, language: str = DEFAULT_LANGUAGE) -> DataFrame:
-    """One row per response and id asked for, with its ``outcome`` and, if ``ok``, its text."""
-    answers, status = F.col("answers"), F.col("status_code")
-    entries = F.transform(
-        requested_ids(F.col("ids")),
-        lambda qid: F.struct(
-            qid.alias("qid"),
-            F.when(status.isNull(), "timeout")
-            .when(status != HTTP_OK, "http_error")
-            .when(answers.isNull(), "bad_body")
-            .when(~F.array_contains(F.map_keys(answers), qid), "not_returned")
-            .otherwise("ok")
-            .alias("outcome"),
-            parse_record(answers[qid], language).alias("record"),
-        ),
-    )
-    is_ok = F.col("outcome") == "ok"
-    text = record_text(F.col("record"), language)
-    return (
-        with_answers(responses)
-        .select("*", F.inline(entries))
-        .withColumns({name: F.when(is_ok, value) for name, value in text.items()})
-        .drop("answers", "record")
-    )
-
-
 def lookup(ids: DataFrame, service: EntityService) -> DataFrame:
     """Ask the service now for distinct ids; one ``(qid, label, desc)`` row each, answered or not.
 
@@ -104,19 +47,23 @@ def lookup(ids: DataFrame, service: EntityService) -> DataFrame:
     Without ids the service is not asked at all. Text that a request would take for no id or for
     several is left out.
     """
+    return lookup_counted(ids, service)[0]
+
+
+def lookup_counted(ids: DataFrame, service: EntityService) -> tuple[DataFrame, int]:
+    """``lookup``, and the number of ids that the service was asked for."""
     single = usable_ids(ids).where(~F.col("qid").contains(ID_SEPARATOR))
     ids, id_count = materialize_counted(single.select("qid"))
     if id_count == 0:
-        return pad_columns(ids, ENTITY).limit(0)
+        return pad_columns(ids, ENTITY).limit(0), 0
     requests = request_batches(ids, id_count, service.settings.ids_per_request)
-    outcomes = request_outcomes(service.answer(requests), service.settings.language)
     has_failed = ~F.col("outcome").isin("ok", "not_returned")
     stored, failed = materialize_measured(
-        outcomes.select(*ENTITY.names, "outcome"), F.count_if(has_failed)
+        ids.join(service.answer(requests), "qid", "left"), F.count_if(has_failed)
     )
     if failed:
         logging.getLogger(__name__).warning("Requests failed for %d of %d ids", failed, id_count)
-    return stored.drop("outcome")
+    return stored.drop("outcome"), id_count
 
 
 def enrich(events: DataFrame, service: EntityService) -> DataFrame:

@@ -6,10 +6,10 @@ from pyspark.sql import functions as F
 from changeflow.functions.clock import HOUR, MICROS_PER_SECOND
 from changeflow.functions.text import has_text
 from changeflow.operators.entities import current_entries, join_entities
-from changeflow.operators.lookup import lookup
+from changeflow.operators.lookup import lookup, lookup_counted
 from changeflow.schemas import ENTITY, TEXT, TIME, fields_of, struct_of
-from changeflow.sources.batch_tables import KeyedTable
 from changeflow.sources.entity_service import EntityService
+from changeflow.sources.keyed import KeyedTable
 from changeflow.sources.scratch import materialize
 
 MAX_AGE_SECONDS = 72 * HOUR
@@ -47,23 +47,41 @@ class EntityDimension:
         """Take over each id's current entry from an append-only cache of earlier lookups."""
         self._table.upsert(current_entries(cache).withColumn("origin", F.lit(FROM_CACHE)), batch)
 
-    def resolve(self, ids: DataFrame, batch: str) -> DataFrame:
-        """The entries of distinct ids, after asking the service for just the unknown ones."""
-        ids = materialize(ids)
-        unknown = ids.join(self._table.find(ids), "qid", "left_anti")
-        self._store_successes(lookup(unknown, self._service), F.current_timestamp(), batch)
+    def find(self, ids: DataFrame) -> DataFrame:
+        """The entries of those ids that are known."""
         return self._table.find(ids)
 
+    def fetch(self, ids: DataFrame, batch: str) -> int:
+        """Ask the service for distinct ids and store its successes; return how many were asked for.
+
+        A batch that has been stored already asks for nothing.
+        """
+        if batch in self._table.applied():
+            return 0
+        answers, id_count = lookup_counted(ids, self._service)
+        self._store_successes(answers, F.current_timestamp(), batch)
+        return id_count
+
+    def fetch_unknown(self, ids: DataFrame, batch: str) -> int:
+        """``fetch`` just the ids that have no entry."""
+        if batch in self._table.applied():
+            return 0
+        return self.fetch(ids.join(self.read(), "qid", "left_anti"), batch)
+
     def revalidate(
         self, now: Column, batch: str, max_age_seconds: int = MAX_AGE_SECONDS
     ) -> DataFrame:
         """Fetch expired entries again; return all entries with ``old_label`` and an ``outcome``.
 
         An entry is ``fresh``, or else ``confirmed``, ``changed`` or ``unavailable``. In the last
-        case it keeps its text and stays expired, so the next revalidation tries again.
+        case it keeps its text and stays expired, so the next revalidation tries again. Each
+        revalidation needs a batch name of its own.
         """
+        if batch in self._table.applied():
+            raise ValueError(f"the dimension already has a batch named {batch}")
         age = F.unix_micros(now) - F.unix_micros("fetched_at")
-        entries = self.read().withColumn("expired", age > max_age_seconds * MICROS_PER_SECOND)
+        expired = age > max_age_seconds * MICROS_PER_SECOND
+        entries = materialize(self.read().withColumn("expired", expired))
         answers = lookup(entries.where("expired"), self._service)
         self._store_successes(answers, now, batch)
 

@@ -1,10 +1,11 @@
-"""Keeping gold, the table of window counts, up to date: by rebuilding it or by adding to it."""
+"""Keeping gold, the table of window counts, right: by rebuilding, mending or adding to it."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from changeflow.analytics.quality import compare_gold
 from changeflow.operators.windows import (
     GOLD_GROUPS,
     WINDOW_START,
@@ -12,17 +13,29 @@ from changeflow.operators.windows import (
     gold_counts,
     window_date,
 )
-from changeflow.schemas import DATE, GOLD, TEXT, fields_of, struct_of
-from changeflow.sources.batch_tables import KeyedTable
-from changeflow.sources.tables import FolderTable, Table, WriteMode
+from changeflow.schemas import GOLD, TEXT, fields_of, struct_of
+from changeflow.sources.keyed import KeyedTable
+from changeflow.sources.partitioned import PartitionedTable, Partitioning, WriteMode
+from changeflow.sources.scratch import materialize, scratch_scope
+from changeflow.sources.tables import CatalogTable, FolderTable
+
+_INCREMENTAL_GOLD = struct_of({**fields_of(GOLD), "created_in": TEXT, "changed_in": TEXT})
+
+GoldTable = PartitionedTable | CatalogTable
+
+
+def by_window_date() -> Partitioning:
+    """How stored window counts are split: by the UTC date on which a window starts."""
+    return Partitioning("window_date", window_date())
 
-_INCREMENTAL_GOLD = struct_of(
-    {**fields_of(GOLD), "created_in": TEXT, "changed_in": TEXT, "window_date": DATE}
-)
+
+def gold_table(spark: SparkSession, path: str) -> PartitionedTable:
+    """Gold as a plain Parquet table with a folder for each date."""
+    return PartitionedTable(spark, path, GOLD, by_window_date())
 
 
 def build_gold(
-    silver: DataFrame, gold: Table, windows: Windows = Windows(), mode: WriteMode = "overwrite"
+    silver: DataFrame, gold: GoldTable, windows: Windows = Windows(), mode: WriteMode = "overwrite"
 ) -> DataFrame:
     """Count all of silver, store the counts and return the stored table.
 
@@ -33,27 +46,44 @@ def build_gold(
     return gold.read()
 
 
-def accumulated(
-    table: KeyedTable, counts: DataFrame, measures: Sequence[str], batch: str
-) -> DataFrame:
-    """A batch's window counts plus those stored before it, which remain visible as ``stored``."""
+def repair_gold(
+    gold: PartitionedTable, silver: DataFrame, windows: Windows = Windows()
+) -> list[str]:
+    """Replace the dates on which gold disagrees with a recount of silver, and return them.
+
+    The files of sound dates are not touched. Nothing is remembered between runs: a date that a
+    failure left half replaced is simply unsound the next time.
+    """
+    with scratch_scope(gold.spark):
+        recount = materialize(gold_counts(silver, windows))
+        faults = F.col("missing") + F.col("repeated") + F.col("miscounted")
+        unsound = compare_gold(gold.read(), recount).where(faults > 0).select("window_date")
+        dates = sorted(day.isoformat() for (day,) in unsound.collect())
+        if dates:
+            gold.replace(dates, recount.where(window_date().cast("string").isin(dates)))
+    return dates
+
+
+def accumulated(table: KeyedTable, counts: DataFrame, measures: Sequence[str]) -> DataFrame:
+    """New window counts plus the stored ones, which remain visible as ``stored``."""
     totals = {name: F.col(name) + F.zeroifnull(F.col("stored")[name]) for name in measures}
-    dated = counts.withColumn("window_date", window_date())
-    return table.with_stored(dated, batch).withColumns(totals)
+    return table.with_stored(counts).withColumns(totals)
 
 
 class IncrementalGold:
-    """Gold that takes the counts of new events only, and touches just the groups they fall in."""
+    """Gold that takes the counts of new events only, and rewrites just the dates they fall on."""
 
     def __init__(self, spark: SparkSession, path: str):
         keys = [WINDOW_START, *GOLD_GROUPS]
-        self._table = KeyedTable(spark, path, _INCREMENTAL_GOLD, keys, "window_date")
+        self._table = KeyedTable(spark, path, _INCREMENTAL_GOLD, keys, by_window_date())
 
     def add(self, counts: DataFrame, batch: str) -> None:
         """Add gold rows to the stored counts, unless a batch of that name was added already."""
+        if batch in self._table.applied():
+            return
         name = F.lit(batch)
         stamps = {"created_in": F.coalesce("stored.created_in", name), "changed_in": name}
-        merged = accumulated(self._table, counts, ["event_count"], batch)
+        merged = accumulated(self._table, counts, ["event_count"])
         self._table.upsert(merged.withColumns(stamps), batch)
 
     def catch_up(self, silver: FolderTable, windows: Windows = Windows()) -> None:
@@ -62,7 +92,7 @@ class IncrementalGold:
         They are stored under the name of the newest one, so the counts and the record of how far
         they go are a single write. Gold that follows silver this way must take no other batches.
         """
-        stored, counted = silver.batches(), self._table.batches()
+        stored, counted = silver.batches(), self._table.applied()
         if counted and counted[-1] not in stored:
             raise ValueError(f"gold has counted a batch that silver does not have: {counted[-1]}")
         new = stored[stored.index(counted[-1]) + 1 :] if counted else stored

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from changeflow.functions.events import all_present, is_content_change
 from changeflow.schemas import LONG, TEXT, struct_of
-from changeflow.sources.batch_tables import KeyedTable
+from changeflow.sources.keyed import KeyedTable
 
 # The payload fields that ``PageState.apply`` needs.
 PAGE_FIELDS = ("type", "wiki", "title", "revision.new", "timestamp", "length.new", "user")
@@ -30,6 +30,8 @@ class PageState:
 
     def apply(self, events: DataFrame, batch: str) -> None:
         """Insert new pages, and update those for which the events hold a later change."""
+        if batch in self._table.applied():
+            return
         change = F.struct(
             F.col("revision.new").alias("revision_id"),
             "timestamp",
@@ -42,7 +44,7 @@ class PageState:
             .agg(F.max(change).alias("change"))
         )
         is_news = F.col("stored").isNull() | (F.col("change") > F.col("stored"))
-        news = self._table.with_stored(latest, batch).where(is_news)
+        news = self._table.with_stored(latest).where(is_news)
         self._table.upsert(news.select("wiki", "title", "change.*"), batch)
 
     def read(self) -> DataFrame:

@@ -1,6 +1,6 @@
 """The scheduled run. Each stage starts only after the one before it has succeeded."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Literal, Self
 
@@ -10,13 +10,15 @@ from pyspark.sql.types import StructType
 from changeflow.analytics.dashboard import all_reports
 from changeflow.operators.windows import Windows
 from changeflow.plans.dimension import EntityDimension
-from changeflow.plans.gold import IncrementalGold, build_gold
+from changeflow.plans.gold import GoldTable, IncrementalGold, build_gold, gold_table
 from changeflow.schemas import GOLD, PAYLOAD, SILVER
 from changeflow.sources.entity_service import EntityService
 from changeflow.sources.messages import MessageLog
-from changeflow.sources.tables import FolderTable, Table, WriteMode
+from changeflow.sources.partitioned import WriteMode
+from changeflow.sources.tables import CatalogTable, FolderTable, Table, create_namespace
 from changeflow.streaming.ingest import SilverIngest
 from changeflow.streaming.relay import FeedRelay
+from changeflow.streaming.replay import OrderedReplay
 
 GoldMode = Literal[WriteMode, "incremental"]
 
@@ -32,7 +34,7 @@ class Warehouse:
 
     spark: SparkSession
     silver: Table
-    gold: Table | IncrementalGold
+    gold: GoldTable | IncrementalGold
     progress_folder: str
     entities: EntityService | EntityDimension
     windows: Windows = Windows()
@@ -57,9 +59,26 @@ class Warehouse:
             name = f"gold_{windows.size_seconds}s_every_{windows.slide_seconds}s"
             gold = IncrementalGold(spark, f"{folder}/{name}")
         else:
-            gold = FolderTable(spark, f"{folder}/gold", GOLD)
+            gold = gold_table(spark, f"{folder}/gold")
         return cls(spark, silver, gold, f"{folder}/progress", entities, windows, gold_mode)
 
+    @classmethod
+    def in_catalog(
+        cls,
+        spark: SparkSession,
+        namespace: str,
+        progress_folder: str,
+        entities: EntityService | EntityDimension,
+        silver_name: str = "silver",
+        gold_name: str = "gold",
+        location: str | None = None,
+    ) -> Self:
+        """A warehouse of named tables for SQL tools, at a location or where Spark chooses."""
+        create_namespace(spark, namespace, location)
+        silver = CatalogTable(spark, f"{namespace}.{silver_name}", SILVER)
+        gold = CatalogTable(spark, f"{namespace}.{gold_name}", GOLD)
+        return cls(spark, silver, gold, progress_folder, entities)
+
     def ingest_job(self) -> SilverIngest:
         """The job that appends the messages that earlier runs have not seen to silver."""
         return SilverIngest(
@@ -83,7 +102,8 @@ class Warehouse:
         self.ingest_job().drain(messages)
         return self.update_gold()
 
-    def refresh_from_feed(self, feed: Iterable[DataFrame], log: MessageLog) -> DataFrame:
-        """Relay a replay of feed lines to the log, refresh from the log and return the reports."""
-        FeedRelay(self.spark, f"{self.progress_folder}/relay", log).replay(feed)
+    def refresh_from_feed(self, feed: DataFrame, log: MessageLog) -> DataFrame:
+        """Relay a backlog of feed lines to the log, refresh from it and return the reports."""
+        relay = FeedRelay(self.spark, f"{self.progress_folder}/relay", log)
+        OrderedReplay(self.spark, relay).drain(feed)
         return all_reports(self.refresh(log.stream()))

@@ -9,21 +9,20 @@ from pyspark.sql.types import StructType
 from changeflow.functions.events import event_date
 from changeflow.operators.entities import join_entities, with_entity_id
 from changeflow.operators.joins import join_on_keys
-from changeflow.operators.lookup import enrich, lookup
+from changeflow.operators.lookup import enrich, lookup_counted
 from changeflow.operators.parse import (
     POSITION,
     message_key,
     parse_events,
     parse_usable_ids,
     validate,
-    with_reason,
 )
 from changeflow.operators.ranking import top_per_group
 from changeflow.plans.dimension import EntityDimension, join_entries
 from changeflow.schemas import PAYLOAD
-from changeflow.sources.batch_tables import store
 from changeflow.sources.entity_service import EntityService
-from changeflow.sources.scratch import materialize
+from changeflow.sources.partitioned import Partitioning, store
+from changeflow.sources.scratch import materialize, scratch_scope
 from changeflow.sources.tables import Table
 
 # Among copies of one event, the first in this order is kept: the earliest delivery.
@@ -37,32 +36,43 @@ def append_messages(
     batch: str,
     keep: Sequence[str] = (),
     payload: StructType = PAYLOAD,
-) -> None:
+) -> int:
     """Parse and enrich messages and append them as a batch; silver gains any columns it lacks.
 
     The messages are read twice, once for their ids and once in full. The first pass skips most of
     the parsing, so this is faster than caching parsed events, and it needs no executor storage.
+    Returns the number of ids that the entity service was asked for.
     """
     ids = parse_usable_ids(messages).distinct()
     events = with_entity_id(parse_events(messages, keep, payload))
     if isinstance(entities, EntityDimension):
+        ids = materialize(ids)
+        id_count = entities.fetch_unknown(ids, batch)
         # Stored first, so that the join goes by the size of these entries and not the dimension's.
-        entries = materialize(entities.resolve(ids, batch))
-        silver.append(join_entries(events, entries), batch)
+        silver.append(join_entries(events, materialize(entities.find(ids))), batch)
     else:
-        silver.append(join_entities(events, lookup(ids, entities)), batch)
+        answers, id_count = lookup_counted(ids, entities)
+        silver.append(join_entities(events, answers), batch)
+    return id_count
 
 
 def backfill_entities(events: DataFrame, service: EntityService, path: str) -> DataFrame:
     """Store a copy of unenriched events with ``qid``, ``label`` and ``desc``, and return it."""
-    return store(enrich(with_entity_id(events), service), path)
+    return store(enrich(with_entity_id(events), service), path, _by_event_date())
 
 
-def quarantine(messages: DataFrame, accepted: Table, rejected: Table) -> None:
-    """Store sound messages parsed, and the others as they came, with the reason for refusal."""
-    sound = validate(messages).where(F.col("reason").isNull())
-    accepted.write(sound.select(*POSITION, message_key(), *PAYLOAD.names))
-    rejected.write(with_reason(messages).where(F.col("reason").isNotNull()))
+def quarantine(messages: DataFrame, accepted: Table, rejected: Table, batch: str) -> None:
+    """Append sound messages parsed, and the others as they came, with the reason for refusal.
+
+    Each message is parsed and judged once, and both tables are filled from that one verdict.
+    """
+    is_rejected = F.col("reason").isNotNull()
+    judged = validate(messages).withColumn("value", F.when(is_rejected, F.col("value")))
+    with scratch_scope(messages.sparkSession):
+        judged = materialize(judged)
+        sound = judged.where(~is_rejected).select(*POSITION, message_key(), *PAYLOAD.names)
+        accepted.append(sound, batch)
+        rejected.append(judged.where(is_rejected).select(*messages.columns, "reason"), batch)
 
 
 def insert_new_events(events: DataFrame, unique: Table, unidentified: Table, batch: str) -> None:
@@ -89,11 +99,15 @@ def compact_by_day(events: DataFrame, path: str) -> DataFrame:
     Events without a usable time go to the folder of the null date. ``rows_out`` is counted from
     the files that were written, so the tally also verifies the write.
     """
-    dated = events.withColumn("event_date", event_date())
-    written = store(dated.distinct(), path, date_column="event_date")
+    written = store(events.distinct(), path, _by_event_date())
 
-    before = dated.groupBy("event_date").agg(F.count("*").alias("rows_in"))
-    after = written.groupBy("event_date").agg(
+    day = event_date().alias("event_date")
+    before = events.groupBy(day).agg(F.count("*").alias("rows_in"))
+    after = written.groupBy(day).agg(
         F.count("*").alias("rows_out"), F.count_distinct("wiki").alias("wikis")
     )
     return join_on_keys(before, after, ["event_date"], "left")
+
+
+def _by_event_date() -> Partitioning:
+    return Partitioning("event_date", event_date())

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from changeflow.analytics import editors, moderation, networks, sketches
-from changeflow.sources.batch_tables import store
 from changeflow.sources.datasets import Dataset
+from changeflow.sources.partitioned import Partitioning, store
 from changeflow.sources.scratch import work_folder
 
 
@@ -41,7 +41,7 @@ def wiki_editor_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_distinct_editors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store one sketch per day and wiki, and estimate editors and their totals from those alone."""
     summaries = sketches.editor_sketches(Dataset(spark, data_dir).history())
-    return sketches.distinct_editors(store(summaries, work_folder(spark)))
+    return sketches.distinct_editors(store(summaries, work_folder(spark), Partitioning.whole()))
 
 
 def revert_detection(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,6 +12,7 @@ from changeflow.sources.datasets import Dataset
 from changeflow.sources.messages import FileLog
 from changeflow.sources.scratch import work_folder
 from changeflow.streaming.relay import FeedRelay
+from changeflow.streaming.replay import OrderedReplay
 
 TOPIC = "wiki_changes"
 
@@ -59,7 +60,8 @@ def feed_relay_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the feed through the filtering relay, and return the messages in the log."""
     folder = work_folder(spark)
     log = FileLog(spark, f"{folder}/log", TOPIC)
-    FeedRelay(spark, f"{folder}/relay", log).replay(Dataset(spark, data_dir).feed_replay())
+    relay = FeedRelay(spark, f"{folder}/relay", log)
+    OrderedReplay(spark, relay).drain(Dataset(spark, data_dir).feed_backlog())
     return _published(log)
 
 

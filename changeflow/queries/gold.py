@@ -2,15 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from changeflow.analytics import dashboard
+from changeflow.analytics import dashboard, quality
 from changeflow.models.anomalies import window_anomalies
 from changeflow.operators.parse import parse_fields
 from changeflow.operators.windows import GOLD_FIELDS, gold_counts, timed_events, window_counts
-from changeflow.plans.gold import IncrementalGold, build_gold
-from changeflow.schemas import GOLD
+from changeflow.plans.gold import IncrementalGold, build_gold, gold_table, repair_gold
 from changeflow.sources.datasets import Dataset
 from changeflow.sources.scratch import work_folder
-from changeflow.sources.tables import FolderTable
 
 
 def sliding_window_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,14 +23,13 @@ def gold_projection(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gold_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the history into a stored gold table, and return the table."""
-    gold = FolderTable(spark, f"{work_folder(spark)}/gold", GOLD)
-    return build_gold(Dataset(spark, data_dir).history(), gold)
+    return build_gold(Dataset(spark, data_dir).history(), gold_table(spark, work_folder(spark)))
 
 
 def gold_append_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gold after two appending runs, the second over a silver that has grown by the messages."""
     data = Dataset(spark, data_dir)
-    gold = FolderTable(spark, f"{work_folder(spark)}/gold")
+    gold = gold_table(spark, work_folder(spark))
     silver = data.history().select(*GOLD_FIELDS)
     build_gold(silver, gold, mode="append")
     grown = silver.unionByName(parse_fields(data.messages(), GOLD_FIELDS))
@@ -48,6 +45,25 @@ def gold_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     return gold.read_with_actions("messages")
 
 
+def gold_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day, how the stored gold differs from a recount of the stored silver."""
+    data = Dataset(spark, data_dir)
+    return quality.gold_audit(data.stored_gold(), data.stored_silver())
+
+
+def gold_repair_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Copy the stored gold, replace the days that disagree with silver, and return the table."""
+    data, gold = Dataset(spark, data_dir), gold_table(spark, work_folder(spark))
+    gold.write(data.stored_gold())
+    repair_gold(gold, data.stored_silver())
+    return gold.read()
+
+
+def dashboard_stored_gold(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All three charts from the stored gold as it is, without reading any event."""
+    return dashboard.numbered_reports(Dataset(spark, data_dir).stored_gold())
+
+
 def activity_over_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dashboard's line chart: events per window, newest first and numbered."""
     return dashboard.activity_over_time(gold_projection(spark, data_dir))

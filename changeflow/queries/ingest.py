@@ -55,7 +55,7 @@ def refresh_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse.refresh(data.message_stream())
     # Saved progress belongs to one source, while silver and gold are shared.
     from_feed = replace(warehouse, progress_folder=f"{folder}/feed_progress")
-    from_feed.refresh_from_feed(data.feed_replay(), FileLog(spark, f"{folder}/log", TOPIC))
+    from_feed.refresh_from_feed(data.feed_backlog(), FileLog(spark, f"{folder}/log", TOPIC))
     return warehouse.gold.read()
 
 
@@ -64,7 +64,7 @@ def feed_to_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     data, folder = Dataset(spark, data_dir), work_folder(spark)
     warehouse = Warehouse.in_folder(spark, folder, data.entity_service())
     log = FileLog(spark, f"{folder}/log", TOPIC)
-    return warehouse.refresh_from_feed(data.feed_replay(), log)
+    return warehouse.refresh_from_feed(data.feed_backlog(), log)
 
 
 def silver_append_evolve(spark: SparkSession, data_dir: str) -> DataFrame:

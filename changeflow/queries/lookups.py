@@ -5,19 +5,19 @@ from pyspark.sql import functions as F
 
 from changeflow.analytics import lookups
 from changeflow.functions.entities import requested_ids
-from changeflow.operators import entities, lookup
+from changeflow.operators import entities, lookup, responses
 from changeflow.operators.columns import pad_columns
 from changeflow.operators.parse import POSITION, parse_entity_ids, parse_fields, parse_usable_ids
 from changeflow.plans.dimension import EntityDimension
 from changeflow.schemas import ENTITY
-from changeflow.sources.batch_tables import store
 from changeflow.sources.datasets import Dataset
 from changeflow.sources.entity_service import SnapshotService
+from changeflow.sources.partitioned import Partitioning, store
 from changeflow.sources.scratch import materialize, materialize_counted, work_folder
 from changeflow.sources.service_client import LookupSettings
 
 # A snapshot can take far more requests than the live service would allow.
-SNAPSHOT_REQUESTS_PER_CORE_SECOND = 500
+SNAPSHOT_SETTINGS = LookupSettings(requests_per_second=1000, connections=2)
 
 
 def entity_id_extract(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,33 +56,33 @@ def enrich_events(spark: SparkSession, data_dir: str) -> DataFrame:
 def lookup_request_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the requests that would cover the history's ids; return each id with its request."""
     wanted = entities.distinct_ids(entities.with_entity_id(Dataset(spark, data_dir).history()))
-    requests = store(lookup.request_batches(*materialize_counted(wanted)), work_folder(spark))
+    batches = lookup.request_batches(*materialize_counted(wanted))
+    requests = store(batches, work_folder(spark), Partitioning.whole())
     listed = requests.withColumn("ids", requested_ids(F.col("ids")))
     size = F.array_size("ids").cast("long").alias("request_size")
     return listed.select(F.explode("ids").alias("qid"), "request_no", size)
 
 
-def lookup_batched_fetch(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The text of every id in the history or the messages, fetched by the rate-limited client."""
+def lookup_batched_fetch(
+    spark: SparkSession, data_dir: str, settings: LookupSettings = SNAPSHOT_SETTINGS
+) -> DataFrame:
+    """The text of every id in the history or the messages, asked for within a rate limit."""
     data = Dataset(spark, data_dir)
     in_history = entities.with_entity_id(data.history()).select("qid")
     wanted = entities.distinct_ids(in_history.unionByName(parse_usable_ids(data.messages())))
-    cores = spark.sparkContext.defaultParallelism
-    settings = LookupSettings(
-        requests_per_second=cores * SNAPSHOT_REQUESTS_PER_CORE_SECOND, connections=cores
-    )
-    return lookup.lookup(wanted, SnapshotService(data.entity_records(), settings, paced=True))
+    service = SnapshotService(data.entity_records(), settings, rate_limited=True)
+    return lookup.lookup(wanted, service)
 
 
 def entity_response_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each entity in each good answer on record, with its English label and description."""
-    answered = lookup.answered_entities(Dataset(spark, data_dir).lookup_responses())
+    answered = responses.answered_entities(Dataset(spark, data_dir).lookup_responses())
     return answered.select("request_id", "qid", "label", "desc")
 
 
 def lookup_failure_nulls(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each id of each request on record with its outcome, and null text wherever that failed."""
-    outcomes = lookup.request_outcomes(Dataset(spark, data_dir).lookup_responses())
+    outcomes = responses.request_outcomes(Dataset(spark, data_dir).lookup_responses())
     return outcomes.select("request_id", "qid", "outcome", "label", "desc")
 
 
@@ -90,7 +90,7 @@ def lookup_cache_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extend the cached entity dimension by the messages' unknown ids, and return it."""
     data = Dataset(spark, data_dir)
     dimension = _dimension_from_cache(data)
-    dimension.resolve(parse_usable_ids(data.messages()).distinct(), "messages")
+    dimension.fetch_unknown(parse_usable_ids(data.messages()).distinct(), "messages")
     return dimension.read().select("qid", "label", "desc", "origin")
 
 
@@ -105,7 +105,7 @@ def entity_cache_revalidate(spark: SparkSession, data_dir: str) -> DataFrame:
 def entity_label_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and return a versioned dimension of the text that each entity had over time."""
     versions = lookups.label_history(Dataset(spark, data_dir).lookup_responses())
-    return store(versions, work_folder(spark))
+    return store(versions, work_folder(spark), Partitioning.whole())
 
 
 def lookup_service_health(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -119,10 +119,12 @@ def lookup_retry_queue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def lookup_retry_repair(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ask again for the ids whose latest lookup failed; the text is null where it fails again."""
+    """Ask again for the ids whose latest lookup failed; return what the dimension then has."""
     data = Dataset(spark, data_dir)
     queue = materialize(lookups.retry_queue(data.lookup_responses()).select("qid", "failures"))
-    return lookup.enrich(queue, data.entity_service())
+    dimension = _dimension_from_cache(data)
+    dimension.fetch(queue, "repair")
+    return queue.join(dimension.read().drop("fetched_at"), "qid", "left")
 
 
 def lookup_cache_savings(spark: SparkSession, data_dir: str) -> DataFrame:

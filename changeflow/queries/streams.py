@@ -11,6 +11,7 @@ from changeflow.streaming.dedup import RedeliveryFilter
 from changeflow.streaming.deletions import ShortLivedPages
 from changeflow.streaming.gold import FinalWindowCounts, GoldUpsert
 from changeflow.streaming.log_scan import LogScan
+from changeflow.streaming.replay import OrderedReplay
 from changeflow.streaming.sessions import EditorSessions
 
 
@@ -24,7 +25,7 @@ def message_stream_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_watermark_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The window counts that are final, allowing events to be ten minutes late."""
     job = FinalWindowCounts(spark, work_folder(spark))
-    job.replay(Dataset(spark, data_dir).message_replay())
+    OrderedReplay(spark, job).drain(Dataset(spark, data_dir).message_backlog())
     return job.read()
 
 
@@ -38,7 +39,7 @@ def stream_gold_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_dedup_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The messages that remain when events seen within the last hour are dropped."""
     job = RedeliveryFilter(spark, work_folder(spark), fields=["wiki", "timestamp"])
-    job.replay(Dataset(spark, data_dir).message_replay())
+    OrderedReplay(spark, job).drain(Dataset(spark, data_dir).message_backlog())
     return job.read().select(*POSITION, "meta_id", "wiki", "timestamp")
 
 
@@ -66,5 +67,5 @@ def stream_bot_share_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_page_burst_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """When three people edited a page within five minutes, at most once an hour for each page."""
     job = PageBurstAlerts(spark, work_folder(spark))
-    job.replay(Dataset(spark, data_dir).message_replay())
+    OrderedReplay(spark, job).drain(Dataset(spark, data_dir).message_backlog())
     return job.read()

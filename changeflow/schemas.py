@@ -128,6 +128,11 @@ LOOKUP_RESPONSE = struct_of(
 
 SILVER = struct_of({"message_key": TEXT, **fields_of(PAYLOAD), **fields_of(ENTITY)})
 
+# Silver as it is exported, with a plain name for the payload's "$schema".
+STORED_SILVER = struct_of(
+    {name.replace("$schema", "schema_uri"): kind for name, kind in fields_of(SILVER).items()}
+)
+
 # Silver as it was stored before enrichment and two of the payload fields were added.
 _ADDED_TO_SILVER = {"$schema", "notify_url", *ENTITY.names}
 HISTORY = narrowed(SILVER, [name for name in SILVER.names if name not in _ADDED_TO_SILVER])

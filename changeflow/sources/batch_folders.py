@@ -1,37 +1,35 @@
-"""The layout of tables that are Parquet folders, which makes a write atomic and safe to repeat.
+"""Appending to a Parquet folder in named batches, so that a repeated write adds nothing.
 
-A table grows by named batches. Each attempt at one gets a new folder, which counts only once Spark
-has marked it with ``_SUCCESS``::
-
-    batch=000000007.5f2c9a10-monday          adds to the batches before it
-    batch=000000008.c41d07be.full-tuesday    replaces them
-
-Readers therefore never see half a batch, no file is ever rewritten or removed, and a job that
-repeats a batch after a crash can read the table as it was before. A table has one writer at a time.
+Each batch is written out of sight and then moved into place whole, as a partition like
+``batch=000000007-monday``. Any Parquet reader therefore sees each finished batch once and no
+unfinished one. A table has one writer at a time.
 """
 
 import re
 import secrets
 from collections.abc import Sequence
-from itertools import takewhile
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from changeflow.operators.columns import no_rows
-from changeflow.schemas import TEXT, fields_of, struct_of
 from changeflow.sources import filesystem
 
 BATCH_COLUMN = "batch"
 
 _BATCH_NAME = re.compile(r"[A-Za-z0-9][A-Za-z0-9_.-]*")
-_FULL = ".full"
 
 
-def batch_name(folder: str) -> str:
-    """The name of the batch that a folder holds."""
-    return folder.partition("-")[2]
+def numbered(number: int, batch: str) -> str:
+    """A file name that sorts a batch into its place among the others."""
+    if not _BATCH_NAME.fullmatch(batch):
+        raise ValueError(f"a batch name must match {_BATCH_NAME.pattern}: {batch!r}")
+    return f"{number:09d}-{batch}"
+
+
+def batch_name(location: str) -> str:
+    """The name of the batch in a location that ends in a ``numbered`` name."""
+    return location.rpartition("/")[2].partition("-")[2]
 
 
 def new_batch_name() -> str:
@@ -40,87 +38,30 @@ def new_batch_name() -> str:
 
 
 class BatchFolders:
-    """The folders of one table, each split further by ``date_column`` if there is one.
-
-    A file stream pays no heed to ``_SUCCESS``. For a table that one follows, ``staged`` has each
-    batch written out of sight and then moved into place whole.
-    """
+    """The batches of one table."""
 
-    def __init__(
-        self, spark: SparkSession, path: str, date_column: str | None = None, staged: bool = False
-    ):
+    def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
         self._path = path
-        self._date_column = date_column
-        self._staged = staged
-        self._known: list[str] = []
-
-    def current(self, before: str | None = None) -> list[str]:
-        """The folders that make up the table, oldest first: now, or before the named batch."""
-        folders = list(takewhile(lambda folder: batch_name(folder) != before, self._complete()))
-        return folders[max(_full_positions(folders), default=0) :]
-
-    def superseded(self) -> list[str]:
-        """The folders that may be deleted; one older version stays, for readers and restarts."""
-        folders = self._complete()
-        return folders[: max(_full_positions(folders)[:-1], default=0)]
-
-    def names(self) -> list[str]:
-        """The names of the batches written so far, oldest first."""
-        return [batch_name(folder) for folder in self._complete()]
-
-    def add(self, rows: DataFrame, batch: str, full: bool = False) -> None:
-        """Write a batch unless it is there already. A ``full`` one replaces those before it."""
-        if not _BATCH_NAME.fullmatch(batch):
-            raise ValueError(f"a batch name must match {_BATCH_NAME.pattern}: {batch!r}")
-        if batch not in self.names():
-            attempt = f"{self._next_sequence()}.{secrets.token_hex(4)}"
-            self._write(rows, f"{attempt}{_FULL if full else ''}-{batch}")
-
-    def scan(self, folders: Sequence[str], schema: StructType) -> DataFrame:
-        """The rows of some folders, each with the name of its folder."""
-        schema = struct_of({**fields_of(schema), BATCH_COLUMN: TEXT})
-        if not folders:
+
+    def locations(self) -> dict[str, str]:
+        """The folder of each batch by its name, oldest first."""
+        folders = filesystem.matching(self._spark, f"{self._path}/{BATCH_COLUMN}=*")
+        return {batch_name(folder): folder for folder in folders}
+
+    def add(self, rows: DataFrame, batch: str, split_by: str | None = None) -> None:
+        """Write a batch, split by a column if one is named, unless it is there already."""
+        stored = self.locations()
+        if batch not in stored:
+            target = f"{self._path}/{BATCH_COLUMN}={numbered(len(stored), batch)}"
+            # Spark's file sources skip a folder whose name starts with a dot.
+            hidden = f"{self._path}/.{new_batch_name()}"
+            rows.write.parquet(hidden, partitionBy=split_by)
+            filesystem.move(self._spark, hidden, target)
+
+    def scan(self, locations: Sequence[str], schema: StructType) -> DataFrame:
+        """The rows in some of the folders."""
+        if not locations:
             return no_rows(self._spark, schema)
         reader = self._spark.read.schema(schema).option("basePath", self._path)
-        return reader.parquet(*map(self.location, folders))
-
-    def on_dates_of(self, stored: DataFrame, rows: DataFrame) -> DataFrame:
-        """Prune a scan to the dates that occur in ``rows``; the calendar bounds their number."""
-        if self._date_column is None:
-            return stored
-        dates = [date for (date,) in rows.select(self._date_column).distinct().collect()]
-        return stored.where(F.col(self._date_column).isin(dates))
-
-    def location(self, folder: str) -> str:
-        """The full path of a folder."""
-        return f"{self._path}/{BATCH_COLUMN}={folder}"
-
-    def _complete(self) -> list[str]:
-        # The sequence has no holes, so a long-running job need not look at old folders again.
-        while newer := self._marked(f"{self._next_sequence()}.*" if self._known else "*"):
-            self._known = sorted({*self._known, *newer})
-        return self._known
-
-    def _marked(self, pattern: str) -> list[str]:
-        markers = filesystem.matching(self._spark, f"{self.location(pattern)}/_SUCCESS")
-        return [marker.split("/")[-2].partition("=")[2] for marker in markers]
-
-    def _next_sequence(self) -> str:
-        number = int(self._known[-1].partition(".")[0]) + 1 if self._known else 0
-        return f"{number:09d}"
-
-    def _write(self, rows: DataFrame, folder: str) -> None:
-        if self._date_column is not None:
-            # Gives each date well-sized files, and spreads a large date over many tasks.
-            rows = rows.hint("rebalance", self._date_column)
-        # Spark's file sources skip a folder whose name starts with a dot.
-        target = f"{self._path}/.{folder}" if self._staged else self.location(folder)
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        writer.parquet(target, partitionBy=self._date_column)
-        if self._staged:
-            filesystem.move(self._spark, target, self.location(folder))
-
-
-def _full_positions(folders: Sequence[str]) -> list[int]:
-    return [at for at, folder in enumerate(folders) if folder.partition("-")[0].endswith(_FULL)]
+        return reader.parquet(*locations).drop(BATCH_COLUMN)

@@ -1,149 +1,39 @@
-"""Tables with a fixed schema in ``BatchFolders``, for the results and the state of jobs."""
+"""Append-only tables with a fixed schema, for what streaming jobs emit and have seen."""
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from changeflow.operators.joins import join_on_keys
-from changeflow.operators.ranking import top_per_group
-from changeflow.schemas import FLAG, fields_of, struct_of
-from changeflow.sources.batch_folders import BATCH_COLUMN, BatchFolders, new_batch_name
-from changeflow.sources.scratch import materialize
-
-_DELETED = "is_deleted"
+from changeflow.sources.batch_folders import BatchFolders
 
 
 class BatchTable:
-    """A table that batches extend or replace. Writing a batch a second time changes nothing."""
+    """A table that grows by named batches. Writing a batch a second time changes nothing."""
 
     def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: StructType,
-        date_column: str | None = None,
-        staged: bool = False,
+        self, spark: SparkSession, path: str, schema: StructType, date_column: str | None = None
     ):
         self._schema = schema
-        self._folders = BatchFolders(spark, path, date_column, staged)
+        self._date_column = date_column
+        self._folders = BatchFolders(spark, path)
 
     def append(self, rows: DataFrame, batch: str) -> None:
         """Add rows to the table."""
-        self._folders.add(rows.select(*self._schema.names), batch)
-
-    def replace(self, rows: DataFrame, batch: str) -> None:
-        """Make rows the whole table, as a job does with the state that it carries along."""
-        self._folders.add(rows.select(*self._schema.names), batch, full=True)
-
-    def read(self) -> DataFrame:
-        """The current rows."""
-        return self._read(self._folders.current())
-
-    def read_before(self, batch: str, on_dates_of: DataFrame | None = None) -> DataFrame:
-        """The rows as they were before a batch: all, or those on the dates of some other rows."""
-        folders = self._folders.current(batch)
-        if folders and on_dates_of is not None:
-            return self._folders.on_dates_of(self._read(folders), on_dates_of)
-        return self._read(folders)
-
-    def _read(self, folders: Sequence[str]) -> DataFrame:
-        return self._folders.scan(folders, self._schema).select(*self._schema.names)
-
-
-def store(rows: DataFrame, path: str, date_column: str | None = None) -> DataFrame:
-    """Make rows the whole content of the table at a path, and return them as read back from it."""
-    table = BatchTable(rows.sparkSession, path, rows.schema, date_column)
-    table.replace(rows, new_batch_name())
-    return table.read()
-
-
-class KeyedTable:
-    """A table with one current row per key, changed by batches of upserts and deletions.
-
-    A batch stores only the rows that it changes, so its cost follows the change and not the
-    table. Reading takes the newest version of each key. So that versions do not pile up, the
-    batch that follows ``compact_after`` others stores all current rows instead.
-    """
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: StructType,
-        keys: Sequence[str],
-        date_column: str | None = None,
-        compact_after: int = 30,
-    ):
-        """``date_column``, if any, must follow from the key; lookups read only the dates needed."""
-        self.keys = list(keys)
-        self._columns = schema.names
-        self._stored_schema = struct_of({**fields_of(schema), _DELETED: FLAG})
-        self._folders = BatchFolders(spark, path, date_column)
-        self._compact_after = compact_after
-
-    def upsert(self, rows: DataFrame, batch: str, delete_where: str | None = None) -> None:
-        """Apply rows, one per key, as a batch, unless a batch of that name was applied already.
-
-        ``delete_where`` names a Boolean column that marks the rows whose key is to be removed.
-        """
-        deleted = F.col(delete_where) if delete_where else F.lit(False)
-        changes = rows.select(*self._columns, deleted.alias(_DELETED))
-        folders = self._folders.current(batch)
-        if len(folders) < self._compact_after:
-            self._folders.add(changes, batch)
-        else:
-            versions = self._versions(folders).unionByName(changes, allowMissingColumns=True)
-            self._folders.add(self._newest(versions).where(~F.col(_DELETED)), batch, full=True)
-
-    def batches(self) -> list[str]:
-        """The names of the applied batches, oldest first."""
-        return self._folders.names()
+        rows = rows.select(*self._schema.names)
+        if self._date_column is not None:
+            # Gives each date well-sized files, and spreads a large date over many tasks.
+            rows = rows.hint("rebalance", self._date_column)
+        self._folders.add(rows, batch, self._date_column)
 
     def read(self) -> DataFrame:
-        """The current rows."""
-        folders = self._folders.current()
-        return self._current(self._versions(folders), folders)
-
-    def find(
-        self,
-        wanted: DataFrame,
-        before: str | None = None,
-        on: Sequence[str] | None = None,
-        where: Column | None = None,
-    ) -> DataFrame:
-        """The rows, as they were before a batch, that match ``wanted`` on the key or part of it.
-
-        ``where`` is pushed down to the files. It is applied to every version of a row, so once it
-        holds for a key it must hold for all later versions too.
-        """
-        on = on or self.keys
-        folders = self._folders.current(before)
-        versions = self._versions(folders)
-        if folders:
-            versions = versions if where is None else versions.where(where)
-            versions = self._folders.on_dates_of(versions, wanted)
-            versions = join_on_keys(versions, wanted.select(*on).distinct(), on, "left_semi")
-        return self._current(versions, folders)
-
-    def with_stored(self, rows: DataFrame, before: str) -> DataFrame:
-        """Add the struct ``stored``: the row of the same key before a batch, or null."""
-        if self._folders.current(before):
-            rows = materialize(rows)
-        values = [name for name in self._columns if name not in self.keys]
-        stored = self.find(rows, before).select(*self.keys, F.struct(*values).alias("stored"))
-        return join_on_keys(rows, stored, self.keys, "left")
-
-    def _versions(self, folders: Sequence[str]) -> DataFrame:
-        return self._folders.scan(folders, self._stored_schema)
+        """All rows."""
+        return self._read(list(self._folders.locations().values()))
 
-    def _newest(self, versions: DataFrame) -> DataFrame:
-        """Each key's last version; one that is not in any folder yet is the very last."""
-        newest = top_per_group(versions, self.keys, [F.desc_nulls_first(BATCH_COLUMN)], 1)
-        return newest.select(*self._stored_schema.names)
+    def read_others(self, batch: str, on_dates_of: DataFrame) -> DataFrame:
+        """The rows of all batches but one, on the dates of some rows; the calendar bounds those."""
+        others = [folder for name, folder in self._folders.locations().items() if name != batch]
+        dates = on_dates_of.select(self._date_column).distinct().collect() if others else []
+        return self._read(others).where(F.col(self._date_column).isin([day for (day,) in dates]))
 
-    def _current(self, versions: DataFrame, folders: Sequence[str]) -> DataFrame:
-        if len(folders) > 1:
-            versions = self._newest(versions)
-        return versions.where(~F.col(_DELETED)).select(*self._columns)
+    def _read(self, locations: list[str]) -> DataFrame:
+        return self._folders.scan(locations, self._schema).select(*self._schema.names)

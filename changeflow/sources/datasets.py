@@ -1,6 +1,5 @@
 """The input tables of one data folder, each stored as ``<name>.parquet``."""
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,7 +7,7 @@ from pyspark.sql.types import StructType
 
 from changeflow import schemas
 from changeflow.sources.entity_service import SnapshotService
-from changeflow.sources.file_stream import BATCH_BYTES, replay_in_order, stream_parquet
+from changeflow.sources.file_stream import WHOLE_BACKLOG, stream_parquet
 
 
 @dataclass(frozen=True)
@@ -17,7 +16,6 @@ class Dataset:
 
     spark: SparkSession
     folder: str
-    batch_bytes: int = BATCH_BYTES
 
     def history(self) -> DataFrame:
         """Parsed events that an earlier ingest stored, without entity text."""
@@ -29,22 +27,28 @@ class Dataset:
 
     def message_stream(self) -> DataFrame:
         """The archived message log as a stream, in whichever order its files come."""
-        options = {"maxBytesPerTrigger": str(self.batch_bytes)}
-        location = self._location("change_messages")
-        return stream_parquet(self.spark, location, schemas.MESSAGE, options)
+        return stream_parquet(self.spark, self._location("change_messages"), schemas.MESSAGE)
 
-    def message_replay(self) -> Iterator[DataFrame]:
-        """The archived message log as a growing stream, in order of arrival."""
-        order = ["broker_time", "partition_no", "offset_no"]
-        return self._replay("change_messages", schemas.MESSAGE, order)
+    def message_backlog(self) -> DataFrame:
+        """The same stream in one batch, to be put in order by an ``OrderedReplay``."""
+        return self._backlog("change_messages", schemas.MESSAGE)
 
     def feed_lines(self) -> DataFrame:
         """The captured event feed, one row per line."""
         return self._read("feed_lines", schemas.FEED_LINE)
 
-    def feed_replay(self) -> Iterator[DataFrame]:
-        """The captured event feed as a growing stream, each capture in the order of its lines."""
-        return self._replay("feed_lines", schemas.FEED_LINE, ["capture_id", "line_no"])
+    def feed_backlog(self) -> DataFrame:
+        """The captured feed as a stream in one batch, to be sorted by an ``OrderedReplay``."""
+        return self._backlog("feed_lines", schemas.FEED_LINE)
+
+    def stored_silver(self) -> DataFrame:
+        """Enriched events that earlier runs stored."""
+        stored = self._read("stored_silver", schemas.STORED_SILVER)
+        return stored.withColumnRenamed("schema_uri", "$schema")
+
+    def stored_gold(self) -> DataFrame:
+        """The window counts that earlier runs stored; a group's count is the sum of its rows."""
+        return self._read("stored_gold", schemas.GOLD)
 
     def entity_records(self) -> DataFrame:
         """A snapshot of the entity service: one raw record per id."""
@@ -65,8 +69,8 @@ class Dataset:
     def _location(self, name: str) -> str:
         return f"{self.folder}/{name}.parquet"
 
-    def _replay(self, name: str, schema: StructType, order: list[str]) -> Iterator[DataFrame]:
-        return replay_in_order(self.spark, self._location(name), schema, order, self.batch_bytes)
+    def _backlog(self, name: str, schema: StructType) -> DataFrame:
+        return stream_parquet(self.spark, self._location(name), schema, WHOLE_BACKLOG)
 
     def _read(self, name: str, schema: StructType) -> DataFrame:
         return self.spark.read.schema(schema).parquet(self._location(name))

@@ -7,9 +7,17 @@ from typing import Protocol, Self
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from changeflow.functions.entities import HTTP_OK, parse_record, requested_ids
-from changeflow.operators.columns import with_computed
-from changeflow.sources.service_client import LookupSettings, Transport, http_get, send_requests
+from changeflow.functions.entities import requested_ids
+from changeflow.operators.entities import entity_text
+from changeflow.operators.responses import request_outcomes
+from changeflow.schemas import ENTITY
+from changeflow.sources.service_client import (
+    LookupSettings,
+    Transport,
+    http_get,
+    paced,
+    send_requests,
+)
 
 
 class EntityService(Protocol):
@@ -18,7 +26,10 @@ class EntityService(Protocol):
     settings: LookupSettings
 
     def answer(self, requests: DataFrame) -> DataFrame:
-        """Turn each ``(request_no, ids)`` row into an ``(ids, status_code, body)`` row."""
+        """``qid``, ``label``, ``desc`` and ``outcome`` for the ids of ``(request_no, ids)`` rows.
+
+        An id that the service does not know may be left out.
+        """
 
 
 @dataclass(frozen=True)
@@ -34,37 +45,25 @@ class RemoteService:
         return cls(partial(http_get, endpoint), settings)
 
     def answer(self, requests: DataFrame) -> DataFrame:
-        return send_requests(requests.select("ids"), self.transport, self.settings)
+        responses = send_requests(requests.select("ids"), self.transport, self.settings)
+        return request_outcomes(responses, self.settings.language).select(*ENTITY.names, "outcome")
 
 
 @dataclass(frozen=True)
 class SnapshotService:
     """Answers by joining to a table of ``(qid, record_json)``: the way to go for a large backlog.
 
-    Ids with no readable record are left out of their answer. With ``paced`` the answers also
-    pass through the live client at its rate limit, which rehearses a run without any traffic.
+    Only the records asked for are parsed, and ids with no readable one are left out. A table needs
+    no rate limit; with ``rate_limited`` the requests keep to that of the settings all the same.
     """
 
     records: DataFrame
     settings: LookupSettings = LookupSettings()
-    paced: bool = False
+    rate_limited: bool = False
 
     def answer(self, requests: DataFrame) -> DataFrame:
-        asked = requests.select("request_no", F.explode(requested_ids(F.col("ids"))).alias("qid"))
-        record = parse_record(F.col("record_json"), self.settings.language)
-        # Only an inner join lets Spark broadcast a few ids instead of shuffling the snapshot.
-        found = with_computed(asked.join(self.records, "qid"), "record", record)
-
-        entries = F.collect_list(F.when(F.col("record").isNotNull(), F.struct("qid", "record")))
-        responses = (
-            requests.unionByName(found, allowMissingColumns=True)
-            .groupBy("request_no")
-            .agg(
-                F.max("ids").alias("ids"),
-                F.lit(HTTP_OK).alias("status_code"),
-                F.to_json(F.struct(F.map_from_entries(entries).alias("entities"))).alias("body"),
-            )
-        )
-        if not self.paced:
-            return responses.drop("request_no")
-        return send_requests(responses, lambda row, _: (row.status_code, row.body), self.settings)
+        if self.rate_limited:
+            requests = paced(requests, self.settings)
+        asked = requests.select(F.explode(requested_ids(F.col("ids"))).alias("qid"))
+        found = entity_text(self.records.join(asked, "qid", "left_semi"), self.settings.language)
+        return found.withColumn("outcome", F.lit("ok"))

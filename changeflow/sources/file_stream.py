@@ -1,19 +1,17 @@
 """Parquet files as a stream, in micro-batches of bounded size."""
 
-from collections.abc import Iterator, Mapping, Sequence
-from math import ceil
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from changeflow.sources import filesystem
-from changeflow.sources.scratch import work_folder
 
 # How much of a backlog goes into one micro-batch, in bytes of Parquet.
 BATCH_BYTES = 64 * 2**30
 
-_FILE_BYTES = 128 * 2**20
+# The option with which Spark's file source takes all new files as one batch.
+WHOLE_BACKLOG = {"maxFilesPerTrigger": str(2**31 - 1)}
 
 
 def stream_parquet(
@@ -36,36 +34,3 @@ def with_batch_limit(options: Mapping[str, str] | None) -> dict[str, str]:
     if "maxFilesPerTrigger" not in options:
         options.setdefault("maxBytesPerTrigger", str(BATCH_BYTES))
     return options
-
-
-def replay_in_order(
-    spark: SparkSession,
-    location: str,
-    schema: StructType,
-    order: Sequence[str],
-    batch_bytes: int = BATCH_BYTES,
-) -> Iterator[DataFrame]:
-    """Replay an archive for a job whose batches must follow an order that its files need not have.
-
-    Each item is the same stream, grown by the next range of the order; drain it before taking the
-    next one. An archive that fits in one batch is streamed where it lies, without a copy.
-    """
-    size = filesystem.size(spark, location)
-    all_at_once = {"maxFilesPerTrigger": str(2**31 - 1)}
-    if size <= batch_bytes:
-        yield stream_parquet(spark, location, schema, all_at_once)
-        return
-
-    folder = work_folder(spark)
-    slices, files_per_slice = ceil(size / batch_bytes), ceil(batch_bytes / _FILE_BYTES)
-    archive = spark.read.schema(schema).parquet(location)
-    ranges = archive.repartitionByRange(slices * files_per_slice, *order)
-    sliced = ranges.withColumn("slice", F.floor(F.spark_partition_id() / files_per_slice))
-    sliced.write.parquet(f"{folder}/waiting", partitionBy="slice")
-
-    filesystem.make_folder(spark, f"{folder}/due")
-    for number in range(slices):
-        waiting = f"{folder}/waiting/slice={number}"
-        if filesystem.exists(spark, waiting):
-            filesystem.move(spark, waiting, f"{folder}/due/{number}")
-            yield stream_parquet(spark, f"{folder}/due/*", schema, all_at_once)

@@ -1,7 +1,7 @@
 """The message log between the relay and ingest: a Kafka topic, or a folder of the same shape."""
 
 from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from changeflow.schemas import MESSAGE
 from changeflow.sources import filesystem
 from changeflow.sources.batch_tables import BatchTable
-from changeflow.sources.file_stream import stream_parquet
+from changeflow.sources.file_stream import WHOLE_BACKLOG, stream_parquet
 
 # Kafka's code for a message time that the sender set.
 SENDER_TIME = 0
@@ -25,6 +25,9 @@ class MessageLog(Protocol):
     def stream(self) -> DataFrame:
         """The topic from its earliest offset, in the ``MESSAGE`` schema."""
 
+    def backlog(self) -> DataFrame:
+        """The same stream without any limit on the size of a batch, for an ``OrderedReplay``."""
+
 
 @dataclass(frozen=True)
 class FileLog:
@@ -55,6 +58,9 @@ class FileLog:
         options = {"recursiveFileLookup": "true", **self.options}
         return stream_parquet(self.spark, self._folder(), MESSAGE, options)
 
+    def backlog(self) -> DataFrame:
+        return replace(self, options=_without_limits(self.options) | WHOLE_BACKLOG).stream()
+
     def read(self) -> DataFrame:
         """All messages published so far."""
         return self._table().read()
@@ -63,7 +69,7 @@ class FileLog:
         return f"{self.path}/{self.topic}"
 
     def _table(self) -> BatchTable:
-        return BatchTable(self.spark, self._folder(), MESSAGE, staged=True)
+        return BatchTable(self.spark, self._folder(), MESSAGE)
 
 
 @dataclass(frozen=True)
@@ -95,6 +101,13 @@ class KafkaLog:
             F.col("timestampType").alias("broker_time_type"),
         )
 
+    def backlog(self) -> DataFrame:
+        return replace(self, options=_without_limits(self.options)).stream()
+
+
+def _without_limits(options: Mapping[str, str]) -> dict[str, str]:
+    return {key: value for key, value in options.items() if not key.lower().endswith("pertrigger")}
+
 
 def _encoded(messages: DataFrame, topic: str) -> DataFrame:
     return messages.withColumns(

@@ -10,6 +10,7 @@ from http import HTTPStatus
 from typing import Any
 
 import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 
@@ -59,6 +60,20 @@ def send_requests(requests: DataFrame, transport: Transport, settings: LookupSet
     return requests.repartition(settings.connections, "ids").mapInPandas(sender, _RESPONSE_SCHEMA)
 
 
+def paced(requests: DataFrame, settings: LookupSettings) -> DataFrame:
+    """The same requests, each held back until the rate limit lets it go."""
+
+    def release(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pacer = _Pacer(settings)
+        for batch in batches:
+            for row in range(batch.num_rows):
+                pacer.wait_for_turn()
+                yield batch.slice(row, 1)
+        pacer.wait_for_turn()
+
+    return requests.repartition(settings.connections, "ids").mapInArrow(release, requests.schema)
+
+
 def http_get(endpoint: str, request: Any, settings: LookupSettings) -> tuple[int, str]:
     """Ask for a request's ids in one GET. Parameters already in ``endpoint`` are kept."""
     import requests

@@ -1,8 +1,7 @@
-"""Tables such as silver and gold, whose writes may add columns: a folder, or a catalog table."""
+"""Tables such as silver, whose writes may add columns: a folder, or a table of the catalog."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,10 +9,9 @@ from pyspark.sql.types import StructType
 
 from changeflow.operators.columns import no_rows
 from changeflow.sources import filesystem
-from changeflow.sources.batch_folders import BATCH_COLUMN, BatchFolders, batch_name, new_batch_name
+from changeflow.sources.batch_folders import BATCH_COLUMN, BatchFolders
 from changeflow.sources.evolution import SchemaConflict, conformed, widened
-
-WriteMode = Literal["overwrite", "append"]
+from changeflow.sources.partitioned import WriteMode
 
 
 class FolderTable:
@@ -30,44 +28,34 @@ class FolderTable:
         self._folders = BatchFolders(spark, path)
         self._schema_by_batch: dict[str, StructType] = {}
 
-    def create(self) -> None:
-        """Create the table's folder, unless it exists."""
+    def create(self, schema: StructType) -> None:
+        """Create the table's folder, unless it exists, for batches of the given schema."""
+        self._schema_when_empty = schema
         filesystem.make_folder(self._spark, self._path)
 
     def batches(self) -> list[str]:
         """The names of the batches that make up the table, oldest first."""
-        return [batch_name(folder) for folder in self._folders.current()]
+        return list(self._folders.locations())
 
     def read(self, batches: Sequence[str] | None = None) -> DataFrame:
         """The rows of some or all batches; older ones are null in columns that were added later."""
-        folders = self._folders.current()
-        schema = self._schema_of(folders[-1]) if folders else self._schema_when_empty
-        if batches is not None:
-            by_name = {batch_name(folder): folder for folder in folders}
-            folders = [by_name[batch] for batch in batches]
-        return self._folders.scan(folders, schema).drop(BATCH_COLUMN)
-
-    def write(self, rows: DataFrame, mode: WriteMode = "overwrite") -> None:
-        """Replace or extend the table. Until the write has succeeded, readers see the old rows."""
-        if mode == "append":
-            self.append(rows, new_batch_name())
-        else:
-            self._add(rows, rows.schema, new_batch_name(), full=True)
+        stored = self._folders.locations()
+        schema = self._newest_schema(stored) if stored else self._schema_when_empty
+        chosen = stored if batches is None else batches
+        return self._folders.scan([stored[batch] for batch in chosen], schema)
 
     def append(self, rows: DataFrame, batch: str) -> None:
         """Add rows as a batch, unless a batch of that name is stored already."""
-        if batch not in self._folders.names():
-            folders = self._folders.current()
-            schema = widened(self._schema_of(folders[-1]) if folders else StructType(), rows.schema)
-            self._add(conformed(rows, schema), schema, batch, full=False)
-
-    def _add(self, rows: DataFrame, schema: StructType, batch: str, full: bool) -> None:
-        self._folders.add(rows, batch, full)
-        self._schema_by_batch = {batch: schema}
+        stored = self._folders.locations()
+        if batch not in stored:
+            schema = widened(self._newest_schema(stored) if stored else StructType(), rows.schema)
+            self._folders.add(conformed(rows, schema), batch)
+            self._schema_by_batch = {batch: schema}
 
-    def _schema_of(self, folder: str) -> StructType:
-        known = self._schema_by_batch.get(batch_name(folder))
-        return known or self._spark.read.parquet(self._folders.location(folder)).schema
+    def _newest_schema(self, locations: dict[str, str]) -> StructType:
+        newest = next(reversed(locations))
+        known = self._schema_by_batch.get(newest)
+        return known or self._spark.read.parquet(locations[newest]).schema
 
 
 @dataclass(frozen=True)
@@ -79,11 +67,12 @@ class CatalogTable:
     schema: StructType
     format: str = "parquet"
 
-    def create(self) -> None:
-        """Create the table's namespace. The table itself appears with its first rows."""
-        namespace = self.name.rpartition(".")[0]
-        if namespace:
-            self.spark.sql("CREATE SCHEMA IF NOT EXISTS IDENTIFIER(?)", [namespace])
+    def create(self, schema: StructType) -> None:
+        """Create the namespace and the table, unless they exist, for batches of a schema."""
+        if not self._exists():
+            self._create_namespace()
+            empty = no_rows(self.spark, schema).withColumn(BATCH_COLUMN, F.lit(""))
+            empty.write.saveAsTable(self.name, self.format, partitionBy=BATCH_COLUMN)
 
     def read(self) -> DataFrame:
         """All rows; none, in the declared schema, if nothing was written yet."""
@@ -97,21 +86,23 @@ class CatalogTable:
         if mode == "append" and self._exists():
             self._make_room_for(rows).write.insertInto(self.name)
         else:
-            self.create()
+            self._create_namespace()
             rows.write.saveAsTable(self.name, self.format, "overwrite")
 
     def append(self, rows: DataFrame, batch: str) -> None:
         """Store rows as the partition of a named batch; writing it again replaces just that one."""
+        self.create(rows.schema)
         rows = rows.withColumn(BATCH_COLUMN, F.lit(batch))
-        if not self._exists():
-            self.create()
-            rows.limit(0).write.saveAsTable(self.name, self.format, partitionBy=BATCH_COLUMN)
         rows.sparkSession.sql(
             f"INSERT OVERWRITE {self.name} PARTITION ({BATCH_COLUMN} = {{batch}}) TABLE {{rows}}",
             batch=batch,
             rows=self._make_room_for(rows).drop(BATCH_COLUMN),
         )
 
+    def _create_namespace(self) -> None:
+        if namespace := self.name.rpartition(".")[0]:
+            create_namespace(self.spark, namespace)
+
     def _exists(self) -> bool:
         return self.spark.catalog.tableExists(self.name)
 
@@ -127,4 +118,13 @@ class CatalogTable:
         return conformed(rows, spark.table(self.name).schema)
 
 
+def create_namespace(spark: SparkSession, namespace: str, location: str | None = None) -> None:
+    """Create a namespace unless it exists, with its tables in a folder or in Spark's warehouse."""
+    statement = "CREATE SCHEMA IF NOT EXISTS IDENTIFIER(?)"
+    if location is None:
+        spark.sql(statement, [namespace])
+    else:
+        spark.sql(f"{statement} LOCATION ?", [namespace, location])
+
+
 Table = FolderTable | CatalogTable

@@ -1,6 +1,6 @@
 """Live alerts for windows in which bots flood a wiki."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from changeflow.functions.events import event_counts
@@ -12,14 +12,15 @@ from changeflow.operators.windows import (
     window_counts,
     with_window_bounds,
 )
-from changeflow.plans.gold import accumulated
-from changeflow.schemas import DATE, LONG, TEXT, TIME, struct_of
-from changeflow.sources.batch_tables import KeyedTable
-from changeflow.sources.scratch import materialize
+from changeflow.plans.gold import accumulated, by_window_date
+from changeflow.schemas import LONG, TEXT, TIME, struct_of
+from changeflow.sources.keyed import KeyedTable
+from changeflow.sources.partitioned import PartitionedTable
+from changeflow.sources.scratch import materialize_measured
 from changeflow.streaming.job import MicroBatchJob
 
 _KEYS = [WINDOW_START, "wiki"]
-_COUNTS = {WINDOW_START: TIME, "wiki": TEXT, "event_count": LONG, "bot_events": LONG}
+_COUNTS = struct_of({WINDOW_START: TIME, "wiki": TEXT, "event_count": LONG, "bot_events": LONG})
 
 
 class BotFloodAlerts(MicroBatchJob):
@@ -37,9 +38,8 @@ class BotFloodAlerts(MicroBatchJob):
         windows: Windows = Windows(),
     ):
         super().__init__(folder)
-        dated_counts = struct_of({**_COUNTS, "window_date": DATE})
-        self._counts = KeyedTable(spark, f"{folder}/counts", dated_counts, _KEYS, "window_date")
-        self._alerts = KeyedTable(spark, f"{folder}/alerts", struct_of(_COUNTS), _KEYS)
+        self._counts = KeyedTable(spark, f"{folder}/counts", _COUNTS, _KEYS, by_window_date())
+        self._alerts = PartitionedTable(spark, f"{folder}/alerts", _COUNTS, by_window_date())
         self._min_events = min_events
         self._min_bot_share = min_bot_share
         self._windows = windows
@@ -54,14 +54,11 @@ class BotFloodAlerts(MicroBatchJob):
 
     def process(self, rows: DataFrame, batch: str) -> None:
         counts = with_window_bounds(window_counts(rows, ["wiki"], self._windows, event_counts()))
-        measures = ["event_count", "bot_events"]
-        totals = materialize(accumulated(self._counts, counts, measures, batch))
-        self._counts.upsert(totals, batch)
+        counts, dates = materialize_measured(counts, by_window_date().names())
+        if batch not in self._counts.applied():
+            totals = accumulated(self._counts, counts, ["event_count", "bot_events"])
+            self._counts.upsert(totals, batch)
 
-        is_flood = self._is_flood(F.col("event_count"), F.col("bot_events"))
-        was_flood = self._is_flood(F.col("stored.event_count"), F.col("stored.bot_events"))
-        changes = totals.where(is_flood | was_flood).withColumn("is_withdrawn", ~is_flood)
-        self._alerts.upsert(changes, batch, delete_where="is_withdrawn")
-
-    def _is_flood(self, events: Column, bot_events: Column) -> Column:
-        return (events >= self._min_events) & (bot_events / events >= self._min_bot_share)
+        events, bot_events = F.col("event_count"), F.col("bot_events")
+        is_flood = (events >= self._min_events) & (bot_events / events >= self._min_bot_share)
+        self._alerts.replace(dates, self._counts.read(dates).where(is_flood))

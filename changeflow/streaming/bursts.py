@@ -11,8 +11,9 @@ from changeflow.operators.parse import POSITION, parse_fields
 from changeflow.operators.throttle import throttle
 from changeflow.schemas import LONG, TEXT, TIME, struct_of
 from changeflow.sources.batch_tables import BatchTable
+from changeflow.sources.keyed import KeyedTable
 from changeflow.sources.scratch import materialize, materialize_measured
-from changeflow.streaming.job import MicroBatchJob
+from changeflow.streaming.job import ARRIVAL_ORDER, MicroBatchJob, require_arrival_order
 
 _PAGE = ["wiki", "title"]
 
@@ -25,10 +26,13 @@ _MEMORY = struct_of({"wiki": TEXT, "title": TEXT, "user": TEXT, "arrival": LONG}
 class PageBurstAlerts(MicroBatchJob):
     """Appends to ``alerts`` when enough people edit a page in a short span, then keeps quiet.
 
-    Times are those of arrival, and batches must follow arrival order. A page is forgotten once
-    its last edit has left the span and its quiet time is over.
+    Times are those of arrival, and a batch that reaches more than ``slack_seconds`` behind those
+    before it is refused. A page is forgotten once its last edit has left the span and its quiet
+    time is over.
     """
 
+    order = ARRIVAL_ORDER
+
     def __init__(
         self,
         spark: SparkSession,
@@ -36,10 +40,12 @@ class PageBurstAlerts(MicroBatchJob):
         min_editors: int = 3,
         span_seconds: int = 5 * MINUTE,
         quiet_seconds: int = HOUR,
+        slack_seconds: int = 0,
     ):
         super().__init__(folder)
         self.alerts = BatchTable(spark, f"{folder}/alerts", _ALERT)
-        self.remembered = BatchTable(spark, f"{folder}/remembered", _MEMORY)
+        self.remembered = KeyedTable.for_state(spark, f"{folder}/remembered", _MEMORY)
+        self._slack_seconds = slack_seconds
         self._min_editors = min_editors
         self._span = span_seconds * MICROS_PER_SECOND
         self._quiet = quiet_seconds * MICROS_PER_SECOND
@@ -57,10 +63,15 @@ class PageBurstAlerts(MicroBatchJob):
         )
 
     def process(self, rows: DataFrame, batch: str) -> None:
-        remembered = self.remembered.read_before(batch)
+        if batch in self.remembered.applied():
+            return
+        remembered = self.remembered.read()
         past_alerts = remembered.where(F.col("user").isNull())
         past_edits = remembered.where(F.col("user").isNotNull())
-        edits, now = materialize_measured(_union(rows, past_edits), F.max("arrival"))
+        is_new, arrival = F.col("offset_no").isNotNull(), F.col("arrival")
+        times = [F.min(F.when(is_new, arrival)), F.max(F.when(~is_new, arrival)), F.max(arrival)]
+        edits, (*positions, now) = materialize_measured(_union(rows, past_edits), F.array(*times))
+        require_arrival_order(*positions, self._slack_seconds)
 
         crowds = self._outside_quiet_time(self._crowds(edits), past_alerts)
         alerts = materialize(throttle(crowds, _PAGE, "arrival", self._quiet))

@@ -9,8 +9,9 @@ from changeflow.functions.clock import HOUR, MICROS_PER_SECOND, period_of
 from changeflow.operators.parse import POSITION, parse_fields
 from changeflow.schemas import LONG, MESSAGE, PAYLOAD, TEXT, fields_of, narrowed, struct_of
 from changeflow.sources.batch_tables import BatchTable
+from changeflow.sources.keyed import KeyedTable
 from changeflow.sources.scratch import cached, materialize, materialize_measured
-from changeflow.streaming.job import MicroBatchJob
+from changeflow.streaming.job import ARRIVAL_ORDER, MicroBatchJob, require_arrival_order
 
 _LAST_SEEN = struct_of({"meta_id": TEXT, "arrival": LONG})
 
@@ -19,16 +20,20 @@ class RedeliveryFilter(MicroBatchJob):
     """Appends a message to ``passed`` unless its event was seen within the memory span before it.
 
     Every delivery, dropped or not, renews the memory of its event, which Spark's own
-    deduplication does not do. Messages without an event id all pass. Batches must follow
-    arrival order. ``fields`` names top-level payload fields to store beside each envelope.
+    deduplication does not do. Messages without an event id all pass. A batch that reaches
+    more than ``slack_seconds`` behind those before it is refused. ``fields`` names top-level
+    payload fields to store beside each envelope.
     """
 
+    order = ARRIVAL_ORDER
+
     def __init__(
         self,
         spark: SparkSession,
         folder: str,
         memory_seconds: int = HOUR,
         fields: Sequence[str] = (),
+        slack_seconds: int = 0,
     ):
         super().__init__(folder)
         self._fields = fields
@@ -36,8 +41,9 @@ class RedeliveryFilter(MicroBatchJob):
             {**fields_of(MESSAGE), "meta_id": TEXT, **fields_of(narrowed(PAYLOAD, fields))}
         )
         self._memory = memory_seconds * MICROS_PER_SECOND
+        self._slack_seconds = slack_seconds
         self.passed = BatchTable(spark, f"{folder}/passed", self._schema)
-        self.remembered = BatchTable(spark, f"{folder}/remembered", _LAST_SEEN)
+        self.remembered = KeyedTable.for_state(spark, f"{folder}/remembered", _LAST_SEEN)
 
     def read(self) -> DataFrame:
         """The messages that have passed so far, each with its event's ``meta_id``."""
@@ -51,15 +57,19 @@ class RedeliveryFilter(MicroBatchJob):
         )
 
     def process(self, rows: DataFrame, batch: str) -> None:
+        if batch in self.remembered.applied():
+            return
+        times = F.array(F.min("earliest_new"), F.max("reached"), F.max("last"))
         with cached(rows) as messages:
-            spells, now = materialize_measured(self._spells(messages, batch), F.max("last"))
+            spells, (earliest, reached, now) = materialize_measured(self._spells(messages), times)
+            require_arrival_order(earliest, reached, self._slack_seconds)
             self.passed.append(self._without_repeats(messages, spells), batch)
 
         recent = spells.where(F.lit(now) - F.col("last") <= self._memory)
         last_seen = recent.groupBy("meta_id").agg(F.max("last").alias("arrival"))
         self.remembered.replace(last_seen, batch)
 
-    def _spells(self, messages: DataFrame, batch: str) -> DataFrame:
+    def _spells(self, messages: DataFrame) -> DataFrame:
         """Each event's first and last delivery per period of one memory span.
 
         Only the first delivery of such a period can pass, so any number of copies shrink to one
@@ -68,16 +78,19 @@ class RedeliveryFilter(MicroBatchJob):
         deliveries = (
             messages.where(F.col("meta_id").isNotNull())
             .select("meta_id", "arrival", *POSITION)
-            .unionByName(self.remembered.read_before(batch), allowMissingColumns=True)
+            .unionByName(self.remembered.read(), allowMissingColumns=True)
         )
         previous = F.lag("last").over(Window.partitionBy("meta_id").orderBy("period"))
         is_forgotten = previous.isNull() | (F.col("first.arrival") - previous > self._memory)
+        is_new = F.col("offset_no").isNotNull()
         return (
             deliveries.groupBy("meta_id", self._period())
             .agg(
                 F.min(_delivery()).alias("first"),
                 F.max("arrival").alias("last"),
                 F.count("*").alias("copies"),
+                F.min(F.when(is_new, F.col("arrival"))).alias("earliest_new"),
+                F.max(F.when(~is_new, F.col("arrival"))).alias("reached"),
             )
             .withColumn("is_news", is_forgotten)
         )

@@ -55,7 +55,8 @@ class ShortLivedPages(MicroBatchJob):
     def process(self, rows: DataFrame, batch: str) -> None:
         arrived = materialize(rows.distinct())
         nearby = F.explode(dates_within(F.col("timestamp"), self._lifetime))
-        seen = self._seen.read_before(batch, arrived.select(nearby.alias("event_date")))
+        on_dates = self._seen.read_others(batch, arrived.select(nearby.alias("event_date")))
+        seen = on_dates.join(arrived.select(*_PAGE), _PAGE, "left_semi")
         new = arrived.join(seen, _PAGE_EVENT.names, "left_anti")
 
         pairs = self._pairs(new, new.unionByName(seen)).unionByName(self._pairs(seen, new))

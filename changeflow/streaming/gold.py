@@ -24,7 +24,7 @@ from changeflow.schemas import DATE, FLAG, GOLD, TEXT, TIME, struct_of
 from changeflow.sources import filesystem
 from changeflow.sources.batch_tables import BatchTable
 from changeflow.sources.scratch import cached
-from changeflow.streaming.job import MicroBatchJob, StreamJob
+from changeflow.streaming.job import ARRIVAL_ORDER, MicroBatchJob, StreamJob
 
 LATENESS_SECONDS = 10 * MINUTE
 
@@ -40,6 +40,8 @@ class FinalWindowCounts(StreamJob):
     skipped, since a single one would close all open windows.
     """
 
+    order = ARRIVAL_ORDER
+
     def __init__(
         self,
         spark: SparkSession,
@@ -109,7 +111,7 @@ class GoldUpsert(MicroBatchJob):
         nearby = dates_within(F.unix_seconds("pane"), self._windows.size_seconds)
         dates = sightings.select(F.explode(nearby).alias("event_date"))
         ids = sightings.select("meta_id").distinct()
-        return self._counted.read_before(batch, dates).join(ids, "meta_id", "left_semi")
+        return self._counted.read_others(batch, dates).join(ids, "meta_id", "left_semi")
 
     def _members(self, sightings: DataFrame) -> DataFrame:
         """What each event adds to each of its windows: one, or all rows where it has no id."""

@@ -1,6 +1,9 @@
 """Ingest: from the message stream, or from raw capture files, to a table of events."""
 
+import logging
+from collections import deque
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,11 +18,31 @@ from changeflow.plans.silver import append_messages
 from changeflow.schemas import LONG, MESSAGE, PAYLOAD, SILVER, TEXT, fields_of, narrowed, struct_of
 from changeflow.sources.captures import capture_frames
 from changeflow.sources.entity_service import EntityService
-from changeflow.sources.tables import Table
+from changeflow.sources.tables import FolderTable, Table
 from changeflow.streaming.job import MicroBatchJob
 
 CAPTURED_EVENT = struct_of({"capture_id": LONG, **fields_of(PAYLOAD)})
 
+_REPORTS_KEPT = 100
+
+
+@dataclass(frozen=True)
+class BatchReport:
+    """What ingest did with one batch: the ids it asked the service for, and whether it wrote."""
+
+    batch: str
+    ids_requested: int = 0
+    wrote: bool = False
+
+    def with_stored_rows(self, silver: FolderTable) -> DataFrame:
+        """The report as one row, with the batch's rows in silver and how many have a label."""
+        return silver.read([self.batch] if self.batch in silver.batches() else []).agg(
+            F.lit(self.ids_requested).cast("long").alias("ids_requested"),
+            F.count("*").alias("rows_written"),
+            F.count("label").alias("resolved_rows"),
+            F.lit(self.wrote).alias("wrote"),
+        )
+
 
 class SilverIngest(MicroBatchJob):
     """Appends one parsed and enriched row per message to silver, unreadable messages included.
@@ -31,6 +54,8 @@ class SilverIngest(MicroBatchJob):
     ``keep`` names envelope columns to store along with the ``payload`` fields; silver gains any
     that it lacks. Given a table for the ``rejected``, messages that reports could not use go
     there instead, as they came and with the reason.
+
+    An empty batch causes no lookup and no write. ``reports`` tells of the latest batches.
     """
 
     def __init__(
@@ -48,24 +73,34 @@ class SilverIngest(MicroBatchJob):
         self._keep = keep
         self._payload = payload
         self._rejected = rejected
-        silver.create()
+        self.reports: deque[BatchReport] = deque(maxlen=_REPORTS_KEPT)
+        silver.create(self._schema())
 
     def read(self) -> DataFrame:
         """Silver, with all the columns that this job writes even before its first batch."""
-        written = fields_of(SILVER) | fields_of(self._payload)
-        written |= fields_of(narrowed(MESSAGE, self._keep))
-        if isinstance(self._entities, EntityDimension):
-            written["origin"] = TEXT
-        return pad_columns(self._silver.read(), struct_of(written))
+        return pad_columns(self._silver.read(), self._schema())
 
     def process(self, rows: DataFrame, batch: str) -> None:
-        if rows.isEmpty():
-            return
+        report = BatchReport(batch) if rows.isEmpty() else self._append(rows, batch)
+        logging.getLogger(__name__).info("Ingested %s", report)
+        self.reports.append(report)
+
+    def _append(self, rows: DataFrame, batch: str) -> BatchReport:
         if self._rejected is not None:
             checked, is_sound = with_reason(rows), F.col("reason").isNull()
             self._rejected.append(checked.where(~is_sound), batch)
             rows = checked.where(is_sound)
-        append_messages(rows, self._entities, self._silver, batch, self._keep, self._payload)
+        asked = append_messages(
+            rows, self._entities, self._silver, batch, self._keep, self._payload
+        )
+        return BatchReport(batch, asked, wrote=True)
+
+    def _schema(self) -> StructType:
+        written = fields_of(SILVER) | fields_of(self._payload)
+        written |= fields_of(narrowed(MESSAGE, self._keep))
+        if isinstance(self._entities, EntityDimension):
+            written["origin"] = TEXT
+        return struct_of(written)
 
 
 class CaptureIngest(MicroBatchJob):

@@ -1,21 +1,40 @@
 """What all streaming jobs have in common: starting, draining and resuming."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterable
+from collections.abc import Sequence
 from concurrent.futures import Future
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from changeflow.functions.clock import MICROS_PER_SECOND
 from changeflow.sources.scratch import scratch_scope
 
+ARRIVAL_ORDER = ("broker_time", "partition_no", "offset_no")
+
+
+class OutOfOrder(RuntimeError):
+    """A batch holds rows from before the position that its job has reached."""
+
+
+def require_arrival_order(earliest: int | None, reached: int | None, slack_seconds: int) -> None:
+    """Refuse a batch whose earliest arrival, in microseconds, is too far behind an earlier one."""
+    if None not in (earliest, reached) and reached - earliest > slack_seconds * MICROS_PER_SECOND:
+        raise OutOfOrder(
+            f"a message arrived {(reached - earliest) / MICROS_PER_SECOND} seconds before one that "
+            "was processed earlier; set slack_seconds above that to take it as it comes"
+        )
+
 
 class StreamJob(ABC):
     """A streaming job that keeps its progress and state in one folder on shared storage.
 
-    A job that is given the folder of an earlier run goes on where that run stopped.
+    A job that is given the folder of an earlier run goes on where that run stopped. If its
+    batches must follow an ``order`` of the input's columns, feed it through an ``OrderedReplay``.
     """
 
+    order: Sequence[str] = ()
+
     def __init__(self, folder: str):
         self.folder = folder
 
@@ -32,11 +51,6 @@ class StreamJob(ABC):
             query.stop()
         return query
 
-    def replay(self, stages: Iterable[DataFrame]) -> None:
-        """Drain each stage of a growing stream, such as ``replay_in_order`` gives."""
-        for stream in stages:
-            self.drain(stream)
-
     def _writer(self, rows: DataFrame, every: str | None) -> DataStreamWriter:
         writer = rows.writeStream.option("checkpointLocation", f"{self.folder}/checkpoint")
         return writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from changeflow.schemas import LONG, TIME, struct_of
-from changeflow.sources.tables import FolderTable
+from changeflow.sources.partitioned import PartitionedTable, Partitioning
 from changeflow.streaming.job import StreamJob
 
 _PARTITION_TOTALS = struct_of(
@@ -27,7 +27,8 @@ class LogScan(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(folder)
-        self.totals = FolderTable(spark, f"{folder}/totals", _PARTITION_TOTALS)
+        whole = Partitioning.whole()
+        self.totals = PartitionedTable(spark, f"{folder}/totals", _PARTITION_TOTALS, whole)
 
     def read(self) -> DataFrame:
         """The totals as of the latest batch."""

@@ -6,16 +6,19 @@ from pyspark.sql import functions as F
 from changeflow.operators.frames import (
     CAPTURE_SECONDS,
     as_messages,
+    block_summaries,
     event_messages,
+    merged_summaries,
     message_frames,
     verbatim_messages,
 )
 from changeflow.schemas import FEED_LINE
-from changeflow.sources.batch_tables import KeyedTable
 from changeflow.sources.captures import capture_frames
+from changeflow.sources.keyed import KeyedTable
 from changeflow.sources.messages import MessageLog
-from changeflow.sources.scratch import materialize_measured
-from changeflow.streaming.job import MicroBatchJob
+from changeflow.sources.partitioned import Partitioning
+from changeflow.sources.scratch import materialize, materialize_measured
+from changeflow.streaming.job import MicroBatchJob, OutOfOrder
 
 
 class FeedRelay(MicroBatchJob):
@@ -23,10 +26,12 @@ class FeedRelay(MicroBatchJob):
 
     By default these are the message frames, with newline escapes removed; with ``verbatim`` they
     are all frames that have data, unchanged. A frame may be cut by a batch boundary; its lines are
-    then carried over until it is closed. Within a batch lines may come in any order, but no batch
-    may precede one with earlier lines of the same capture.
+    then carried over until it is closed. Within a batch lines may come in any order, but a batch
+    with earlier lines of a capture than those already processed is refused.
     """
 
+    order = ("capture_id", "line_no")
+
     def __init__(
         self,
         spark: SparkSession,
@@ -39,15 +44,31 @@ class FeedRelay(MicroBatchJob):
         self._log = log
         self._capture_seconds = capture_seconds
         self._messages_in = verbatim_messages if verbatim else event_messages
-        self._carried = KeyedTable(spark, f"{folder}/carried", FEED_LINE, ["capture_id", "line_no"])
+        by_capture = Partitioning.by_hash(["capture_id"])
+        self._carried = KeyedTable(spark, f"{folder}/carried", FEED_LINE, self.order, by_capture)
 
     def process(self, rows: DataFrame, batch: str) -> None:
-        id_range = F.array(F.min("capture_id"), F.max("capture_id"))
-        captures, (least, greatest) = materialize_measured(_notable_lines(rows), id_range)
-        in_range = F.col("capture_id").between(least, greatest)
-        lines = rows.unionByName(self._carried.find(captures, batch, ["capture_id"], in_range))
-        self._log.publish(self._messages_in(lines, self._capture_seconds), batch)
-        self._carried.upsert(_still_needed(lines, captures), batch)
+        if batch in self._carried.applied():
+            return
+        lines = rows.withColumn("was_carried", F.lit(False))
+        blocks = materialize(block_summaries(rows))
+        if self._carried.partitions():
+            carried = self._carried_into(merged_summaries(blocks, "capture_id"))
+            lines = lines.unionByName(carried)
+            blocks = blocks.unionByName(block_summaries(carried))
+            blocks = merged_summaries(blocks, "capture_id", "own_block")
+        self._log.publish(self._messages_in(lines, self._capture_seconds, blocks), batch)
+        self._carried.upsert(_lines_to_carry(lines, blocks), batch, delete_where="is_spent")
+
+    def _carried_into(self, captures: DataFrame) -> DataFrame:
+        """The lines that earlier batches left of these captures, all before their new ones."""
+        carried, overtaken = materialize_measured(
+            self._carried.read().join(captures.select("capture_id", "first"), "capture_id"),
+            F.min(F.when(F.col("line_no") >= F.col("first"), F.col("capture_id"))),
+        )
+        if overtaken is not None:
+            raise OutOfOrder(f"later lines of capture {overtaken} have been relayed already")
+        return carried.drop("first").withColumn("was_carried", F.lit(True))
 
 
 class CaptureRelay(MicroBatchJob):
@@ -68,26 +89,18 @@ class CaptureRelay(MicroBatchJob):
         self._log.publish(as_messages(chosen, scrub=not self._verbatim), batch)
 
 
-def _notable_lines(rows: DataFrame) -> DataFrame:
-    """Per capture in a batch, the numbers of its first, its latest and its last empty line."""
-    line_no = F.col("line_no")
-    return rows.groupBy("capture_id").agg(
-        F.min(line_no).alias("first"),
-        F.max_by(line_no, "received_at").alias("latest"),
-        F.max(F.when(F.col("line_text") == "", line_no)).alias("last_empty"),
-    )
-
-
-def _still_needed(lines: DataFrame, captures: DataFrame) -> DataFrame:
-    """The lines of unclosed frames and, emptied, those that tell a capture's times.
+def _lines_to_carry(lines: DataFrame, blocks: DataFrame) -> DataFrame:
+    """The lines of unclosed frames, and with ``is_spent`` the carried ones no longer needed.
 
-    Its first line says when it began, and the one that came last whether its time is up. Lines
-    carried from earlier batches come before the batch's first, and are emptied once closed.
+    Three more lines of each capture stay, emptied: the first says when it began, the one that came
+    last whether its time is up, and the last empty one how far it has been read.
     """
     line_no = F.col("line_no")
     is_open = F.col("last_empty").isNull() | (line_no > F.col("last_empty"))
+    is_needed = is_open | line_no.isin(F.col("first"), F.col("latest"), F.col("last_empty"))
+    text = F.when(is_open, F.col("line_text")).otherwise("")
     return (
-        lines.join(captures, "capture_id")
-        .where(is_open | (line_no <= F.col("first")) | (line_no == F.col("latest")))
-        .withColumn("line_text", F.when(is_open, F.col("line_text")).otherwise(""))
+        lines.join(materialize(merged_summaries(blocks, "capture_id")), "capture_id")
+        .where(is_needed | F.col("was_carried"))
+        .withColumns({"line_text": text, "is_spent": ~is_needed})
     )

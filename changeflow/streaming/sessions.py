@@ -1,16 +1,18 @@
 """Editing sessions per account, kept current from the message stream."""
 
 import operator
+from datetime import UTC, datetime
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from changeflow.functions.clock import DAY, MINUTE
+from changeflow.functions.clock import DAY, MINUTE, utc_date
 from changeflow.functions.events import event_counts, event_period, has_event_time, sums
 from changeflow.operators.parse import parse_fields
 from changeflow.schemas import LONG, TEXT, TEXTS, struct_of
-from changeflow.sources.batch_tables import KeyedTable
+from changeflow.sources.keyed import KeyedTable
+from changeflow.sources.partitioned import Partitioning
 from changeflow.sources.scratch import cached
 from changeflow.streaming.job import MicroBatchJob
 
@@ -31,11 +33,13 @@ class EditorSessions(MicroBatchJob):
 
     No event is too late: one that falls between stored sessions joins them, and their rows give
     way to the merged one. A session keeps the names of its wikis, which are few, but no events.
+    The table is split by the date on which sessions end, so a batch leaves older dates unread.
     """
 
     def __init__(self, spark: SparkSession, folder: str, gap_seconds: int = 30 * MINUTE):
         super().__init__(folder)
-        self._table = KeyedTable(spark, f"{folder}/sessions", _SESSION, ["user", "start"])
+        by_end = Partitioning("end_date", utc_date(F.col("end")))
+        self._table = KeyedTable(spark, f"{folder}/sessions", _SESSION, ["user", "end"], by_end)
         self._gap = gap_seconds
 
     def read(self) -> DataFrame:
@@ -54,16 +58,15 @@ class EditorSessions(MicroBatchJob):
         return events.where(has_event_time() & F.col("user").isNotNull())
 
     def process(self, rows: DataFrame, batch: str) -> None:
+        if batch in self._table.applied():
+            return
         with cached(rows) as events:
-            stored = self._table.find(events, batch, ["user"], where=self._within_reach(events))
-            spans = self._fragments(events).unionByName(
-                stored.withColumn("stored_start", F.col("start")), allowMissingColumns=True
-            )
-            keys = F.explode(F.array_union(F.array("new_start"), "stored_starts"))
+            stored = self._within_reach(events).withColumn("stored_end", F.col("end"))
+            spans = self._fragments(events).unionByName(stored, allowMissingColumns=True)
             changes = (
                 self._changed_sessions(spans)
-                .withColumn("start", keys)
-                .withColumn("is_superseded", F.col("start") != F.col("new_start"))
+                .withColumn("end", F.explode(F.array_union(F.array("new_end"), "stored_ends")))
+                .withColumn("is_superseded", F.col("end") != F.col("new_end"))
             )
             self._table.upsert(changes, batch, delete_where="is_superseded")
 
@@ -80,33 +83,36 @@ class EditorSessions(MicroBatchJob):
             .drop("period")
         )
 
-    def _within_reach(self, events: DataFrame) -> Column:
-        """A filter for the stored sessions that the events could touch.
+    def _within_reach(self, events: DataFrame) -> DataFrame:
+        """The stored sessions that the events could touch.
 
-        It has one range per year, 131 at most, so a stray date does not widen it to everything.
+        There is one range of time per year, 131 at most, so a stray date does not take in all.
         """
         years = events.groupBy(event_period(365 * DAY)).agg(F.min("timestamp"), F.max("timestamp"))
-        overlaps = (
-            (F.col("end") >= first - self._gap) & (F.col("start") <= last + self._gap)
-            for _, first, last in years.collect()
+        ranges = [(first - self._gap, last + self._gap) for _, first, last in years.collect()]
+        first_date = f"{datetime.fromtimestamp(min(ranges, default=(0, 0))[0], UTC):%Y-%m-%d}"
+        overlaps = ((F.col("end") >= first) & (F.col("start") <= last) for first, last in ranges)
+        return (
+            self._table.read([date for date in self._table.partitions() if date >= first_date])
+            .where(reduce(operator.or_, overlaps, F.lit(False)))
+            .join(events.select("user").distinct(), "user", "left_semi")
         )
-        return reduce(operator.or_, overlaps, F.lit(False))
 
     def _changed_sessions(self, spans: DataFrame) -> DataFrame:
         """Merge spans that lie within a gap of each other; keep the sessions with a new span."""
-        in_order = Window.partitionBy("user").orderBy("start", "stored_start")
+        in_order = Window.partitionBy("user").orderBy("start", "stored_end")
         reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
         return (
             spans.withColumn("opens", F.col("start") - reached > self._gap)
             .withColumn("session", F.count_if("opens").over(in_order))
             .groupBy("user", "session")
             .agg(
-                F.min("start").alias("new_start"),
-                F.max("end").alias("end"),
+                F.min("start").alias("start"),
+                F.max("end").alias("new_end"),
                 *sums("event_count", "bot_events"),
                 F.array_distinct(F.flatten(F.collect_set("wikis"))).alias("wikis"),
-                F.collect_list("stored_start").alias("stored_starts"),
-                F.bool_or(F.col("stored_start").isNull()).alias("has_news"),
+                F.collect_list("stored_end").alias("stored_ends"),
+                F.bool_or(F.col("stored_end").isNull()).alias("has_news"),
             )
             .where("has_news")
         )

@@ -17,6 +17,8 @@ TABLES = (
     "entity_records",
     "entity_cache",
     "lookup_responses",
+    "stored_silver",
+    "stored_gold",
 )
 
 

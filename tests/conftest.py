@@ -17,8 +17,14 @@ SMALL_JVM = [
     "-Xmn200m",
     "-XX:TieredStopAtLevel=1",
     "-XX:ReservedCodeCacheSize=400m",
+    "-Djdk.lang.Process.launchMechanism=VFORK",
 ]
 
+# Without Hadoop's native library, the default one starts several processes for each local file.
+FILE_SYSTEM_CHECKPOINTS = (
+    "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+)
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
@@ -30,6 +36,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
             # The tests run thousands of tiny jobs, for which these cut the fixed costs.
             "spark.driver.extraJavaOptions": " ".join(SMALL_JVM),
             "spark.buffer.pageSize": "1m",
+            "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+            "spark.sql.streaming.checkpointFileManagerClass": FILE_SYSTEM_CHECKPOINTS,
             "spark.sql.shuffle.partitions": "8",
             "spark.checkpoint.dir": str(folder / "shared"),
             "spark.sql.warehouse.dir": str(folder / "warehouse"),
@@ -65,6 +73,8 @@ def configure(spark: SparkSession) -> Iterator[Callable[[dict], None]]:
 @pytest.fixture(scope="session")
 def sample(spark: SparkSession) -> Dataset:
     """The realistic sample tables."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.01.", pytrace=False)
     return Dataset(spark, str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01"))
 
 

@@ -6,6 +6,7 @@ repeats, nulls and boundary cases are the rule. The broken JSON is deliberate.
 
 import json
 import random
+from collections import Counter
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -24,6 +25,8 @@ SCHEMAS = {
     "entity_records": schemas.ENTITY_RECORD,
     "entity_cache": schemas.ENTITY_CACHE,
     "lookup_responses": schemas.LOOKUP_RESPONSE,
+    "stored_silver": schemas.STORED_SILVER,
+    "stored_gold": schemas.GOLD,
 }
 
 # The last two sort one way by code point and the other way in UTF-16.
@@ -37,7 +40,7 @@ _BROKEN_JSON = ["", " ", "null", "7", "[]", '[{"wiki":"alpha"}]', '{"wiki":"al',
 
 
 def messy_tables(seed: int) -> dict[str, list[dict]]:
-    """The rows of all six tables."""
+    """The rows of all tables."""
     rng = random.Random(seed)
     return {
         "change_history": _history(rng),
@@ -46,6 +49,8 @@ def messy_tables(seed: int) -> dict[str, list[dict]]:
         "entity_records": _entity_records(rng),
         "entity_cache": _entity_cache(rng),
         "lookup_responses": _lookup_responses(rng),
+        "stored_silver": (silver := _history(rng)),
+        "stored_gold": _stored_gold(rng, silver),
     }
 
 
@@ -113,6 +118,22 @@ def _history(rng: random.Random) -> list[dict]:
     return rows + rng.sample(rows, 50) + [{}, {}, {"length": {}}]
 
 
+def _stored_gold(rng: random.Random, silver: list[dict]) -> list[dict]:
+    """Counts, some split over two rows, with a faulty day, an absent one and an unfounded one."""
+    counts = Counter({(MIDNIGHT + 40 * 86_400, "alpha", False, "edit"): 1})
+    for event in silver:
+        if 0 <= (second := event.get("timestamp", -1)) < 4_102_444_800:
+            for start in range(second - second % 120, second - 300, -120):
+                counts[start, event.get("wiki"), bool(event.get("bot")), event.get("type")] += 1
+    rows = []
+    for (start, *group), count in counts.items():
+        faulty = rng.choice([[], [count], [count + 1], [count, count]])
+        sound = rng.choice([[count], [count - 1, 1]])
+        for part in {0: faulty, 2: []}.get((start - MIDNIGHT) // 86_400, sound):
+            rows.append((instant(start), instant(start + 300), *group, part))
+    return [dict(zip(schemas.GOLD.names, row)) for row in rows]
+
+
 def _payload(rng: random.Random) -> str:
     if rng.random() < 0.06:
         return rng.choice(_BROKEN_JSON)

@@ -1,6 +1,6 @@
 """Feeding streaming jobs by hand, and making them crash."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from changeflow.schemas import MESSAGE
 from changeflow.sources.file_stream import stream_parquet
-from changeflow.streaming.job import MicroBatchJob
+from changeflow.streaming.job import ARRIVAL_ORDER, MicroBatchJob, StreamJob
+from changeflow.streaming.replay import OrderedReplay
 from tests.builders import NOON, arrow_table, envelope
 
 
@@ -47,11 +48,35 @@ def crash_after_writing(job: MicroBatchJob, stream: DataFrame) -> None:
         job.drain(stream)
 
 
-def run_interrupted(new_job: Callable[[], MicroBatchJob], stages: Iterable[DataFrame]):
-    """Drain each stage with a new instance of a job, crashing once on the second stage."""
-    for number, stream in enumerate(stages):
-        if number == 1:
-            crash_after_writing(new_job(), stream)
-        new_job().drain(stream)
-    assert number >= 2
+def run_interrupted(
+    new_job: Callable[[], StreamJob], new_backlog: Callable[[], DataFrame], batch_rows: int
+) -> StreamJob:
+    """Replay a backlog in three runs that share nothing but their folder.
+
+    The first crashes in its second slice, the next finishes, and the last finds nothing new.
+    """
+    drains = []
+
+    def run() -> None:
+        job, backlog = new_job(), new_backlog()
+        job.order = job.order or ARRIVAL_ORDER
+
+        def drain(stream: DataFrame) -> None:
+            drains.append(stream)
+            if len(drains) == 2 and isinstance(job, MicroBatchJob):
+                crash_after_writing(new_job(), stream)
+            else:
+                new_job().drain(stream)
+            if len(drains) == 2:
+                raise RuntimeError("made to stop")
+
+        job.drain = drain
+        OrderedReplay(backlog.sparkSession, job, batch_rows).drain(backlog)
+
+    with pytest.raises(StreamingQueryException, match="made to stop"):
+        run()
+    run()
+    drains_when_finished = len(drains)
+    run()
+    assert 3 <= drains_when_finished == len(drains)
     return new_job()

@@ -78,6 +78,26 @@ def test_monitors_and_incremental_gold_follow_the_settings(spark, tmp_path, topi
     assert tuples(audit) == [(1, 2, 2)]
 
 
+def test_an_ordered_monitor_gets_its_backlog_in_order_whatever_the_limits(spark, topic, settings):
+    path = Path(settings)
+    limited = path.read_text().replace("log = {", "log = { options.maxFilesPerTrigger = 1,")
+    path.write_text(f"replay.batch_rows = 1\n{limited}")
+    for arrival in (NOON + 60, NOON):
+        topic.send({"meta": {"id": "twice"}}, arrival=arrival)
+    main(["monitor", settings, "first_deliveries"])
+    passed = Deployment.from_file(settings).monitor(spark, "first_deliveries").read()
+    assert tuples(passed.select("broker_time")) == [(NOON,)]
+
+
+def test_gold_that_appending_has_doubled_is_repaired(spark, tmp_path, topic, settings, capsys):
+    Path(settings).write_text(Path(settings).read_text().replace("incremental", "append"))
+    topic.send({"timestamp": NOON})
+    for command in ("refresh", "gold", "repair"):
+        main([command, settings])
+    assert capsys.readouterr().out.split() == ["2024-01-01"]
+    assert tuples(spark.read.parquet(f"{tmp_path}/tables/gold").select("event_count")) == [(1,)]
+
+
 @pytest.mark.parametrize("name", MONITORS)
 def test_a_monitor_that_has_not_run_has_an_empty_result(spark, settings, name):
     assert Deployment.from_file(settings).monitor(spark, name).read().isEmpty()

@@ -11,8 +11,8 @@ from changeflow.analytics import dashboard
 from changeflow.analytics.activity import activity_by_wiki
 from changeflow.analytics.quality import gold_audit
 from changeflow.operators.windows import Windows, gold_counts
-from changeflow.plans.gold import IncrementalGold, build_gold
-from changeflow.schemas import GOLD, HISTORY
+from changeflow.plans.gold import IncrementalGold, build_gold, gold_table, repair_gold
+from changeflow.schemas import HISTORY
 from changeflow.sources.tables import FolderTable
 from tests.builders import NOON, history
 from tests.comparison import bag, tuples
@@ -64,10 +64,30 @@ def test_a_slide_longer_than_the_window_is_refused():
 
 @pytest.mark.parametrize(("mode", "rows"), [("overwrite", 3), ("append", 6)])
 def test_building_gold_twice(spark, tmp_path, mode, rows):
-    gold = FolderTable(spark, f"{tmp_path}/gold", GOLD)
+    gold = gold_table(spark, str(tmp_path))
     silver = history(spark, {"timestamp": NOON})
     build_gold(silver, gold, mode=mode)
     assert build_gold(silver, gold, mode=mode).count() == rows
+    assert spark.read.parquet(str(tmp_path)).count() == rows
+
+
+def test_a_repair_replaces_only_unsound_dates_and_a_second_one_writes_nothing(spark, tmp_path):
+    def on_days(*days):
+        return history(spark, *[{"timestamp": NOON + 86_400 * (day - 1)} for day in days])
+
+    def files():
+        return set(tmp_path.rglob("*.parquet"))
+
+    gold, silver = gold_table(spark, str(tmp_path)), on_days(1, 1, 2, 2, 3)
+    gold.write(gold_counts(on_days(1, 2, 4)).union(gold_counts(on_days(1))))
+    before = files()
+    assert repair_gold(gold, silver) == ["2024-01-02", "2024-01-03", "2024-01-04"]
+    assert {file.parent.name for file in before & files()} == {"window_date=2024-01-01"}
+    mended = gold_counts(on_days(1, 2, 2, 3)).union(gold_counts(on_days(1)))
+    assert bag(spark.read.parquet(str(tmp_path)).drop("window_date")) == bag(mended)
+
+    after = files()
+    assert repair_gold(gold, silver) == [] and files() == after
 
 
 def test_merging_a_batch_twice_equals_one_rebuild(spark, tmp_path):
@@ -77,6 +97,7 @@ def test_merging_a_batch_twice_equals_one_rebuild(spark, tmp_path):
     for events, batch in [(old, "old"), (new, "new"), (new, "new")]:
         gold.add(gold_counts(events), batch)
     assert bag(gold.read()) == bag(gold_counts(old.union(new)))
+    assert bag(spark.read.parquet(str(tmp_path)).select(gold.read().columns)) == bag(gold.read())
 
 
 def test_gold_catches_up_with_silver_without_reading_old_batches(spark, tmp_path):

@@ -74,6 +74,24 @@ def test_no_messages_cause_no_lookup_and_no_write(tmp_path, topic, service, ware
     assert list((tmp_path / "warehouse/silver").iterdir()) == []
 
 
+def test_each_batch_is_reported(topic, warehouse):
+    job = warehouse.ingest_job()
+    for payloads in ([about("Q1"), about("Q1"), about("Q9")], [], [{"wiki": "a"}]):
+        job.drain(topic.send(*payloads))
+    reports = [tuples(report.with_stored_rows(warehouse.silver)) for report in job.reports]
+    assert reports == [[(2, 3, 2, True)], [(0, 0, 0, False)], [(0, 1, 0, True)]]
+
+
+def test_named_tables_exist_from_the_first_run_and_hold_each_row_once(
+    spark, tmp_path, topic, service
+):
+    folder = str(tmp_path)
+    for payloads, sizes in [([], (0, 0)), ([about("Q1")], (1, 3)), ([], (1, 3))]:
+        named = Warehouse.in_catalog(spark, "named", folder, service, location=f"{folder}/tables")
+        named.refresh(topic.send(*payloads))
+        assert (spark.table("named.silver").count(), spark.table("named.gold").count()) == sizes
+
+
 def test_a_job_with_new_progress_does_not_mistake_old_batches_for_its_own(
     tmp_path, topic, service, warehouse
 ):
@@ -116,7 +134,7 @@ def test_a_second_refresh_adds_nothing(topic, warehouse):
 
 def test_a_failed_ingest_raises_and_leaves_gold_alone(tmp_path, topic, service, warehouse):
     warehouse.refresh(topic.send(about("Q1")))
-    gold_files = sorted((tmp_path / "warehouse/gold").iterdir())
+    gold_files = sorted((tmp_path / "warehouse/gold").rglob("*"))
 
     def out_of_order(_):
         raise RuntimeError("made to fail")
@@ -124,7 +142,7 @@ def test_a_failed_ingest_raises_and_leaves_gold_alone(tmp_path, topic, service,
     service.answer = out_of_order
     with pytest.raises(StreamingQueryException, match="made to fail"):
         warehouse.refresh(topic.send(about("Q2")))
-    assert sorted((tmp_path / "warehouse/gold").iterdir()) == gold_files
+    assert sorted((tmp_path / "warehouse/gold").rglob("*")) == gold_files
 
 
 def test_capture_files_are_read_once_and_may_be_split(spark, tmp_path, configure):

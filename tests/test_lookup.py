@@ -92,6 +92,24 @@ def test_requests_are_paced_and_never_repeated(spark, tmp_path):
     assert min(later - earlier for earlier, later in pairwise(times)) > 0.08
 
 
+def test_the_rate_limit_holds_for_all_connections_together(spark, tmp_path):
+    def transport(request, _):
+        (tmp_path / request.ids).write_text(str(time.monotonic()))
+        return 200, '{"entities":{}}'
+
+    ids = ids_table(spark, *(f"Q{number}" for number in range(45)))
+    settings = LookupSettings(ids_per_request=1, requests_per_second=15, connections=3)
+    lookup(ids, RemoteService(transport, settings))
+    times = [float(file.read_text()) for file in tmp_path.iterdir()]
+    assert len(times) == 45
+    assert max(sum(start <= sent < start + 0.95 for sent in times) for start in times) <= 15
+
+    snapshot = SnapshotService(table(spark, [("Q1", "{}")], ENTITY_RECORD), settings, True)
+    started = time.monotonic()
+    assert tuples(snapshot.answer(request_batches(ids, 45, 1))) == [("Q1", "", "", "ok")]
+    assert time.monotonic() - started >= 3
+
+
 def test_only_transient_failures_are_retried_and_only_so_often(spark):
     statuses = {"Q1": [429, 503, 200], "Q2": [404, 200], "Q3": [500, 500, 500, 200]}
 
@@ -161,8 +179,10 @@ def test_the_dimension_asks_only_for_ids_still_unresolved(spark, tmp_path):
     cache = [("Q1", "", None, instant(0)), ("Q2", None, None, instant(0))]
     dimension.import_cache(table(spark, cache, ENTITY_CACHE))
 
-    for batch in ("first", "second"):
-        entries = dimension.resolve(ids_table(spark, "Q1", "Q2", "Q3"), batch)
+    wanted = ids_table(spark, "Q1", "Q2", "Q3")
+    counts = [dimension.fetch_unknown(wanted, batch) for batch in ("first", "second", "second")]
+    entries = dimension.find(wanted)
+    assert counts == [2, 1, 0] and spark.read.parquet(str(tmp_path)).count() == 2
     assert service.requests == [["Q2", "Q3"], ["Q3"]]
     assert bag(entries.select("qid", "label")) == bag([("Q1", ""), ("Q2", "Two")])
 

@@ -3,8 +3,7 @@
 from changeflow.operators.parse import parse_events
 from changeflow.plans import silver
 from changeflow.plans.pages import PageState
-from changeflow.schemas import DATE, HISTORY, fields_of, struct_of
-from changeflow.sources.batch_tables import BatchTable
+from changeflow.schemas import HISTORY
 from changeflow.sources.tables import FolderTable
 from tests.builders import NOON, history, messages
 from tests.comparison import bag, tuples
@@ -17,6 +16,7 @@ def test_every_message_is_either_accepted_or_kept_with_its_bytes(spark, tmp_path
     flawed = {
         b"": "empty",
         b"\xff\xfe{": "unreadable",
+        b'{"timestamp":1,"wiki":"a","type":"b","comment":"cut\n}': "unreadable",
         b'{"timestamp":"1"}': "no_time",
         b'{"timestamp":-1}': "time_out_of_range",
         b'{"timestamp":%d}' % (NOON + 601): "future",
@@ -24,7 +24,7 @@ def test_every_message_is_either_accepted_or_kept_with_its_bytes(spark, tmp_path
         b'{"timestamp":1,"wiki":"a"}': "no_type",
     }
     accepted, rejected = (FolderTable(spark, f"{tmp_path}/{name}") for name in ("good", "bad"))
-    silver.quarantine(messages(spark, sound, *flawed), accepted, rejected)
+    silver.quarantine(messages(spark, sound, *flawed), accepted, rejected, "only")
     assert tuples(accepted.read().select("offset_no", "type", "id")) == [(0, "edit", None)]
     assert bag(rejected.read().select("value", "reason")) == bag(list(flawed.items()))
 
@@ -64,9 +64,9 @@ def test_compaction_writes_a_folder_per_day_and_is_stable(spark, tmp_path):
     silver.compact_by_day(history(spark, {"timestamp": 0}), f"{tmp_path}/once")
     tally = silver.compact_by_day(events, f"{tmp_path}/once").drop("event_date")
     assert bag(tally) == bag([(3, 2, 1), (3, 2, 0)])
-    dated = struct_of({**fields_of(HISTORY), "event_date": DATE})
-    stored = BatchTable(spark, f"{tmp_path}/once", dated, "event_date").read()
-    assert sorted({file.split("/")[-2] for file in stored.inputFiles()}) == [
+    stored = spark.read.parquet(f"{tmp_path}/once")
+    files = [file for (file,) in tuples(stored.select("_metadata.file_path"))]
+    assert sorted({file.split("/")[-2] for file in files}) == [
         "event_date=2024-01-01",
         "event_date=__HIVE_DEFAULT_PARTITION__",
     ]

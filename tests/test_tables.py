@@ -1,6 +1,5 @@
 """Stored tables: repeated batches, failed writes, changing schemas and upserts."""
 
-import shutil
 from datetime import date
 from unittest.mock import Mock
 
@@ -8,11 +7,12 @@ import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
-from changeflow.cli import main
 from changeflow.schemas import DATE, LONG, TEXT, struct_of
 from changeflow.sources import filesystem
-from changeflow.sources.batch_tables import BatchTable, KeyedTable
+from changeflow.sources.batch_tables import BatchTable
 from changeflow.sources.evolution import SchemaConflict
+from changeflow.sources.keyed import KeyedTable
+from changeflow.sources.partitioned import PartitionedTable, Partitioning
 from changeflow.sources.tables import CatalogTable, FolderTable
 from tests.builders import table
 from tests.comparison import bag, tuples
@@ -21,6 +21,11 @@ PAIR = struct_of({"key": TEXT, "value": LONG})
 DATED = struct_of({"key": TEXT, "day": DATE})
 
 
+def plainly_read(spark, folder):
+    """The pairs that a reader sees who knows nothing of this library."""
+    return bag(spark.read.parquet(str(folder)).select(*PAIR.names))
+
+
 @pytest.fixture(params=["folder", "catalog"])
 def open_silver(request, spark, tmp_path):
     """Opens the same table anew on each call, as a restarted job would."""
@@ -32,7 +37,7 @@ def open_silver(request, spark, tmp_path):
 @pytest.fixture(params=["folder", "catalog"])
 def gold(request, spark, tmp_path):
     if request.param == "folder":
-        return FolderTable(spark, f"{tmp_path}/gold")
+        return PartitionedTable(spark, f"{tmp_path}/gold", None, Partitioning.by_hash(["key"]))
     return CatalogTable(spark, f"{tmp_path.name}.gold", PAIR)
 
 
@@ -85,31 +90,21 @@ def test_plain_tables_accept_added_columns_and_can_be_replaced(spark, gold):
     assert tuples(gold.read()) == [("c", 3)]
 
 
-def test_a_half_written_batch_is_invisible_and_can_be_repeated(spark, tmp_path):
+def test_a_half_written_batch_is_invisible_and_can_be_repeated(spark, tmp_path, monkeypatch):
     log = BatchTable(spark, str(tmp_path), PAIR)
     log.append(table(spark, [("a", 1)], PAIR), "1")
-    log.append(table(spark, [("lost", 2)], PAIR), "2")
-    next(tmp_path.glob("*-2/_SUCCESS")).unlink()
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="made to fail"):
+        patch.setattr(filesystem, "move", Mock(side_effect=OSError("made to fail")))
+        log.append(table(spark, [("lost", 2)], PAIR), "2")
     assert tuples(log.read()) == [("a", 1)]
 
     earlier_files = set(tmp_path.rglob("*.parquet"))
     log.append(table(spark, [("b", 2)], PAIR), "2")
-    assert bag(log.read()) == bag([("a", 1), ("b", 2)])
+    plain = spark.read.parquet(str(tmp_path), recursiveFileLookup=True)
+    assert bag(log.read()) == bag(plain) == bag([("a", 1), ("b", 2)])
     assert earlier_files < set(tmp_path.rglob("*.parquet"))
 
 
-def test_a_staged_batch_is_hidden_from_plain_readers_until_it_is_whole(
-    spark, tmp_path, monkeypatch
-):
-    log = BatchTable(spark, str(tmp_path), PAIR, staged=True)
-    with monkeypatch.context() as patch, pytest.raises(OSError, match="made to fail"):
-        patch.setattr(filesystem, "move", Mock(side_effect=OSError("made to fail")))
-        log.append(table(spark, [("a", 1)], PAIR), "1")
-
-    log.append(table(spark, [("a", 1)], PAIR), "1")
-    assert tuples(spark.read.parquet(str(tmp_path), recursiveFileLookup=True)) == [("a", 1)]
-
-
 def test_an_open_table_sees_the_batches_that_another_one_adds(spark, tmp_path):
     reader, writer = (BatchTable(spark, str(tmp_path), PAIR) for _ in range(2))
     writer.append(table(spark, [("a", 1)], PAIR), "z")
@@ -118,36 +113,52 @@ def test_an_open_table_sees_the_batches_that_another_one_adds(spark, tmp_path):
     for key, batch in [("b", "y"), ("c", "x")]:
         writer.append(table(spark, [(key, 1)], PAIR), batch)
     assert reader.read().count() == 3
-    assert bag(reader.read_before("x")) == bag([("a", 1), ("b", 1)])
 
 
-def test_replacing_a_table_removes_no_file_and_a_failure_keeps_the_old_rows(spark, tmp_path):
-    (tmp_path / "precious").write_text("someone else's file")
-    gold = FolderTable(spark, str(tmp_path))
+def test_replacing_a_table_spares_other_files_and_a_failure_keeps_the_old_rows(spark, tmp_path):
+    (tmp_path / "_precious").write_text("someone else's file")
+    gold = PartitionedTable(spark, str(tmp_path), PAIR, Partitioning.by_hash(["value"]))
     gold.write(table(spark, [("a", 1)], PAIR))
-    earlier_files = set(tmp_path.rglob("*"))
 
     with pytest.raises(SparkRuntimeException):
         gold.write(gold.read().withColumn("value", F.raise_error("made to fail").cast("long")))
     gold.write(gold.read().withColumn("value", F.col("value") + 1))
-    assert tuples(FolderTable(spark, str(tmp_path)).read()) == [("a", 2)]
-    assert earlier_files < set(tmp_path.rglob("*"))
+    assert plainly_read(spark, tmp_path) == bag([("a", 2)])
+    gold.write(gold.read().where("value > 2"))
+    assert not plainly_read(spark, tmp_path) and (tmp_path / "_precious").exists()
+
+
+@pytest.mark.parametrize("published", [False, True])
+def test_an_upsert_that_crashed_while_publishing_is_finished_and_not_repeated(
+    spark, tmp_path, monkeypatch, published
+):
+    def add_one():
+        pairs = KeyedTable(spark, str(tmp_path), PAIR, ["key"])
+        if "more" not in pairs.applied():
+            pairs.upsert(pairs.read().withColumn("value", F.col("value") + 1), "more")
 
+    def crash(self, partitions, rows, replace=PartitionedTable.replace):
+        replace(self, partitions, rows if published else rows.where("key = 'a'"))
+        raise OSError("made to fail")
 
-def test_superseded_folders_can_be_deleted_without_harm(spark, tmp_path, capsys):
-    def open_pairs():
-        return KeyedTable(spark, str(tmp_path), PAIR, ["key"], compact_after=2)
+    first = table(spark, [("a", 1), ("b", 5)], PAIR)
+    KeyedTable(spark, str(tmp_path), PAIR, ["key"]).upsert(first, "first")
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="made to fail"):
+        patch.setattr(PartitionedTable, "replace", crash)
+        add_one()
+    add_one()
+    add_one()
+    assert plainly_read(spark, tmp_path) == bag([("a", 2), ("b", 6)])
 
-    for number, key in enumerate("abcaa"):
-        open_pairs().upsert(table(spark, [(key, number)], PAIR), str(number))
-    main(["superseded", str(tmp_path)])
-    superseded = capsys.readouterr().out.split()
-    assert [folder[-2:] for folder in superseded] == ["-0", "-1"]
-    for folder in superseded:
-        shutil.rmtree(folder)
 
-    assert bag(open_pairs().read()) == bag([("a", 4), ("b", 1), ("c", 2)])
-    assert tuples(open_pairs().find(table(spark, [("a",)], "key string"), "4")) == [("a", 3)]
+def test_an_upsert_rewrites_only_the_dates_it_touches(spark, tmp_path):
+    days = KeyedTable(spark, str(tmp_path), DATED, DATED.names, Partitioning("on", F.col("day")))
+    days.upsert(table(spark, [("a", date(2024, 1, 1)), ("b", None)], DATED), "1")
+    earlier_files = set(tmp_path.rglob("*.parquet"))
+    days.upsert(table(spark, [("c", None)], DATED), "2")
+    files = set(tmp_path.rglob("*.parquet"))
+    assert [file.parent.name for file in files & earlier_files] == ["on=2024-01-01"]
+    assert len(files) == 2 and days.read().count() == 3
 
 
 def test_a_failed_upsert_leaves_the_table_as_it_was(spark, tmp_path):
@@ -171,12 +182,11 @@ def test_lookups_open_only_the_dates_they_need(spark, tmp_path):
     for file in tmp_path.glob(f"*/day={second}/*.parquet"):
         # Deliberately corrupted, so that opening the file would fail.
         file.write_bytes(b"not Parquet")
-    assert tuples(seen.read_before("2", table(spark, [("c", first)], DATED))) == [("a", first)]
+    assert tuples(seen.read_others("2", table(spark, [("c", first)], DATED))) == [("a", first)]
 
 
-@pytest.mark.parametrize("compact_after", [2, 30])
-def test_upserts_deletions_and_earlier_states(spark, tmp_path, compact_after):
-    pairs = KeyedTable(spark, str(tmp_path), PAIR, ["key"], compact_after=compact_after)
+def test_upserts_and_deletions_leave_a_plain_table(spark, tmp_path):
+    pairs = KeyedTable(spark, str(tmp_path), PAIR, ["key"])
     batches = {
         "1": [("a", 1, False), ("b", 1, False), (None, 1, False)],
         "2": [("a", 2, False), ("b", None, True)],
@@ -188,7 +198,7 @@ def test_upserts_deletions_and_earlier_states(spark, tmp_path, compact_after):
         pairs.upsert(changes, batch, delete_where="gone")
 
     assert bag(pairs.read()) == bag([("a", 2), ("b", 4), (None, 3)])
-    wanted = table(spark, [("a",), ("b",), (None,), (None,)], "key string")
-    assert bag(pairs.find(wanted, before="3")) == bag([("a", 2), (None, 1)])
-    reads_first_batch = any("-1/" in file.split("batch=")[1] for file in pairs.read().inputFiles())
-    assert reads_first_batch == (compact_after == 30)
+    assert plainly_read(spark, tmp_path) == bag(pairs.read())
+    assert pairs.applied() == list(batches)
+    wanted = table(spark, [("a",), ("c",), (None,), (None,)], "key string")
+    assert bag(pairs.find(wanted)) == bag([("a", 2), (None, 3)])
