@@ -8,6 +8,7 @@ import operator
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
+from itertools import product
 
 import numpy as np
 from pyspark.sql import Column
@@ -107,7 +108,7 @@ class _Examples:
 def _grow(examples: _Examples, max_conditions: int) -> list[Condition]:
     conditions: list[Condition] = []
     while examples.bad.any() and examples.good.any() and len(conditions) < max_conditions:
-        choices = [_best_cut(examples, name, up) for name in examples.values for up in (True, False)]
+        choices = (_best_cut(examples, *test) for test in product(examples.values, (True, False)))
         gain, condition = max(choices, key=operator.itemgetter(0))
         if gain <= 0:
             break

@@ -70,7 +70,8 @@ def similarity_components(
     if not across.isEmpty():
         late_links = _compare(across, distinct, settings, every_link=False).select("src", "dst")
         components = _components(late_links.union(components))
-    linked = join_on_keys(membership, components.toDF("class_id", "component"), ["class_id"], "left")
+    of_classes = components.withColumnRenamed("doc_id", "class_id")
+    linked = join_on_keys(membership, of_classes, ["class_id"], "left")
     return linked.select(*_SET, F.coalesce("component", "class_id").alias("component_id"))
 
 
@@ -208,7 +209,9 @@ def _across_blocks(tiles: DataFrame, components: DataFrame, settings: JaccardSet
     return probing.unionByName(probed)
 
 
-def _cells(members: DataFrame, row: Column, column: Column, probes: bool, probed: bool) -> DataFrame:
+def _cells(
+    members: DataFrame, row: Column, column: Column, probes: bool, probed: bool
+) -> DataFrame:
     place = [*_TILE, row.alias("row"), column.alias("column")]
     role = [F.lit(probes).alias("probes"), F.lit(probed).alias("probed")]
     return members.select(*place, *_SET, "component", "is_settled", "reach", "is_host", *role)

@@ -49,13 +49,15 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         tokens = self._tokenizer.get_vocab()
-        self.id_type = np.dtype("<u2" if max(vocabulary.end_id, *tokens.values()) < 2**16 else "<u4")
+        greatest = max(vocabulary.end_id, *tokens.values())
+        self.id_type = np.dtype("<u2" if greatest < 2**16 else "<u4")
         self._end = self._cut(np.array([vocabulary.end_id], self.id_type), [1])
         self._is_word_based = vocabulary.is_word_based
 
         suffix = getattr(self._tokenizer.model, "end_of_word_suffix", None)
         self._ends_word = np.zeros(max(tokens.values()) + 1, bool)
-        self._ends_word[[tokens[token] for token in tokens if suffix and token.endswith(suffix)]] = 1
+        if suffix:
+            self._ends_word[[tokens[token] for token in tokens if token.endswith(suffix)]] = True
         self._known_pieces, self._known_ids = pa.array([], pa.string()), self._end[:0]
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -73,8 +75,10 @@ class Encoder:
     def _encode_words(self, words: pa.Array) -> pa.Array:
         """Each word's ids as bytes. Only pieces that are not remembered go to the tokenizer."""
         known = len(self._known_pieces)
-        pieces = pa.concat_arrays([self._known_pieces, _letters_and_rests(words)]).dictionary_encode()
-        encoded = pa.concat_arrays([self._known_ids, self._encode_pieces(pieces.dictionary[known:])])
+        halves = _letters_and_rests(words)
+        pieces = pa.concat_arrays([self._known_pieces, halves]).dictionary_encode()
+        new_ids = self._encode_pieces(pieces.dictionary[known:])
+        encoded = pa.concat_arrays([self._known_ids, new_ids])
         # Frequent words turn up early, so a full memory is worth keeping as it is.
         if pieces.dictionary.nbytes <= _MOST_REMEMBERED_BYTES:
             self._known_pieces, self._known_ids = pieces.dictionary, encoded
@@ -84,7 +88,8 @@ class Encoder:
     def _encode_pieces(self, pieces: pa.Array) -> pa.Array:
         is_letters = pc.utf8_is_alpha(pieces)
         encoded = pa.nulls(len(pieces), pa.large_binary())
-        for chosen, encode in (is_letters, self._encode_together), (pc.invert(is_letters), self._encode_each):
+        ways = [(is_letters, self._encode_together), (pc.invert(is_letters), self._encode_each)]
+        for chosen, encode in ways:
             texts = pieces.filter(chosen).to_pylist()
             starts = range(0, len(texts) + 1, _TEXTS_PER_CALL)
             found = pa.concat_arrays(encode(texts[at : at + _TEXTS_PER_CALL]) for at in starts)
@@ -92,13 +97,14 @@ class Encoder:
         return encoded
 
     def _encode_together(self, words: list[str]) -> pa.Array:
-        """Encode runs of letters as one text, which is cheaper, if word-end tokens part them again."""
+        """Encode runs of letters as one text, which is cheaper, and part them at the word ends."""
         ids, _ = self._joined(self._encode_each([" ".join(words)]))
         ends = np.flatnonzero(self._ends_word[ids]) + 1
         return self._cut(ids, ends) if len(ends) == len(words) else self._encode_each(words)
 
     def _encode_each(self, texts: list[str]) -> pa.Array:
-        found = [each.ids for each in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        found = [encoding.ids for encoding in encodings]
         ids = np.fromiter(chain.from_iterable(found), self.id_type)
         return self._cut(ids, np.cumsum([len(each) for each in found]))
 

@@ -13,7 +13,7 @@ from changeflow.llm.jaccard import remove_near_duplicates
 from changeflow.llm.queries import drawn, exported
 from changeflow.llm.side_tables import without_ids
 from changeflow.llm.toxicity import fit_toxicity, remove_toxic
-from changeflow.sources.scratch import materialize, work_folder
+from changeflow.sources.scratch import Iteration, work_folder
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -42,7 +42,8 @@ def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
     The files go to a new folder under ``spark.checkpoint.dir`` that lasts as long as the
     application, unless the setting ``spark.changeflow.tokenFolder`` names one to keep them in.
     """
-    return exported(docs, spark.conf.get("spark.changeflow.tokenFolder", None) or work_folder(spark))
+    folder = spark.conf.get("spark.changeflow.tokenFolder", None)
+    return exported(docs, folder or work_folder(spark))
 
 
 STAGES = [
@@ -55,8 +56,11 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to a folder's documents, storing each result as Parquet for the next."""
-    docs = Corpus(spark, sf_dir).documents()
+    """Apply the stages to a folder's documents, and return the index of the token files.
+
+    Each result is stored as Parquet and read again, and is freed once the next one is stored.
+    """
+    docs, results = Corpus(spark, sf_dir).documents(), Iteration()
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        docs, _ = results.advance(stage(spark, docs, sf_dir))
     return docs

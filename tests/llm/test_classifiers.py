@@ -70,7 +70,8 @@ def test_every_odd_row_gets_a_score(request, spark, name):
     docs = with_clashes(documents(spark, ODD_TEXTS), "score", "predicted")
     # Deliberately not UTF-8.
     corrupted = docs.limit(1).withColumns({"doc_id": F.lit(99), "text": F.expr("string(x'ff41')")})
-    scored = sorted(tuples(request.getfixturevalue(name).score(docs.union(docs).union(corrupted), 0.5)))
+    classifier = request.getfixturevalue(name)
+    scored = sorted(tuples(classifier.score(docs.union(docs).union(corrupted), 0.5)))
     assert len(scored) == 2 * len(ODD_TEXTS) + 1 and scored[:-1:2] == scored[1::2]
     assert all(0 <= score <= 1 and predicted == (score >= 0.5) for _, score, predicted in scored)
     assert [score for _, score, _ in scored[:6]] == [0] * 6

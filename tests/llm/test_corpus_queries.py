@@ -50,7 +50,7 @@ def test_query_matches_its_sql(spark, sample, query, statement):
 @pytest.mark.parametrize(
     ("query", "label"), [(queries.quality_scores, "quality"), (queries.toxicity_scores, "toxic")]
 )
-def test_classifiers_are_right_on_most_held_out_documents_of_each_class(spark, sample, query, label):
+def test_classifiers_are_mostly_right_on_both_held_out_classes(spark, sample, query, label):
     rows = with_truth(query(spark, sample.folder), sample, "labels")
     assert rows.held_out.equals(rows.doc_id.map(is_held_out))
     held_out = rows[rows.held_out]
@@ -81,9 +81,9 @@ def planted(spark, tmp_path):
     marks = [(no, 1, int(no % 3 == 0)) for no in texts]
     texts |= {200: insulting(200), 201: texts[1], 202: f"{texts[2]} more", 203: prose(40, 900)}
     texts |= {204: None, 205: "", 206: LONG_TEXT}
-    rows = [(no, text, ["xa", None][no % 2], ["a", "a", None][no % 3]) for no, text in texts.items()]
+    rows = [(no, texts[no], ["xa", None][no % 2], ["a", "a", None][no % 3]) for no in texts]
     tables = {
-        "documents": with_clashes(table(spark, rows + rows[3:4], DOCUMENT), "score", "topic", "ids"),
+        "documents": with_clashes(table(spark, rows + rows[3:4], DOCUMENT), "score", "topic"),
         "labels": table(spark, marks, "doc_id long, quality int, toxic int"),
         "benchmark": table(spark, [(1, prose(15, 900))], "item_id long, text string"),
     }

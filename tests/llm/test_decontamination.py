@@ -34,10 +34,12 @@ def test_findings_equal_those_of_plain_loops(spark, automaton_text_bytes):
     rng = random.Random(1)
 
     def babble(count):
-        return "".join(rng.choice(["a", "A", "a", "a\xe9"]) + rng.choice(" _\n-") for _ in range(count))
+        chosen = rng.choices(["a", "A", "a", "a\xe9"], k=count)
+        return "".join(word + rng.choice(" _\n-") for word in chosen)
 
     items = [(number, babble(rng.randint(7, 14))) for number in range(5, 15)]
-    items += [items[0], (100, items[0][1]), (None, "ONE"), (1, None), (2, "?!"), (3, LONG_TEXT[-99:])]
+    items += [items[0], (100, items[0][1]), (None, "ONE"), (1, None), (2, "?!")]
+    items += [(3, LONG_TEXT[-99:])]
     texts = [*(babble(rng.randint(0, 60)) for _ in range(100)), *ODD_TEXTS]
     docs = with_clashes(documents(spark, texts), "findings", "key", "n_hit")
     benchmark = Benchmark(table(spark, items, ITEM), automaton_text_bytes=automaton_text_bytes)

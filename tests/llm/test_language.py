@@ -55,7 +55,8 @@ def test_predictions_equal_those_of_plain_loops(spark):
     docs = with_clashes(documents(spark, texts + ODD_TEXTS), "found", "score")
     found = sorted(tuples(identify_languages(docs.union(docs), profiles, DOCUMENT_GRAMS)))
     assert found[::2] == found[1::2]
-    assert [row[1:] for row in found[::2]] == [nearest_by_loops(t, plain) for t in texts + ODD_TEXTS]
+    expected = [nearest_by_loops(text, plain) for text in texts + ODD_TEXTS]
+    assert [row[1:] for row in found[::2]] == expected
     assert [row[1] for row in found[:24:2]] == [*ALPHABETS] * 4
 
 

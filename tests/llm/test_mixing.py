@@ -66,7 +66,8 @@ def test_the_draw_depends_on_the_seed_but_not_on_partitions_or_the_join(skewed,
 def test_scarce_unlisted_and_tokenless_values(spark):
     rows = [(1, "scarce", 10), *[(2, "ample", 445)] * 2, (3, "unlisted", 100)]
     rows += [(4, "ample", None), (None, "ample", -7), (5, "blank", 0)]
-    cells = rake(table(spark, rows, DESCRIBED), Mixture({"source": {"scarce": 1, "ample": 1}}, 0.89))
+    halves = Mixture({"source": {"scarce": 1, "ample": 1}}, 0.89)
+    cells = rake(table(spark, rows, DESCRIBED), halves)
     expected = [("ample", 890, 0.5), ("blank", 0, 0), ("scarce", 10, 1), ("unlisted", 100, 0)]
     assert sorted(tuples(cells)) == expected
 
@@ -80,7 +81,8 @@ def test_without_tokens_documents_are_sampled_at_the_plain_fraction(spark, rows)
 def test_topics_and_token_counts(spark):
     topics = {"pets": ["Cat", "dog"], "law": ["court", "judge"]}
     texts = [None, "", "DOG in\ncourt", "cat, court, judge", f"{LONG_TEXT} a CAT"]
-    described = describe_documents(with_clashes(documents(spark, texts), "topic", "n_tokens"), topics)
+    docs = with_clashes(documents(spark, texts), "topic", "n_tokens")
+    described = describe_documents(docs, topics)
     expected = [("general", 0), ("general", 0), ("pets", 3), ("law", 3), ("pets", 60_002)]
     assert [row[-2:] for row in sorted(tuples(described))] == expected
 

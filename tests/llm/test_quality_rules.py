@@ -49,7 +49,8 @@ def test_texts_on_a_base_limit_pass_and_the_first_rule_that_holds_is_named(spark
     rules = [Rule((Condition("symbols_per_word", True, limit),)) for limit in (1.5, 0.5)]
     marked = [f"{mark} ".join(words(30, 3)) for mark in ("#", "##")]
     texts = [prose(19, 1), prose(20, 1), repeating(41), repeating(42), *marked]
-    assert [row[-3:] for row in sorted(tuples(apply_quality_rules(documents(spark, texts), rules)))] == [
+    judged = apply_quality_rules(documents(spark, texts), rules)
+    assert [row[-3:] for row in sorted(tuples(judged))] == [
         (True, False, None),
         (False, True, None),
         (True, False, None),
@@ -80,7 +81,7 @@ def test_rules_learned_from_documents_reject_unseen_junk_without_python(spark, c
     docs = with_clashes(documents(spark, [*map(text, range(80)), None]), "label", "n_words")
     rules = fit_quality_rules(docs, labels(spark, {no: int(no % 4 > 0) for no in range(40, 81)}))
     judged = apply_quality_rules(docs, rules)
-    assert sorted(tuples(judged.where("NOT kept").select("doc_id"))) == [(n,) for n in range(0, 81, 4)]
+    assert {row[0] for row in tuples(judged.where("NOT kept"))} == set(range(0, 81, 4))
     judged.explain()
     assert not re.search("Python|Pandas|Arrow", capsys.readouterr().out)
 

@@ -79,7 +79,8 @@ def test_no_documents(spark, tmp_path):
 
 
 def test_encoding_word_by_word_changes_no_id():
-    encoder, tokenizer = Encoder(word_vocabulary()), Tokenizer.from_str(word_vocabulary().definition)
+    vocabulary = word_vocabulary()
+    encoder, tokenizer = Encoder(vocabulary), Tokenizer.from_str(vocabulary.definition)
     tricky = st.sampled_from([*" \t\n'.s1A\xa0\u0301\u03a3\u1100\u1161", "'ll", "<|endoftext|>"])
 
     @settings(deadline=None, database=None, max_examples=300)

@@ -1,4 +1,7 @@
-"""URL rules: what fits, what wins, and that short hash prefixes decide nothing."""
+"""URL rules: what fits, what wins, and that short hash prefixes decide nothing.
+
+All addresses are made up for these tests.
+"""
 
 import random
 
@@ -17,15 +20,15 @@ def pages(spark, urls):
 
 
 def test_hosts_paths_and_the_longest_rule(spark):
-    rules = table(spark, [("org", "/", "allow"), ("Example.org", "/en/1", "block")], RULE)
+    rules = table(spark, [("org", "/", "allow"), ("Site.org", "/en/1", "block")], RULE)
     expected = {
-        "HTTP://A.EXAMPLE.org/en/12?q=/#x": ("a.example.org", "/en/12", "example.org/en/1", "block"),
-        "x://notexample.org/en/1": ("notexample.org", "/en/1", "org/", "allow"),
-        "x://example.org/EN/1": ("example.org", "/EN/1", "org/", "allow"),
-        "x://example.org?/en/1": ("example.org", "", None, "allow"),
-        "x://example.org:80/en/1": ("example.org:80", "/en/1", None, "allow"),
-        "x://\xc9.net/a\nb://example.org/en/1": ("\xc9.net", "/a\nb://example.org/en/1", None, "allow"),
-        "example.org/en/1": ("", "", None, "allow"),
+        "HTTP://A.SITE.org/en/12?q=/#x": ("a.site.org", "/en/12", "site.org/en/1", "block"),
+        "x://notsite.org/en/1": ("notsite.org", "/en/1", "org/", "allow"),
+        "x://site.org/EN/1": ("site.org", "/EN/1", "org/", "allow"),
+        "x://site.org?/en/1": ("site.org", "", None, "allow"),
+        "x://site.org:80/en/1": ("site.org:80", "/en/1", None, "allow"),
+        "x://\xc9.net/a\nb://site.org/en/1": ("\xc9.net", "/a\nb://site.org/en/1", None, "allow"),
+        "site.org/en/1": ("", "", None, "allow"),
         "": ("", "", None, "allow"),
         None: ("", "", None, "allow"),
         f"://{'a.' * 9000}org{'/b' * 9000}": ("a." * 9000 + "org", "/b" * 9000, "org/", "allow"),
