@@ -7,6 +7,7 @@ one is a snapshot of it. Only hashes are compared, and only surviving texts are
 Turns have ``conv_id``, ``turn``, ``role`` and ``text``. Repeated rows count once, and rows without
 a ``conv_id`` belong to no conversation. A null role is ``unknown`` and a null text is empty. Turn
 numbers only give the order: nulls come last, and ties go by role and then by a digest of the text.
+Texts of any length count whole, and other columns are ignored.
 """
 
 from dataclasses import dataclass

@@ -8,8 +8,9 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from changeflow.llm.batches import map_texts
 from changeflow.llm.labelled import LabelledTexts
-from changeflow.llm.texts import map_texts, whole_text
+from changeflow.llm.texts import whole_text
 
 _FOLDS = 5
 _NEWTON_STEPS = 30
@@ -41,7 +42,10 @@ class TextClassifier:
         return map_texts(prepare, "double", whole_text(text))
 
     def score(self, docs: DataFrame, threshold: float) -> DataFrame:
-        """``doc_id``, ``score`` and ``predicted`` (1 from the threshold up) for every input row."""
+        """``doc_id``, ``score`` and ``predicted`` (1 from the threshold up) for every input row.
+
+        Repeated rows stay repeated, no rows give no rows, and other columns are ignored.
+        """
         scored = docs.select("doc_id", self.probability().alias("score"))
         return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 

@@ -5,10 +5,12 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from changeflow.llm.mixing import Mixture, Tempered
+from changeflow.llm.mixing import Mixture, Tempered, describe_documents, mix
+from changeflow.llm.token_files import read_documents, write_token_files
 from changeflow.llm.tokenizing import Vocabulary
 from changeflow.llm.url_filter import ALLOW, BLOCK
 from changeflow.sources import filesystem
+from changeflow.sources.scratch import materialize
 
 QUALITY_THRESHOLD = 0.7
 
@@ -39,6 +41,18 @@ def word_vocabulary() -> Vocabulary:
     return Vocabulary.from_file("word_bpe_49k.json", end_id=1, is_word_based=True)
 
 
+def draw_mixture(docs: DataFrame) -> DataFrame:
+    """Describe documents and decide which of them the standard mixture takes."""
+    return mix(materialize(describe_documents(docs, TOPICS)), MIXTURE)
+
+
+def export_tokens(docs: DataFrame, folder: str) -> DataFrame:
+    """Write token files, and read back each document's place, length and checksum."""
+    write_token_files(docs, folder, word_vocabulary())
+    stored = read_documents(docs.sparkSession, folder)
+    return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
 def is_held_out() -> Column:
     """True for the quarter of all ``doc_id`` values that no model learns from."""
     return F.crc32(F.col("doc_id").cast("string")) % 4 == 2

@@ -15,7 +15,8 @@ import ahocorasick
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from changeflow.llm.texts import map_texts, text_bytes, whole_text
+from changeflow.llm.batches import map_texts
+from changeflow.llm.texts import text_bytes, whole_text
 from changeflow.sources.scratch import materialize
 
 _WORD = re.compile(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
@@ -61,7 +62,8 @@ def find_contamination(docs: DataFrame, benchmark: Benchmark) -> DataFrame:
     half-open ranges of word numbers and of code points in the original text.
 
     A null or empty text has no words, and an empty benchmark hits nothing. A window of several
-    items names them all. Repeated rows stay repeated.
+    items names them all. Repeated rows stay repeated, no rows give no rows, and other columns are
+    ignored.
     """
     scanned, findings = _scan(docs.select("doc_id", "text"), benchmark)
     return scanned.select("doc_id", f"{findings}.*")

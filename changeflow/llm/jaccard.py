@@ -21,9 +21,10 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from changeflow.llm.batches import in_slices
 from changeflow.llm.shingles import SHINGLE_WORDS, shared_shingle_counts, shingle_sets
 from changeflow.llm.side_tables import side_table, without_ids
-from changeflow.llm.texts import in_slices, whole_text
+from changeflow.llm.texts import whole_text
 from changeflow.llm.tiles import compare_cells
 from changeflow.operators.graph import connected_components
 from changeflow.operators.joins import join_on_keys
@@ -60,6 +61,7 @@ def similarity_components(
     A text with fewer words than a shingle is one shingle. One that is null or has no word has none
     and links to nothing, nor does a row with a null id. A similarity exactly on the threshold
     links. Repeated rows stay repeated, and rows with one id are one node, whatever their texts.
+    Texts of any length count whole. No rows give no rows, and other columns are ignored.
     """
     sets = _measured_sets(docs, settings)
     membership, distinct = _collapse_copies(sets)

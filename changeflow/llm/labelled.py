@@ -1,15 +1,16 @@
-"""Bounded, repeatable samples of labelled documents, from which classifiers learn."""
+"""The bounded sample of labelled texts from which a compression classifier learns."""
 
 from dataclasses import dataclass
 from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from changeflow.llm.batches import in_slices
+from changeflow.llm.sampling import labelled_sample
 from changeflow.llm.shingles import shingle_sets
-from changeflow.llm.texts import in_slices, whole_text
 from changeflow.sources.scratch import materialize_measured, scratch_scope
 
 _SKETCH_SIZE = 8
@@ -24,40 +25,6 @@ class LabelledTexts:
     weights: np.ndarray
 
 
-def uniform_draw(*keys: Column | str) -> Column:
-    """A number from 0 up to 1 that depends only on the keys, and so is the same on every retry."""
-    return F.shiftrightunsigned(F.xxhash64(*keys), 11) / float(2**53)
-
-
-def labelled_sample(docs: DataFrame, labels: DataFrame, max_rows: int) -> DataFrame:
-    """At most ``max_rows`` documents, evenly from both classes as far as they reach.
-
-    ``labels`` has ``doc_id`` and ``label``. Labels other than 0 and 1, labels of no document and
-    documents with both labels are ignored, and repeated rows count once. The result has ``text``,
-    ``label``, ``weight`` and ``draw``, by which it can be put in a repeatable random order.
-    """
-    agreed = (
-        labels.where(F.col("label").isin(0, 1))
-        .groupBy("doc_id")
-        .agg(F.min("label").cast("int").alias("label"), F.max("label").alias("highest"))
-        .where(F.col("label") == F.col("highest"))
-        .join(docs.select("doc_id"), "doc_id", "left_semi")
-    )
-    usable, class_sizes = materialize_measured(
-        agreed, F.array(*(F.count_if(F.col("label") == label) for label in (0, 1)))
-    )
-    rates = [min(1.0, max_rows / 2 / max(size, 1)) for size in class_sizes]
-    rate = F.lit(rates)[F.col("label")]
-    drawn = usable.withColumns({"weight": 1 / rate, "draw": uniform_draw("doc_id") / rate})
-    chosen = drawn.where(F.col("draw") < 1).orderBy("draw", "doc_id").limit(max_rows)
-    return (
-        docs.select("doc_id", "text")
-        .join(F.broadcast(chosen), "doc_id")
-        .groupBy("doc_id", "label", "weight", "draw")
-        .agg(F.min(whole_text()).alias("text"))
-    )
-
-
 def collect_texts(
     docs: DataFrame, labels: DataFrame, max_rows: int, max_bytes: int
 ) -> LabelledTexts:

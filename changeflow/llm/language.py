@@ -13,7 +13,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from changeflow.llm.texts import in_slices, map_texts, whole_text
+from changeflow.llm.batches import in_slices, map_texts
+from changeflow.llm.texts import whole_text
 from changeflow.operators.ranking import top_per_group
 
 UNDETERMINED = "und"
@@ -82,7 +83,8 @@ def identify_languages(
 
     The score is 1 if all are in place and 0 if the language has none of them. A text that is null
     or has no letter is ``und`` with score 0, as is every text if no language was learned. Of
-    equally near languages the first by name wins. Repeated rows stay repeated.
+    equally near languages the first by name wins. Repeated rows stay repeated, no rows give no
+    rows, and other columns are ignored.
     """
 
     def nearest(text: str) -> tuple[str, float]:

@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from changeflow.llm.labelled import uniform_draw
+from changeflow.llm.sampling import uniform_draw
 from changeflow.llm.side_tables import side_table
 from changeflow.llm.texts import WORD, whole_text
 from changeflow.operators.columns import with_computed
@@ -101,8 +101,8 @@ def mix(docs: DataFrame, mixture: Mixture) -> DataFrame:
     """``doc_id``, the dimensions, ``n_tokens``, ``probability`` and ``selected`` of every row.
 
     The draw depends only on the id and the seed, so a retry selects the same documents, and
-    repeated rows, which all count, are selected together. No rows give no rows. The input is read
-    twice, so store it first if its columns are costly.
+    repeated rows, which all count, are selected together. No rows give no rows, and other columns
+    are ignored. The input is read twice, so store it first if its columns are costly.
     """
     dimensions = list(mixture.targets)
     rows = docs.select("doc_id", *dimensions, "n_tokens")

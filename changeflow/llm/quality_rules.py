@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from changeflow.llm.decision_list import Rule, first_match, learn_rules
-from changeflow.llm.labelled import labelled_sample
+from changeflow.llm.sampling import labelled_sample
 from changeflow.llm.text_statistics import text_statistics
 from changeflow.llm.texts import whole_text
 from changeflow.operators.columns import flatten
@@ -51,7 +51,8 @@ def apply_quality_rules(
 
     ``rule`` is the wording of the first learned rule that rejects the text, or null. A null or
     empty text has counts of 0 and fails the base rules; a text exactly on a base limit passes.
-    Repeated rows stay repeated. Time grows as n log n with a text's words, and nothing is shuffled.
+    Repeated rows stay repeated, no rows give no rows, and other columns are ignored. Time grows as
+    n log n with a text's words, and nothing is shuffled.
     """
     measured = flatten(docs.select("doc_id", "text"), text_statistics(whole_text()), "doc_id")
     rule = first_match(rules, _ratios())

@@ -9,13 +9,11 @@ from changeflow.llm.corpus import Corpus, is_held_out
 from changeflow.llm.decontamination import Benchmark, find_contamination
 from changeflow.llm.jaccard import similarity_components
 from changeflow.llm.language import fit_language_profiles, identify_languages
-from changeflow.llm.mixing import describe_documents, mix
 from changeflow.llm.quality_classifier import fit_quality
 from changeflow.llm.quality_rules import apply_quality_rules, fit_quality_rules
-from changeflow.llm.token_files import read_documents, write_token_files
 from changeflow.llm.toxicity import REJECTION_THRESHOLD, fit_toxicity
 from changeflow.llm.url_filter import judge_urls
-from changeflow.sources.scratch import materialize, work_folder
+from changeflow.sources.scratch import work_folder
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,7 +62,7 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_file_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all documents to token files, and list what reading them back finds."""
-    return exported(Corpus(spark, data_dir).table("documents"), work_folder(spark))
+    return corpus.export_tokens(Corpus(spark, data_dir).table("documents"), work_folder(spark))
 
 
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,19 +80,7 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's chance of being in a balanced sample, and whether it is drawn."""
-    return drawn(Corpus(spark, data_dir).documents())
-
-
-def drawn(docs: DataFrame) -> DataFrame:
-    """Describe documents and decide which of them the standard mixture takes."""
-    return mix(materialize(describe_documents(docs, corpus.TOPICS)), corpus.MIXTURE)
-
-
-def exported(docs: DataFrame, folder: str) -> DataFrame:
-    """Write token files, and read back each document's place, length and checksum."""
-    write_token_files(docs, folder, corpus.word_vocabulary())
-    stored = read_documents(docs.sparkSession, folder)
-    return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+    return corpus.draw_mixture(Corpus(spark, data_dir).documents())
 
 
 def _with_held_out(rows: DataFrame) -> DataFrame:

@@ -10,7 +10,8 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from changeflow.llm.texts import in_slices, split_words, text_bytes
+from changeflow.llm.batches import in_slices, split_words
+from changeflow.llm.texts import text_bytes
 
 SHINGLE_WORDS = 5
 

@@ -1,21 +1,10 @@
-"""Working on whole texts, in Spark expressions and in Arrow batches."""
+"""Spark expressions on whole texts."""
 
-from collections.abc import Callable, Iterable, Iterator
-from itertools import pairwise
-from typing import Any
-
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_type
-from pyspark.sql.types import DataType
 
 WORD = r"[^\x20\x09-\x0D]+"
 
-_SLICE_BYTES = 4 << 20
-
 
 def whole_text(text: Column | str = "text") -> Column:
     """The text, empty for null, with U+FFFD in place of bytes that are not UTF-8."""
@@ -25,46 +14,3 @@ def whole_text(text: Column | str = "text") -> Column:
 def text_bytes(docs: DataFrame) -> int:
     """The size of all texts together, by which jobs choose how finely to divide their work."""
     return docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-
-
-def map_texts(prepare: Callable[[], Callable[..., Any]], result: str, *columns: Column) -> Column:
-    """Apply a function to the values of some columns, which reach Python in Arrow batches.
-
-    ``prepare`` runs once in each task and returns the function, so it can set up a compressor or
-    an automaton. ``result`` is the SQL type of the function's values.
-    """
-    result_type = DataType.fromDDL(result)
-    arrow_type = to_arrow_type(result_type)
-
-    @F.arrow_udf(result_type)
-    def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        function = prepare()
-        for rows in batches:
-            values = (function(*(value.as_py() for value in row)) for row in zip(*rows.flatten()))
-            yield pa.array(values, arrow_type)
-
-    return apply(F.struct(*columns))
-
-
-def in_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Cut batches between rows into slices with a few megabytes of ``text``, to bound memory."""
-    for batch in batches:
-        slice_of_row = np.cumsum(pc.binary_length(batch["text"]), dtype=np.int64) // _SLICE_BYTES
-        starts = np.flatnonzero(np.diff(slice_of_row, prepend=-1))
-        for start, end in pairwise([*starts, batch.num_rows]):
-            yield batch.slice(start, end - start)
-
-
-def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
-    """Split non-null texts at ASCII white space.
-
-    Returns the distinct words, the index among them of every word of every text in turn, and the
-    number of words in each text.
-    """
-    pieces = pc.ascii_split_whitespace(texts)
-    encoded = pieces.flatten().dictionary_encode()
-    indices = encoded.indices.to_numpy()
-    # White space at either end of a text leaves an empty piece.
-    is_word = indices != pc.index(encoded.dictionary, "").as_py()
-    counts = np.add.reduceat(is_word, pieces.offsets.to_numpy()[:-1], dtype=np.int64)
-    return encoded.dictionary, indices[is_word], counts

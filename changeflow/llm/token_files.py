@@ -26,7 +26,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from changeflow.llm.texts import in_slices, text_bytes, whole_text
+from changeflow.llm.batches import in_slices
+from changeflow.llm.texts import text_bytes, whole_text
 from changeflow.llm.tokenizing import Encoder, Vocabulary
 from changeflow.sources import filesystem
 
@@ -50,7 +51,8 @@ def write_token_files(
 
     A null or empty text is the end id alone, and a long one runs on through many sequences. Null
     ids come first; rows with one id are all written, in the order of their texts. No rows give an
-    empty manifest. The folder must not have a manifest yet, and executors must reach it with Arrow.
+    empty manifest, and other columns are ignored. The folder must not have a manifest yet, and
+    executors must be able to reach it with Arrow.
     """
     spark = docs.sparkSession
     filesystem.make_folder(spark, folder)

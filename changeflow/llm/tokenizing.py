@@ -11,7 +11,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from changeflow.llm.texts import split_words
+from changeflow.llm.batches import split_words
 
 _MOST_REMEMBERED_BYTES = 16 << 20
 _TEXTS_PER_CALL = 256

@@ -30,6 +30,7 @@ def judge_urls(
     Where none fits, ``rule`` is null and the verdict is ``default``. That includes null URLs and
     those without ``://``, whose host and path are empty. A rule's null path fits every path, and
     rules without a host or a known verdict are ignored. Repeated pages and rules count once.
+    URLs may have any length. No pages give no rows, and other columns are ignored.
     """
     usable, (label_counts, path_lengths) = materialize_measured(
         _usable_rules(rules),

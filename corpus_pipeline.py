@@ -2,22 +2,23 @@
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the corpus folder with the labels
 and the benchmark. All but the last return the documents that they keep, with every column.
+Every stage reads whole texts, takes a null text for an empty one, treats repeated rows alike and
+gives no rows for no rows. Columns that it does not need play no part, whatever their names.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from changeflow.llm.corpus import Corpus
+from changeflow.llm.corpus import Corpus, draw_mixture, export_tokens
 from changeflow.llm.decontamination import Benchmark, remove_contaminated
 from changeflow.llm.jaccard import remove_near_duplicates
-from changeflow.llm.queries import drawn, exported
 from changeflow.llm.side_tables import without_ids
 from changeflow.llm.toxicity import fit_toxicity, remove_toxic
 from changeflow.sources.scratch import Iteration, work_folder
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the toxicity classifier rejects. Null and empty texts stay, as do repeated rows."""
+    """Drop what scores as toxic, from the threshold up. Null and empty texts stay."""
     return remove_toxic(docs, fit_toxicity(docs, Corpus(spark, sf_dir).training_labels("toxic")))
 
 
@@ -33,7 +34,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep a sample that is balanced by source, language and topic, of which null is one value."""
-    return without_ids(docs, drawn(docs).where(~F.col("selected")))
+    return without_ids(docs, draw_mixture(docs).where(~F.col("selected")))
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -43,7 +44,7 @@ def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
     application, unless the setting ``spark.changeflow.tokenFolder`` names one to keep them in.
     """
     folder = spark.conf.get("spark.changeflow.tokenFolder", None)
-    return exported(docs, folder or work_folder(spark))
+    return export_tokens(docs, folder or work_folder(spark))
 
 
 STAGES = [

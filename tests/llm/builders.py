@@ -5,7 +5,9 @@ from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
+from changeflow.llm.tokenizing import Vocabulary
 from tests.builders import table
 
 DOCUMENT = "doc_id long, text string, lang string, source string"
@@ -22,6 +24,14 @@ def prose(count: int, seed: int) -> str:
     return " ".join(words(count, seed))
 
 
+# Stand-ins for insults, made up for these tests.
+INSULTS = ["zorkwit", "zorkface", "quagloon", "fwipper"]
+
+
+def insulting(seed: int) -> str:
+    return f"{prose(40, seed)} {INSULTS[seed % 4]}, {prose(40, -seed)} {INSULTS[seed % 3].upper()}!"
+
+
 LONG_TEXT = prose(60_000, seed=-1)
 
 ODD_TEXTS = [
@@ -48,6 +58,13 @@ def labels(spark: SparkSession, by_id: Mapping[int, int | None]) -> DataFrame:
     return table(spark, by_id.items(), "doc_id long, label int")
 
 
+def ids_of(texts: Iterable[str | None], vocabulary: Vocabulary) -> list[list[int]]:
+    """What the tokenizer makes of each whole text, with the end id."""
+    tokenizer = Tokenizer.from_str(vocabulary.definition)
+    encoded = (tokenizer.encode(text or "", add_special_tokens=False) for text in texts)
+    return [[*encoding.ids, vocabulary.end_id] for encoding in encoded]
+
+
 def with_clashes(rows: DataFrame, *names: str) -> DataFrame:
     """Add columns under names that an operator uses itself, and one with an awkward name."""
     return rows.select("*", *(F.lit("extra").alias(name) for name in (*names, "a.b c")))

@@ -4,19 +4,22 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from changeflow.llm.labelled import collect_texts, labelled_sample
+from changeflow.llm.labelled import collect_texts
 from changeflow.llm.quality_classifier import fit_quality
+from changeflow.llm.sampling import labelled_sample
 from changeflow.llm.toxicity import fit_toxicity, remove_toxic
 from tests.builders import table
 from tests.comparison import bag, tuples
-from tests.llm.builders import LONG_TEXT, ODD_TEXTS, documents, labels, prose, with_clashes, words
-
-# Stand-ins for insults, made up for these tests.
-INSULTS = ["zorkwit", "zorkface", "quagloon", "fwipper"]
-
-
-def insulting(seed):
-    return f"{prose(40, seed)} {INSULTS[seed % 4]}, {prose(40, -seed)} {INSULTS[seed % 3].upper()}!"
+from tests.llm.builders import (
+    LONG_TEXT,
+    ODD_TEXTS,
+    documents,
+    insulting,
+    labels,
+    prose,
+    with_clashes,
+    words,
+)
 
 
 def junk(seed):

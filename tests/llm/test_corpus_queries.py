@@ -14,9 +14,7 @@ from changeflow.llm.token_files import read_documents
 from changeflow.sources.scratch import materialize
 from tests.builders import table
 from tests.comparison import assert_same_table, bag, tuples
-from tests.llm.builders import DOCUMENT, LONG_TEXT, prose, with_clashes
-from tests.llm.test_classifiers import insulting
-from tests.llm.test_token_files import ids_of
+from tests.llm.builders import DOCUMENT, LONG_TEXT, ids_of, insulting, prose, with_clashes
 
 
 def stored(data, name):

@@ -20,17 +20,11 @@ from changeflow.llm.token_files import (
 from changeflow.llm.tokenizing import Encoder, Vocabulary
 from tests.builders import table
 from tests.comparison import tuples
-from tests.llm.builders import DOCUMENT, ODD_TEXTS, documents, prose, with_clashes
+from tests.llm.builders import DOCUMENT, ODD_TEXTS, documents, ids_of, prose, with_clashes
 
 TINY = Layout(sequence_length=16, batch_sequences=40)
 
 
-def ids_of(texts, vocabulary):
-    tokenizer = Tokenizer.from_str(vocabulary.definition)
-    encoded = (tokenizer.encode(text or "", add_special_tokens=False) for text in texts)
-    return [[*encoding.ids, vocabulary.end_id] for encoding in encoded]
-
-
 @pytest.mark.parametrize("is_wide", [False, True])
 def test_the_round_trip_is_exact_and_in_order_of_ids(spark, tmp_path, is_wide):
     vocabulary = Vocabulary.from_file("byte_bpe_50k.json", 70_000) if is_wide else word_vocabulary()
