@@ -1,8 +1,9 @@
 """Merging batches of changes into a plain partitioned table, each exactly once.
 
 The merged content of the partitions that a batch touches is first staged under the batch's name.
-It is then published by partition overwrite, which can safely be repeated, and the batch is noted as
-applied. A run that finds a staged batch without that note publishes it again before it goes on.
+New partitions are then moved into place and the others overwritten, which can safely be repeated,
+and the batch is noted as applied. A run that finds a staged batch without that note finishes
+publishing it before it goes on.
 """
 
 import secrets
@@ -111,5 +112,8 @@ class KeyedTable:
 
     def _publish(self, folder: str, entry: str) -> None:
         staged = replace(self._table, path=folder)
-        self._table.replace(staged.partitions(), staged.read())
+        for new in set(staged.partitions()) - set(self.partitions()):
+            filesystem.move(self._spark, staged.location(new), self._table.location(new))
+        if rewritten := staged.partitions():
+            self._table.replace(rewritten, staged.read())
         filesystem.make_folder(self._spark, f"{self._path}/_applied/{entry}")
