@@ -15,7 +15,7 @@ from changeflow.queries.feed import TOPIC
 from changeflow.schemas import HISTORY, SILVER
 from changeflow.sources.datasets import Dataset
 from changeflow.sources.messages import FileLog
-from changeflow.sources.scratch import work_folder
+from changeflow.sources.scratch import cached, work_folder
 from changeflow.sources.tables import FolderTable
 from changeflow.streaming.ingest import SilverIngest
 
@@ -83,7 +83,8 @@ def silver_dedup_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     unique = FolderTable(spark, f"{folder}/events", HISTORY)
     unidentified = FolderTable(spark, f"{folder}/unidentified", HISTORY)
     silver_jobs.insert_new_events(data.history(), unique, unidentified, "history")
-    silver_jobs.insert_new_events(parse_events(data.messages()), unique, unidentified, "messages")
+    with cached(parse_events(data.messages())) as parsed:
+        silver_jobs.insert_new_events(parsed, unique, unidentified, "messages")
     kept = ["origin", "message_key", "timestamp", "wiki", "type", "user"]
     return unique.read().select(_meta_id(), *kept)
 
