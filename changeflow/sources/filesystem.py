@@ -44,7 +44,10 @@ def make_folder(spark: SparkSession, location: str) -> None:
 def matching(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob pattern, sorted."""
     system, path = _open(spark, pattern)
-    return sorted(status.getPath().toString() for status in system.globStatus(path) or [])
+    paths = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(system.globStatus(path))
+    # One string costs one call into the JVM, however many paths there are.
+    listed = getattr(spark._jvm, "scala.collection.immutable.ArraySeq").unsafeWrapArray(paths)
+    return sorted(filter(None, listed.mkString("\0").split("\0"))) if listed else []
 
 
 class OwnedFolder:
