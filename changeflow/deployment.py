@@ -122,8 +122,8 @@ class TablesSection:
     def __post_init__(self) -> None:
         if self.gold_mode not in get_args(GoldMode):
             raise ValueError(f"gold_mode must be one of {get_args(GoldMode)}")
-        if self.gold_mode == "incremental" and (self.silver or self.gold):
-            raise ValueError("incremental gold needs silver and gold to be folders")
+        if self.gold_mode == "incremental" and self.format != "parquet":
+            raise ValueError("incremental gold needs the format to be parquet")
 
 
 @dataclass(frozen=True)
@@ -245,7 +245,9 @@ class Deployment:
         house = Warehouse.in_folder(spark, tables.folder, entities, self.windows, tables.gold_mode)
         if tables.silver is not None:
             house = replace(house, silver=CatalogTable(spark, tables.silver, SILVER, tables.format))
-        if tables.gold is not None:
+        if tables.gold_mode == "incremental":
+            house = replace(house, incremental_gold_name=tables.gold)
+        elif tables.gold is not None:
             house = replace(house, gold=CatalogTable(spark, tables.gold, GOLD, tables.format))
         if self.ingest.quarantine:
             house = replace(house, rejected=FolderTable(spark, f"{tables.folder}/rejected"))

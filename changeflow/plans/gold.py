@@ -13,11 +13,11 @@ from changeflow.operators.windows import (
     gold_counts,
     window_date,
 )
-from changeflow.schemas import GOLD, TEXT, fields_of, struct_of
+from changeflow.schemas import DATE, GOLD, TEXT, fields_of, struct_of
 from changeflow.sources.keyed import KeyedTable
 from changeflow.sources.partitioned import PartitionedTable, Partitioning, WriteMode
 from changeflow.sources.scratch import materialize, scratch_scope
-from changeflow.sources.tables import CatalogTable, FolderTable
+from changeflow.sources.tables import CatalogTable, Table, name_folder
 
 _INCREMENTAL_GOLD = struct_of({**fields_of(GOLD), "created_in": TEXT, "changed_in": TEXT})
 
@@ -74,6 +74,8 @@ class IncrementalGold:
     """Gold that takes the counts of new events only, and rewrites just the dates they fall on."""
 
     def __init__(self, spark: SparkSession, path: str):
+        self._spark = spark
+        self._path = path
         keys = [WINDOW_START, *GOLD_GROUPS]
         self._table = KeyedTable(spark, path, _INCREMENTAL_GOLD, keys, by_window_date())
 
@@ -86,7 +88,7 @@ class IncrementalGold:
         merged = accumulated(self._table, counts, ["event_count"])
         self._table.upsert(merged.withColumns(stamps), batch)
 
-    def catch_up(self, silver: FolderTable, windows: Windows = Windows()) -> None:
+    def catch_up(self, silver: Table, windows: Windows = Windows()) -> None:
         """Add the counts of the batches that silver has gained since the last call.
 
         They are stored under the name of the newest one, so the counts and the record of how far
@@ -99,6 +101,11 @@ class IncrementalGold:
         if new:
             self.add(gold_counts(silver.read(new), windows), new[-1])
 
+    def publish_as(self, name: str) -> None:
+        """Let SQL tools query the current counts, new dates included, under a table name."""
+        dated = struct_of({**fields_of(GOLD), by_window_date().column: DATE})
+        name_folder(self._spark, name, self._path, dated)
+
     def read(self) -> DataFrame:
         """The current counts, as a full rebuild would give them."""
         return self._table.read().select(*GOLD.names)

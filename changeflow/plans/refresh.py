@@ -28,8 +28,9 @@ class Warehouse:
     """Silver, gold, the progress of the streams that feed them, and how they are built.
 
     With ``gold_mode`` at ``overwrite`` or ``append`` every run recounts all of silver. With
-    ``incremental`` it reads only what is new, so its cost does not grow with the history.
-    ``keep``, ``payload`` and ``rejected`` are passed on to ``SilverIngest``.
+    ``incremental`` it reads only what is new, so its cost does not grow with the history; SQL
+    tools can then be given its folder under an ``incremental_gold_name``. ``keep``, ``payload`` and
+    ``rejected`` are passed on to ``SilverIngest``.
     """
 
     spark: SparkSession
@@ -42,6 +43,7 @@ class Warehouse:
     keep: Sequence[str] = ()
     payload: StructType = PAYLOAD
     rejected: Table | None = None
+    incremental_gold_name: str | None = None
 
     @classmethod
     def in_folder(
@@ -94,6 +96,8 @@ class Warehouse:
         """Bring gold up to date with stored silver, and return it."""
         if isinstance(self.gold, IncrementalGold):
             self.gold.catch_up(self.silver, self.windows)
+            if self.incremental_gold_name is not None:
+                self.gold.publish_as(self.incremental_gold_name)
             return self.gold.read()
         return build_gold(self.silver.read(), self.gold, self.windows, self.gold_mode)
 

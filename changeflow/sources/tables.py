@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 
 from changeflow.operators.columns import no_rows
 from changeflow.sources import filesystem
-from changeflow.sources.batch_folders import BATCH_COLUMN, BatchFolders
+from changeflow.sources.batch_folders import BATCH_COLUMN, BatchFolders, batch_name, numbered
 from changeflow.sources.evolution import SchemaConflict, conformed, widened
 from changeflow.sources.partitioned import WriteMode
 
@@ -70,38 +70,53 @@ class CatalogTable:
     def create(self, schema: StructType) -> None:
         """Create the namespace and the table, unless they exist, for batches of a schema."""
         if not self._exists():
-            self._create_namespace()
+            _create_namespace_of(self.spark, self.name)
             empty = no_rows(self.spark, schema).withColumn(BATCH_COLUMN, F.lit(""))
             empty.write.saveAsTable(self.name, self.format, partitionBy=BATCH_COLUMN)
 
-    def read(self) -> DataFrame:
-        """All rows; none, in the declared schema, if nothing was written yet."""
+    def batches(self) -> list[str]:
+        """The names of the batches that were appended, oldest first."""
+        return list(self._partitions())
+
+    def read(self, batches: Sequence[str] | None = None) -> DataFrame:
+        """The rows of some or all batches; none, in the declared schema, before the first write."""
         if not self._exists():
             return no_rows(self.spark, self.schema)
         self.spark.catalog.refreshTable(self.name)
-        return self.spark.table(self.name).drop(BATCH_COLUMN)
+        rows = self.spark.table(self.name)
+        if batches is not None:
+            stored = self._partitions()
+            rows = rows.where(F.col(BATCH_COLUMN).isin([stored[batch] for batch in batches]))
+        return rows.drop(BATCH_COLUMN)
 
     def write(self, rows: DataFrame, mode: WriteMode = "overwrite") -> None:
         """Replace or extend the table, creating it if absent. An append may add columns."""
         if mode == "append" and self._exists():
             self._make_room_for(rows).write.insertInto(self.name)
         else:
-            self._create_namespace()
+            _create_namespace_of(self.spark, self.name)
             rows.write.saveAsTable(self.name, self.format, "overwrite")
 
     def append(self, rows: DataFrame, batch: str) -> None:
         """Store rows as the partition of a named batch; writing it again replaces just that one."""
         self.create(rows.schema)
-        rows = rows.withColumn(BATCH_COLUMN, F.lit(batch))
+        stored = self._partitions()
         rows.sparkSession.sql(
             f"INSERT OVERWRITE {self.name} PARTITION ({BATCH_COLUMN} = {{batch}}) TABLE {{rows}}",
-            batch=batch,
+            batch=stored.get(batch) or numbered(len(stored), batch),
             rows=self._make_room_for(rows).drop(BATCH_COLUMN),
         )
 
-    def _create_namespace(self) -> None:
-        if namespace := self.name.rpartition(".")[0]:
-            create_namespace(self.spark, namespace)
+    def _partitions(self) -> dict[str, str]:
+        """The partition of each batch by its name, oldest first."""
+        if not self._exists():
+            return {}
+        if self.format == "parquet":
+            listed = self.spark.sql("SHOW PARTITIONS IDENTIFIER(?)", [self.name])
+        else:
+            listed = self.spark.table(self.name).select(BATCH_COLUMN).distinct()
+        values = sorted(value.removeprefix(f"{BATCH_COLUMN}=") for (value,) in listed.collect())
+        return {batch_name(value): value for value in values}
 
     def _exists(self) -> bool:
         return self.spark.catalog.tableExists(self.name)
@@ -127,4 +142,23 @@ def create_namespace(spark: SparkSession, namespace: str, location: str | None =
         spark.sql(f"{statement} LOCATION ?", [namespace, location])
 
 
+def name_folder(spark: SparkSession, name: str, path: str, schema: StructType) -> None:
+    """Show a Parquet folder, partitioned by the schema's last column, as a table of the catalog."""
+    if spark.catalog.tableExists(name) and spark.catalog.getTable(name).tableType != "EXTERNAL":
+        raise ValueError(f"{name} is a table with files of its own")
+    _create_namespace_of(spark, name)
+    filesystem.make_folder(spark, path)
+    spark.sql(
+        f"CREATE TABLE IF NOT EXISTS IDENTIFIER(?) ({schema.toDDL()}) USING parquet "
+        f"PARTITIONED BY ({schema.names[-1]}) LOCATION ?",
+        [name, path],
+    )
+    spark.catalog.recoverPartitions(name)
+
+
+def _create_namespace_of(spark: SparkSession, table: str) -> None:
+    if namespace := table.rpartition(".")[0]:
+        create_namespace(spark, namespace)
+
+
 Table = FolderTable | CatalogTable

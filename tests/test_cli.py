@@ -78,6 +78,15 @@ def test_monitors_and_incremental_gold_follow_the_settings(spark, tmp_path, topi
     assert tuples(audit) == [(1, 2, 2)]
 
 
+def test_named_gold_can_follow_named_silver_incrementally(spark, topic, settings):
+    named = 'silver = "following.silver", gold = "following.gold", gold_mode'
+    Path(settings).write_text(Path(settings).read_text().replace("gold_mode", named))
+    for seconds, counts in [([0], [1]), ([0, 86_400], [1, 2]), ([], [1, 2])]:
+        topic.send(*[{"timestamp": NOON + second} for second in seconds])
+        main(["refresh", settings])
+        assert sorted(row.event_count for row in spark.table("following.gold").collect()) == counts
+
+
 def test_an_ordered_monitor_gets_its_backlog_in_order_whatever_the_limits(spark, topic, settings):
     path = Path(settings)
     limited = path.read_text().replace("log = {", "log = { options.maxFilesPerTrigger = 1,")
@@ -206,7 +215,7 @@ def test_the_example_describes_kafka_and_the_live_service(spark, tmp_path, monke
         ("topic =", "# topic =", "topic"),
         ("# sessions", "session", "unknown monitor"),
         ("# sessions = { gap_seconds", "sessions = { gap", "no settings"),
-        ("# silver", 'gold_mode = "incremental"\nsilver', "to be folders"),
+        ('# format = "parquet"', 'gold_mode = "incremental"\nformat = "orc"', "to be parquet"),
     ],
 )
 def test_mistakes_in_the_settings_are_reported(tmp_path, old, new, complaint):
