@@ -183,9 +183,10 @@ def _content(entries: Sequence[bytes]) -> bytes:
 
 def _compressor(content: bytes) -> zstandard.ZstdCompressor:
     settings = zstandard.ZstdCompressionParameters(
-        strategy=zstandard.STRATEGY_LAZY,
+        strategy=zstandard.STRATEGY_GREEDY,
         min_match=_SHORTEST_MATCH,
-        search_log=4,
+        # Many entries share a stem, and the search must get through all of them.
+        search_log=8,
         hash_log=17,
         chain_log=16,
         window_log=17,
