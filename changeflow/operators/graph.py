@@ -10,6 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from changeflow.operators.columns import computed_once
 from changeflow.operators.joins import join_on_keys, with_group_size
 from changeflow.sources.scratch import Iteration, materialize, materialize_counted
 
@@ -17,13 +18,14 @@ from changeflow.sources.scratch import Iteration, materialize, materialize_count
 def connected_components(edges: DataFrame) -> DataFrame:
     """``(node, leader)`` for each node linked to another; a component's nodes share one leader.
 
-    In each pass every node merges into its best-connected neighbour, chance settling ties. Hubs
-    collapse at once and long paths shrink by a constant factor, until no edge is left.
+    In each pass every node picks its best-connected neighbour, chance settling ties, and merges
+    into that one's pick. Hubs collapse at once and long paths shrink by a constant factor, until no
+    edge is left.
     """
     graph, mergers = Iteration(), []
     arcs, arc_count = graph.advance(_simple(_both_ways(edges)))
     while arc_count:
-        leaders = materialize(_best_neighbours(arcs, seed=len(mergers)))
+        leaders = materialize(_leaders_leaders(_best_neighbours(arcs, seed=len(mergers))))
         mergers.append(leaders)
         arcs, arc_count = graph.advance(_simple(_relabelled(arcs, leaders)))
     return _final_leaders(mergers, edges)
@@ -123,6 +125,12 @@ def _best_neighbours(arcs: DataFrame, seed: int) -> DataFrame:
     return choices.groupBy(F.col("src").alias("node")).agg(F.max(appeal)["dst"].alias("leader"))
 
 
+def _leaders_leaders(leaders: DataFrame) -> DataFrame:
+    leaders = computed_once(leaders)
+    followed = join_on_keys(leaders, leaders.toDF("leader", "next"), ["leader"], "inner")
+    return followed.select("node", F.col("next").alias("leader"))
+
+
 def _best_partners(arcs: DataFrame, total_weight: int) -> DataFrame:
     """Each node's most gainful ``partner``, or the node itself if no merger gains modularity."""
     degrees = arcs.groupBy("src").agg(F.sum("weight"))
