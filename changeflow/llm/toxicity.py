@@ -36,7 +36,6 @@ _WORD_START, _WORD_END = b"^", b"$$"
 _BLANK_PUNCTUATION = bytes(code if code > 127 or chr(code).isalnum() else 32 for code in range(256))
 
 _STEM_BYTES = (4, 5, 6, 7, 8, 10, 24)
-_LEAST_LOG_LIKELIHOOD = 8.0
 _LEAST_RATE_RATIO = 4.0
 _LONGEST_ENTRY = _WINDOW_BYTES - len(_WORD_START + _WORD_END)
 
@@ -133,9 +132,11 @@ class _DictionaryTrainer:
         has_toxic_stem = np.zeros(len(toxic), bool)
         share = (toxic.sum() + 1) / (toxic.sum() + ordinary.sum() + 2)
         least_odds = _LEAST_RATE_RATIO * share / (1 - share)
+        # The more words recur in toxic texts, the more of them look toxic by luck.
+        least_evidence = np.log1p(np.count_nonzero(toxic > 2))
         for stems in self._stems:
             hits, misses = np.bincount(stems, toxic), np.bincount(stems, ordinary)
-            is_certain = _log_likelihood_ratio(hits, misses, share) >= _LEAST_LOG_LIKELIHOOD
+            is_certain = _log_likelihood_ratio(hits, misses, share) >= least_evidence
             has_toxic_stem |= (is_certain & (hits > least_odds * misses))[stems]
         return has_toxic_stem & (toxic > least_odds * ordinary)
 
