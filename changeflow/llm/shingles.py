@@ -1,7 +1,7 @@
 """Sets of word shingles, and how many of a document's shingles other documents have too."""
 
 from collections.abc import Iterable, Iterator
-from itertools import pairwise
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +17,9 @@ SHINGLE_WORDS = 5
 
 _GOLDEN_RATIO_64 = np.uint64(0x9E3779B97F4A7C15)
 _TEXT_BYTES_PER_BUCKET = 8 << 20
-_PARCEL = "bucket long, lone binary, owners binary, repeated binary, tallies binary"
+_BUCKETS_PER_GROUP = 8
+_CONTENTS = ("lone", "owners", "repeated", "tallies")
+_PARCEL = ", ".join(["bucket long", *(f"{name} binary" for name in _CONTENTS)])
 
 
 def shingle_sets(texts: pa.Array, width: int = SHINGLE_WORDS) -> list[np.ndarray]:
@@ -50,64 +52,77 @@ def shared_shingle_counts(docs: DataFrame, width: int = SHINGLE_WORDS) -> DataFr
     Documents that share none are absent. This is the one step that shuffles every shingle of the
     corpus, so they travel packed, as 32 bits within a hash bucket. A chance collision can only
     raise a count. A shingle that a slice of documents repeats is counted for its holders on the
-    spot and sent once, so the most common one does not swell its bucket.
+    spot and sent once, so the most common one does not swell its bucket. The counts travel back
+    packed as well, to be summed for a group of documents at a time.
     """
     partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     buckets = max(4 * partitions, text_bytes(docs) // _TEXT_BYTES_PER_BUCKET)
 
-    def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def send(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in in_slices(batches):
-            yield _parcels(rows["doc_id"].to_numpy(), shingle_sets(rows["text"], width), buckets)
+            sets = shingle_sets(rows["text"], width)
+            yield from _parcels(rows["doc_id"].to_numpy(), sets, buckets)
 
-    parcels = docs.where(F.col("doc_id").isNotNull()).mapInArrow(pack, _PARCEL)
-    counted = parcels.groupBy("bucket").applyInArrow(_count_shared, "doc_id long, n_shared long")
-    return counted.groupBy("doc_id").agg(F.sum("n_shared").alias("n_shared"))
+    def send_back(parcels: pa.Table) -> pa.Table:
+        tallies = _shared_in_bucket(parcels)
+        groups = _bucket_of(tallies[:, 0], ceil(buckets / _BUCKETS_PER_GROUP))
+        return pa.table(_packed(groups, tallies=tallies))
 
+    sent = docs.where(F.col("doc_id").isNotNull()).mapInArrow(send, _PARCEL)
+    returned = sent.groupBy("bucket").applyInArrow(send_back, _PARCEL)
+    return returned.groupBy("bucket").applyInArrow(_totals, "doc_id long, n_shared long")
 
-def _parcels(doc_ids: np.ndarray, sets: list[np.ndarray], buckets: int) -> pa.RecordBatch:
-    """What one slice of documents has to tell each bucket."""
+
+def _parcels(doc_ids: np.ndarray, sets: list[np.ndarray], buckets: int) -> Iterator[pa.RecordBatch]:
+    """What one slice of documents has to tell the buckets."""
     shingles = np.concatenate(sets)
     owners = np.repeat(doc_ids, [len(each) for each in sets])
     repeated = _repeated(shingles)
-    is_repeated = _among(shingles, repeated)
-    tallies = np.column_stack(np.unique(owners[is_repeated], return_counts=True))
-
-    lone, owners = shingles[~is_repeated], owners[~is_repeated]
-    parcels = [
-        {"bucket": bucket, "lone": _low_bits(lone[rows]), "owners": owners[rows].tobytes()}
-        for bucket, rows in _by_bucket(lone, buckets)
-    ]
-    parcels += [
-        {"bucket": bucket, "repeated": _low_bits(repeated[rows])}
-        for bucket, rows in _by_bucket(repeated, buckets)
-    ]
-    parcels.append({"bucket": int(doc_ids.sum() % buckets), "tallies": tallies.tobytes()})
-    contents = [(name, pa.binary()) for name in ("lone", "owners", "repeated", "tallies")]
-    return pa.RecordBatch.from_pylist(parcels, pa.schema([("bucket", pa.int64()), *contents]))
-
-
-def _count_shared(parcels: pa.Table) -> pa.Table:
-    def unpacked(name: str, kind: type) -> np.ndarray:
-        return np.frombuffer(b"".join(parcels[name].drop_null().to_pylist()), kind)
-
-    lone = unpacked("lone", np.uint32)
-    shared = np.concatenate([_repeated(lone), unpacked("repeated", np.uint32)])
-    holders = unpacked("owners", np.int64)[_among(lone, shared)]
-    found = np.column_stack(np.unique(holders, return_counts=True))
-    doc_ids, counts = np.concatenate([found, unpacked("tallies", np.int64).reshape(-1, 2)]).T
-    return pa.table({"doc_id": doc_ids, "n_shared": counts})
-
-
-def _by_bucket(shingles: np.ndarray, buckets: int) -> Iterator[tuple[int, np.ndarray]]:
-    bucket_of = ((shingles >> 32) % buckets).astype(np.min_scalar_type(buckets))
-    order = np.argsort(bucket_of, kind="stable")
-    starts = np.flatnonzero(np.diff(bucket_of[order].astype(np.int64), prepend=-1))
-    for start, end in pairwise([*starts, len(order)]):
-        yield int(bucket_of[order[start]]), order[start:end]
+    is_lone = ~_among(shingles, repeated)
+    lone, tallies = shingles[is_lone], _tallies(owners[~is_lone])
+    yield _packed(_bucket_of(lone, buckets), lone=lone.astype(np.uint32), owners=owners[is_lone])
+    yield _packed(_bucket_of(repeated, buckets), repeated=repeated.astype(np.uint32))
+    yield _packed(_bucket_of(tallies[:, 0], buckets), tallies=tallies)
+
+
+def _shared_in_bucket(parcels: pa.Table) -> np.ndarray:
+    lone = _unpacked(parcels["lone"], np.uint32)
+    shared = np.concatenate([_repeated(lone), _unpacked(parcels["repeated"], np.uint32)])
+    found = _tallies(_unpacked(parcels["owners"], np.int64)[_among(lone, shared)])
+    return np.concatenate([found, _unpacked(parcels["tallies"], np.int64).reshape(-1, 2)])
+
+
+def _totals(parcels: pa.Table) -> pa.Table:
+    doc_ids, counts = _unpacked(parcels["tallies"], np.int64).reshape(-1, 2).T
+    tallies = pa.table({"doc_id": doc_ids, "count": counts}).group_by("doc_id", use_threads=False)
+    return tallies.aggregate([("count", "sum")]).rename_columns({"count_sum": "n_shared"})
 
 
-def _low_bits(shingles: np.ndarray) -> bytes:
-    return shingles.astype(np.uint32).tobytes()
+def _tallies(holders: np.ndarray) -> np.ndarray:
+    """A row for each document with its id and the number of shared shingles that it holds."""
+    return np.column_stack(np.unique(holders, return_counts=True))
+
+
+def _bucket_of(values: np.ndarray, buckets: int) -> np.ndarray:
+    high_bits = (values.astype(np.uint64) * _GOLDEN_RATIO_64 >> np.uint64(32)).astype(np.uint32)
+    return (high_bits % buckets).astype(np.min_scalar_type(buckets))
+
+
+def _packed(bucket_of: np.ndarray, **contents: np.ndarray) -> pa.RecordBatch:
+    """One parcel for each bucket, with the bytes of its rows of some arrays."""
+    order = np.argsort(bucket_of, kind="stable")
+    ordered = bucket_of[order].astype(np.int64)
+    starts = np.flatnonzero(np.diff(ordered, prepend=-1))
+    columns = dict.fromkeys(_CONTENTS, pa.nulls(len(starts), pa.binary()))
+    for name, values in contents.items():
+        offsets = (np.append(starts, len(order)) * values[:1].nbytes).astype(np.int32)
+        buffers = [None, pa.py_buffer(offsets), pa.py_buffer(values[order].ravel())]
+        columns[name] = pa.Array.from_buffers(pa.binary(), len(starts), buffers)
+    return pa.record_batch({"bucket": ordered[starts], **columns})
+
+
+def _unpacked(packed: pa.ChunkedArray, kind: type) -> np.ndarray:
+    return np.frombuffer(b"".join(packed.drop_null().to_numpy()), kind)
 
 
 def _sorted_distinct(values: np.ndarray) -> np.ndarray:
