@@ -2,7 +2,8 @@
 
 Testing each URL against each rule would be a cross join. Instead a URL is expanded into the few
 expressions that a fitting rule could equal, and these are looked up by an equi-join on four bytes
-of their SHA-256 digest. The rare hits are then confirmed by the whole digest.
+of their SHA-256 digest. The rare hits are then confirmed by the whole digest. URLs that agree as
+far as any rule reaches are looked up once, so a host with most of the pages costs no more for it.
 """
 
 import string
@@ -10,7 +11,8 @@ import string
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from changeflow.llm.side_tables import without_ids
+from changeflow.llm.side_tables import side_table, without_ids
+from changeflow.operators.joins import join_on_keys
 from changeflow.sources.scratch import materialize, materialize_measured
 
 ALLOW, BLOCK = "allow", "block"
@@ -29,8 +31,9 @@ def judge_urls(
 
     Where none fits, ``rule`` is null and the verdict is ``default``. That includes null URLs and
     those without ``://``, whose host and path are empty. A rule's null path fits every path, and
-    rules without a host or a known verdict are ignored. Repeated pages and rules count once.
-    URLs may have any length. No pages give no rows, and other columns are ignored.
+    rules without a host or a known verdict are ignored. Repeated rules count once, and repeated
+    pages stay repeated. URLs may have any length. No pages give no rows, and other columns are
+    ignored.
     """
     usable, (label_counts, path_lengths) = materialize_measured(
         _usable_rules(rules),
@@ -39,19 +42,28 @@ def judge_urls(
     index = materialize(_rules_by_prefix(usable, prefix_bytes))
 
     host, path = (F.nvl(F.regexp_extract("url", _HOST_AND_PATH, n), F.lit("")) for n in (1, 2))
+    within_reach = {
+        "site": F.substring_index("host", ".", -max(label_counts, default=0)),
+        "section": F.substring("path", 1, max(path_lengths, default=0)),
+    }
+    urls = pages.select("page_id", _lower_ascii(host).alias("host"), path.alias("path"))
+    urls = urls.withColumns(within_reach)
     probes = (
-        pages.select("page_id", _lower_ascii(host).alias("host"), path.alias("path"))
-        .withColumn("expression", F.explode_outer(_expressions(label_counts, path_lengths)))
+        urls.select(*within_reach)
+        .distinct()
+        .withColumn("expression", F.explode(_expressions(label_counts, path_lengths)))
         .withColumn("prefix", F.substring(_digest("expression"), 1, prefix_bytes))
     )
     confirmed = F.filter("candidates", lambda rule: rule["digest"] == _digest("expression"))
-    best = (
-        probes.join(index, "prefix", "left")
-        .groupBy("page_id", "host", "path")
+    winners = (
+        probes.join(index, "prefix")
+        .groupBy(*within_reach)
         .agg(F.max(F.array_max(confirmed)).alias("best"))
+        .select(*within_reach, "best.rule", "best.verdict")
     )
-    verdict = F.coalesce("best.verdict", F.lit(default)).alias("verdict")
-    return best.select("page_id", "host", "path", "best.rule", verdict)
+    judged = join_on_keys(urls, side_table(winners), list(within_reach), "left")
+    verdict = F.coalesce("verdict", F.lit(default)).alias("verdict")
+    return judged.select("page_id", "host", "path", "rule", verdict)
 
 
 def remove_blocked(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> DataFrame:
@@ -83,12 +95,12 @@ def _rules_by_prefix(rules: DataFrame, prefix_bytes: int) -> DataFrame:
 
 
 def _expressions(label_counts: list[int], path_lengths: list[int]) -> Column:
-    """Each suffix of the host joined to each prefix of the path, at the sizes that rules have."""
+    """Each suffix of ``site`` joined to each prefix of ``section``, at the sizes of the rules."""
     counts, lengths = (F.lit(sorted(n)).cast("array<int>") for n in (label_counts, path_lengths))
     hosts = F.transform(
-        counts, lambda count: F.call_function("substring_index", F.col("host"), F.lit("."), -count)
+        counts, lambda count: F.call_function("substring_index", F.col("site"), F.lit("."), -count)
     )
-    paths = F.array_distinct(F.transform(lengths, lambda length: F.left("path", length)))
+    paths = F.array_distinct(F.transform(lengths, lambda length: F.left("section", length)))
     return F.flatten(
         F.transform(
             F.array_distinct(hosts),

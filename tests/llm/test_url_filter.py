@@ -35,7 +35,8 @@ def test_hosts_paths_and_the_longest_rule(spark):
     }
     given = with_clashes(pages(spark, expected), "host", "prefix", "verdict")
     judged = sorted(tuples(judge_urls(given.union(given), rules.union(rules))))
-    assert [row[1:] for row in judged] == list(expected.values())
+    assert judged[::2] == judged[1::2]
+    assert [row[1:] for row in judged[::2]] == list(expected.values())
 
 
 @pytest.mark.parametrize("prefix_bytes", [1, 4])
