@@ -98,9 +98,16 @@ def similar_pairs(
 def remove_near_duplicates(
     docs: DataFrame, settings: JaccardSettings = JaccardSettings()
 ) -> DataFrame:
-    """The rows, with all their columns, that have the least id of their component."""
-    components = similarity_components(docs, settings)
-    return without_ids(docs, components.where(F.col("doc_id") != F.col("component_id")))
+    """The rows, with all their columns, that have the least id of their component.
+
+    Of rows that repeat both an id and a text, one stays. Rows without an id all stay.
+    """
+    leads = F.bool_and(F.col("doc_id") == F.col("component_id")).alias("leads")
+    ids = similarity_components(docs, settings).where(F.isnotnull("doc_id")).groupBy("doc_id")
+    affected = materialize(ids.agg(leads, F.count("*").alias("n")).where("NOT leads OR n > 1"))
+    leaders = side_table(affected.where("leads").select("doc_id"))
+    repeated = docs.join(leaders, docs["doc_id"] == leaders["doc_id"], "left_semi")
+    return without_ids(docs, affected).union(repeated.dropDuplicates(["doc_id", "text"]))
 
 
 def _measured_sets(docs: DataFrame, settings: JaccardSettings) -> DataFrame:

@@ -74,7 +74,7 @@ def test_held_out_labels_are_not_offered_for_training(spark, sample):
 
 @pytest.fixture
 def planted(spark, tmp_path):
-    """A corpus folder whose ids from 200 up are the cases that the stages must catch or spare."""
+    """A corpus folder with id 4 twice, and from id 200 up the cases to catch or spare."""
     texts = {no: prose(80, no) if no % 3 else insulting(no) for no in range(1, 150)}
     marks = [(no, 1, int(no % 3 == 0)) for no in texts]
     texts |= {200: insulting(200), 201: texts[1], 202: f"{texts[2]} more", 203: prose(40, 900)}
@@ -97,7 +97,7 @@ def test_each_stage_removes_its_own_cases_and_the_files_hold_the_rest(spark, pla
         assert kept.schema == docs.schema and not bag(kept) - bag(docs)
         removed.append({doc_id for doc_id, *_ in bag(docs) - bag(kept)})
         docs = kept
-    assert removed[:3] == [{*range(3, 150, 3), 200}, {201, 202}, {203}]
+    assert removed[:3] == [{*range(3, 150, 3), 200}, {4, 201, 202}, {203}]
     assert 0 < len(removed[3]) < 90
 
     configure({"spark.changeflow.tokenFolder": f"{planted.folder}/tokens"})

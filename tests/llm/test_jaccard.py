@@ -101,6 +101,14 @@ def test_ties_repeated_rows_and_null_ids(spark):
     assert bag(kept) == bag(docs.where("doc_id IS NULL OR doc_id IN (1, 3, 4)"))
 
 
+def test_one_of_many_equal_rows_stays(spark):
+    rows = [(1, prose(30, 1)), (2, None), (3, prose(30, 1))] * 50 + [(None, "a")] * 2
+    docs = with_clashes(table(spark, rows, DOCUMENT), "leads", "n")
+    kept = jaccard.remove_near_duplicates(docs)
+    assert kept.columns == docs.columns
+    assert bag(kept.select("doc_id")) == {(1,): 1, (2,): 1, (None,): 2}
+
+
 @pytest.mark.parametrize("texts", [[], [None, "", prose(9, 1)]])
 def test_corpora_without_any_link(spark, texts):
     found = jaccard.similarity_components(documents(spark, texts))
