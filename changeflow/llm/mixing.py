@@ -14,8 +14,7 @@ from pyspark.sql import functions as F
 
 from changeflow.llm.sampling import uniform_draw
 from changeflow.llm.side_tables import side_table
-from changeflow.llm.texts import WORD, whole_text
-from changeflow.operators.columns import with_computed
+from changeflow.llm.texts import WORD, using, whole_text
 from changeflow.operators.joins import join_on_keys
 from changeflow.sources.scratch import materialize_measured
 
@@ -60,19 +59,9 @@ def describe_documents(docs: DataFrame, topics: Mapping[str, Sequence[str]]) ->
     The topic is the one with most of its keywords anywhere in the text, whatever their case. Ties
     go to the first listed, and a text with no keyword, or none at all, is ``general``.
     """
-    lowered = with_computed(
-        docs.select("doc_id", "source", "lang", "text"), "text", F.lower(whole_text())
-    )
-
-    def candidate(rank: int, topic: str, keywords: Sequence[str]) -> Column:
-        found = [F.col("text").contains(keyword.lower()).cast("int") for keyword in keywords]
-        fields = {"found": sum(found, F.lit(0)), "priority": F.lit(-rank), "topic": F.lit(topic)}
-        return F.struct(*(value.alias(name) for name, value in fields.items()))
-
-    listed = enumerate([(OTHER_TOPIC, ()), *topics.items()])
-    best = F.array_max(F.array(*(candidate(rank, *topic) for rank, topic in listed)))
-    n_tokens = F.regexp_count("text", F.lit(WORD)).cast("long").alias("n_tokens")
-    return lowered.select("doc_id", "source", "lang", best["topic"].alias("topic"), n_tokens)
+    n_tokens = F.regexp_count(whole_text(), F.lit(WORD)).cast("long").alias("n_tokens")
+    topic = _topic_of(F.col("text"), topics).alias("topic")
+    return docs.select("doc_id", "source", "lang", topic, n_tokens)
 
 
 def rake(docs: DataFrame, mixture: Mixture) -> DataFrame:
@@ -111,6 +100,38 @@ def mix(docs: DataFrame, mixture: Mixture) -> DataFrame:
     return join_on_keys(rows, chances, dimensions, "inner").withColumn("selected", selected)
 
 
+def sample_documents(
+    docs: DataFrame, topics: Mapping[str, Sequence[str]], mixture: Mixture
+) -> DataFrame:
+    """The rows, with all their columns, that ``mix`` selects of ``describe_documents``.
+
+    Each row is drawn where it lies, against the probability of its cell. The texts are therefore
+    read twice but not shuffled, and a row that shares its id or has none is judged on its own.
+    """
+    dimensions = list(mixture.targets)
+    cells = side_table(rake(describe_documents(docs, topics), mixture).drop("n_tokens"))
+    described = {"source": docs["source"], "lang": docs["lang"]}
+    described["topic"] = _topic_of(docs["text"], topics)
+    # Structs match null fields too.
+    own_cell = F.struct(*(described[name].alias(name) for name in dimensions))
+    is_own = own_cell == F.struct(*(cells[name] for name in dimensions))
+    is_drawn = uniform_draw(docs["doc_id"], F.lit(mixture.seed)) < cells["probability"]
+    return docs.join(cells, is_own & is_drawn, "left_semi")
+
+
+def _topic_of(text: Column, topics: Mapping[str, Sequence[str]]) -> Column:
+    def candidate(lowered: Column, rank: int, topic: str, keywords: Sequence[str]) -> Column:
+        found = [lowered.contains(keyword.lower()).cast("int") for keyword in keywords]
+        fields = {"found": sum(found, F.lit(0)), "priority": F.lit(-rank), "topic": F.lit(topic)}
+        return F.struct(*(value.alias(name) for name, value in fields.items()))
+
+    def best(lowered: Column) -> Column:
+        listed = enumerate([(OTHER_TOPIC, ()), *topics.items()])
+        return F.array_max(F.array(*(candidate(lowered, rank, *each) for rank, each in listed)))
+
+    return using(F.lower(whole_text(text)), best)["topic"]
+
+
 def _with_targets(cells: DataFrame, targets: Mapping, budget: float) -> DataFrame:
     """Give each cell, for each key, the tokens that its value is to have in the sample."""
     totals = []

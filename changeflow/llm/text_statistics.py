@@ -1,11 +1,9 @@
 """Counts that describe a text, as one Spark expression that needs no shuffle and no Python."""
 
-from collections.abc import Callable
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from changeflow.llm.texts import WORD
+from changeflow.llm.texts import WORD, using
 
 REPEAT_WINDOW = 8
 
@@ -29,21 +27,16 @@ def text_statistics(text: Column) -> Column:
             "n_words": F.size(words),
             "word_chars": F.length(F.concat_ws("", words)),
             "n_symbols": F.regexp_count(text, F.lit(_SYMBOL)),
-            "n_dup_lines": _using(lines, _surplus),
-            "n_repeat_words": _using(_windows(words), _words_in_repeats),
+            "n_dup_lines": using(lines, _surplus),
+            "n_repeat_words": using(_windows(words), _words_in_repeats),
             "n_stutters": F.size(F.filter(words, lambda word, at: word == F.get(words, at - 1))),
         }
         return F.struct(*(count.cast("long").alias(name) for name, count in named.items()))
 
     def of_text(text: Column) -> Column:
-        return _using(F.regexp_extract_all(text, F.lit(WORD), 0), lambda words: counts(text, words))
-
-    return _using(text, of_text)
-
+        return using(F.regexp_extract_all(text, F.lit(WORD), 0), lambda words: counts(text, words))
 
-def _using(value: Column, expression: Callable[[Column], Column]) -> Column:
-    """Compute a value once for an expression; within a lambda Spark would do so per element."""
-    return F.transform(F.array(value), expression)[0]
+    return using(text, of_text)
 
 
 def _surplus(values: Column) -> Column:
@@ -76,6 +69,6 @@ def _words_in_repeats(windows: Column) -> Column:
         )
         return F.aggregate(own_words, F.lit(0), lambda total, count: total + count)
 
-    starts = _using(F.sort_array(F.transform(windows, placed)), repeated_starts)
+    starts = using(F.sort_array(F.transform(windows, placed)), repeated_starts)
     # Most texts repeat nothing, and are spared the sort.
-    return F.when(_surplus(windows) > 0, _using(starts, covered)).otherwise(0)
+    return F.when(_surplus(windows) > 0, using(starts, covered)).otherwise(0)

@@ -1,5 +1,7 @@
 """Spark expressions on whole texts."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -11,6 +13,11 @@ def whole_text(text: Column | str = "text") -> Column:
     return F.coalesce(F.make_valid_utf8(text), F.lit("")).alias("text")
 
 
+def using(value: Column, expression: Callable[[Column], Column]) -> Column:
+    """Compute a value once for an expression; within a lambda Spark would do so for each use."""
+    return F.transform(F.array(value), expression)[0]
+
+
 def text_bytes(docs: DataFrame) -> int:
     """The size of all texts together, by which jobs choose how finely to divide their work."""
     return docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0

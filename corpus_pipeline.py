@@ -2,17 +2,17 @@
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the corpus folder with the labels
 and the benchmark. All but the last return the documents that they keep, with every column.
-Every stage reads whole texts, takes a null text for an empty one, treats repeated rows alike and
-gives no rows for no rows. Columns that it does not need play no part, whatever their names.
+Every stage reads whole texts, takes a null text for an empty one and gives no rows for no rows.
+Columns that it does not need play no part, whatever their names. Repeated rows fare alike, except
+that only one of them outlasts the removal of near duplicates.
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from changeflow.llm.corpus import Corpus, draw_mixture, export_tokens
+from changeflow.llm.corpus import MIXTURE, TOPICS, Corpus, export_tokens
 from changeflow.llm.decontamination import Benchmark, remove_contaminated
 from changeflow.llm.jaccard import remove_near_duplicates
-from changeflow.llm.side_tables import without_ids
+from changeflow.llm.mixing import sample_documents
 from changeflow.llm.toxicity import fit_toxicity, remove_toxic
 from changeflow.sources.scratch import Iteration, work_folder
 
@@ -34,7 +34,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep a sample that is balanced by source, language and topic, of which null is one value."""
-    return without_ids(docs, draw_mixture(docs).where(~F.col("selected")))
+    return sample_documents(docs, TOPICS, MIXTURE)
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

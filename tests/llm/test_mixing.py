@@ -6,10 +6,10 @@ import numpy as np
 import pytest
 
 from changeflow.llm import side_tables
-from changeflow.llm.mixing import Mixture, Tempered, describe_documents, mix, rake
+from changeflow.llm.mixing import Mixture, Tempered, describe_documents, mix, rake, sample_documents
 from tests.builders import table
 from tests.comparison import bag, tuples
-from tests.llm.builders import LONG_TEXT, documents, with_clashes
+from tests.llm.builders import DOCUMENT, LONG_TEXT, ODD_TEXTS, documents, prose, with_clashes
 
 DESCRIBED = "doc_id long, source string, n_tokens long"
 
@@ -87,6 +87,31 @@ def test_topics_and_token_counts(spark):
     assert [row[-2:] for row in sorted(tuples(described))] == expected
 
 
+@pytest.mark.parametrize("most_broadcast_bytes", [1 << 20, 0])
+def test_sampled_documents_are_the_selected_ones(spark, monkeypatch, most_broadcast_bytes):
+    monkeypatch.setattr(side_tables, "MOST_BROADCAST_BYTES", most_broadcast_bytes)
+    texts = [*ODD_TEXTS, *(prose(40, no) + " cat" * (no % 3) for no in range(200))]
+    rows = [
+        (no % 150 or None, text, ["xa", None][no % 2], ["a", "a", "b", None, "a"][no % 5])
+        for no, text in enumerate(texts)
+    ]
+    docs = with_clashes(table(spark, rows + rows[:9], DOCUMENT), "topic", "probability")
+    topics = {"pets": ["cat"]}
+    mixture = Mixture(dict.fromkeys(["topic", "lang", "source"], Tempered(0.9)), 0.4)
+
+    kept = sample_documents(docs, topics, mixture)
+    selected = mix(describe_documents(docs, topics), mixture).where("selected")
+    described = describe_documents(kept, topics)
+    assert kept.schema == docs.schema and 0 < kept.count() < len(rows)
+    assert bag(described) == bag(selected.select(described.columns))
+
+
+def test_sampling_moves_no_text(spark, capsys):
+    docs = table(spark, [(1, "a cat", "xa", "a")], DOCUMENT)
+    sample_documents(docs, {"pets": ["cat"]}, Mixture({"topic": Tempered(1)}, 0.5)).explain()
+    assert not re.search("hashpartitioning|Python|Pandas|ArrowEval", capsys.readouterr().out)
+
+
 @pytest.mark.parametrize(("targets", "fraction"), [({}, 0.5), ({"lang": Tempered(1)}, 1.5)])
 def test_an_impossible_mixture_is_refused(targets, fraction):
     with pytest.raises(ValueError):
