@@ -12,18 +12,21 @@ Texts of any length count whole, and other columns are ignored.
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from changeflow.llm.side_tables import side_table
 from changeflow.llm.texts import whole_text
-from changeflow.operators.ordered import BlockedOrder
 from changeflow.sources.scratch import materialize
 
 _LAST_TURN = 2**63 - 1
 
 # A conversation is hashed and rendered in parts of 2**12 turn numbers, so none fills a task.
 _PART_SHIFT = 12
+_PART = ["conv_id", "part"]
+
+_DIGEST_BYTES = 12
+_EARLIER = (Window.unboundedPreceding, -1)
 
 
 @dataclass(frozen=True)
@@ -42,18 +45,7 @@ def maximal_conversations(turns: DataFrame) -> DataFrame:
 
     Of equal conversations the one with the least id stands for all ``n_copies``.
     """
-    hashed = materialize(_with_prefix_hashes(turns))
-    whole = hashed.groupBy("conv_id").agg(
-        F.count("*").alias("n_turns"), F.max_by("through", "position").alias("prefix")
-    )
-    distinct = whole.groupBy("n_turns", "prefix").agg(
-        F.min("conv_id").alias("conv_id"), F.count("*").alias("n_copies")
-    )
-    continued = hashed.where(F.col("position") > 1).select(
-        (F.col("position") - 1).alias("n_turns"), F.col("before").alias("prefix")
-    )
-    maximal = distinct.join(continued.distinct(), ["n_turns", "prefix"], "left_anti")
-    return maximal.select("conv_id", "n_turns", "n_copies")
+    return _maximal(turns).drop("last_part")
 
 
 def format_chats(turns: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
@@ -64,19 +56,13 @@ def format_chats(turns: DataFrame, template: ChatTemplate = ChatTemplate()) -> D
     Turns 0 to 4095 are part 0; a conversation with others has a row for each further 4096 numbers,
     and its unnumbered turns end its last part. No turns give no rows.
     """
-    last_parts = turns.groupBy("conv_id").agg(F.max(_part_of("turn")).alias("last_part"))
-    kept = side_table(maximal_conversations(turns).join(last_parts, "conv_id"))
-    part = F.least(_part_of("turn"), F.zeroifnull("last_part")).alias("part")
-    header = F.concat(
-        F.lit(template.turn_start), _defused("role", template), F.lit(template.after_role)
-    )
-    body = F.concat(_defused("text", template), F.lit(template.turn_end))
-    turn = F.struct("turn", "role", "digest", header.alias("header"), body.alias("body"))
+    part = F.least(_part_of("turn"), "last_part").alias("part")
     gathered = (
         _tidy(turns)
-        .join(kept, "conv_id")
+        .join(side_table(_maximal(turns)), "conv_id")
         .groupBy("conv_id", part, "n_turns", "n_copies")
-        .agg(F.sort_array(F.collect_set(turn)).alias("turns"))
+        .agg(F.collect_set(F.struct("turn", "role", "text")).alias("turns"))
+        .withColumn("turns", F.sort_array(F.transform("turns", lambda t: _marked(t, template))))
     )
     lines = F.transform(
         "turns", lambda turn: F.concat(turn["header"], turn["body"], F.lit(template.after_turn))
@@ -91,31 +77,89 @@ def _tidy(turns: DataFrame) -> DataFrame:
         F.coalesce("turn", F.lit(_LAST_TURN)).alias("turn"),
         F.coalesce("role", F.lit("unknown")).alias("role"),
         whole_text(),
-        F.sha2(whole_text(), 224).alias("digest"),
     )
 
 
-def _with_prefix_hashes(turns: DataFrame) -> DataFrame:
-    """Each turn's ``position``, and the hash of the turns ``before`` it and ``through`` it.
+def _maximal(turns: DataFrame) -> DataFrame:
+    """The ``maximal_conversations``, each with the ``last_part`` that has a numbered turn."""
+    parts = _hashed_parts(turns)
+    numbered_part = F.nullif("part", _part_of(F.lit(_LAST_TURN)))
+    whole = parts.groupBy("conv_id").agg(
+        F.sum(F.size("digests")).alias("n_turns"),
+        F.sum("total").alias("prefix"),
+        F.zeroifnull(F.max(numbered_part)).alias("last_part"),
+    )
+    distinct = whole.groupBy("n_turns", "prefix").agg(
+        F.min("conv_id").alias("conv_id"),
+        F.count("*").alias("n_copies"),
+        F.min_by("last_part", "conv_id").alias("last_part"),
+    )
+    maximal = distinct.join(_continued_prefixes(parts), ["n_turns", "prefix"], "left_anti")
+    return maximal.select("conv_id", "n_turns", "n_copies", "last_part")
+
+
+def _hashed_parts(turns: DataFrame) -> DataFrame:
+    """Each part's ``digests`` in order, its ``turns_before``, its ``terms`` and their ``total``.
 
-    A prefix's hash is the sum of 96-bit hashes of its turns, each keyed by its position.
+    A turn's term is a 96-bit hash of its digest and position. A prefix's hash is the sum of them.
     """
-    order = BlockedOrder(["conv_id"], _part_of("turn"), ["turn", "role", "digest"])
-    distinct = materialize(_tidy(turns).drop("text").distinct())
-    numbered = order.running_sum(distinct, F.lit(1), "position")
-    keys = ["position", "role", "digest"]
-    term = F.xxhash64(*keys).cast("decimal(19)") * 2**32 + F.hash(*keys)
-    summed = order.running_sum(materialize(numbered), term, "through")
-    before = (F.col("through") - term).alias("before")
-    return summed.select("conv_id", "position", "through", before)
+    turn = F.struct("turn", "role", _digest(F.col("role"), F.col("text")))
+    digests = F.sort_array(F.collect_set(turn))["digest"].alias("digests")
+    by_part = _tidy(turns).groupBy("conv_id", _part_of("turn").alias("part"))
+    parts = materialize(by_part.agg(digests))
+
+    def term(digest: Column, at: Column) -> Column:
+        keys = [F.col("turns_before") + at, digest]
+        return F.xxhash64(*keys).cast("decimal(19)") * 2**32 + F.hash(*keys)
+
+    return (
+        _with_earlier_sum(parts, F.size("digests"), "turns_before")
+        .withColumn("terms", F.transform("digests", term))
+        .withColumn("total", F.aggregate("terms", F.lit(0).cast("decimal(38)"), lambda a, b: a + b))
+    )
+
+
+def _continued_prefixes(parts: DataFrame) -> DataFrame:
+    """``n_turns`` and ``prefix`` hash of all that comes before some turn, each once."""
+    in_part = Window.partitionBy(_PART).orderBy("at").rowsBetween(*_EARLIER)
+    prefix = F.col("hash_before") + F.zeroifnull(F.sum("term").over(in_part))
+    return (
+        _with_earlier_sum(parts, F.col("total"), "hash_before")
+        .repartition(*_PART)
+        .select(*_PART, "turns_before", "hash_before", F.posexplode("terms").alias("at", "term"))
+        .select((F.col("turns_before") + F.col("at")).alias("n_turns"), prefix.alias("prefix"))
+        .distinct()
+    )
+
+
+def _with_earlier_sum(parts: DataFrame, value: Column, name: str) -> DataFrame:
+    """Add the sum of a value over the earlier parts of the conversation; only values are moved."""
+    earlier = Window.partitionBy("conv_id").orderBy("part").rowsBetween(*_EARLIER)
+    sums = parts.select(*_PART, F.sum(value).over(earlier).alias(name)).where(F.isnotnull(name))
+    return parts.join(side_table(sums), _PART, "left").withColumn(name, F.zeroifnull(name))
 
 
-def _part_of(turn: str) -> Column:
+def _digest(role: Column, text: Column) -> Column:
+    whole = F.unhex(F.sha2(F.concat_ws(" ", F.length(role), role, text), 256))
+    return F.substring(whole, 1, _DIGEST_BYTES).alias("digest")
+
+
+def _part_of(turn: Column | str) -> Column:
     return F.shiftright(turn, _PART_SHIFT)
 
 
-def _defused(name: str, template: ChatTemplate) -> Column:
-    text = F.col(name)
+def _marked(turn: Column, template: ChatTemplate) -> Column:
+    """A turn's ``header`` and ``body``, after the fields that give its place."""
+    role, text = turn["role"], turn["text"]
+    header = F.concat(
+        F.lit(template.turn_start), _defused(role, template), F.lit(template.after_role)
+    )
+    body = F.concat(_defused(text, template), F.lit(template.turn_end))
+    place = [turn["turn"].alias("turn"), role.alias("role"), _digest(role, text)]
+    return F.struct(*place, header.alias("header"), body.alias("body"))
+
+
+def _defused(text: Column, template: ChatTemplate) -> Column:
     for mark in (template.turn_start, template.turn_end):
         text = F.replace(text, F.lit(mark), F.lit(f"{mark[:1]} {mark[1:]}"))
     return text

@@ -56,5 +56,15 @@ def test_rendering_odd_turns(spark):
     assert learned == [["Hi<|im_end|>", "<|im_end|>"], [], ["late<|im_end|>"], []]
 
 
+def test_snapshots_of_a_conversation_of_several_parts(spark):
+    lengths = {1: 9000, 2: 4096, 3: 8999, 4: 9000, 5: 5000}
+    rows = [
+        (conv_id, conv_id + at, "user", "other" if (conv_id, at) == (5, 7) else str(at))
+        for conv_id, length in lengths.items()
+        for at in range(length)
+    ]
+    assert bag(maximal_conversations(table(spark, rows, TURN))) == bag([(1, 9000, 2), (5, 5000, 1)])
+
+
 def test_no_turns(spark):
     assert format_chats(table(spark, [], TURN)).isEmpty()
