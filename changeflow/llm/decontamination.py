@@ -1,15 +1,20 @@
 """Finding passages of benchmark items in documents, with an Aho-Corasick automaton.
 
 Texts are normalised to their words: runs of ASCII letters and digits and of characters beyond
-ASCII, with A to Z lower-cased. One automaton holds every window of every item, so a document is
-scanned once, where it lies, and each hit is mapped back to its place in the original text.
+ASCII, with A to Z lower-cased. One automaton holds all items, so a document is scanned once, where
+it lies, and each hit is mapped back to its place in the original text.
+
+The automaton is kept small in two ways. It spells each word as one letter, and it holds an item in
+consecutive pieces of half a window, one of which lies inside any window. The windows around each
+piece that it finds are then confirmed word for word.
 """
 
 import re
 import uuid
+from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from typing import NamedTuple
+from itertools import repeat
 
 import ahocorasick
 from pyspark.sql import Column, DataFrame
@@ -26,6 +31,10 @@ _FINDINGS = """
     spans array<struct<first_word: long, end_word: long, start: long, end: long>>
 """
 
+# A state's transitions are searched one by one, so many words share each of these few letters.
+_LETTERS = 127
+_FOREIGN_WORD = "\0"
+
 
 @dataclass(frozen=True)
 class Benchmark:
@@ -34,14 +43,14 @@ class Benchmark:
     A window is ``window_words`` consecutive words of one such text, or all of a shorter one. Texts
     without words have none, repeated items count once, and a null id is the empty string.
 
-    An automaton takes about 500 bytes in every task for each byte of item text. A benchmark of more
-    than ``automaton_text_bytes`` is split into parts of about that size, with a scan for each.
+    A scan takes about 30 bytes in every task for each byte of item text. A benchmark of more than
+    ``automaton_text_bytes`` is split into parts of about that size, with a scan for each.
     """
 
     items: DataFrame
     text_columns: Sequence[str] = ("text",)
     window_words: int = 10
-    automaton_text_bytes: int = 1 << 19
+    automaton_text_bytes: int = 8 << 20
 
     def parts(self) -> Iterator[list[tuple[str, str]]]:
         """The ids and texts for one automaton after another; there is always at least one."""
@@ -94,22 +103,17 @@ def _findings(items: list[tuple[str, str]], window_words: int, earlier: Column)
     return map_texts(lambda: _Scanner(items, window_words).scan, _FINDINGS, whole_text(), earlier)
 
 
-class _Window(NamedTuple):
-    n_words: int
-    item_ids: set[str]
-
-
 class _Scanner:
     def __init__(self, items: Sequence[tuple[str, str]], window_words: int):
-        self._automaton = ahocorasick.Automaton()
+        self._window_words, self._piece_words = window_words, (window_words + 1) // 2
+        self._automaton = ahocorasick.Automaton(ahocorasick.STORE_LENGTH)
+        self._letters: dict[bytes, str] = {}
+        # Most windows belong to one item, and a set for each would double the memory.
+        self._first_item: dict[bytes, str] = {}
+        self._other_items: dict[bytes, set[str]] = defaultdict(set)
         for item_id, text in items:
-            words = _normal_words(text)
-            width = min(window_words, len(words))
-            for first in range(len(words) - width + 1 if words else 0):
-                pattern = _spaced(words[first : first + width])
-                if pattern not in self._automaton:
-                    self._automaton.add_word(pattern, _Window(width, set()))
-                self._automaton.get(pattern).item_ids.add(item_id)
+            if words := _normal_words(text):
+                self._add(item_id, words)
         self._automaton.make_automaton()
 
     def scan(self, text: str, earlier: dict | None) -> tuple:
@@ -117,34 +121,54 @@ class _Scanner:
         words = _normal_words(text)
         item_ids = set(earlier["item_ids"] if earlier else ())
         runs = [(span["first_word"], span["end_word"]) for span in (earlier or {}).get("spans", ())]
-        for end_word, window in self._occurrences(words):
-            runs.append((end_word - window.n_words, end_word))
-            item_ids |= window.item_ids
+        windows = set()
+        for first, end in self._candidates(words):
+            if (window := b" ".join(words[first:end])) in self._first_item:
+                runs.append((first, end))
+                windows.add(window)
         if not runs:
             return len(words), 0, [], []
 
+        for window in windows:
+            item_ids.update([self._first_item[window]], self._other_items.get(window, ()))
         places = [word.span() for word in _WORD.finditer(text)]
         spans = [(first, end, places[first][0], places[end - 1][1]) for first, end in _merged(runs)]
         return len(words), sum(end - first for first, end, *_ in spans), sorted(item_ids), spans
 
-    def _occurrences(self, words: list[bytes]) -> Iterator[tuple[int, _Window]]:
-        """Each window that occurs, with the number of words up to its end."""
-        spaced, counted_to, end_word = _spaced(words), 1, 0
-        for last_space, window in self._automaton.iter(spaced) if len(self._automaton) else ():
-            end_word += spaced.count(" ", counted_to, last_space + 1)
-            counted_to = last_space + 1
-            yield end_word, window
+    def _add(self, item_id: str, words: list[bytes]) -> None:
+        width = min(self._window_words, len(words))
+        for first in range(len(words) - width + 1):
+            window = b" ".join(words[first : first + width])
+            if self._first_item.setdefault(window, item_id) != item_id:
+                self._other_items[window].add(item_id)
+
+        for word in words:
+            if word not in self._letters:
+                self._letters[word] = chr(1 + len(self._letters) % _LETTERS)
+        spelling = self._spelling(words)
+        step = self._piece_words if len(words) > width else width
+        for first in range(0, len(words) - step + 1, step):
+            self._automaton.add_word(spelling[first : first + step])
+
+    def _candidates(self, words: list[bytes]) -> Iterator[tuple[int, int]]:
+        """The runs of words that may be a window: each match, and the windows around a piece."""
+        matches = self._automaton.iter(self._spelling(words)) if self._letters else ()
+        for last, length in matches:
+            first, end = last + 1 - length, last + 1
+            yield first, end
+            if length == self._piece_words:
+                width = self._window_words
+                for start in range(max(0, end - width), min(first, len(words) - width) + 1):
+                    yield start, start + width
+
+    def _spelling(self, words: list[bytes]) -> str:
+        return "".join(map(self._letters.get, words, repeat(_FOREIGN_WORD)))
 
 
 def _normal_words(text: str) -> list[bytes]:
     return text.encode().translate(_NORMAL_BYTE).split()
 
 
-def _spaced(words: Sequence[bytes]) -> str:
-    """A character for each byte, and a space around each word so that only whole words match."""
-    return b" ".join([b"", *words, b""]).decode("latin-1")
-
-
 def _merged(runs: Sequence[tuple[int, int]]) -> list[list[int]]:
     merged: list[list[int]] = []
     for first, end in sorted(runs):

@@ -2,6 +2,7 @@
 
 import random
 import re
+from itertools import combinations
 
 import pytest
 
@@ -17,11 +18,12 @@ def words_of(text):
     return re.findall(rb"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (text or "").encode().lower())
 
 
-def findings_by_loops(text, items):
+def findings_by_loops(text, items, width=10):
     found, hit, ids = words_of(text), set(), set()
     for item_id, item_text in items:
         item = words_of(item_text)
-        for window in (item[at : at + 10] for at in range(max(1, len(item) - 9)) if item):
+        starts = range(max(1, len(item) - width + 1)) if item else ()
+        for window in (item[at : at + width] for at in starts):
             for at in (at for at, word in enumerate(found) if word == window[0]):
                 if found[at : at + len(window)] == window:
                     hit.update(range(at, at + len(window)))
@@ -51,6 +53,23 @@ def test_findings_equal_those_of_plain_loops(spark, automaton_text_bytes):
         assert (*counts, covered) == findings_by_loops(text, items)
 
 
+@pytest.mark.parametrize("width", [1, 2, 7, 10])
+def test_every_stretch_of_an_item_is_judged_word_for_word(spark, width):
+    rng = random.Random(1)
+    vocabulary = [f"w{number}" for number in range(1000)]
+    quoted = [rng.sample(vocabulary, count) for count in (1, 2, 4, 5, 9, 10, 11, 14, 23)]
+    items = list(enumerate(map(" ".join, [*quoted, vocabulary[:400]])))
+    texts = [
+        " ".join([*rng.sample(vocabulary, margin), *item[first:end], *vocabulary[:margin]])
+        for item in quoted
+        for first, end in combinations(range(len(item) + 1), 2)
+        for margin in (0, 3)
+    ]
+    benchmark = Benchmark(table(spark, items, ITEM), window_words=width)
+    found = sorted(tuples(find_contamination(documents(spark, texts), benchmark)))
+    assert [row[1:4] for row in found] == [findings_by_loops(t, items, width)[:3] for t in texts]
+
+
 def test_spans_point_into_the_original_text_for_questions_and_answers(spark):
     rows = [("q1", "What is the caf\xe9's name?", "Blue Moon")]
     items = table(spark, rows, "item_id string, question string, answer string")
