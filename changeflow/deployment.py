@@ -251,6 +251,8 @@ class Deployment:
             house = replace(house, gold=CatalogTable(spark, tables.gold, GOLD, tables.format))
         if self.ingest.quarantine:
             house = replace(house, rejected=FolderTable(spark, f"{tables.folder}/rejected"))
+        if self.log.path is None:
+            house = replace(house, fetch_once=True)
         return replace(house, keep=self.ingest.keep, payload=self.payload(spark))
 
     def relay_job(self, spark: SparkSession) -> OrderedReplay | CaptureRelay:

@@ -29,8 +29,8 @@ class Warehouse:
 
     With ``gold_mode`` at ``overwrite`` or ``append`` every run recounts all of silver. With
     ``incremental`` it reads only what is new, so its cost does not grow with the history; SQL
-    tools can then be given its folder under an ``incremental_gold_name``. ``keep``, ``payload`` and
-    ``rejected`` are passed on to ``SilverIngest``.
+    tools can then be given its folder under an ``incremental_gold_name``. ``keep``, ``payload``,
+    ``rejected`` and ``fetch_once`` are passed on to ``SilverIngest``.
     """
 
     spark: SparkSession
@@ -44,6 +44,7 @@ class Warehouse:
     payload: StructType = PAYLOAD
     rejected: Table | None = None
     incremental_gold_name: str | None = None
+    fetch_once: bool = False
 
     @classmethod
     def in_folder(
@@ -90,6 +91,7 @@ class Warehouse:
             self.keep,
             self.payload,
             self.rejected,
+            self.fetch_once,
         )
 
     def update_gold(self) -> DataFrame:

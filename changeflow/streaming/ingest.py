@@ -3,6 +3,7 @@
 import logging
 from collections import deque
 from collections.abc import Sequence
+from contextlib import nullcontext
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -18,6 +19,7 @@ from changeflow.plans.silver import append_messages
 from changeflow.schemas import LONG, MESSAGE, PAYLOAD, SILVER, TEXT, fields_of, narrowed, struct_of
 from changeflow.sources.captures import capture_frames
 from changeflow.sources.entity_service import EntityService
+from changeflow.sources.scratch import cached
 from changeflow.sources.tables import FolderTable, Table
 from changeflow.streaming.job import MicroBatchJob
 
@@ -55,6 +57,9 @@ class SilverIngest(MicroBatchJob):
     that it lacks. Given a table for the ``rejected``, messages that reports could not use go
     there instead, as they came and with the reason.
 
+    A batch is gone through more than once. With ``fetch_once`` its messages stay on the executors
+    meanwhile, which spares a broker; files are as quickly read again.
+
     An empty batch causes no lookup and no write. ``reports`` tells of the latest batches.
     """
 
@@ -66,6 +71,7 @@ class SilverIngest(MicroBatchJob):
         keep: Sequence[str] = (),
         payload: StructType = PAYLOAD,
         rejected: Table | None = None,
+        fetch_once: bool = False,
     ):
         super().__init__(folder)
         self._silver = silver
@@ -73,6 +79,7 @@ class SilverIngest(MicroBatchJob):
         self._keep = keep
         self._payload = payload
         self._rejected = rejected
+        self._held = cached if fetch_once else nullcontext
         self.reports: deque[BatchReport] = deque(maxlen=_REPORTS_KEPT)
         silver.create(self._schema())
 
@@ -81,7 +88,8 @@ class SilverIngest(MicroBatchJob):
         return pad_columns(self._silver.read(), self._schema())
 
     def process(self, rows: DataFrame, batch: str) -> None:
-        report = BatchReport(batch) if rows.isEmpty() else self._append(rows, batch)
+        with self._held(rows) as messages:
+            report = BatchReport(batch) if messages.isEmpty() else self._append(messages, batch)
         logging.getLogger(__name__).info("Ingested %s", report)
         self.reports.append(report)
 

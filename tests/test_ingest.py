@@ -1,6 +1,7 @@
 """Ingest and the scheduled refresh: progress, empty batches and failures."""
 
 import json
+from dataclasses import replace
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -67,6 +68,13 @@ def test_a_failed_request_to_the_live_service_does_not_stop_the_batch(spark, tmp
     assert bag(job.read().select("qid", "label")) == bag([("Q1", "One"), ("Q2", None)])
 
 
+def test_each_message_can_be_fetched_from_the_log_only_once(topic, warehouse):
+    job = replace(warehouse, fetch_once=True).ingest_job()
+    query = job.drain(topic.send(about("Q1"), about("Q2"), "not JSON"))
+    assert [progress.numInputRows for progress in query.recentProgress] == [3]
+    assert bag(job.read().select("label")) == bag([("One",), ("Two",), (None,)])
+
+
 def test_no_messages_cause_no_lookup_and_no_write(tmp_path, topic, service, warehouse):
     assert len(warehouse.ingest_job().drain(topic.send()).recentProgress) == 1
     warehouse.ingest_job().drain(topic.stream())
