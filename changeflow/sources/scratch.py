@@ -60,15 +60,19 @@ def materialize_measured(rows: DataFrame, aggregate: Column) -> tuple[DataFrame,
 
 
 class Iteration:
-    """Materializes the successive states of a loop, and frees each once the next is stored."""
+    """Materializes the successive states of a loop, and frees each once the next is stored.
+
+    States belong to the scope in which the loop began, so each step may have a scope of its own.
+    """
 
     def __init__(self) -> None:
+        self._scope = _scope.get()
         self._folder: OwnedFolder | None = None
 
     def advance(self, rows: DataFrame, aggregate: Column | None = None) -> tuple[DataFrame, Any]:
         """Store the next state, and return it with an aggregate: by default its number of rows."""
         spark, previous = rows.sparkSession, self._folder
-        parent = _scope.get() or work_folder(spark)
+        parent = self._scope or work_folder(spark)
         self._folder = OwnedFolder(spark, f"{parent}/{uuid.uuid4().hex}")
         aggregate = F.count("*") if aggregate is None else aggregate
         state = _stored_in(self._folder.location, rows, aggregate)

@@ -30,6 +30,16 @@ def test_an_iteration_keeps_only_its_latest_state(spark):
     assert not any(exists(spark, file) for file in first_files)
 
 
+def test_a_state_outlasts_the_scope_of_its_step(spark):
+    steps = scratch.Iteration()
+    with scratch.scratch_scope(spark):
+        halfway = scratch.materialize(spark.range(5))
+        halfway_files = halfway.inputFiles()
+        state, _ = steps.advance(halfway)
+    assert state.count() == 5
+    assert not any(exists(spark, file) for file in halfway_files)
+
+
 def test_an_existing_folder_cannot_be_taken_over(spark, tmp_path):
     with pytest.raises(FileExistsError):
         OwnedFolder(spark, str(tmp_path))
