@@ -14,7 +14,7 @@ from changeflow.llm.decontamination import Benchmark, remove_contaminated
 from changeflow.llm.jaccard import remove_near_duplicates
 from changeflow.llm.mixing import sample_documents
 from changeflow.llm.toxicity import fit_toxicity, remove_toxic
-from changeflow.sources.scratch import Iteration, work_folder
+from changeflow.sources.scratch import Iteration, scratch_scope, work_folder
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -60,8 +60,10 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to a folder's documents, and return the index of the token files.
 
     Each result is stored as Parquet and read again, and is freed once the next one is stored.
+    What a stage stores along the way is freed when it ends.
     """
     docs, results = Corpus(spark, sf_dir).documents(), Iteration()
     for _, stage in STAGES:
-        docs, _ = results.advance(stage(spark, docs, sf_dir))
+        with scratch_scope(spark):
+            docs, _ = results.advance(stage(spark, docs, sf_dir))
     return docs
