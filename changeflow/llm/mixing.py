@@ -3,24 +3,24 @@
 Tokens are summed per cell: one combination of source, language, topic or whatever the dimensions
 are. Iterative proportional fitting (Deming and Stephan, 1940) then rakes the cells' weights to each
 dimension's targets in turn. All of it is Spark SQL, and documents themselves are never grouped.
+Marginals are partial sums joined back to the cells, so one value may have millions of them.
 """
 
 import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from changeflow.llm.sampling import uniform_draw
 from changeflow.llm.side_tables import side_table
 from changeflow.llm.texts import WORD, using, whole_text
 from changeflow.operators.joins import join_on_keys
-from changeflow.sources.scratch import materialize_measured
+from changeflow.sources.scratch import Iteration, materialize_measured
 
 OTHER_TOPIC = "general"
 
-_SWEEPS_PER_JOB = 3
 _GREATEST_WEIGHT = 1e6
 
 _log = logging.getLogger(__name__)
@@ -134,14 +134,13 @@ def _topic_of(text: Column, topics: Mapping[str, Sequence[str]]) -> Column:
 
 def _with_targets(cells: DataFrame, targets: Mapping, budget: float) -> DataFrame:
     """Give each cell, for each key, the tokens that its value is to have in the sample."""
-    totals = []
+    aimed, supply = cells, F.sum("tokens")
     for key, target in targets.items():
-        supply = F.sum("tokens").over(Window.partitionBy(key))
         share = F.when(supply > 0, _relative_share(F.col(key), supply, target)).otherwise(0.0)
-        own_part = share * F.try_divide("tokens", supply)
-        cells = cells.withColumns({f"{key}_target": share, f"{key}_part": own_part})
-        totals.append(F.sum(f"{key}_part"))
-    cells, sums = materialize_measured(cells, F.array(*totals))
+        per_cell = share / F.count("*")
+        shares = cells.groupBy(key).agg(share.alias(f"{key}_target"), per_cell.alias(f"{key}_part"))
+        aimed = join_on_keys(aimed, shares, [key], "inner")
+    cells, sums = materialize_measured(aimed, F.array(*(F.sum(f"{key}_part") for key in targets)))
     scaled = {
         f"{key}_target": F.col(f"{key}_target") * (budget / total if total else 0.0)
         for key, total in zip(targets, sums)
@@ -159,11 +158,10 @@ def _relative_share(value: Column, supply: Column, target: Tempered | Mapping) -
 
 
 def _raked(cells: DataFrame, keys: Sequence[str], tolerance: float, max_sweeps: int) -> DataFrame:
-    for _ in range(0, max_sweeps, _SWEEPS_PER_JOB):
-        for _ in range(_SWEEPS_PER_JOB):
-            cells = _swept(cells.withColumn("before", _probability()), keys)
-        change = F.abs(_probability() - F.col("before"))
-        cells, moved = materialize_measured(cells, F.sum(F.col("tokens") * change))
+    sweeps, change = Iteration(), F.abs(_probability() - F.col("before"))
+    for _ in range(max_sweeps):
+        swept = _swept(cells.withColumn("before", _probability()), keys)
+        cells, moved = sweeps.advance(swept, F.sum(F.col("tokens") * change))
         if moved <= tolerance:
             return cells
     _log.warning("Raking has not settled after %d sweeps; the targets may conflict.", max_sweeps)
@@ -172,10 +170,11 @@ def _raked(cells: DataFrame, keys: Sequence[str], tolerance: float, max_sweeps:
 
 def _swept(cells: DataFrame, keys: Sequence[str]) -> DataFrame:
     for key in keys:
-        sampled = F.sum(F.col("tokens") * _probability()).over(Window.partitionBy(key))
-        correction = F.zeroifnull(F.try_divide(f"{key}_target", sampled))
+        sampled = cells.groupBy(key).agg(F.sum(F.col("tokens") * _probability()).alias("sampled"))
+        correction = F.zeroifnull(F.try_divide(f"{key}_target", "sampled"))
         weight = F.least(F.col("weight") * correction, F.lit(_GREATEST_WEIGHT))
-        cells = cells.withColumn("weight", weight)
+        with_marginal = join_on_keys(cells, sampled, [key], "inner")
+        cells = with_marginal.withColumn("weight", weight).drop("sampled")
     return cells
 
 

@@ -63,6 +63,15 @@ def test_the_draw_depends_on_the_seed_but_not_on_partitions_or_the_join(skewed,
     assert first == chosen(skewed.repartition(7), 0) != chosen(skewed, 1)
 
 
+def test_a_language_may_have_very_many_sources(skewed, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1})
+    docs = skewed.withColumn("source", (skewed.doc_id / 4).cast("long"))
+    mixture = Mixture({"lang": Tempered(0), "source": Tempered(1)}, 0.1)
+    cells = rake(docs, mixture).toArrow().to_pandas()
+    sampled = shares(cells, "lang", cells.n_tokens * cells.probability)
+    assert len(cells) == 30_000 and sampled == pytest.approx({"xa": 0.5, "xb": 0.5}, abs=0.002)
+
+
 def test_scarce_unlisted_and_tokenless_values(spark):
     rows = [(1, "scarce", 10), *[(2, "ample", 445)] * 2, (3, "unlisted", 100)]
     rows += [(4, "ample", None), (None, "ample", -7), (5, "blank", 0)]
