@@ -50,9 +50,9 @@ def write_token_files(
     """Encode every row's whole ``text`` and write the ids, in ascending order of ``doc_id``.
 
     A null or empty text is the end id alone, and a long one runs on through many sequences. Null
-    ids come first; rows with one id are all written, in the order of their texts. No rows give an
-    empty manifest, and other columns are ignored. The folder must not have a manifest yet, and
-    executors must be able to reach it with Arrow.
+    ids come first; rows with one id are all written, in the order of their texts' hashes and to
+    as many files as they fill. No rows give an empty manifest, and other columns are ignored. The
+    folder must not have a manifest yet, and executors must be able to reach it with Arrow.
     """
     spark = docs.sparkSession
     filesystem.make_folder(spark, folder)
@@ -66,7 +66,10 @@ def write_token_files(
 
     files = max(spark.sparkContext.defaultParallelism, text_bytes(docs) // layout.file_text_bytes)
     texts = docs.select(F.col("doc_id").cast("long"), whole_text())
-    ordered = texts.repartitionByRange(files, "doc_id").sortWithinPartitions("doc_id", "text")
+    # The further keys let ranges part the rows of one id, and even the copies of one row.
+    keyed = texts.withColumns({"text_hash": F.xxhash64("text"), "origin": F.spark_partition_id()})
+    order = ["doc_id", "text_hash", "origin"]
+    ordered = keyed.repartitionByRange(files, *order).sortWithinPartitions(*order)
     ordered.mapInArrow(write, _MANIFEST).write.parquet(f"{folder}/manifest")
 
 

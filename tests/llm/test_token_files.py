@@ -19,7 +19,7 @@ from changeflow.llm.token_files import (
 )
 from changeflow.llm.tokenizing import Encoder, Vocabulary
 from tests.builders import table
-from tests.comparison import tuples
+from tests.comparison import bag, tuples
 from tests.llm.builders import DOCUMENT, ODD_TEXTS, documents, ids_of, prose, with_clashes
 
 TINY = Layout(sequence_length=16, batch_sequences=40)
@@ -29,6 +29,7 @@ TINY = Layout(sequence_length=16, batch_sequences=40)
 def test_the_round_trip_is_exact_and_in_order_of_ids(spark, tmp_path, is_wide):
     vocabulary = Vocabulary.from_file("byte_bpe_50k.json", 70_000) if is_wide else word_vocabulary()
     texts = [*ODD_TEXTS, '"quoted" ""', *(prose(length, length) for length in range(40))]
+    # Spark's hash of "a" is less than that of "b".
     rows = [(None, "no id"), (-5, "a"), (-5, "b"), (-5, "b"), *zip(range(0, 9000, 7), texts)]
     docs = with_clashes(table(spark, reversed(rows), DOCUMENT), "start", "ids")
     write_token_files(docs, f"{tmp_path}/my tokens", vocabulary, TINY)
@@ -40,6 +41,18 @@ def test_the_round_trip_is_exact_and_in_order_of_ids(spark, tmp_path, is_wide):
     assert tuples(read_documents(spark, f"{tmp_path}/my tokens").orderBy("start")) == expected
 
 
+@pytest.mark.parametrize("text", ["'the same'", "concat('text ', id)"])
+def test_the_rows_of_one_id_are_spread_over_files(spark, tmp_path, text):
+    docs = spark.range(0, 600, 1, 6).selectExpr("7 AS doc_id", f"{text} AS text")
+    write_token_files(docs, str(tmp_path), word_vocabulary(), Layout(file_text_bytes=800))
+
+    sizes = [entry.n_tokens for entry in read_manifest(spark, str(tmp_path)).collect()]
+    assert max(sizes) < sum(sizes) / 3
+    encoded = ids_of([text for _, text in tuples(docs)], word_vocabulary())
+    expected = [(np.array(ids, "<u4").tobytes(),) for ids in encoded]
+    assert bag(read_documents(spark, str(tmp_path)).select("ids")) == bag(expected)
+
+
 def test_any_sequence_can_be_read_without_copying(spark, tmp_path):
     texts = [prose(90, seed) for seed in range(60)]
     write_token_files(documents(spark, texts), str(tmp_path), word_vocabulary(), TINY)
