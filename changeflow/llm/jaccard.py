@@ -21,7 +21,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from changeflow.llm.batches import in_slices
+from changeflow.llm.batches import in_slices, map_batches
 from changeflow.llm.shingles import SHINGLE_WORDS, shared_shingle_counts, shingle_sets
 from changeflow.llm.side_tables import side_table, without_ids
 from changeflow.llm.texts import whole_text
@@ -133,7 +133,7 @@ def _measured_sets(docs: DataFrame, settings: JaccardSettings) -> DataFrame:
             )
 
     schema = "doc_id long, n_shingles long, digest binary, shingles array<long>"
-    return materialize(texts.join(shared, "doc_id", "left").mapInArrow(measure, schema))
+    return materialize(map_batches(texts.join(shared, "doc_id", "left"), measure, schema))
 
 
 def _collapse_copies(sets: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -10,7 +10,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from changeflow.llm.batches import in_slices, split_words
+from changeflow.llm.batches import in_slices, map_batches, split_words
 from changeflow.llm.texts import text_bytes
 
 SHINGLE_WORDS = 5
@@ -68,7 +68,7 @@ def shared_shingle_counts(docs: DataFrame, width: int = SHINGLE_WORDS) -> DataFr
         groups = _bucket_of(tallies[:, 0], ceil(buckets / _BUCKETS_PER_GROUP))
         return pa.table(_packed(groups, tallies=tallies))
 
-    sent = docs.where(F.col("doc_id").isNotNull()).mapInArrow(send, _PARCEL)
+    sent = map_batches(docs.where(F.col("doc_id").isNotNull()), send, _PARCEL)
     returned = sent.groupBy("bucket").applyInArrow(send_back, _PARCEL)
     return returned.groupBy("bucket").applyInArrow(_totals, "doc_id long, n_shared long")
 

@@ -15,6 +15,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from changeflow.llm.batches import map_batches
+
 CELL = ["anchor", "band", "row", "column"]
 
 _LINK = pa.schema([(name, pa.int64()) for name in ("src", "dst", "n_common", "n_union")])
@@ -55,7 +57,7 @@ def compare_cells(members: DataFrame, percent: int, every_link: bool) -> DataFra
     order = ["is_settled", F.desc(F.col("reach") / F.col("n_shingles")), "doc_id"]
     ordered = members.repartition(*CELL).sortWithinPartitions(*CELL, *order)
     fields = ordered.select(F.struct(*CELL).alias("cell"), *_Member._fields[1:])
-    return fields.mapInArrow(compare, ", ".join(f"{name} long" for name in _LINK.names))
+    return map_batches(fields, compare, ", ".join(f"{name} long" for name in _LINK.names))
 
 
 def bitmaps_of(sets: Sequence[np.ndarray]) -> np.ndarray:

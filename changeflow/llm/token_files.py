@@ -26,7 +26,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from changeflow.llm.batches import in_slices
+from changeflow.llm.batches import in_slices, map_batches
 from changeflow.llm.texts import text_bytes, whole_text
 from changeflow.llm.tokenizing import Encoder, Vocabulary
 from changeflow.sources import filesystem
@@ -70,7 +70,7 @@ def write_token_files(
     keyed = texts.withColumns({"text_hash": F.xxhash64("text"), "origin": F.spark_partition_id()})
     order = ["doc_id", "text_hash", "origin"]
     ordered = keyed.repartitionByRange(files, *order).sortWithinPartitions(*order)
-    ordered.mapInArrow(write, _MANIFEST).write.parquet(f"{folder}/manifest")
+    map_batches(ordered, write, _MANIFEST).write.parquet(f"{folder}/manifest")
 
 
 def read_manifest(spark: SparkSession, folder: str) -> DataFrame:

@@ -58,7 +58,7 @@ class Encoder:
         self._ends_word = np.zeros(max(tokens.values()) + 1, bool)
         if suffix:
             self._ends_word[[tokens[token] for token in tokens if token.endswith(suffix)]] = True
-        self._known_pieces, self._known_ids = pa.array([], pa.string()), self._end[:0]
+        self._known = pa.table({"piece": pa.array([], pa.string()), "ids": self._end[:0]})
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of the texts in turn, each followed by the end id, and where each text ends."""
@@ -74,17 +74,26 @@ class Encoder:
 
     def _encode_words(self, words: pa.Array) -> pa.Array:
         """Each word's ids as bytes. Only pieces that are not remembered go to the tokenizer."""
-        known = len(self._known_pieces)
-        halves = _letters_and_rests(words)
-        pieces = pa.concat_arrays([self._known_pieces, halves]).dictionary_encode()
-        new_ids = self._encode_pieces(pieces.dictionary[known:])
-        encoded = pa.concat_arrays([self._known_ids, new_ids])
-        # Frequent words turn up early, so a full memory is worth keeping as it is.
-        if pieces.dictionary.nbytes <= _MOST_REMEMBERED_BYTES:
-            self._known_pieces, self._known_ids = pieces.dictionary, encoded
-        ids, ends = self._joined(encoded.take(pieces.indices[known:]))
+        halves = _letters_and_rests(words).dictionary_encode()
+        # Only the pieces at hand are hashed: a table of all known ones is many times their size.
+        places = pc.index_in(self._known["piece"], halves.dictionary)
+        known_places = places.drop_null().to_numpy()
+        known_ids = self._known["ids"].filter(places.is_valid())
+        new_places = np.delete(np.arange(len(halves.dictionary)), known_places)
+        new_pieces = halves.dictionary.take(new_places)
+        new_ids = self._encode_pieces(new_pieces)
+        self._remember(new_pieces, new_ids)
+
+        encoded = pa.concat_arrays([*known_ids.chunks, new_ids])
+        order = np.argsort(np.concatenate([known_places, new_places]))
+        ids, ends = self._joined(encoded.take(order[halves.indices.to_numpy()]))
         return self._cut(ids, ends[1::2])
 
+    def _remember(self, pieces: pa.Array, ids: pa.Array) -> None:
+        # Frequent words turn up early, so a full memory is worth keeping as it is.
+        if len(pieces) and self._known["piece"].nbytes + pieces.nbytes <= _MOST_REMEMBERED_BYTES:
+            self._known = pa.concat_tables([self._known, pa.table({"piece": pieces, "ids": ids})])
+
     def _encode_pieces(self, pieces: pa.Array) -> pa.Array:
         is_letters = pc.utf8_is_alpha(pieces)
         encoded = pa.nulls(len(pieces), pa.large_binary())
