@@ -16,6 +16,8 @@ BATCH_ROWS = 200_000_000
 
 _ROWS_PER_FILE = 1_000_000
 
+_SLICE_NAME = "%09d"
+
 
 class OrderedReplay(MicroBatchJob):
     """Sorts what is new in a stream into slices, and has a job process one slice after another.
@@ -54,8 +56,11 @@ class OrderedReplay(MicroBatchJob):
     def _sliced(self, rows: DataFrame, order: Sequence[str]) -> DataFrame:
         """Rows with the ``slice`` of the order that they fall in, as text that sorts in turn."""
         count = rows.count()
-        slices = max(1, ceil(count / self._batch_rows))
+        if count <= self._batch_rows:
+            # A job gets a slice as one batch, so only the cuts between slices need the order.
+            return rows.withColumn("slice", F.lit(_SLICE_NAME % 0))
+        slices = ceil(count / self._batch_rows)
         cores = self._spark.sparkContext.defaultParallelism
         files_per_slice = max(cores, ceil(count / slices / _ROWS_PER_FILE))
-        number = F.format_string("%09d", F.floor(F.spark_partition_id() / files_per_slice))
+        number = F.format_string(_SLICE_NAME, F.floor(F.spark_partition_id() / files_per_slice))
         return rows.repartitionByRange(slices * files_per_slice, *order).withColumn("slice", number)
