@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from changeflow.functions.clock import HOUR, MICROS_PER_SECOND, period_of
@@ -10,7 +10,7 @@ from changeflow.operators.parse import POSITION, parse_fields
 from changeflow.schemas import LONG, MESSAGE, PAYLOAD, TEXT, fields_of, narrowed, struct_of
 from changeflow.sources.batch_tables import BatchTable
 from changeflow.sources.keyed import KeyedTable
-from changeflow.sources.scratch import cached, materialize, materialize_measured
+from changeflow.sources.scratch import cached, materialize
 from changeflow.streaming.job import ARRIVAL_ORDER, MicroBatchJob, require_arrival_order
 
 _LAST_SEEN = struct_of({"meta_id": TEXT, "arrival": LONG})
@@ -61,25 +61,31 @@ class RedeliveryFilter(MicroBatchJob):
             return
         times = F.array(F.min("earliest_new"), F.max("reached"), F.max("last"))
         with cached(rows) as messages:
-            spells, (earliest, reached, now) = materialize_measured(self._spells(messages), times)
+            deliveries, observation = self._deliveries(messages), Observation()
+            spells = self._spells(deliveries).observe(observation, times.alias("times"))
+            repeated = materialize(spells.where((F.col("copies") > 1) | ~F.col("is_news")))
+            earliest, reached, now = observation.get["times"]
             require_arrival_order(earliest, reached, self._slack_seconds)
-            self.passed.append(self._without_repeats(messages, spells), batch)
+            self.passed.append(self._without_repeats(messages, repeated), batch)
 
-        recent = spells.where(F.lit(now) - F.col("last") <= self._memory)
-        last_seen = recent.groupBy("meta_id").agg(F.max("last").alias("arrival"))
-        self.remembered.replace(last_seen, batch)
+            recent = deliveries.where(F.col("arrival") >= F.lit(now).cast(LONG) - self._memory)
+            last_seen = recent.groupBy("meta_id").agg(F.max("arrival").alias("arrival"))
+            self.remembered.replace(last_seen, batch)
 
-    def _spells(self, messages: DataFrame) -> DataFrame:
+    def _deliveries(self, messages: DataFrame) -> DataFrame:
+        """The new deliveries that have an event id, and the remembered ones."""
+        return (
+            messages.where(F.col("meta_id").isNotNull())
+            .select("meta_id", "arrival", *POSITION)
+            .unionByName(self.remembered.read(), allowMissingColumns=True)
+        )
+
+    def _spells(self, deliveries: DataFrame) -> DataFrame:
         """Each event's first and last delivery per period of one memory span.
 
         Only the first delivery of such a period can pass, so any number of copies shrink to one
         row before they are shuffled. Remembered deliveries have no position and sort first.
         """
-        deliveries = (
-            messages.where(F.col("meta_id").isNotNull())
-            .select("meta_id", "arrival", *POSITION)
-            .unionByName(self.remembered.read(), allowMissingColumns=True)
-        )
         previous = F.lag("last").over(Window.partitionBy("meta_id").orderBy("period"))
         is_forgotten = previous.isNull() | (F.col("first.arrival") - previous > self._memory)
         is_new = F.col("offset_no").isNotNull()
@@ -95,9 +101,8 @@ class RedeliveryFilter(MicroBatchJob):
             .withColumn("is_news", is_forgotten)
         )
 
-    def _without_repeats(self, messages: DataFrame, spells: DataFrame) -> DataFrame:
+    def _without_repeats(self, messages: DataFrame, repeated: DataFrame) -> DataFrame:
         """Meets only the spells with a repeat; while those are few, no payload is shuffled."""
-        repeated = materialize(spells.where((F.col("copies") > 1) | ~F.col("is_news")))
         opens_news = F.col("is_news") & (F.col("first") == _delivery())
         marked = messages.select("*", self._period()).join(repeated, ["meta_id", "period"], "left")
         return marked.where(F.col("copies").isNull() | opens_news)
