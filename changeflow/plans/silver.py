Compact silver with one shuffle of the events instead of two

Symptom: silver_compact_by_day shuffled 272 MB for 54 MB of input.
Evidence: On 389,937 events every column moved twice: 137 MB to remove repeats, then 135 MB to group the rows by day for the write.
Fix: Use the daily counts to deal rows to equal tasks by day and content, and drop repeats in the sort that the write needs. Tasks grow in number with the rows, only one row per day is broadcast, and a row with very many copies is merged before the shuffle.
Effect: at 1 GB of input CPU 388 -> 317 s, shuffle 2.82 -> 1.33 GB, spill 0.00 -> 0.00 GB, read 0.57 -> 0.60 GB, longest task 13 -> 7 s, peak JVM execution memory of a task 319 -> 138 MB; at 6 GB of input CPU 1251 -> 1124 s, shuffle 16.92 -> 8.26 GB, spill 0.00 -> 0.00 GB, read 3.44 -> 3.61 GB, longest task 20 -> 12 s, peak JVM execution memory of a task 570 -> 138 MB; with hot keys, at 1 GB of input CPU 331 -> 360 s, shuffle 2.83 -> 1.34 GB, spill 0.00 -> 0.00 GB, read 0.57 -> 0.60 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 319 -> 138 MB.

@@ -1,11 +1,13 @@
 """Batch jobs that fill, repair and tidy silver, the table of parsed events."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from math import ceil, sqrt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from changeflow.functions.clock import period_of
 from changeflow.functions.events import event_date
 from changeflow.operators.entities import join_entities, with_entity_id
 from changeflow.operators.joins import join_on_keys
@@ -21,13 +23,16 @@ from changeflow.operators.ranking import top_per_group
 from changeflow.plans.dimension import EntityDimension, join_entries
 from changeflow.schemas import PAYLOAD
 from changeflow.sources.entity_service import EntityService
-from changeflow.sources.partitioned import Partitioning, store
+from changeflow.sources.partitioned import Partitioning, rows_per_task, store
 from changeflow.sources.scratch import materialize, scratch_scope
 from changeflow.sources.tables import Table
 
 # Among copies of one event, the first in this order is kept: the earliest delivery.
 _COPY_ORDER = ("message_key", "timestamp", "wiki", "type", "user")
 
+# Events are counted in this many hash buckets, where a row with very many copies stands out.
+_TALLY_BUCKETS = 64
+
 
 def append_messages(
     messages: DataFrame,
@@ -99,15 +104,68 @@ def compact_by_day(events: DataFrame, path: str) -> DataFrame:
     Events without a usable time go to the folder of the null date. ``rows_out`` is counted from
     the files that were written, so the tally also verifies the write.
     """
-    written = store(events.distinct(), path, _by_event_date())
-
     day = event_date().alias("event_date")
-    before = events.groupBy(day).agg(F.count("*").alias("rows_in"))
+    counts = materialize(events.groupBy(day, _tally_bucket().alias("bucket")).count())
+    before = counts.groupBy("event_date").agg(F.sum("count").alias("rows_in"))
+    bucket_rows = dict(counts.groupBy("bucket").sum("count").collect())
+
+    thinned = _merge_frequent_copies(events, bucket_rows)
+    distinct = _distinct_by_day(thinned, before, sum(bucket_rows.values()))
+    written = store(distinct, path, _by_event_date(), arranged=True)
+
     after = written.groupBy(day).agg(
         F.count("*").alias("rows_out"), F.count_distinct("wiki").alias("wikis")
     )
     return join_on_keys(before, after, ["event_date"], "left")
 
 
+def _merge_frequent_copies(events: DataFrame, bucket_rows: Mapping[int, int]) -> DataFrame:
+    """Events without the repeats of rows whose copies alone could overfill a task.
+
+    Such a row lifts its bucket above the five standard deviations that chance might add. As a rule
+    there is none, and the optimizer drops the second scan.
+    """
+    mean = sum(bucket_rows.values()) / _TALLY_BUCKETS
+    limit = mean + 5 * sqrt(mean) + rows_per_task(events)
+    crowded = _tally_bucket().isin([bucket for bucket, rows in bucket_rows.items() if rows > limit])
+    return events.where(~crowded).unionByName(events.where(crowded).distinct())
+
+
+def _distinct_by_day(events: DataFrame, days: DataFrame, total: int) -> DataFrame:
+    """Distinct events with their ``event_date``, ready to be written after a single shuffle.
+
+    The days are laid end to end and cut into equal tasks, so a large day is split and small ones
+    share a task. A row's place within its day follows from its content, so its copies meet.
+    """
+    cores = events.sparkSession.sparkContext.defaultParallelism
+    tasks = max(cores, ceil(total / rows_per_task(events)))
+    content = [F.col(f"`{name}`") for name in events.columns]
+
+    # The calendar bounds these rows, whatever the number of events.
+    stretches = days.select(
+        F.col("event_date").alias("_day"),
+        F.col("rows_in").alias("_length"),
+        (F.sum("rows_in").over(Window.orderBy("event_date")) - F.col("rows_in")).alias("_start"),
+    )
+    dated = events.withColumn("_day", event_date())
+    place = F.col("_start") + F.pmod(F.xxhash64(*content), "_length")
+    # Unlike ``distinct``, a window takes no memory beyond the sort that the write needs anyway.
+    copy = F.row_number().over(Window.partitionBy("_day", "_task", *content).orderBy("_day"))
+    return (
+        join_on_keys(dated, F.broadcast(stretches), ["_day"], "left")
+        .withColumn("_task", period_of(place, total // tasks + 1).cast("int"))
+        .repartitionById(tasks, "_task")
+        .withColumn("_copy", copy)
+        .where(F.col("_copy") == 1)
+        .withColumn("event_date", F.col("_day"))
+        .drop(*stretches.columns, "_task", "_copy")
+    )
+
+
+def _tally_bucket() -> Column:
+    """A bucket that a row shares with all its copies, from two columns that are cheap to read."""
+    return F.pmod(F.hash("timestamp", "message_key"), _TALLY_BUCKETS)
+
+
 def _by_event_date() -> Partitioning:
     return Partitioning("event_date", event_date())

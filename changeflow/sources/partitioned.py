@@ -22,6 +22,8 @@ WriteMode = Literal["overwrite", "append"]
 # How Spark names the partition of the null value.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+_TASK_SIZE_SETTING = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+
 
 @dataclass(frozen=True)
 class Partitioning:
@@ -48,12 +50,16 @@ class Partitioning:
 
 @dataclass(frozen=True)
 class PartitionedTable:
-    """A table of the given schema or, without one, of all the columns that were written to it."""
+    """A table of the given schema or, without one, of all the columns that were written to it.
+
+    If ``arranged``, the writer gives rows their partition column and deals them to tasks itself.
+    """
 
     spark: SparkSession
     path: str
     schema: StructType | None
     partitioning: Partitioning
+    arranged: bool = False
 
     def partitions(self) -> list[str]:
         """The names of the partitions, some of which may be empty."""
@@ -98,20 +104,31 @@ class PartitionedTable:
             no_rows(self.spark, rows.schema).write.parquet(self.location(name), mode="overwrite")
 
     def _save(self, rows: DataFrame, mode: WriteMode, written: Observation | None = None) -> None:
-        column = self.partitioning.column
-        # Gives each partition well-sized files, and spreads a large one over many tasks.
-        placed = rows.withColumn(column, self.partitioning.value).hint("rebalance", column)
+        column, placed = self.partitioning.column, rows
+        if not self.arranged:
+            # Gives each partition well-sized files, and spreads a large one over many tasks.
+            placed = rows.withColumn(column, self.partitioning.value).hint("rebalance", column)
         if written is not None:
             placed = placed.observe(written, self.partitioning.names().alias("names"))
         placed.write.option("partitionOverwriteMode", "dynamic").parquet(self.path, mode, column)
 
 
-def store(rows: DataFrame, path: str, partitioning: Partitioning) -> DataFrame:
+def store(
+    rows: DataFrame, path: str, partitioning: Partitioning, arranged: bool = False
+) -> DataFrame:
     """Make rows the whole content of the table at a path, and return them as read back from it."""
-    table = PartitionedTable(rows.sparkSession, path, rows.schema, partitioning)
+    table = PartitionedTable(rows.sparkSession, path, rows.schema, partitioning, arranged)
     table.write(rows)
     return table.read()
 
 
+def rows_per_task(rows: DataFrame) -> int:
+    """How many rows fill a task of the size that a rebalance aims at, going by their types."""
+    spark = rows.sparkSession
+    sizes = getattr(spark._jvm, "org.apache.spark.network.util.JavaUtils")
+    task_bytes = sizes.byteStringAsBytes(spark.conf.get(_TASK_SIZE_SETTING))
+    return max(1, task_bytes // rows._jdf.schema().defaultSize())
+
+
 def _name_of(value: Column) -> Column:
     return F.coalesce(value.cast("string"), F.lit(_NULL_PARTITION))

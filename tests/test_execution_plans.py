@@ -3,6 +3,7 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from changeflow.analytics import moderation
@@ -35,6 +36,24 @@ def plan_of(spark, sample, capsys, configure):
     return explain
 
 
+@pytest.fixture
+def shuffles_of(spark, sample, capsys, configure, monkeypatch):
+    """The columns of each shuffle in a query, including those of the writes that it makes."""
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.debug.maxToStringFields": 99})
+    write = DataFrameWriter.parquet
+
+    def explain_and_write(writer, *args, **options):
+        writer._df.explain("formatted")
+        write(writer, *args, **options)
+
+    def shuffles(name):
+        QUERIES[name](spark, sample.folder).explain("formatted")
+        return re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", capsys.readouterr().out)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", explain_and_write)
+    return shuffles
+
+
 @pytest.fixture
 def hot_events(spark):
     """A third of the rows have one id, and another third have none."""
@@ -106,6 +125,10 @@ def test_a_hot_group_learns_its_size_in_many_tasks(hot_events, configure):
     assert largest_task_share(with_group_size(hot_events, ["qid"], "size")) < 0.2
 
 
+def test_compaction_shuffles_whole_events_once(shuffles_of):
+    assert sum("comment" in columns for columns in shuffles_of("silver_compact_by_day")) == 1
+
+
 def test_many_authors_of_one_revert_are_not_paired_each_with_each(spark):
     edits = spark.range(2000).selectExpr(
         *("'a' AS wiki", "'P' AS title", "'edit' AS type", "id AS timestamp", "false AS bot"),

@@ -1,5 +1,7 @@
 """What the batch jobs on silver leave behind, and that running them again is safe."""
 
+from unittest.mock import Mock
+
 from changeflow.operators.parse import parse_events
 from changeflow.plans import silver
 from changeflow.plans.pages import PageState
@@ -75,6 +77,38 @@ def test_compaction_writes_a_folder_per_day_and_is_stable(spark, tmp_path):
     assert bag(again.drop("event_date")) == bag([(2, 2, 1), (2, 2, 0)])
 
 
+def test_compaction_keeps_rows_that_differ_only_in_their_nulls(spark, tmp_path):
+    alike = [{}, {"user": "a"}, {"title": "a"}, {"title": "A"}, {"title": ""}, {"length": {}}]
+    alike += [{"length": {"old": 1}}, {"length": {"new": 1}}]
+    rows = [{**row, "timestamp": time} for row in alike for time in (NOON, None, -1, 2**63 - 1)]
+    tally = silver.compact_by_day(history(spark, *rows, *rows), str(tmp_path))
+    assert bag(tally.drop("event_date")) == bag([(16, 8, 0), (48, 24, 0)])
+    assert bag(spark.read.parquet(str(tmp_path)).drop("event_date")) == bag(history(spark, *rows))
+
+
+def test_compaction_spreads_a_hot_day_and_merges_a_hot_row_early(
+    spark, tmp_path, configure, monkeypatch
+):
+    configure({"spark.sql.adaptive.advisoryPartitionSizeInBytes": "128k"})
+    rows = [{"timestamp": NOON, "message_key": str(number)} for number in range(3000)]
+    rows += [{"timestamp": day * 86_400} for day in range(20)]
+    place = Mock(wraps=silver._distinct_by_day)
+    monkeypatch.setattr(silver, "_distinct_by_day", place)
+
+    tally = silver.compact_by_day(history(spark, *rows, *rows[:1] * 1000), str(tmp_path))
+    assert bag(tally.drop("event_date")) == bag([(4000, 3000, 0), *[(1, 1, 0)] * 20])
+    assert place.call_args.args[0].count() == len(rows)
+    stored = spark.read.parquet(str(tmp_path))
+    assert bag(stored.drop("event_date")) == bag(history(spark, *rows))
+    assert max(bag(stored.select("_metadata.file_path")).values()) < 300
+
+
+def test_chance_differences_in_a_huge_table_are_not_taken_for_copies(spark):
+    bucket_rows = {bucket: 10**12 + bucket * 50_000 for bucket in range(64)}
+    events = history(spark, *[{"timestamp": second} for second in range(200)] * 2)
+    assert silver._merge_frequent_copies(events, bucket_rows).count() == 400
+
+
 def test_an_older_revision_never_replaces_a_newer_one(spark, tmp_path):
     def edit(title, revision):
         return {"type": "edit", "wiki": "a", "title": title, "revision": {"new": revision}}
